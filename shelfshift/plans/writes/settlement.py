@@ -1,0 +1,343 @@
+"""Which of a sequence of statements succeed, when each depends on what the earlier ones did.
+
+All statements are judged at once, against the history that follows from a *guess* of which writes
+are applied. The verdicts are the next guess, until they confirm it. A statement's verdict depends
+only on the guess for earlier ones, so the passes end, and in the result of running the statements
+one by one.
+
+Unique names, the scheduling rules and the references that block a delete are all expressed as
+claims. Most writes are *lasting*: no later statement tries to update or delete their row. The
+competition among those is settled exactly within each pass, so long chains of conflicting inserts
+cost no extra passes. Other row versions hold their claims for a stretch of turns under the guess.
+
+A *version* is an ``image`` of a row, null while the row is absent, that is seen by the statements
+after turn ``since`` and before turn ``until``.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfshift.functions.clock import minute_no
+from shelfshift.functions.text import comparison_key
+from shelfshift.model import (
+    OVERLAP_ERROR,
+    REST_ERROR,
+    SHIFT_ASSIGNMENTS,
+    SHIFTS,
+    STORED_TABLES,
+    Table,
+)
+from shelfshift.operators.claims import failed_claims, resource, whole_claims
+from shelfshift.operators.intervals import mark_reached
+from shelfshift.operators.joins import filled, is_true, lookup, mark_found, stack
+from shelfshift.operators.ordered import highest, lowest, scan
+from shelfshift.plans.quality.rules import first_of
+from shelfshift.plans.roster.duty import OLD_ASSIGNMENT, spans
+from shelfshift.plans.roster.rules import REST_REACH, around, overlap_claims, rest_claims
+from shelfshift.session import checkpoint, measured, scratch_table, side_by_side
+from shelfshift.sources.tables import Database
+
+_ERRORS = [REST_ERROR, "reference", "duplicate", "in_use", OVERLAP_ERROR]
+_WRITE = ["turn", "row_key"]
+_SPAN = ["resource", "low", "high"]
+_NEVER = 2**62
+_TURNS_PER_SLICE = 100_000
+
+
+def _per_table(value_for) -> Column:
+    name = F.col("table_name")
+    return F.coalesce(*(F.when(name == table.name, value_for(table)) for table in STORED_TABLES))
+
+
+def _key_of(table_name: str, *ids: str) -> Column:
+    return resource(F.lit(table_name), *ids)
+
+
+def row_key() -> Column:
+    """A name for a row of ``table_name`` that is unique across tables; null if an id is."""
+    return _per_table(lambda table: _key_of(table.name, *table.key))
+
+
+def _image(table: Table) -> Column:
+    """The parts of a row that can make a write to another row fail."""
+    name = comparison_key(table.unique_column or F.lit(None).cast("string"))
+    parents = [_key_of(field.parent, field.name) for field in table.foreign_keys]
+    owner = {SHIFTS: F.col("storage_id"), SHIFT_ASSIGNMENTS: F.col("employee_id")}.get(table)
+    begin, end = (minute_no("begin_ts"), minute_no("end_ts")) if table is SHIFTS else (None, None)
+    return F.struct(
+        resource(F.lit(f"{table.name} named"), name).alias("name"),
+        F.array(*parents).cast("array<string>").alias("parents"),
+        F.lit(owner).cast("bigint").alias("owner_id"),
+        F.lit(begin).cast("bigint").alias("begin"),
+        F.lit(end).cast("bigint").alias("end"),
+    )
+
+
+def _contending_writes(writes: DataFrame) -> DataFrame:
+    """The writes that can fail or make others fail, which leaves out most updates."""
+    watched = [f.name for t in STORED_TABLES for f in t.fields if f.unique or f.parent]
+    is_assignment = F.col("table_name") == SHIFT_ASSIGNMENTS.name
+    is_update = F.col("action") == "update"
+    changes_image = (F.col("table_name") != "stock_levels") & F.arrays_overlap(
+        "set_columns", F.lit(watched)
+    )
+    old_pair = F.coalesce(_key_of(SHIFT_ASSIGNMENTS.name, *OLD_ASSIGNMENT), F.lit("none"))
+    contending = checkpoint(
+        writes.filter(~is_update | changes_image)
+        .select(
+            "turn",
+            "table_name",
+            row_key().alias("row_key"),
+            F.when(is_assignment, "insert").otherwise(F.col("action")).alias("action"),
+            F.when(F.col("action") != "delete", _per_table(_image)).alias("image"),
+            F.when(is_assignment, _key_of(SHIFTS.name, "shift_id")).alias("shift_key"),
+            F.when(is_assignment & is_update, old_pair).alias("old_key"),
+        )
+    ).filter(filled("row_key"))
+    edits = contending.filter("action != 'insert'").groupBy("row_key").agg(F.max("turn").alias("edited"))
+    # An assignment is never edited itself, but it moves with its shift.
+    anchored = contending.withColumn("anchor", F.coalesce("shift_key", "row_key"))
+    lasting = ~is_true(F.col("edited") > F.col("turn"))
+    return lookup(anchored, edits, {"anchor": "row_key"}).select(
+        *contending.columns, lasting.alias("lasting")
+    )
+
+
+def _questions(writes: DataFrame) -> DataFrame:
+    """The other rows that each write must see: its parents, and the pair it replaces."""
+    asked = F.concat(F.coalesce("image.parents", F.array()), F.array("old_key"))
+    questions = writes.select(
+        "turn", F.col("row_key").alias("asker"), "old_key", F.explode(asked).alias("row_key")
+    )
+    role = F.when(F.col("row_key") == F.col("old_key"), "old").otherwise("parent")
+    return questions.filter(filled("row_key")).select(*_WRITE, "asker", role.alias("role"))
+
+
+def _image_claims(rows: DataFrame) -> DataFrame:
+    """What a row's ``image`` claims: its unique name, the use of its parents, its shift's time."""
+    named = rows.filter(F.col("image.name").isNotNull())
+    children = rows.withColumn("parent", F.explode("image.parents"))
+    shifts = rows.select("*", "image.begin", "image.end", F.col("image.owner_id").alias("storage_id"))
+    claims = {
+        "duplicate": whole_claims(named, F.col("image.name")),
+        "in_use": whole_claims(children, F.col("parent"), needs=False),
+        OVERLAP_ERROR: overlap_claims(shifts.filter("begin <= end")),
+    }
+    return stack(
+        found.select(*rows.columns, *_SPAN, "needs", "takes", F.lit(error).alias("error"))
+        for error, found in claims.items()
+    ).drop("image")
+
+
+@dataclass(frozen=True)
+class _Backdrop:
+    """What the writes need to know of the stored tables, which are not read again after this."""
+
+    # The questions, and the stored versions of the rows that are asked about or written.
+    events: DataFrame
+    # The stored assignments to shifts that are written.
+    crews: DataFrame
+    # The spans that stored rows take for good.
+    taken: DataFrame
+
+
+def _backdrop(writes: DataFrame, db: Database) -> _Backdrop:
+    stored = stack(
+        db[t.name].select(_key_of(t.name, *t.key).alias("row_key"), _image(t).alias("image"))
+        for t in STORED_TABLES
+    )
+    written = writes.select("row_key").distinct()
+    questions = _questions(writes)
+    mentioned = stack([writes.select("row_key"), questions.select("row_key")]).distinct()
+    origins = lookup(stored, mentioned, "row_key", "semi").distinct()
+    events = scratch_table(
+        stack([questions, origins.selectExpr("*", "0L AS turn", "'stored' AS role", "true AS applied")])
+    )
+
+    shift_key = {"shift_key": "row_key"}
+    assignments = db.shift_assignments.withColumn("shift_key", _key_of(SHIFTS.name, "shift_id"))
+    crews = lookup(assignments, written, shift_key, "semi").select("employee_id", "shift_key")
+    possible_times = (
+        stack([events.select("row_key", "image"), writes.select("row_key", "image")])
+        .groupBy("row_key")
+        .agg(
+            F.min(F.least("image.begin", "image.end")).alias("begin"),
+            F.max(F.greatest("image.begin", "image.end")).alias("end"),
+        )
+    )
+    sought = lookup(writes, possible_times, shift_key, "inner").withColumn(
+        "employee_id", F.col("image.owner_id")
+    )
+    unmoved = lookup(lookup(assignments, written, shift_key, "anti"), spans(db.shifts), "shift_id")
+    needed = stack(
+        [
+            _image_claims(writes).filter("needs").select("resource"),
+            writes.filter("action = 'delete'").selectExpr("row_key AS resource"),
+        ]
+    )
+    row_claims = _image_claims(lookup(stored, written, "row_key", "anti"))
+    taken = stack(
+        claims.filter("takes").select(*_SPAN)
+        for claims in (
+            lookup(row_claims, needed.distinct(), "resource", "semi"),
+            rest_claims(around(unmoved, sought, "employee_id", REST_REACH)),
+        )
+    )
+    return _Backdrop(events, *side_by_side(writes.sparkSession, scratch_table, [crews.distinct(), taken.distinct()]))
+
+
+def _history(guess: DataFrame, backdrop: _Backdrop) -> DataFrame:
+    """Every row's writes and the questions about it, with what was applied ``before`` each."""
+    attempts = guess.withColumns({"role": F.lit("write"), "asker": F.col("row_key")})
+    applied = F.col("applied")
+    return scan(
+        stack([attempts, backdrop.events]),
+        ["row_key"],
+        # Within a turn, "old" and "parent" sort before "write".
+        ["turn", "role"],
+        F.floor(F.col("turn") / _TURNS_PER_SLICE),
+        before={
+            "before": highest(F.when(applied, F.struct("turn", "image", "lasting"))),
+            "last_deleted": highest(F.when(applied & (F.col("action") == "delete"), F.col("turn"))),
+            "was_stored": highest(F.col("role") == "stored"),
+        },
+        after={"until": lowest(F.when(F.col("role") == "write", F.col("turn")))},
+    )
+
+
+def _effective_writes(writes: DataFrame, history: DataFrame) -> DataFrame:
+    """The writes that find their target, with what the rows they depend on look like by then."""
+    answers = (
+        history.filter(filled("asker"))
+        .selectExpr("*", "before.image IS NULL AS absent")
+        .groupBy("turn", F.col("asker").alias("row_key"))
+        .agg(
+            F.expr("bool_or(absent AND (role = 'old' OR action != 'insert')) AS idle"),
+            F.expr("bool_or(absent AND role = 'parent') AS orphan"),
+            F.expr("bool_or(was_stored AND role = 'write') AS was_stored"),
+            F.expr("max(last_deleted) FILTER (WHERE role = 'write') AS last_deleted"),
+            F.expr("max(before.image.begin) FILTER (WHERE role = 'parent') AS shift_begin"),
+            F.expr("max(before.image.end) FILTER (WHERE role = 'parent') AS shift_end"),
+        )
+    )
+    return writes.join(answers.filter(~is_true(F.col("idle"))), _WRITE)
+
+
+def _write_claims(effective: DataFrame) -> DataFrame:
+    # A key can be inserted once between two deletes, so each such era is a resource of its own.
+    era = resource("row_key", F.zeroifnull("last_deleted"))
+    booked = effective.selectExpr(
+        "*", "image.owner_id AS employee_id", "shift_begin AS begin", "shift_end AS end"
+    )
+    row_claims = stack(
+        [_image_claims(effective), rest_claims(booked).withColumn("error", F.lit(REST_ERROR))]
+    )
+    inserts = effective.filter("action = 'insert'").withColumn("error", F.lit("duplicate"))
+    deletes = effective.filter("action = 'delete'").withColumn("error", F.lit("in_use"))
+    key_claims = [
+        whole_claims(inserts.withColumn("lasting", F.lit(True)), era),
+        whole_claims(deletes, F.col("row_key"), takes=False),
+    ]
+    columns = [*_WRITE, *_SPAN, "needs", "takes", "lasting", "error"]
+    return stack(claims.select(*columns) for claims in (row_claims, *key_claims))
+
+
+def _passing_claims(history: DataFrame, guess: DataFrame, backdrop: _Backdrop) -> DataFrame:
+    """The spans taken, from ``since`` to ``until``, by the row versions that are not lasting."""
+    versions = history.filter("role = 'write' OR (role = 'stored' AND until IS NOT NULL)").selectExpr(
+        "row_key",
+        "turn AS since",
+        f"coalesce(until, {_NEVER}) AS until",
+        "if(applied, image, before.image) AS image",
+        "if(applied, lasting, before.lasting) IS TRUE AS lasting",
+    )
+    joined = guess.filter("applied AND NOT lasting").selectExpr(
+        "image.owner_id AS employee_id", "shift_key", "turn AS joined"
+    )
+    booked = lookup(stack([joined, backdrop.crews]), versions, {"shift_key": "row_key"}, "inner")
+    booked = booked.selectExpr(
+        "employee_id", "image.begin", "image.end", "greatest(since, joined) AS since", "until"
+    )
+    claims = [
+        _image_claims(versions.filter("NOT lasting")),
+        rest_claims(booked.filter("since < until")).withColumn("error", F.lit(REST_ERROR)),
+    ]
+    return stack(found.filter("takes").select(*_SPAN, "since", "until", "error") for found in claims)
+
+
+def _settled_errors(
+    effective: DataFrame, claims: DataFrame, passing: DataFrame, backdrop: _Backdrop
+) -> DataFrame:
+    """The errors that follow from the guess alone, whoever wins among the lasting writes."""
+    needs = claims.filter("needs")
+    is_timed = F.col("error").isin(OVERLAP_ERROR, REST_ERROR)
+    overlaps = "low <= their_high AND their_low <= high"
+
+    def theirs(spans_taken: DataFrame) -> DataFrame:
+        return spans_taken.withColumnsRenamed({"low": "their_low", "high": "their_high"})
+
+    # A parent may have any number of children, so whole resources are swept along the turns.
+    swept = mark_reached(
+        needs.filter(~is_timed).selectExpr("turn", "error", "resource", "turn AS begin", "turn AS end"),
+        passing.filter(~is_timed).selectExpr("resource", "since + 1 AS begin", "until - 1 AS end"),
+        ["resource"],
+        "held",
+    )
+    held = theirs(stack([backdrop.taken, passing.filter(is_timed).drop("error")]))
+    in_force = F.expr(f"{overlaps} AND (since IS NULL OR since < turn AND turn < until)")
+    siblings = theirs(
+        claims.filter(F.col("takes") & F.col("error").isin("duplicate", OVERLAP_ERROR))
+        .groupBy("turn", *_SPAN)
+        .agg(F.min("row_key").alias("one"), F.count("*").alias("takers"))
+    )
+    by_sibling = F.expr(f"{overlaps} AND (takers > 1 OR one != row_key)")
+    own_error = F.when(F.col("orphan"), "reference").when(
+        F.expr("action = 'insert' AND was_stored AND last_deleted IS NULL"), "duplicate"
+    )
+    errors = [
+        effective.withColumn("error", own_error).filter(filled("error")),
+        swept.filter("held"),
+        lookup(needs, held, "resource", "semi", in_force),
+        lookup(needs, siblings, ["turn", "resource"], "semi", by_sibling),
+    ]
+    return stack(found.select("turn", "error") for found in errors).distinct()
+
+
+def settle(writes: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
+    """The ``error`` of each ``turn`` that fails, and the writes to apply.
+
+    ``writes`` have valid values and ids. A turn writes to one table, and to no row twice.
+    """
+    spark = writes.sparkSession
+    contending = scratch_table(_contending_writes(writes))
+    backdrop = _backdrop(contending, db)
+    # Master rows are nearly always in use, so the first guess is that deleting one fails.
+    guess = contending.selectExpr("*", "action != 'delete' OR table_name = 'stock_levels' AS applied")
+    revised = True
+    while revised:
+        history = checkpoint(_history(guess, backdrop))
+        effective, passing = side_by_side(
+            spark,
+            checkpoint,
+            [_effective_writes(contending, history), _passing_claims(history, guess, backdrop)],
+        )
+        claims = checkpoint(_write_claims(effective))
+        settled = checkpoint(_settled_errors(effective, claims, passing, backdrop))
+        bids = mark_found(claims, settled.select("turn").distinct(), "turn", "failed")
+        beaten = failed_claims(bids.withColumn("takes", F.expr("takes AND lasting AND NOT failed")))
+        errors = checkpoint(
+            stack([settled, beaten.select("turn", "error")])
+            .groupBy("turn")
+            .agg(first_of("error", _ERRORS).alias("error"))
+        )
+        succeeded = lookup(effective, errors, "turn", "anti")
+        verdicts = mark_found(guess.withColumnRenamed("applied", "guessed"), succeeded, _WRITE, "applied")
+        verdicts, revised = measured(scratch_table, verdicts, F.expr("count_if(applied != guessed)"))
+        guess = verdicts.drop("guessed")
+
+    accepted = lookup(writes, errors, "turn", "anti").withColumn("row_key", row_key())
+    return errors, accepted.join(guess.filter("NOT applied"), _WRITE, "anti")
