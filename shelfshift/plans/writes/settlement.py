@@ -92,10 +92,10 @@ def _contending_writes(writes: DataFrame) -> DataFrame:
             "turn",
             "table_name",
             row_key().alias("row_key"),
-            F.when(is_assignment, "insert").otherwise(F.col("action")).alias("action"),
+            "action",
             F.when(F.col("action") != "delete", _per_table(_image)).alias("image"),
             F.when(is_assignment, _key_of(SHIFTS.name, "shift_id")).alias("shift_key"),
-            F.when(is_assignment & is_update, old_pair).alias("old_key"),
+            F.when(F.col("replaces_pair"), old_pair).alias("old_key"),
         )
     ).filter(filled("row_key"))
     edits = contending.filter("action != 'insert'").groupBy("row_key").agg(F.max("turn").alias("edited"))
@@ -310,7 +310,8 @@ def _settled_errors(
 def settle(writes: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
     """The ``error`` of each ``turn`` that fails, and the writes to apply.
 
-    ``writes`` have valid values and ids. A turn writes to one table, and to no row twice.
+    ``writes`` have valid values and ids. A turn writes to one table, and to no row twice. An insert
+    that ``replaces_pair`` does nothing unless its old pair is held.
     """
     spark = writes.sparkSession
     contending = scratch_table(_contending_writes(writes))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfshift.session import new_shared_path, side_by_side
-from shelfshift.sources.tables import table_path
+from shelfshift.sources.tables import table_path, table_pattern
 
 _MARKER = "_PUBLISHED"
 _VERSION_FOLDER = re.compile(r"(\d+)-[0-9a-f]{32}")
@@ -87,7 +87,7 @@ class Output:
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
-        return reader.parquet(*(table_path(v.folder, name) for v in versions or [self.latest]))
+        return reader.parquet(*(table_pattern(v.folder, name) for v in versions or [self.latest]))
 
     def read_all(self, name: str) -> DataFrame:
         """A table to which every version appends."""

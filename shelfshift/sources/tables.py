@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,11 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(folder: str | os.PathLike, name: str) -> str:
+    """The table's path for a Spark reader, which would take brackets and the like as wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", table_path(folder, name))
+
+
 def read_table(
     spark: SparkSession, folder: str | os.PathLike, name: str, strict: bool = False
 ) -> DataFrame:
@@ -52,7 +58,7 @@ def read_table(
     Spark reads a column that the files lack as nulls. With ``strict`` that is an error, at the
     price of reading a file footer first.
     """
-    path = table_path(folder, name)
+    path = table_pattern(folder, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if strict:
         present = spark.read.parquet(path).columns

@@ -6,7 +6,6 @@ folder, it resumes from the checkpoint kept there. The table may be one file or
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.model import SCHEMAS
 from shelfshift.sources.outputs import Output
-from shelfshift.sources.tables import table_path
+from shelfshift.sources.tables import table_pattern
 
 SNAPSHOT_EVERY = 16
 
@@ -27,8 +26,8 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder, but a pattern may match a single file too.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", table_path(folder, name))
-    return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
+    path = table_pattern(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def publish_batches(
