@@ -1,11 +1,11 @@
-"""Computations along each key's rows in time order, without sorting a whole key in one task.
+"""Computations along each key's rows in time order, without sorting a hot key in one task.
 
-A window partitioned by key alone hands a hot key to a single task. These operators cut every
-key's rows into time slices, work on the slices in parallel, and then connect them through one or
-two summary rows per slice. What a key has left for that second step is bounded by the calendar,
-however many rows it began with.
+A window partitioned by key alone hands all rows of a key to a single task. These operators count
+the keys first and cut the large ones into time slices. The slices are worked on in parallel and
+then connected through one or two summary rows each, whose number the calendar bounds. Ordinary keys
+stay whole and cost one shuffle.
 
-``slice_no`` must never decrease along ``order``, and keys must not be null.
+``slice_no`` must never decrease along ``order``. Results for a null key mean nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS = 10_000
+# This bounds a broadcast. A key beyond it holds under a ten-thousandth of the rows and stays whole.
+_MOST_HOT_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -39,6 +43,22 @@ def total(value: Column | str) -> Running:
     return Running(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
+def _sliced(rows: DataFrame, keys: Sequence[str], slice_no: Column) -> DataFrame:
+    """Add ``_slice`` and the key's number of ``_rows``, both null unless the key is hot."""
+    hot_keys = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .filter(F.col("_rows") > HOT_KEY_ROWS)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(_MOST_HOT_KEYS)
+        .withColumnsRenamed({key: f"_hot_{key}" for key in keys})
+    )
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
+    return rows.join(F.broadcast(hot_keys), same_key, "left").select(
+        *rows.columns, F.when(F.col("_rows").isNotNull(), slice_no).alias("_slice"), "_rows"
+    )
+
+
 def _rows_before(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,8 +86,9 @@ def scan(
         other_slices.append(running.aggregate(carried).over(among_slices).alias(carried))
         combined[name] = running.combine(F.col(name), F.col(carried))
 
-    sliced = rows.withColumn("_slice", slice_no)
-    carries = sliced.groupBy(*slice_keys).agg(*summary).select(*slice_keys, *other_slices)
+    sliced = _sliced(rows, keys, slice_no)
+    summaries = sliced.filter("_rows IS NOT NULL").groupBy(*slice_keys).agg(*summary)
+    carries = summaries.select(*slice_keys, *other_slices)
     joined = sliced.withColumns(own_slice).join(carries, slice_keys, "left")
     return joined.select(*rows.columns, *(value.alias(name) for name, value in combined.items()))
 
@@ -81,13 +102,7 @@ def runs(
     struct, and ``next``, the first row of the following run or null. Nulls are equal values.
     """
     payload = [column for column in rows.columns if column not in (*keys, *order)]
-    rows = rows.select(
-        *keys,
-        *order,
-        slice_no.alias("_slice"),
-        value.alias("value"),
-        F.struct(*order, *payload).alias("first"),
-    )
+    rows = _sliced(rows, keys, slice_no).withColumn("value", value)
     whole_slice = Window.partitionBy(*keys, "_slice")
     in_slice = whole_slice.orderBy(*order)
     place = F.col("_place")
@@ -100,6 +115,7 @@ def runs(
             }
         )
         .filter((place == 1) | ~F.col("_repeats"))
+        .withColumn("first", F.struct(*order, *payload))
         .withColumns(
             {
                 "length": F.coalesce(F.lead(place).over(in_slice), F.col("_size") + 1) - place,
@@ -107,7 +123,7 @@ def runs(
             }
         )
     )
-    at_edge = (place == 1) | F.col("next").isNull()
+    at_edge = F.expr("_rows IS NOT NULL AND (_place = 1 OR next IS NULL)")
     columns = [*keys, "value", "length", "first", "next"]
     stitched = _stitch(pieces.filter(at_edge), keys, order)
     return pieces.filter(~at_edge).select(*columns).union(stitched.select(*columns))

@@ -37,7 +37,7 @@ def _for_products(answers: DataFrame, products: DataFrame, product_id: int | Non
     """One row per product, or one for ``product_id`` even if unknown, with its answer or null."""
     asked = products.select("product_id")
     if product_id is not None:
-        asked = answers.sparkSession.range(product_id, product_id + 1).toDF("product_id")
+        asked = answers.sparkSession.sql("SELECT bigint(?) AS product_id", args=[product_id])
         answers = answers.filter(F.col("product_id") == product_id)
     return asked.join(answers, "product_id", "left")
 

@@ -185,8 +185,9 @@ def statement_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     overlapping = _overlapping_rows(roster_writes(changes, "shifts"), spans(db.shifts, "storage_id"))
     times = spans(db.shifts)
     assigned = roster_writes(changes, "shift_assignments")
-    incoming = bookings(assigned.select(*ASSIGNMENT, F.lit(0).alias("turn")), times)
-    held = around(bookings(db.shift_assignments, times), incoming, "employee_id", REST_REACH)
+    incoming = checkpoint(bookings(assigned.select(*ASSIGNMENT, F.lit(0).alias("turn")), times))
+    held = lookup(db.shift_assignments, times, "shift_id", "inner")
+    held = checkpoint(around(held, incoming, "employee_id", REST_REACH).distinct())
     restless = lookup(assigned, rest_violators(incoming, held), ASSIGNMENT, "semi")
 
     tallies = [

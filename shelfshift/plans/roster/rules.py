@@ -70,14 +70,18 @@ def overlap_violators(written: DataFrame, others: DataFrame, corrected: bool = F
     if corrected:
         marked = mark_crowded(table, ["storage_id"], "shift_id", "crowded")
         return marked.filter("crowded AND turn IS NOT NULL").select("turn", "shift_id")
+    # Each endpoint is looked up twice: among the others, and in its own turn, where it always lies
+    # within one shift, its own.
+    scope = F.expr("if(own = 1, turn, 0)")
+    points = endpoints(written).withColumn("own", F.explode(F.lit([0, 1])))
+    shifts = table.withColumn("own", filled("turn").cast("int"))
     counted = count_covering(
-        endpoints(written).withColumn("scope", F.explode(F.expr("array(array(), array(turn))"))),
-        table.withColumn("scope", F.expr("if(turn IS NULL, array(), array(turn))")),
-        ["storage_id", "scope"],
+        points.withColumn("scope", scope),
+        shifts.withColumn("scope", scope),
+        ["storage_id", "own", "scope"],
         "shifts",
     )
-    # In the scope of its own turn, an endpoint always lies within one shift: its own.
-    return counted.filter("shifts > size(scope)").select("turn", "shift_id")
+    return counted.filter("shifts > own").select("turn", "shift_id")
 
 
 def rest_violators(written: DataFrame, held: DataFrame, corrected: bool = False) -> DataFrame:

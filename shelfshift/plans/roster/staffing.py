@@ -11,15 +11,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import midnight
+from shelfshift.functions.clock import DAY, midnight, period_no
 from shelfshift.model import EXTRACT_DATE
 from shelfshift.operators.claims import failed_claims, resource, timed_claims, whole_claims
-from shelfshift.operators.intervals import mark_reached
+from shelfshift.operators.intervals import mark_reached, pairs_within_reach
 from shelfshift.operators.joins import filled, lookup, stack
 from shelfshift.operators.numbering import number_rows
-from shelfshift.plans.roster.duty import bookings, spans, staff_assignments, valid_spans
+from shelfshift.plans.roster.duty import (
+    bookings,
+    longest_span,
+    spans,
+    staff_assignments,
+    valid_spans,
+)
 from shelfshift.plans.roster.rules import REST_REACH
-from shelfshift.session import checkpoint, measured, scratch_table
+from shelfshift.session import checkpoint, measured, scratch_table, task_count
 from shelfshift.sources.tables import Database, Source, open_database
 
 _PEOPLE_PER_LISTING = 1000
@@ -34,9 +40,11 @@ def _open_shifts(db: Database, today: date) -> DataFrame:
 
 
 def _commitments(db: Database, today: date) -> DataFrame:
-    """The bookings that end late enough to stand in the way of an open shift."""
+    """When each employee is booked, as far as that can stand in the way of an open shift."""
     earliest = midnight(today) - F.lit(REST_REACH).cast("interval minute")
-    return bookings(db.shift_assignments, spans(db.shifts.filter(F.col("end_ts") >= earliest)))
+    recent = spans(db.shifts.filter(F.col("end_ts") >= earliest))
+    booked = lookup(db.shift_assignments, recent, "shift_id", "inner")
+    return checkpoint(booked.groupBy("employee_id", "begin").agg(F.max("end").alias("end")))
 
 
 def _teams(db: Database, size: int) -> tuple[DataFrame, DataFrame]:
@@ -53,27 +61,43 @@ def _teams(db: Database, size: int) -> tuple[DataFrame, DataFrame]:
     return teams, counts
 
 
-def _rested_candidates(asked: DataFrame, teams: DataFrame, commitments: DataFrame) -> DataFrame:
-    """The members of each shift's asked ``team`` who could take the shift."""
-    offers = lookup(asked, teams, ["storage_id", "team"], "inner")
-    marked = mark_reached(offers, commitments, ["employee_id"], "busy", REST_REACH)
-    return marked.filter("NOT busy")
-
-
 def open_shift_candidates(
     spark: SparkSession, source: Source, today: date = EXTRACT_DATE
 ) -> DataFrame:
     """For every open shift from ``today`` on, everyone who could take it.
 
-    ``local_shift_count`` says how many shifts they have in that warehouse. A large warehouse's
-    people are split into teams, so its candidates are listed by many tasks.
+    ``local_shift_count`` says how many shifts they have in that warehouse. The list can be far
+    larger than the tables, so it is never shuffled: people get their commitments per day first, and
+    then meet the shifts in tasks of one warehouse, team and day each.
     """
     db = open_database(spark, source)
     teams, team_counts = _teams(db, _PEOPLE_PER_LISTING)
-    asked = lookup(_open_shifts(db, today), team_counts, "storage_id", "inner").withColumn(
-        "team", F.explode(F.expr("sequence(0, team_count - 1)"))
+    commitments = _commitments(db, today)
+    shifts = lookup(_open_shifts(db, today), team_counts, "storage_id", "inner")
+    shifts = checkpoint(shifts.withColumn("day", period_no("begin", DAY)))
+
+    open_days = shifts.groupBy("storage_id", "day").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end")
+    )
+    person_days = lookup(teams, open_days, "storage_id", "inner")
+    near = pairs_within_reach(
+        person_days, commitments, ["employee_id"], REST_REACH, longest_span(commitments)
+    )
+    diaries = (
+        stack([person_days, near.withColumn("busy", F.struct("other_begin", "other_end"))])
+        .groupBy(*teams.columns, "day")
+        .agg(F.collect_list("busy").alias("diary"))
+    )
+
+    meeting = ["storage_id", "team", "day"]
+    asked = shifts.withColumn("team", F.explode(F.expr("sequence(0, team_count - 1)")))
+    is_rested = F.forall(
+        "diary",
+        lambda busy: F.greatest("begin", busy.other_begin) - F.least("end", busy.other_end)
+        > REST_REACH,
     )
-    candidates = _rested_candidates(asked, teams, _commitments(db, today))
+    asked, diaries = (side.repartition(task_count(spark), *meeting) for side in (asked, diaries))
+    candidates = asked.join(diaries, meeting).filter(is_rested)
     return candidates.select("shift_id", "employee_id", "storage_id", "local_shift_count")
 
 
@@ -87,7 +111,7 @@ def fill_open_shifts(spark: SparkSession, source: Source, today: date = EXTRACT_
     db = open_database(spark, source)
     teams, team_counts = _teams(db, _PEOPLE_PER_OFFER)
     open_shifts = checkpoint(lookup(_open_shifts(db, today), team_counts, "storage_id"))
-    commitments = checkpoint(_commitments(db, today))
+    commitments = _commitments(db, today)
 
     proposals: list[DataFrame] = []
     unfilled, asked_before, asked_after = open_shifts.filter(filled("team_count")), 0, 1
@@ -96,8 +120,10 @@ def fill_open_shifts(spark: SparkSession, source: Source, today: date = EXTRACT_
         asked = unfilled.withColumn("step", F.explode(steps)).withColumn(
             "team", F.expr("(pmod(xxhash64(shift_id), team_count) + step) % team_count")
         )
-        candidates = _rested_candidates(asked, teams, stack([commitments, *proposals]))
-        proposals.append(scratch_table(_compatible_choice(candidates)))
+        offers = lookup(asked, teams, ["storage_id", "team"], "inner")
+        booked = stack([commitments, *proposals])
+        offers = mark_reached(offers, booked, ["employee_id"], "busy", REST_REACH)
+        proposals.append(scratch_table(_compatible_choice(offers.filter("NOT busy"))))
         not_exhausted = unfilled.filter(F.col("team_count") > asked_after)
         unfilled, remaining = measured(
             checkpoint, not_exhausted.join(proposals[-1], "shift_id", "anti"), F.count("*")

@@ -191,9 +191,8 @@ def _backdrop(writes: DataFrame, db: Database) -> _Backdrop:
 
 
 def _history(guess: DataFrame, backdrop: _Backdrop) -> DataFrame:
-    """Every row's writes and the questions about it, with what was applied ``before`` each."""
+    """Every write to a row and every question about it, with the version ``before`` it, if any."""
     attempts = guess.withColumns({"role": F.lit("write"), "asker": F.col("row_key")})
-    applied = F.col("applied")
     return scan(
         stack([attempts, backdrop.events]),
         ["row_key"],
@@ -201,25 +200,26 @@ def _history(guess: DataFrame, backdrop: _Backdrop) -> DataFrame:
         ["turn", "role"],
         F.floor(F.col("turn") / _TURNS_PER_SLICE),
         before={
-            "before": highest(F.when(applied, F.struct("turn", "image", "lasting"))),
-            "last_deleted": highest(F.when(applied & (F.col("action") == "delete"), F.col("turn"))),
-            "was_stored": highest(F.col("role") == "stored"),
+            "before": highest(F.expr("if(applied, struct(turn, image, lasting), NULL)")),
+            "created": highest(F.expr("if(role = 'stored' OR applied AND action = 'insert', turn, NULL)")),
+            "deleted": highest(F.expr("if(applied AND action = 'delete', turn, NULL)")),
+            "was_stored": highest(F.expr("role = 'stored'")),
         },
-        after={"until": lowest(F.when(F.col("role") == "write", F.col("turn")))},
-    )
+        after={"until": lowest(F.expr("if(role = 'write', turn, NULL)"))},
+    ).withColumn("before", F.expr("if(created > coalesce(deleted, -1), before, NULL)"))
 
 
 def _effective_writes(writes: DataFrame, history: DataFrame) -> DataFrame:
     """The writes that find their target, with what the rows they depend on look like by then."""
     answers = (
         history.filter(filled("asker"))
-        .selectExpr("*", "before.image IS NULL AS absent")
+        .selectExpr("*", "before IS NULL AS absent")
         .groupBy("turn", F.col("asker").alias("row_key"))
         .agg(
             F.expr("bool_or(absent AND (role = 'old' OR action != 'insert')) AS idle"),
             F.expr("bool_or(absent AND role = 'parent') AS orphan"),
             F.expr("bool_or(was_stored AND role = 'write') AS was_stored"),
-            F.expr("max(last_deleted) FILTER (WHERE role = 'write') AS last_deleted"),
+            F.expr("max(deleted) FILTER (WHERE role = 'write') AS deleted"),
             F.expr("max(before.image.begin) FILTER (WHERE role = 'parent') AS shift_begin"),
             F.expr("max(before.image.end) FILTER (WHERE role = 'parent') AS shift_end"),
         )
@@ -229,7 +229,7 @@ def _effective_writes(writes: DataFrame, history: DataFrame) -> DataFrame:
 
 def _write_claims(effective: DataFrame) -> DataFrame:
     # A key can be inserted once between two deletes, so each such era is a resource of its own.
-    era = resource("row_key", F.zeroifnull("last_deleted"))
+    era = resource("row_key", F.zeroifnull("deleted"))
     booked = effective.selectExpr(
         "*", "image.owner_id AS employee_id", "shift_begin AS begin", "shift_end AS end"
     )
@@ -248,12 +248,13 @@ def _write_claims(effective: DataFrame) -> DataFrame:
 
 def _passing_claims(history: DataFrame, guess: DataFrame, backdrop: _Backdrop) -> DataFrame:
     """The spans taken, from ``since`` to ``until``, by the row versions that are not lasting."""
-    versions = history.filter("role = 'write' OR (role = 'stored' AND until IS NOT NULL)").selectExpr(
+    takes_effect = "applied AND (before IS NOT NULL OR action IS DISTINCT FROM 'update')"
+    versions = history.filter("role = 'write' OR role = 'stored' AND until IS NOT NULL").selectExpr(
         "row_key",
         "turn AS since",
         f"coalesce(until, {_NEVER}) AS until",
-        "if(applied, image, before.image) AS image",
-        "if(applied, lasting, before.lasting) IS TRUE AS lasting",
+        f"if({takes_effect}, image, before.image) AS image",
+        f"if({takes_effect}, lasting, before.lasting) IS TRUE AS lasting",
     )
     joined = guess.filter("applied AND NOT lasting").selectExpr(
         "image.owner_id AS employee_id", "shift_key", "turn AS joined"
@@ -296,7 +297,7 @@ def _settled_errors(
     )
     by_sibling = F.expr(f"{overlaps} AND (takers > 1 OR one != row_key)")
     own_error = F.when(F.col("orphan"), "reference").when(
-        F.expr("action = 'insert' AND was_stored AND last_deleted IS NULL"), "duplicate"
+        F.expr("action = 'insert' AND was_stored AND deleted IS NULL"), "duplicate"
     )
     errors = [
         effective.withColumn("error", own_error).filter(filled("error")),
@@ -335,7 +336,9 @@ def settle(writes: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
             .groupBy("turn")
             .agg(first_of("error", _ERRORS).alias("error"))
         )
-        succeeded = lookup(effective, errors, "turn", "anti")
+        # An update or delete that finds no row is harmless, so it counts as applied all the same.
+        harmless = stack([effective.filter("action = 'insert'"), contending.filter("action != 'insert'")])
+        succeeded = lookup(harmless, errors, "turn", "anti")
         verdicts = mark_found(guess.withColumnRenamed("applied", "guessed"), succeeded, _WRITE, "applied")
         verdicts, revised = measured(scratch_table, verdicts, F.expr("count_if(applied != guessed)"))
         guess = verdicts.drop("guessed")

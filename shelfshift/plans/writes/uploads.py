@@ -43,12 +43,22 @@ Attempt = Callable[[DataFrame, DataFrame], tuple[dict[str, DataFrame], DataFrame
 
 
 def _admit_in_turn(
-    state: DataFrame, incoming: DataFrame, key: list[str], errors: list[str], attempt: Attempt
+    state: DataFrame,
+    incoming: DataFrame,
+    key: list[str],
+    errors: list[str],
+    attempt: Attempt,
+    hopeless: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
-    """The final state, and the rows of the rejected uploads. ``errors`` are in order of precedence."""
+    """The final state, and the rows of the rejected uploads.
+
+    ``errors`` are in order of precedence. ``hopeless`` rows have the first error in any state, so
+    their uploads are not attempted.
+    """
     row = F.struct(*key).alias("row")
-    faults = [incoming.limit(0).select("batch_no", row, F.lit("").alias("error"))]
-    for (batch_no,) in sorted(incoming.select("batch_no").distinct().collect()):
+    faults = [hopeless.select("batch_no", row, F.lit(errors[0]).alias("error"))]
+    uploads = incoming.select("batch_no").distinct().subtract(hopeless.select("batch_no").distinct())
+    for (batch_no,) in sorted(uploads.collect()):
         upload = incoming.filter(F.col("batch_no") == batch_no).withColumn("turn", F.col("batch_no"))
         offenders, outcome = attempt(state, upload)
         found = stack(
@@ -138,7 +148,8 @@ def admit_shifts(
         return offenders, outcome
 
     errors = [CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR]
-    state, rejected = _admit_in_turn(working, incoming, ["shift_id"], errors, attempt)
+    invalid = incoming.filter("NOT valid")
+    state, rejected = _admit_in_turn(working, incoming, ["shift_id"], errors, attempt, invalid)
     written = state.filter(filled("batch_no"))
     table = stack([stored.join(written, "shift_id", "anti"), written])
     table = table.select(*SHIFTS.columns, "batch_no")
@@ -183,9 +194,9 @@ def _write_assignments(
         }
         return offenders, stack([kept, upload.select(*state.columns)])
 
-    working = marked.filter("near").drop("near")
+    working = checkpoint(marked.filter("near").drop("near"))
     errors = [REST_ERROR, CONSTRAINT_ERROR]
-    state, rejected = _admit_in_turn(checkpoint(working), incoming, ASSIGNMENT, errors, attempt)
+    state, rejected = _admit_in_turn(working, incoming, ASSIGNMENT, errors, attempt, incoming.limit(0))
     table = stack([marked.filter("NOT near"), state]).select(*ASSIGNMENT, "batch_no")
     return _publish(db, Output(spark, output_dir), "shift_assignments", table, rejected)
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from shelfshift import build_session
+from shelfshift.operators import ordered
 from tests.messy import messy_tables
 from tests.support import DataSet
 
@@ -49,7 +50,10 @@ def empty(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "messy", "empty"])
-def data(request):
+def data(request, monkeypatch):
+    """Each data set in turn. In the messy one, a few rows already make a key count as hot."""
+    if request.param == "messy":
+        monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 3)
     return request.getfixturevalue(request.param)
 
 

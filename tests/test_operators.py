@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from shelfshift.operators import ordered
 from shelfshift.operators.claims import failed_claims, resource, timed_claims, whole_claims
 from shelfshift.operators.components import connected_components
 from shelfshift.operators.grid import dense_grid
@@ -23,6 +24,11 @@ from shelfshift.operators.ordered import highest, lowest, runs, scan, total
 from tests.support import assert_same_rows, grouped, records, settings
 
 
+@pytest.fixture(autouse=True)
+def some_keys_are_hot(monkeypatch):
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 45)
+
+
 def _intervals(seed: int) -> list[tuple]:
     """(key, id, begin, end), with reversed, very long and incomplete ones."""
     rng = random.Random(seed)
@@ -75,7 +81,7 @@ def test_count_covering(spark):
 
 def _series() -> list[tuple]:
     rng = random.Random(8)
-    return [(key, t, rng.choice([None, 1, 1, 1, 2])) for key in "ab" for t in range(80)]
+    return [(key, t, rng.choice([None, 1, 1, 1, 2])) for key, first in (("hot", 0), ("cold", 50)) for t in range(first, 80)]
 
 
 @pytest.mark.parametrize("slice_size", [1, 2, 7, 1000])
