@@ -88,12 +88,12 @@ def rest_violators(written: DataFrame, held: DataFrame, corrected: bool = False)
     """The ``turn`` and the pair of written bookings that break the rest rule, maybe twice.
 
     The standard rule sets written bookings against ``held`` ones only. The corrected rule also
-    sets them against each other, and takes one turn only.
+    sets them against each other; it takes one turn only, and no pair twice.
     """
     columns = [*ASSIGNMENT, "begin", "end"]
     written, held = written.select("turn", *columns), held.select(*columns)
     if corrected:
-        roster = stack([written, held]).groupBy(*columns).agg(F.max("turn").alias("turn"))
+        roster = stack([written, held])
         marked = mark_crowded(roster, ["employee_id"], "shift_id", "too_near", REST_REACH)
     else:
         marked = mark_reached(

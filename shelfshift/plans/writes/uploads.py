@@ -12,10 +12,13 @@ Each job publishes the new table, where ``batch_no`` names the upload that last
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfshift.functions.clock import time_of
 from shelfshift.model import CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR, SHIFTS
 from shelfshift.operators.joins import filled, lookup, mark_found, stack
 from shelfshift.plans.quality.rules import first_of
@@ -38,49 +41,46 @@ from shelfshift.session import checkpoint, measured
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
-# From the state and an upload to the offending rows by error code, and the state if it is accepted.
-Attempt = Callable[[DataFrame, DataFrame], tuple[dict[str, DataFrame], DataFrame]]
 
+@dataclass(frozen=True)
+class _Admission:
+    """How uploads are written to one table."""
 
-def _admit_in_turn(
-    state: DataFrame,
-    incoming: DataFrame,
-    key: list[str],
-    errors: list[str],
-    attempt: Attempt,
-    hopeless: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """The final state, and the rows of the rejected uploads.
+    key: list[str]
+    # The error codes, in order of precedence.
+    errors: list[str]
+    # From a state and an upload to the state with the upload applied. Written rows have a turn.
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+    # From such a state to its offending rows by error code.
+    check: Callable[[DataFrame], dict[str, DataFrame]]
 
-    ``errors`` are in order of precedence. ``hopeless`` rows have the first error in any state, so
-    their uploads are not attempted.
-    """
-    row = F.struct(*key).alias("row")
-    faults = [hopeless.select("batch_no", row, F.lit(errors[0]).alias("error"))]
-    uploads = incoming.select("batch_no").distinct().subtract(hopeless.select("batch_no").distinct())
-    for (batch_no,) in sorted(uploads.collect()):
-        upload = incoming.filter(F.col("batch_no") == batch_no).withColumn("turn", F.col("batch_no"))
-        offenders, outcome = attempt(state, upload)
-        found = stack(
-            rows.select(F.col("turn").alias("batch_no"), row, F.lit(error).alias("error"))
-            for error, rows in offenders.items()
-        )
-        found, count = measured(checkpoint, found, F.count("*"))
-        if count:
-            faults.append(found)
-        else:
-            state = checkpoint(outcome)
+    def run(
+        self, state: DataFrame, incoming: DataFrame, hopeless: str = "false"
+    ) -> tuple[DataFrame, DataFrame]:
+        """The final state, and the rows of the rejected uploads.
+
+        Rows that are ``hopeless`` have the first error in any state, so their uploads are not tried.
+        """
+        row, first_error = F.struct(*self.key).alias("row"), first_of("error", self.errors)
 
-    first_error = first_of("error", errors)
-    by_upload = stack(faults).groupBy("batch_no").agg(first_error.alias("error_code"))
-    by_row = stack(faults).groupBy("batch_no", "row").agg(first_error.alias("row_error"))
-    rejected = lookup(incoming.withColumn("row", row), by_upload, "batch_no", "inner")
-    return state, lookup(rejected, by_row, ["batch_no", "row"])
+        def labelled(offenders: dict[str, DataFrame]) -> DataFrame:
+            return stack(f.select("turn", row, F.lit(e).alias("error")) for e, f in offenders.items())
 
+        incoming = incoming.withColumn("turn", F.col("batch_no"))
+        faults = [labelled({self.errors[0]: incoming.filter(hopeless)})]
+        uploads = incoming.groupBy("turn").agg(F.expr(f"bool_or({hopeless}) AS hopeless"))
+        for turn, _ in sorted(uploads.filter("NOT hopeless").collect()):
+            candidate = checkpoint(self.apply(state, incoming.filter(F.col("turn") == turn)))
+            offenders, count = measured(checkpoint, labelled(self.check(candidate)), F.count("*"))
+            if count:
+                faults.append(offenders)
+            else:
+                state = candidate.select(*state.columns)
 
-def _constraint_violators(upload: DataFrame, key: list[str], is_faulty: str) -> DataFrame:
-    keys = upload.groupBy("turn", *key).agg(F.expr(f"count(*) > 1 OR bool_or({is_faulty}) AS bad"))
-    return keys.filter("bad")
+        by_upload = stack(faults).groupBy("turn").agg(first_error.alias("error_code"))
+        by_row = stack(faults).groupBy("turn", "row").agg(first_error.alias("row_error"))
+        rejected = lookup(incoming.withColumn("row", row), by_upload, "turn", "inner")
+        return state, lookup(rejected, by_row, ["turn", "row"])
 
 
 def _publish(
@@ -90,6 +90,23 @@ def _publish(
     return output.publish({name: table, "quarantine": quarantine}).read(name)
 
 
+def _with_shifts_applied(state: DataFrame, upload: DataFrame) -> DataFrame:
+    """``faulty`` marks ids that are repeated, inserted though held, or updated though not."""
+    newest = (
+        F.expr(f"coalesce(max({name}) FILTER (WHERE turn IS NOT NULL), max({name})) AS {name}")
+        for name in ("storage_id", "begin", "end", "batch_no", "turn")
+    )
+    return (
+        stack([state, upload])
+        .groupBy("shift_id")
+        .agg(
+            *newest,
+            F.expr("bool_or(action <=> 'update') AS moved"),
+            F.expr("count(turn) > 1 OR bool_or(action = 'insert') = bool_or(turn IS NULL) AS faulty"),
+        )
+    )
+
+
 def _rosters_of_moved_crews(db: Database, incoming: DataFrame) -> DataFrame:
     """The assignments that a move of some shift could bring too near to each other."""
     moves = (
@@ -119,39 +136,31 @@ def admit_shifts(
     incoming = checkpoint(
         mark_found(writes, db.warehouses, "storage_id", "valid").withColumn("valid", is_valid)
     )
-    rosters = _rosters_of_moved_crews(db, incoming) if corrected else None
-    named = stack(rows.select("shift_id") for rows in (incoming, rosters) if rows is not None)
-    stored = with_span(db.shifts).withColumn("batch_no", F.lit(None).cast("int"))
-    marked = mark_found(mark_near(stored, incoming, "storage_id"), named.distinct(), "shift_id", "named")
+    rosters = _rosters_of_moved_crews(db, incoming) if corrected else db.shift_assignments.limit(0)
+    named = incoming.select("shift_id").union(rosters.select("shift_id")).distinct()
+    stored = spans(db.shifts, "storage_id").withColumn("batch_no", F.lit(None).cast("int"))
+    marked = mark_found(mark_near(stored, incoming, "storage_id"), named, "shift_id", "named")
     working = checkpoint(marked.filter("near OR named").select(*stored.columns))
 
-    def attempt(state: DataFrame, upload: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-        others = state.join(upload.select("shift_id").distinct(), "shift_id", "anti")
-        valid = upload.filter("valid")
+    def check(shifts: DataFrame) -> dict[str, DataFrame]:
+        written, others = shifts.filter("turn IS NOT NULL"), shifts.filter("turn IS NULL")
         offenders = {
-            CONSTRAINT_ERROR: _constraint_violators(
-                mark_found(upload, state, "shift_id", "held"),
-                ["shift_id"],
-                "NOT valid OR held = (action = 'insert')",
-            ),
-            OVERLAP_ERROR: overlap_violators(valid, others, corrected),
+            CONSTRAINT_ERROR: shifts.filter("faulty"),
+            OVERLAP_ERROR: overlap_violators(written, others, corrected),
         }
-        outcome = stack([others, valid.select(*state.columns)])
         if corrected:
-            moves = valid.filter("action = 'update'").select("turn", "shift_id", "begin", "end")
-            unmoved = stack([others, valid.filter("action = 'insert'").select(*state.columns)])
-            offenders[REST_ERROR] = rest_violators(
-                lookup(rosters, moves.dropDuplicates(["shift_id"]), "shift_id", "inner"),
-                lookup(rosters, unmoved, "shift_id", "inner"),
-                corrected=True,
-            )
-        return offenders, outcome
+            booked = lookup(rosters, shifts, "shift_id", "inner")
+            moved, unmoved = booked.filter("moved"), booked.filter("NOT moved")
+            offenders[REST_ERROR] = rest_violators(moved, unmoved, corrected)
+        return offenders
 
     errors = [CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR]
-    invalid = incoming.filter("NOT valid")
-    state, rejected = _admit_in_turn(working, incoming, ["shift_id"], errors, attempt, invalid)
-    written = state.filter(filled("batch_no"))
-    table = stack([stored.join(written, "shift_id", "anti"), written])
+    admission = _Admission(["shift_id"], errors, _with_shifts_applied, check)
+    state, rejected = admission.run(working, incoming, hopeless="NOT valid")
+    written = state.filter(filled("batch_no")).withColumns(
+        {"begin_ts": time_of("begin"), "end_ts": time_of("end")}
+    )
+    table = stack([db.shifts.join(written, "shift_id", "anti"), written])
     table = table.select(*SHIFTS.columns, "batch_no")
     return _publish(db, Output(spark, output_dir), "shifts", table, rejected)
 
@@ -163,41 +172,55 @@ def admit_shifts_corrected(
     return admit_shifts(spark, source, output_dir, corrected=True)
 
 
+def _with_pairs_applied(
+    state: DataFrame, upload: DataFrame, action: str, corrected: bool
+) -> DataFrame:
+    """``kept`` marks pairs held from before, and ``faulty`` new ones that are invalid or repeated."""
+    parts = [state.withColumn("stays", F.lit(True)), upload]
+    if action == "update":
+        parts[1] = lookup(upload, state, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "semi")
+        if corrected:
+            parts.append(upload.select(*OLD_ASSIGNMENT, F.lit(False)).toDF(*ASSIGNMENT, "stays"))
+    return (
+        stack(parts)
+        .groupBy(*ASSIGNMENT)
+        .agg(
+            *(F.max(name).alias(name) for name in ("begin", "end", "batch_no", "turn")),
+            F.expr("bool_and(stays) IS TRUE AS kept"),
+            F.expr("count(turn) > 1 OR NOT bool_and(valid) AS faulty"),
+        )
+        .filter("kept OR turn IS NOT NULL")
+        .withColumn("faulty", F.expr("faulty OR kept AND turn IS NOT NULL"))
+    )
+
+
 def _write_assignments(
     spark: SparkSession, source: Source, output_dir: str | None, action: str, corrected: bool
 ) -> DataFrame:
     db = open_database(spark, source)
     times = spans(db.shifts)
     writes = roster_writes(db.roster_changes, "shift_assignments", action).distinct()
-    timed = lookup(writes, times.withColumn("known_shift", F.lit(True)), "shift_id")
-    incoming = checkpoint(mark_found(timed, db.employees, "employee_id", "known_employee"))
+    timed = lookup(writes, times.withColumn("scheduled", F.lit(True)), "shift_id")
+    marked = mark_found(timed, db.employees, "employee_id", "employed")
+    incoming = checkpoint(marked.withColumn("valid", F.expr("employed AND scheduled IS TRUE")))
 
     old_pairs = lookup(incoming.select(*OLD_ASSIGNMENT).toDF(*ASSIGNMENT), times, "shift_id")
+    named = stack([incoming, old_pairs]) if action == "update" else incoming
     stored = lookup(db.shift_assignments.filter(filled(*ASSIGNMENT)).distinct(), times, "shift_id")
     stored = stored.withColumn("batch_no", F.lit(None).cast("int"))
-    marked = checkpoint(mark_near(stored, stack([incoming, old_pairs]), "employee_id", REST_REACH))
-
-    def attempt(state: DataFrame, upload: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-        kept = state
-        if action == "update":
-            if corrected:
-                released = upload.select(*OLD_ASSIGNMENT).distinct().toDF(*ASSIGNMENT)
-                kept = state.join(released, ASSIGNMENT, "anti")
-            upload = lookup(upload, state, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "semi")
-        offenders = {
-            REST_ERROR: rest_violators(upload, kept, corrected),
-            CONSTRAINT_ERROR: _constraint_violators(
-                mark_found(upload, kept, ASSIGNMENT, "held"),
-                ASSIGNMENT,
-                "held OR NOT known_employee OR known_shift IS NULL",
-            ),
+    stored = checkpoint(mark_near(stored, named, "employee_id", REST_REACH))
+
+    def check(pairs: DataFrame) -> dict[str, DataFrame]:
+        held = pairs.filter("turn IS NULL" if corrected else "kept")
+        return {
+            REST_ERROR: rest_violators(pairs.filter("turn IS NOT NULL"), held, corrected),
+            CONSTRAINT_ERROR: pairs.filter("faulty"),
         }
-        return offenders, stack([kept, upload.select(*state.columns)])
 
-    working = checkpoint(marked.filter("near").drop("near"))
-    errors = [REST_ERROR, CONSTRAINT_ERROR]
-    state, rejected = _admit_in_turn(working, incoming, ASSIGNMENT, errors, attempt, incoming.limit(0))
-    table = stack([marked.filter("NOT near"), state]).select(*ASSIGNMENT, "batch_no")
+    apply = partial(_with_pairs_applied, action=action, corrected=corrected)
+    admission = _Admission(ASSIGNMENT, [REST_ERROR, CONSTRAINT_ERROR], apply, check)
+    state, rejected = admission.run(checkpoint(stored.filter("near").drop("near")), incoming)
+    table = stack([stored.filter("NOT near"), state]).select(*ASSIGNMENT, "batch_no")
     return _publish(db, Output(spark, output_dir), "shift_assignments", table, rejected)
 
 

@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs that repeat a plan once per batch have more stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
