@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,21 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id once over the life of the stream.
+
+    Streaming deduplication combines nothing before its shuffle, so a flood of copies of one row
+    would all reach one task. Each Arrow batch is therefore thinned out where it is read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+
+
 def _keep_counts(counts: DataFrame, table: KeyedTable) -> DataFrame:
     with _state_on_disk(counts.sparkSession):
         publish_batches(counts, table.output, table.revision, mode="update")
@@ -70,7 +87,7 @@ def stream_stock_activity(
             (sets_quantity() & ~is_true(quantity_in_range())).alias("bad"),
             F.expr("received_at > changed_at + INTERVAL 1 HOUR").alias("late"),
         )
-        .dropDuplicates(["change_id"])
+        .transform(_first_deliveries, "change_id")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("change_count"),
@@ -92,7 +109,7 @@ def stream_request_audit(
     counts = (
         with_verdict(read_stream(spark, data_dir, "access_requests", files_per_batch), rights)
         .select("request_id", "principal", hour_start("requested_at").alias("hour_start"), "allowed")
-        .dropDuplicates(["request_id"])
+        .transform(_first_deliveries, "request_id")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("request_count"),
