@@ -91,16 +91,26 @@ def failed_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     while size > claims_per_task:
         verdicts = checkpoint(_walk_blocks(_in_blocks(undecided, claims_per_task)))
         granted.append(verdicts.filter("granted"))
-        still_open = lookup(undecided, verdicts.filter("granted IS NULL"), "turn", "semi")
-        refused = _blocked(still_open, lookup(undecided, granted[-1], "turn", "semi"), "turn")
-        still_open = lookup(still_open, refused.select("turn").distinct(), "turn", "anti")
-        still_open = checkpoint(still_open)
-        undecided, size = measured(scratch_table, _contested(still_open), F.count("*"))
-        granted.append(still_open.select("turn").subtract(undecided.select("turn").distinct()))
+        refused = _blocked(undecided, _made_by(undecided, granted[-1]), "turn")
+        waiting = checkpoint(_except(verdicts.filter("granted IS NULL"), refused))
+        undecided, size = measured(
+            scratch_table, _contested(_made_by(undecided, waiting)), F.count("*")
+        )
+        # A waiting request with no rival left is granted too.
+        granted.append(_except(waiting, undecided))
     last_block = undecided.withColumns({"block": F.lit(0), "waits": F.lit(False)})
     granted.append(_walk_blocks(last_block).filter("granted"))
     winners = stack(turns.select("turn") for turns in granted)
-    return _blocked(contested, lookup(contested, winners, "turn", "semi"), "turn")
+    return _blocked(contested, _made_by(contested, winners), "turn")
+
+
+def _made_by(claims: DataFrame, requests: DataFrame) -> DataFrame:
+    return lookup(claims, requests, "turn", "semi")
+
+
+def _except(requests: DataFrame, claims: DataFrame) -> DataFrame:
+    """The requests that make none of ``claims``."""
+    return requests.join(claims.select("turn").distinct(), "turn", "anti")
 
 
 def _spans(claims: DataFrame, rank: str) -> DataFrame:

@@ -47,7 +47,8 @@ def lookup(
     Spark broadcasts the table if it measures small. Otherwise adaptive execution splits an
     oversized partition of ``rows``, but only if the join has shuffles of its own, shared with no
     aggregation on the same key before or after it. Comparing null-safely guarantees that,
-    because Spark then partitions by an expression over the key instead of the bare column.
+    because Spark then partitions by an expression over the key instead of the bare column. Two
+    lookups on the same key in a row would share a shuffle again, so keep a checkpoint between them.
     """
     pairs = _key_pairs(keys)
     table = table.filter(filled(*pairs.values()))

@@ -38,7 +38,7 @@ def _excess_surprise(daily: DataFrame, members: DataFrame) -> DataFrame:
     prior = everyone.select(*_HABIT, (F.col("votes") / logins.groupBy().count().scalar()).alias("prior"))
 
     # Logins without a role are each other's peers.
-    peers = shares.join(members, "principal", "left").fillna("", ["role_name"])
+    peers = lookup(shares, members, "principal").fillna("", ["role_name"])
     votes = peers.groupBy("role_name", *_HABIT).agg(F.sum("share").alias("votes"))
     voters = F.sum("votes")
     roles = votes.groupBy("role_name", "aspect").agg(

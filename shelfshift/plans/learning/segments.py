@@ -15,7 +15,7 @@ from shelfshift.sources.tables import Source, open_database
 
 # K-means broadcasts dense centres. A larger catalogue is hashed down to this size for fitting.
 _MAX_DIMENSIONS = 1 << 18
-_STARTS = 4
+_STARTS = 8
 _MAX_ITERATIONS = 100
 
 
@@ -60,7 +60,7 @@ def _k_means(ranges: DataFrame, clusters: int, catalogue_size: int) -> DataFrame
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(encoder.transform(words))
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, weightCol="weight")
+        k_means = KMeans(initMode="random", k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, weightCol="weight")
         return k_means.setPredictionCol("cluster_no").fit(vectors)
 
     models = side_by_side(ranges.sparkSession, fit, range(_STARTS))

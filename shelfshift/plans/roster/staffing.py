@@ -50,15 +50,15 @@ def _commitments(db: Database, today: date) -> DataFrame:
 def _teams(db: Database, size: int) -> tuple[DataFrame, DataFrame]:
     """Each warehouse's people, hashed into teams of about ``size``, and its ``team_count``."""
     places = db.shifts.select("shift_id", "storage_id").filter(filled("storage_id"))
-    people = checkpoint(
+    people = (
         bookings(staff_assignments(db), places)
         .groupBy("storage_id", "employee_id")
         .agg(F.count("*").alias("local_shift_count"))
     )
     counts = people.groupBy("storage_id").agg(F.ceil(F.count("*") / size).alias("team_count"))
     team = F.pmod(F.xxhash64("employee_id"), "team_count")
-    teams = lookup(people, counts, "storage_id").withColumn("team", team).drop("team_count")
-    return teams, counts
+    teams = checkpoint(lookup(people, counts, "storage_id").withColumn("team", team))
+    return teams.drop("team_count"), teams.select(*counts.columns).distinct()
 
 
 def open_shift_candidates(
