@@ -13,18 +13,18 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from shelfshift.model import SCHEMAS
 from shelfshift.plans.access import audits, gate, policy, sql_api
 from shelfshift.plans.inventory import history, traffic
 from shelfshift.plans.inventory import reports as stock_reports
 from shelfshift.plans.learning import anomalies, forecasts, segments
 from shelfshift.plans.quality import checks
+from shelfshift.plans.replay import journal
 from shelfshift.plans.roster import conflicts, estimates, network, staffing, timesheets
 from shelfshift.plans.roster import reports as roster_reports
-from shelfshift.plans.writes import backlog, load, master, replay, stock, uploads
+from shelfshift.plans.writes import backlog, load, master, stock, uploads
 from shelfshift.session import build_session
 from shelfshift.sources.outputs import Output
-from shelfshift.sources.tables import open_database, read_table
+from shelfshift.sources.tables import open_database
 from shelfshift.streaming import monitors, roster, totals
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -106,7 +106,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         backlog.replay_shift_statements,
         backlog.replay_assignment_statements,
         load.load_database,
-        replay.replay_all_writes,
+        journal.replay_all_writes,
         roster.admit_stream,
         roster.stream_rest_alerts,
         totals.stream_product_totals,
@@ -164,9 +164,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if "after" in options:
         source = open_database(spark, source, strict=True)
-        for earlier in (Output(spark, folder) for folder in options.pop("after")):
-            names = SCHEMAS.keys() & earlier.table_names()
-            source = source.replacing(**{n: read_table(spark, earlier.latest.folder, n) for n in names})
+        for folder in options.pop("after"):
+            source = source.replacing(**Output(spark, folder).input_tables())
 
     result = job(spark, source, **options)
     if save:

@@ -32,8 +32,9 @@ from shelfshift.operators.numbering import number_rows
 from shelfshift.session import checkpoint, measured, scratch_table
 
 CLAIMS_PER_TASK = 200_000
+SPAN = ["resource", "low", "high"]
 
-_CLAIM = ["turn", "resource", "low", "high", "needs", "takes"]
+_CLAIM = ["turn", *SPAN, "needs", "takes"]
 _CELL_MINUTES = 2 * DAY
 
 

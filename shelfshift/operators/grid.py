@@ -11,6 +11,7 @@ from shelfshift.operators.joins import lookup
 from shelfshift.session import task_count
 
 COLUMNS_PER_PAGE = 128
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def dense_grid(
@@ -28,11 +29,15 @@ def dense_grid(
 
     The grid is far larger than its inputs, so it is never shuffled. The grid columns are counted
     and hashed into pages of bounded size. All joins are on (row, page), and the pages are
-    unfolded last. Neither side has to fit into memory.
+    unfolded last. The pages are broadcast only if they measure small; otherwise there are enough of
+    them to spread a shuffled join evenly.
     """
-    page_count = max(1, math.ceil(columns.count() / columns_per_page))
+    column = F.struct(*columns.columns)
+    count, size = columns.agg(F.count("*"), F.sum(F.octet_length(F.to_json(column)))).first()
+    page_count = max(1, math.ceil(count / columns_per_page))
     page = F.pmod(F.xxhash64(column_id), F.lit(page_count)).alias("_page")
-    pages = columns.groupBy(page).agg(F.collect_list(F.struct(*columns.columns)).alias("_columns"))
+    pages = columns.groupBy(page).agg(F.collect_list(column).alias("_columns"))
+    pages = pages.hint("broadcast" if (size or 0) <= BROADCAST_BYTES else "merge")
     page_numbers = F.sequence(F.lit(0), F.lit(page_count - 1).cast("bigint"))
     strips = rows.withColumn("_page", F.explode(page_numbers)).repartition(
         task_count(rows.sparkSession), row_id, "_page"

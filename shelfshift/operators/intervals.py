@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfshift.functions.clock import DAY, period_no
 from shelfshift.operators.joins import filled, is_true, stack
 from shelfshift.operators.ordered import highest, lowest, scan, total
+from shelfshift.operators.skew import join_in_tiles
 
 _CELL_MINUTES = 2 * DAY
 _CELLS_PER_TIER = 128
@@ -35,9 +36,11 @@ def gap(
     return F.when(filled(begin, end, other_begin, other_end), difference)
 
 
-def as_other(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _as_other(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prefix every column but the keys with ``other_``, for the right side of a pairing."""
-    return intervals.toDF(*(name if name in keys else f"other_{name}" for name in intervals.columns))
+    return intervals.toDF(
+        *(name if name in keys else f"other_{name}" for name in intervals.columns)
+    )
 
 
 def _can_reach(keys: Sequence[str], reach: int, prefix: str = "") -> Column:
@@ -50,9 +53,9 @@ def pairs_within_reach(
 ) -> DataFrame:
     """Every pair of a left and a right interval within reach, the right one's columns prefixed.
 
-    Intervals are listed under the two-day cells they touch and joined on key and cell, so a busy
-    key spreads over many tasks and distant intervals never meet. A pair is kept only in the cell
-    of its later begin, which makes it appear once.
+    Intervals are listed under the two-day cells they touch and joined on key and cell, so distant
+    intervals never meet. A pair is kept only in the cell of its later begin, which makes it appear
+    once.
 
     ``longest`` is the length of the longest interval and affects only the cost. If it would take
     too many cells, intervals are sorted into tiers by length, and each pair of tiers meets on a
@@ -61,26 +64,32 @@ def pairs_within_reach(
     widths = [_CELL_MINUTES]
     while widths[-1] * _CELLS_PER_TIER < longest:
         widths.append(widths[-1] * _CELLS_PER_TIER)
+    every_tier = F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(_CELL_MINUTES)
     width = F.greatest("_left_width", "_right_width")
 
     def in_cells(side: DataFrame, prefix: str, own_tier: str, other_tier: str) -> DataFrame:
         begin, end = F.col(f"{prefix}begin"), F.col(f"{prefix}end") + reach
         fitting = [F.when(end - begin <= size * _CELLS_PER_TIER, size) for size in widths[:-1]]
+        first_cell = period_no(begin, width)
         return (
             side.filter(_can_reach(keys, reach, prefix))
             .withColumn(own_tier, F.coalesce(*fitting, F.lit(widths[-1])))
-            .withColumn(other_tier, F.explode(F.lit(widths)))
-            .withColumn(
-                "_cell", F.explode(F.sequence(period_no(begin, width), period_no(end, width)))
-            )
+            .withColumn(other_tier, every_tier)
+            .withColumn("_cell", F.explode(F.sequence(first_cell, period_no(end, width))))
+            .withColumn(f"_{prefix}begins_here", F.col("_cell") == first_cell)
         )
 
     cell = ["_left_width", "_right_width", "_cell"]
-    candidates = in_cells(left, "", "_left_width", "_right_width").join(
-        in_cells(as_other(right, keys), "other_", "_right_width", "_left_width"), [*keys, *cell]
+    candidates = join_in_tiles(
+        in_cells(left, "", "_left_width", "_right_width"),
+        in_cells(_as_other(right, keys), "other_", "_right_width", "_left_width"),
+        [*keys, *cell],
+    )
+    return (
+        candidates.filter(f"begin <= other_end + {reach} AND other_begin <= end + {reach}")
+        .filter("_begins_here OR _other_begins_here")
+        .drop(*cell, "_begins_here", "_other_begins_here")
     )
-    home_cell = period_no(F.greatest("begin", "other_begin"), width)
-    return candidates.filter((gap() <= reach) & (F.col("_cell") == home_cell)).drop(*cell)
 
 
 def mark_reached(

@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfshift.operators.skew import hot_keys, mark_hot
+
 HOT_KEY_ROWS = 10_000
-# This bounds a broadcast. A key beyond it holds under a ten-thousandth of the rows and stays whole.
-_MOST_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,18 +45,8 @@ def total(value: Column | str) -> Running:
 
 def _sliced(rows: DataFrame, keys: Sequence[str], slice_no: Column) -> DataFrame:
     """Add ``_slice`` and the key's number of ``_rows``, both null unless the key is hot."""
-    hot_keys = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .filter(F.col("_rows") > HOT_KEY_ROWS)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_MOST_HOT_KEYS)
-        .withColumnsRenamed({key: f"_hot_{key}" for key in keys})
-    )
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
-    return rows.join(F.broadcast(hot_keys), same_key, "left").select(
-        *rows.columns, F.when(F.col("_rows").isNotNull(), slice_no).alias("_slice"), "_rows"
-    )
+    marked = mark_hot(rows, hot_keys(rows, keys, HOT_KEY_ROWS), keys)
+    return marked.withColumn("_slice", F.when(F.col("_rows").isNotNull(), slice_no))
 
 
 def _rows_before(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:

@@ -8,7 +8,8 @@ WITH rules AS (
     JOIN access_policy m ON m.entry_kind = 'member' AND m.role_name = r.role_name
     JOIN access_policy o ON o.entry_kind = 'object'
      AND (o.object_name = r.object_name OR r.object_name IS NULL AND o.schema_name = r.schema_name)
-    WHERE r.entry_kind IN ('grant', 'deny') AND m.principal IS NOT NULL AND o.object_name IS NOT NULL
+    WHERE r.entry_kind IN ('grant', 'deny')
+      AND m.principal IS NOT NULL AND o.object_name IS NOT NULL
 ), judged AS (
     SELECT q.*, CASE
         WHEN bool_or(r.denies AND (r.column_name IS NULL OR r.column_name = q.column_name))
@@ -18,5 +19,6 @@ WITH rules AS (
       ON r.principal = q.principal AND r.object_name = q.object_name AND r.action = q.action
     GROUP BY ALL
 )
-SELECT request_id, principal, action, object_name, column_name, reason = 'granted' AS allowed, reason
+SELECT request_id, principal, action, object_name, column_name, reason = 'granted' AS allowed,
+       reason
 FROM judged

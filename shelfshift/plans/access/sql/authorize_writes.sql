@@ -8,7 +8,8 @@ WITH rules AS (
     JOIN access_policy m ON m.entry_kind = 'member' AND m.role_name = r.role_name
     JOIN access_policy o ON o.entry_kind = 'object'
      AND (o.object_name = r.object_name OR r.object_name IS NULL AND o.schema_name = r.schema_name)
-    WHERE r.entry_kind IN ('grant', 'deny') AND m.principal IS NOT NULL AND o.object_name IS NOT NULL
+    WHERE r.entry_kind IN ('grant', 'deny')
+      AND m.principal IS NOT NULL AND o.object_name IS NOT NULL
 ), changes AS (
     SELECT *, 'stock_changes' AS feed, 'stock_levels' AS table_name FROM stock_changes
     UNION ALL BY NAME
@@ -19,7 +20,8 @@ WITH rules AS (
 ), judged AS (
     SELECT feed, statement_id, change_id,
            bool_or(grants) IS NOT TRUE
-           OR bool_or(denies AND (column_name IS NULL OR list_contains(listed, column_name))) IS TRUE
+           OR bool_or(denies AND (column_name IS NULL
+               OR list_contains(listed, column_name))) IS TRUE
                AS refused
     FROM changes c
     LEFT JOIN rules r

@@ -2,7 +2,8 @@ WITH totals AS (
     SELECT product_id, sum(quantity)::BIGINT AS total FROM stock_levels GROUP BY product_id
 ), product_labels AS (
     SELECT product_id, substring(
-        concat(product_name, ': ', if(length(total::VARCHAR) > 5, '*', total::VARCHAR)), 1, 5) AS label
+        concat(product_name, ': ', if(length(total::VARCHAR) > 5, '*', total::VARCHAR)), 1, 5)
+            AS label
     FROM totals JOIN products USING (product_id)
 ), ends AS (
     SELECT employee_id, max(end_ts) AS end_ts

@@ -85,7 +85,9 @@ def sql_functions(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     register_functions(spark, db)
     name = F.col("object_name")
-    argument = F.when(name == "latest_shift_end", F.col("employee_id")).otherwise(F.col("product_id"))
+    argument = (
+        F.when(name == "latest_shift_end", F.col("employee_id")).otherwise(F.col("product_id"))
+    )
     requests = db.access_requests.filter(
         name.isin("product_total", "product_label", "latest_shift_end")
     ).select("request_id", "object_name", argument.alias("argument"))

@@ -10,7 +10,8 @@ WITH levels AS (
     WHERE storage_id IS NOT NULL AND product_id IS NOT NULL
       AND (action = 'delete' OR action IN ('insert', 'update') AND quantity BETWEEN 0 AND 32767)
 ), days AS (
-    SELECT unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE,
+        INTERVAL 1 DAY))::DATE
         AS stock_date
     FROM stock_changes
 ), periods AS (

@@ -5,7 +5,8 @@ WITH levels AS (
     GROUP BY ALL
 )
 SELECT product_id,
-       row_number() OVER (PARTITION BY product_id ORDER BY quantity DESC, storage_id)::INT AS rank_no,
+       row_number() OVER (PARTITION BY product_id ORDER BY quantity DESC, storage_id)::INT
+           AS rank_no,
        storage_id, storage_address, quantity
 FROM levels JOIN warehouses USING (storage_id) JOIN products USING (product_id)
 WHERE quantity > 0

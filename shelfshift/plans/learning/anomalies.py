@@ -30,12 +30,18 @@ def _daily_habits(requests: DataFrame) -> DataFrame:
 def _excess_surprise(daily: DataFrame, members: DataFrame) -> DataFrame:
     """For each login and habit, the ``bits`` by which it is rarer than is usual in its role."""
     counts = daily.groupBy("principal", *_HABIT).agg(F.sum("requests").alias("requests"))
-    logins = daily.filter("aspect = 'hour'").groupBy("principal").agg(F.sum("requests").alias("all"))
+    logins = daily.filter("aspect = 'hour'").groupBy("principal").agg(
+        F.sum("requests").alias("all")
+    )
     shares = checkpoint(
-        lookup(counts, logins, "principal").selectExpr("principal", *_HABIT, "requests / all AS share")
+        lookup(counts, logins, "principal").selectExpr(
+            "principal", *_HABIT, "requests / all AS share"
+        )
     )
     everyone = shares.groupBy(*_HABIT).agg(F.sum("share").alias("votes"))
-    prior = everyone.select(*_HABIT, (F.col("votes") / logins.groupBy().count().scalar()).alias("prior"))
+    prior = everyone.select(
+        *_HABIT, (F.col("votes") / logins.groupBy().count().scalar()).alias("prior")
+    )
 
     # Logins without a role are each other's peers.
     peers = lookup(shares, members, "principal").fillna("", ["role_name"])

@@ -38,6 +38,8 @@ def predict_by_factors(
         factors = cells.groupBy(*names).agg(
             ((F.sum("observed") + damping) / (expected + damping)).alias("factor")
         )
-        adjusted = lookup(cells, factors, names).withColumn("prediction", F.expr("prediction * factor"))
+        adjusted = lookup(cells, factors, names).withColumn(
+            "prediction", F.expr("prediction * factor")
+        )
         cells = checkpoint(adjusted.drop("factor"))
     return lookup(examples.filter(~is_training), cells.select(*features, "prediction"), features)

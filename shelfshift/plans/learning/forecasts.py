@@ -24,7 +24,9 @@ _CREW_STAGES = ((["storage_id"], 2), (["weekday", "day_part"], 50), (["storage_i
 _SELL_OUT_STAGES = ((["fill", "pace"], 2), (["size", "pace"], 2))
 
 
-def forecast_crew_size(spark: SparkSession, source: Source, today: date = EXTRACT_DATE) -> DataFrame:
+def forecast_crew_size(
+    spark: SparkSession, source: Source, today: date = EXTRACT_DATE
+) -> DataFrame:
     """The true and the predicted crew size of the staffed shifts in the week before ``today``.
 
     From earlier shifts the model learns each warehouse's usual crew, how weekday and time of day
@@ -42,7 +44,9 @@ def forecast_crew_size(spark: SparkSession, source: Source, today: date = EXTRAC
         {"weekday": F.weekday(begin), "hour": F.hour(begin), "day_part": F.floor(F.hour(begin) / 6)}
     )
     is_training = begin < midnight(today - _WEEK)
-    scored = predict_by_factors(checkpoint(examples), F.col("crew_size"), is_training, _CREW_STAGES, 1)
+    scored = predict_by_factors(
+        checkpoint(examples), F.col("crew_size"), is_training, _CREW_STAGES, 1
+    )
     return scored.select("shift_id", "crew_size", F.col("prediction").alias("predicted_size"))
 
 
@@ -65,7 +69,11 @@ def predict_stock_out(spark: SparkSession, source: Source, today: date = EXTRACT
         PAIR,
         ["changed_at", "quantity", "change_id"],
         period_no(minute_no(changed_at), HOUR),
-        before={"peak": highest(quantity), "reports": total(F.lit(1)), "first_at": lowest(changed_at)},
+        before={
+            "peak": highest(quantity),
+            "reports": total(F.lit(1)),
+            "first_at": lowest(changed_at),
+        },
         after={"next_out": lowest(F.when(quantity == 0, changed_at))},
     )
     days_seen = minutes_between("first_at", changed_at) / DAY

@@ -15,7 +15,7 @@ from shelfshift.sources.tables import Source, open_database
 
 # K-means broadcasts dense centres. A larger catalogue is hashed down to this size for fitting.
 _MAX_DIMENSIONS = 1 << 18
-_STARTS = 8
+_STARTS = 6
 _MAX_ITERATIONS = 100
 
 
@@ -35,7 +35,9 @@ def cluster_warehouses(spark: SparkSession, source: Source, clusters: int = 6) -
     distinct = warehouses.groupBy("products").agg(
         F.min("storage_id").alias("range_id"), F.count("*").alias("weight")
     )
-    ranges, range_count = measured(checkpoint, distinct.sortWithinPartitions("range_id"), F.count("*"))
+    ranges, range_count = measured(
+        checkpoint, distinct.sortWithinPartitions("range_id"), F.count("*")
+    )
     if range_count <= clusters:
         labelled = number_rows(ranges, ["range_id"], "cluster_no", start=0)
     else:
@@ -57,11 +59,14 @@ def _k_means(ranges: DataFrame, clusters: int, catalogue_size: int) -> DataFrame
         encoder = CountVectorizer(vocabSize=_MAX_DIMENSIONS, **columns).fit(words)
     else:
         encoder = HashingTF(numFeatures=_MAX_DIMENSIONS, **columns)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(encoder.transform(words))
+    vectors = (
+        Normalizer(inputCol="counts", outputCol="features").transform(encoder.transform(words))
+    )
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(initMode="random", k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, weightCol="weight")
-        return k_means.setPredictionCol("cluster_no").fit(vectors)
+        # The default start prefers outliers, and gives warehouses with one product a cluster each.
+        k_means = KMeans(k=clusters, initMode="random", seed=seed, maxIter=_MAX_ITERATIONS)
+        return k_means.setWeightCol("weight").setPredictionCol("cluster_no").fit(vectors)
 
     models = side_by_side(ranges.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -82,11 +87,17 @@ def _split_off_outlier(labelled: DataFrame, cluster_no: int) -> DataFrame:
 def _distances(labelled: DataFrame) -> DataFrame:
     """Each range's exact ``distance`` to its centre c, as the root of 1 - 2 x.c + c.c."""
     entries = labelled.selectExpr(
-        "range_id", "cluster_no", "weight", "1 / sqrt(size(products)) AS x", "explode(products) AS id"
+        "range_id",
+        "cluster_no",
+        "weight",
+        "1 / sqrt(size(products)) AS x",
+        "explode(products) AS id",
     )
     sizes = labelled.groupBy("cluster_no").agg(F.sum("weight").alias("members"))
     sums = entries.groupBy("cluster_no", "id").agg(F.expr("sum(weight * x) AS total"))
-    centres = lookup(sums, sizes, "cluster_no").selectExpr("cluster_no", "id", "total / members AS c")
+    centres = lookup(sums, sizes, "cluster_no").selectExpr(
+        "cluster_no", "id", "total / members AS c"
+    )
     squares = centres.groupBy("cluster_no").agg(F.expr("sum(c * c) AS cc"))
     products = (
         lookup(entries, centres, ["cluster_no", "id"])

@@ -1,11 +1,13 @@
 WITH entries AS (
-    SELECT change_id, entry.name AS column_name, entry.value AS raw_value, trim(entry.value, ' ') AS text
+    SELECT change_id, entry.name AS column_name, entry.value AS raw_value, trim(entry.value, ' ')
+        AS text
     FROM (SELECT change_id, unnest(literals) AS entry, generate_subscripts(literals, 1) AS place
           FROM master_changes)
     QUALIFY row_number() OVER (PARTITION BY change_id, entry.name ORDER BY place) = 1
 ), moments AS (
     SELECT *, CASE
-        WHEN regexp_full_match(text, '[0-9]{8} ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{3})?)?')
+        WHEN regexp_full_match(text,
+            '[0-9]{8} ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{3})?)?')
          AND text NOT LIKE '0000%'
         THEN try_strptime(text, ['%Y%m%d %H:%M', '%Y%m%d %H:%M:%S', '%Y%m%d %H:%M:%S.%g'])
         END AS exact,

@@ -1,7 +1,8 @@
 """Which shifts conflict with which: previews of incoming changes, and audits of what is stored.
 
 Shifts of any length take part. Those with a null bound, and null or unknown ids, conflict with
-nothing. :mod:`shelfshift.plans.roster.rules` states the rules.
+nothing. :mod:`shelfshift.plans.roster.rules` states the rules. A list of pairs can be much larger
+than the tables, so pairs with stored shifts are formed once and never shuffled.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.model import MIN_REST_MINUTES, OVERLAP_ERROR, REST_ERROR
+from shelfshift.model import MIN_REST_MINUTES, OVERLAP_ERROR, REST_ERROR, SHIFTS
 from shelfshift.operators.intervals import count_covering, gap, pairs_within_reach
 from shelfshift.operators.joins import filled, is_true, lookup, stack
 from shelfshift.plans.roster.duty import (
@@ -31,6 +32,14 @@ from shelfshift.plans.roster.rules import (
 from shelfshift.session import checkpoint
 from shelfshift.sources.tables import Database, Source, open_database
 
+_STILL_COUNTS = "array_contains(other_replaced_in, batch_no) IS NOT TRUE"
+
+
+def _with_replacements(stored: DataFrame, replacements: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``replaced_in`` to stored rows: the uploads for which the row no longer counts."""
+    uploads = replacements.groupBy(*key).agg(F.collect_set("batch_no").alias("replaced_in"))
+    return lookup(stored, uploads, key)
+
 
 def shift_conflicts(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:
     """Incoming shifts that begin or end within another shift of their warehouse.
@@ -38,27 +47,23 @@ def shift_conflicts(spark: SparkSession, source: Source, corrected: bool = False
     Each upload is judged alone, against its own rows and the stored shifts it does not replace.
     """
     db = open_database(spark, source)
+    writes = roster_writes(db.roster_changes, "shifts").filter(filled(*SHIFTS.columns))
+    written = checkpoint(spans(writes, "storage_id", "batch_no", "change_id").distinct())
+    probes = written if corrected else as_instants(endpoints(written))
     stored = spans(db.shifts, "storage_id")
-    written = spans(roster_writes(db.roster_changes, "shifts"), "storage_id", "batch_no", "change_id")
-    incoming = written.filter(filled("shift_id", "storage_id", "begin", "end")).distinct()
-    probes = incoming if corrected else as_instants(endpoints(incoming))
     longest = longest_span(stored, written)
 
-    with_stored = lookup(
-        pairs_within_reach(probes, stored, ["storage_id"], longest=longest),
-        incoming.select("batch_no", "shift_id").distinct(),
-        {"batch_no": "batch_no", "other_shift_id": "shift_id"},
-        "anti",
-    )
-    within_upload = pairs_within_reach(
-        probes, incoming.drop("change_id").distinct(), ["storage_id", "batch_no"], longest=longest
-    )
-    return (
-        stack([with_stored, within_upload])
-        .filter("shift_id != other_shift_id")
-        .select("change_id", "other_shift_id", "batch_no", "shift_id", "storage_id")
-        .distinct()
-    )
+    def conflicts(others: DataFrame, *keys: str) -> DataFrame:
+        pairs = pairs_within_reach(probes, others, ["storage_id", *keys], longest=longest)
+        if not corrected:
+            pairs = pairs.filter("side = 0 OR shift_begin NOT BETWEEN other_begin AND other_end")
+        return pairs.filter("shift_id != other_shift_id")
+
+    columns = ["change_id", "other_shift_id", "batch_no", "shift_id", "storage_id"]
+    with_stored = conflicts(_with_replacements(stored, written, ["shift_id"])).filter(_STILL_COUNTS)
+    # An upload may give one id several times, and each of its versions can be hit.
+    within_upload = conflicts(written.drop("change_id").distinct(), "batch_no")
+    return with_stored.select(*columns).union(within_upload.select(*columns).distinct())
 
 
 def shift_conflicts_corrected(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +73,13 @@ def shift_conflicts_corrected(spark: SparkSession, source: Source) -> DataFrame:
 
 def _incoming_bookings(db: Database) -> DataFrame:
     writes = roster_writes(db.roster_changes, "shift_assignments")
-    return bookings(writes.select("batch_no", *ASSIGNMENT), spans(db.shifts))
+    return checkpoint(bookings(writes.select("batch_no", *ASSIGNMENT), spans(db.shifts)))
+
+
+def _held_around(db: Database, incoming: DataFrame, reach: int) -> DataFrame:
+    """The distinct stored bookings that could be within reach of an incoming one."""
+    held = lookup(db.shift_assignments, spans(db.shifts), "shift_id", "inner")
+    return checkpoint(around(held, incoming, "employee_id", reach).distinct())
 
 
 def rest_conflicts(
@@ -79,17 +90,18 @@ def rest_conflicts(
     Incoming assignments are not compared with each other.
     """
     db = open_database(spark, source)
-    held = bookings(db.shift_assignments, spans(db.shifts))
+    incoming, reach = _incoming_bookings(db), min_rest - 1
     near = pairs_within_reach(
-        as_instants(endpoints(_incoming_bookings(db))),
-        as_instants(endpoints(held, facing=True)),
+        as_instants(endpoints(incoming)),
+        as_instants(endpoints(_held_around(db, incoming, reach), facing=True)),
         ["employee_id", "side"],
-        reach=min_rest - 1,
+        reach,
     )
     shift_gap = gap("shift_begin", "shift_end", "other_shift_begin", "other_shift_end")
-    return near.select(
+    first_hit = (F.col("side") == 0) | (F.expr("abs(shift_begin - other_shift_end)") >= min_rest)
+    return near.filter(first_hit).select(
         "batch_no", *ASSIGNMENT, "other_shift_id", shift_gap.alias("gap_minutes")
-    ).distinct()
+    )
 
 
 def rest_conflicts_corrected(
@@ -100,25 +112,21 @@ def rest_conflicts_corrected(
     Each upload is judged alone, against its own rows and the stored pairs it does not replace.
     """
     db = open_database(spark, source)
-    times = spans(db.shifts)
-    incoming, held = _incoming_bookings(db), bookings(db.shift_assignments, times)
-    reach, longest = min_rest - 1, longest_span(times)
+    incoming, reach, longest = _incoming_bookings(db), min_rest - 1, longest_span(spans(db.shifts))
+    held = _held_around(db, incoming, reach)
     updates = roster_writes(db.roster_changes, "shift_assignments", "update")
+    released = updates.select("batch_no", *OLD_ASSIGNMENT).toDF("batch_no", *ASSIGNMENT)
+    rewritten = roster_writes(db.roster_changes, "shift_assignments").select(*released.columns)
+    held = _with_replacements(held, released.union(rewritten), ASSIGNMENT)
 
-    with_stored = lookup(
-        pairs_within_reach(incoming, held, ["employee_id"], reach, longest),
-        updates.select("batch_no", *OLD_ASSIGNMENT).distinct(),
-        {"batch_no": "batch_no", "employee_id": "old_employee_id", "other_shift_id": "old_shift_id"},
-        "anti",
-    )
-    within_upload = pairs_within_reach(
-        incoming, incoming, ["employee_id", "batch_no"], reach, longest
-    )
+    pairs = [
+        pairs_within_reach(incoming, held, ["employee_id"], reach, longest).filter(_STILL_COUNTS),
+        pairs_within_reach(incoming, incoming, ["employee_id", "batch_no"], reach, longest),
+    ]
     return (
-        stack([with_stored, within_upload])
+        stack(pairs)
         .filter("shift_id != other_shift_id")
         .select("batch_no", *ASSIGNMENT, "other_shift_id", gap().alias("gap_minutes"))
-        .distinct()
     )
 
 
@@ -137,7 +145,7 @@ def roster_rest_audit(
     """Every pair of stored shifts that gives an employee too little rest or books them twice."""
     db = open_database(spark, source)
     times = spans(db.shifts, "storage_id")
-    held = bookings(db.shift_assignments, times)
+    held = checkpoint(bookings(db.shift_assignments, times))
     pairs = pairs_within_reach(held, held, ["employee_id"], min_rest - 1, longest_span(times))
     return pairs.filter("shift_id < other_shift_id").select(
         *ASSIGNMENT,
@@ -157,9 +165,11 @@ def shift_move_impact(
     db = open_database(spark, source)
     times = spans(db.shifts)
     proposed = spans(roster_writes(db.roster_changes, "shifts", "update"), "change_id")
-    held = bookings(db.shift_assignments, times)
-    crews = held.withColumnsRenamed({"begin": "old_begin", "end": "old_end"})
-    moved = lookup(crews, proposed.distinct(), "shift_id", "inner")
+    stored = times.withColumnsRenamed({"begin": "old_begin", "end": "old_end"})
+    moves = checkpoint(lookup(proposed.distinct(), stored, "shift_id", "inner"))
+    crews = lookup(db.shift_assignments, moves.select("shift_id").distinct(), "shift_id", "semi")
+    moved = checkpoint(lookup(crews.distinct(), moves, "shift_id", "inner"))
+    held = _held_around(db, moved, min_rest - 1)
     pairs = pairs_within_reach(
         moved, held, ["employee_id"], min_rest - 1, longest_span(times, proposed)
     )
@@ -182,12 +192,13 @@ def statement_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     columns = ["change_id", "statement_id", "table_name", "storage_id", *ASSIGNMENT]
     changes = checkpoint(with_span(db.roster_changes).select(*columns, "begin", "end").distinct())
 
-    overlapping = _overlapping_rows(roster_writes(changes, "shifts"), spans(db.shifts, "storage_id"))
+    overlapping = _overlapping_rows(
+        roster_writes(changes, "shifts"), spans(db.shifts, "storage_id")
+    )
     times = spans(db.shifts)
     assigned = roster_writes(changes, "shift_assignments")
     incoming = checkpoint(bookings(assigned.select(*ASSIGNMENT, F.lit(0).alias("turn")), times))
-    held = lookup(db.shift_assignments, times, "shift_id", "inner")
-    held = checkpoint(around(held, incoming, "employee_id", REST_REACH).distinct())
+    held = _held_around(db, incoming, REST_REACH)
     restless = lookup(assigned, rest_violators(incoming, held), ASSIGNMENT, "semi")
 
     tallies = [
@@ -228,7 +239,9 @@ def _overlapping_rows(written: DataFrame, stored: DataFrame) -> DataFrame:
     ]
     counted = count_covering(
         endpoints(comparable).withColumn("scope", F.explode(F.array(everyone, statement, own_id))),
-        stack(rows.withColumns({"scope": scope, "weight": F.lit(n)}) for rows, scope, n in weighted),
+        stack(
+            rows.withColumns({"scope": scope, "weight": F.lit(n)}) for rows, scope, n in weighted
+        ),
         ["storage_id", "scope"],
         "shifts",
     )

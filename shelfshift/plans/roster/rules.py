@@ -30,7 +30,9 @@ def endpoints(shifts: DataFrame, facing: bool = False) -> DataFrame:
     With ``facing`` the sides are swapped, so that equal sides set a begin against an end.
     """
     bounds = F.array("end", "begin") if facing else F.array("begin", "end")
-    return shifts.filter(filled("begin", "end")).select("*", F.posexplode(bounds).alias("side", "at"))
+    return shifts.filter(filled("begin", "end")).select(
+        "*", F.posexplode(bounds).alias("side", "at")
+    )
 
 
 def as_instants(points: DataFrame) -> DataFrame:
@@ -109,7 +111,8 @@ def rest_violators(written: DataFrame, held: DataFrame, corrected: bool = False)
 def overlap_claims(shifts: DataFrame) -> DataFrame:
     """The standard overlap rule as claims: a shift needs its endpoints and takes its whole span."""
     parts = shifts.selectExpr(
-        "*", "stack(3, begin, begin, true, end, end, true, begin, end, false) AS (_from, _to, needs)"
+        "*",
+        "stack(3, begin, begin, true, end, end, true, begin, end, false) AS (_from, _to, needs)",
     )
     name = resource(F.lit("floor"), "storage_id")
     return _as_claims(parts.filter("_from <= _to"), name)
@@ -135,4 +138,6 @@ def rest_claims(bookings: DataFrame) -> DataFrame:
 
 def _as_claims(parts: DataFrame, name: Column) -> DataFrame:
     needs = F.col("needs")
-    return timed_claims(parts, name, F.col("_from"), F.col("_to"), needs, ~needs).drop("_from", "_to")
+    return (
+        timed_claims(parts, name, F.col("_from"), F.col("_to"), needs, ~needs).drop("_from", "_to")
+    )

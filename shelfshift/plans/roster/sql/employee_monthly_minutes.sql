@@ -7,7 +7,8 @@ WITH worked AS (
     UNION ALL
     SELECT employee_id, date_trunc('day', end_ts), 0 FROM worked
 ), stretches AS (
-    SELECT employee_id, moment, lead(moment) OVER person AS until, sum(sum(step)) OVER person AS depth
+    SELECT employee_id, moment, lead(moment) OVER person AS until, sum(sum(step)) OVER person
+        AS depth
     FROM edges
     GROUP BY employee_id, moment
     WINDOW person AS (PARTITION BY employee_id ORDER BY moment)

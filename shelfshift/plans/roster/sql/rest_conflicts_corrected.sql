@@ -16,6 +16,7 @@ WITH timed AS (
           AND old_employee_id = h.employee_id AND old_shift_id = h.shift_id)
 )
 SELECT batch_no, employee_id, i.shift_id, o.shift_id AS other_shift_id,
-       date_diff('minute', least(i.end_ts, o.end_ts), greatest(i.begin_ts, o.begin_ts)) AS gap_minutes
+       date_diff('minute', least(i.end_ts, o.end_ts), greatest(i.begin_ts, o.begin_ts))
+           AS gap_minutes
 FROM incoming i JOIN after_write o USING (batch_no, employee_id)
 WHERE i.shift_id <> o.shift_id AND gap_minutes < 480

@@ -117,7 +117,8 @@ def warehouse_labour_cost(spark: SparkSession, source: Source) -> DataFrame:
     A shift belongs to the month in which it begins. Someone without a known salary costs nothing.
     """
     db = open_database(spark, source)
-    shifts = lookup(db.shifts.filter(has_valid_length()), db.warehouses, "storage_id", "semi").select(
+    valid = db.shifts.filter(has_valid_length())
+    shifts = lookup(valid, db.warehouses, "storage_id", "semi").select(
         "shift_id",
         "storage_id",
         month_start("begin_ts").alias("month_start"),

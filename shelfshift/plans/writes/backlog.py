@@ -65,7 +65,9 @@ def _invalid_or_repeated(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def shift_insert_outcomes(inserts: DataFrame, db: Database) -> DataFrame:
     """Judge distinct shift ``inserts``; those with one ``turn`` are a write."""
-    marked = mark_found(inserts.select("turn", *SHIFTS.columns), db.warehouses, "storage_id", "placed")
+    marked = mark_found(
+        inserts.select("turn", *SHIFTS.columns), db.warehouses, "storage_id", "placed"
+    )
     marked = mark_found(with_span(marked), db.shifts, "shift_id", "held")
     is_valid = filled("shift_id") & has_valid_length() & F.expr("placed AND NOT held")
     rows = checkpoint(marked.withColumn("valid", is_valid))

@@ -71,7 +71,9 @@ def _without_conflicts(rows: DataFrame, table: Table, claims: DataFrame) -> Data
 def _shift_claims(shifts: DataFrame) -> DataFrame:
     """Only a shift that touches another can conflict, and one sweep finds those."""
     marked = mark_crowded(spans(shifts, "storage_id"), ["storage_id"], "shift_id", "crowded")
-    return overlap_claims(checkpoint(marked.filter("crowded")).withColumn("turn", F.col("shift_id")))
+    return overlap_claims(
+        checkpoint(marked.filter("crowded")).withColumn("turn", F.col("shift_id"))
+    )
 
 
 def _assignment_claims(assignments: DataFrame, shifts: DataFrame) -> DataFrame:

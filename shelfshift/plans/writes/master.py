@@ -53,7 +53,9 @@ def _checked_changes(db: Database, table: Table, action: str, today: date) -> Da
     return checkpoint(checked.select(*changes.columns, "broken_rules"))
 
 
-def _with_broken_rule(rows: DataFrame, offenders: DataFrame, keys: list[str], rule: str) -> DataFrame:
+def _with_broken_rule(
+    rows: DataFrame, offenders: DataFrame, keys: list[str], rule: str
+) -> DataFrame:
     marked = mark_found(rows, offenders.select(*keys), keys, "offends")
     rules = F.when(F.col("offends"), F.array_append("broken_rules", rule))
     return marked.withColumn("broken_rules", F.coalesce(rules, "broken_rules")).drop("offends")
@@ -102,7 +104,9 @@ def insert_rows(
         start=stored.agg(F.coalesce(F.max(table.id) + 1, F.lit(1))).first()[0],
     )
     appended = stack([stored, accepted.select(*table.columns)])
-    Output(spark, output_dir).publish({table.name: appended, "quarantine": _quarantine(rows, table)})
+    Output(spark, output_dir).publish(
+        {table.name: appended, "quarantine": _quarantine(rows, table)}
+    )
     return accepted.select("change_id", *table.columns)
 
 
@@ -213,7 +217,9 @@ def delete_rows(spark: SparkSession, source: Source, output_dir: str | None = No
 
     def remaining(table: Table) -> DataFrame:
         gone = report.filter((table_name == table.name) & (F.col("status") == "deleted"))
-        return db[table.name].join(gone.select("row_id").distinct().toDF(table.id), table.id, "anti")
+        return db[table.name].join(
+            gone.select("row_id").distinct().toDF(table.id), table.id, "anti"
+        )
 
     Output(spark, output_dir).publish({table.name: remaining(table) for table in MASTER_TABLES})
     return report

@@ -18,7 +18,8 @@ WITH entries AS (
 ), bad AS (
     SELECT statement_id FROM typed
     WHERE last.name IS NOT NULL AND coalesce(length(rtrim(last.value, ' ')), 0) NOT BETWEEN 1 AND 50
-       OR first.name IS NOT NULL AND coalesce(length(rtrim(first.value, ' ')), 0) NOT BETWEEN 1 AND 50
+       OR first.name IS NOT NULL
+          AND coalesce(length(rtrim(first.value, ' ')), 0) NOT BETWEEN 1 AND 50
        OR birth.name IS NOT NULL AND (born IS NULL OR born > '2006-02-01')
        OR hire.name IS NOT NULL AND hired IS NULL
        OR position_id IS NOT NULL AND position_id NOT IN (SELECT position_id FROM job_positions)

@@ -33,7 +33,10 @@ def append_stock(spark: SparkSession, source: Source, output_dir: str | None = N
     db = open_database(spark, source)
     inserts = db.stock_changes.filter("action = 'insert'").distinct()
     marked = mark_found(
-        with_parents(inserts, STOCK_LEVELS, db), db.stock_levels.select(*PAIR).distinct(), PAIR, "held"
+        with_parents(inserts, STOCK_LEVELS, db),
+        db.stock_levels.select(*PAIR).distinct(),
+        PAIR,
+        "held",
     )
     fault = F.coalesce(row_fault(STOCK_LEVELS, EXTRACT_DATE), F.when(F.col("held"), "duplicate"))
     rows = checkpoint(marked.select(*inserts.columns, fault.alias("fault")))
@@ -44,7 +47,9 @@ def append_stock(spark: SparkSession, source: Source, output_dir: str | None = N
         F.when(repeats_a_pair, "duplicate"),
     )
     statements = checkpoint(
-        rows.groupBy("statement_id").agg(own_fault.alias("outcome"), F.count("*").alias("row_count"))
+        rows.groupBy("statement_id").agg(
+            own_fault.alias("outcome"), F.count("*").alias("row_count")
+        )
     )
     rivals = lookup(rows, statements.filter(filled("outcome")), "statement_id", "anti")
     claims = whole_claims(rivals.selectExpr("statement_id AS turn", *PAIR), resource(*PAIR))
@@ -69,13 +74,15 @@ def merge_stock(spark: SparkSession, source: Source, output_dir: str | None = No
     """Bring the stock table up to date: for each pair, the latest valid change wins.
 
     Publishes ``stock``, and the invalid changes with a ``reason`` as ``quarantine``. A later run
-    into the same folder merges into that table instead of ``stock_levels``. For the sake of
-    such runs it keeps deleted pairs, with a null quantity; the result leaves them out.
+    into the same folder merges into that table instead of ``stock_levels``. So that a late
+    change cannot revive a pair then, the winning deletes are kept as ``deleted_pairs``.
     """
     db = open_database(spark, source)
     output = Output(spark, output_dir)
-    levels = output.read("stock") if output.versions else db.stock_levels
-    merged = merged_levels(levels, of_known_pairs(usable_changes(db.stock_changes), db))
+    levels = db.stock_levels
+    if output.versions:
+        levels = stack([output.read("stock"), output.read("deleted_pairs")])
+    merged = checkpoint(merged_levels(levels, of_known_pairs(usable_changes(db.stock_changes), db)))
     reason = (
         F.when(~F.col("storage_id_found"), "unknown_warehouse")
         .when(~F.col("product_id_found"), "unknown_product")
@@ -88,5 +95,6 @@ def merge_stock(spark: SparkSession, source: Source, output_dir: str | None = No
         .filter(filled("reason"))
         .distinct()
     )
-    output.publish({"stock": merged, "quarantine": invalid})
-    return output.read("stock").filter(filled("quantity")).drop("changed_at")
+    held, deleted = merged.filter("quantity IS NOT NULL"), merged.filter("quantity IS NULL")
+    output.publish({"stock": held, "deleted_pairs": deleted, "quarantine": invalid})
+    return output.read("stock").drop("changed_at")

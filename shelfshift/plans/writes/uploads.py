@@ -59,12 +59,15 @@ class _Admission:
     ) -> tuple[DataFrame, DataFrame]:
         """The final state, and the rows of the rejected uploads.
 
-        Rows that are ``hopeless`` have the first error in any state, so their uploads are not tried.
+        Rows that are ``hopeless`` have the first error in any state, so their uploads are not
+        tried.
         """
         row, first_error = F.struct(*self.key).alias("row"), first_of("error", self.errors)
 
         def labelled(offenders: dict[str, DataFrame]) -> DataFrame:
-            return stack(f.select("turn", row, F.lit(e).alias("error")) for e, f in offenders.items())
+            return stack(
+                f.select("turn", row, F.lit(e).alias("error")) for e, f in offenders.items()
+            )
 
         incoming = incoming.withColumn("turn", F.col("batch_no"))
         faults = [labelled({self.errors[0]: incoming.filter(hopeless)})]
@@ -102,7 +105,9 @@ def _with_shifts_applied(state: DataFrame, upload: DataFrame) -> DataFrame:
         .agg(
             *newest,
             F.expr("bool_or(action <=> 'update') AS moved"),
-            F.expr("count(turn) > 1 OR bool_or(action = 'insert') = bool_or(turn IS NULL) AS faulty"),
+            F.expr(
+                "count(turn) > 1 OR bool_or(action = 'insert') = bool_or(turn IS NULL) AS faulty"
+            ),
         )
     )
 
@@ -168,14 +173,14 @@ def admit_shifts(
 def admit_shifts_corrected(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Admit shifts, refusing every overlap (51001) and every move that cuts a rest short (51002)."""
+    """Admit shifts, refusing any overlap (51001) and any move that cuts a rest short (51002)."""
     return admit_shifts(spark, source, output_dir, corrected=True)
 
 
 def _with_pairs_applied(
     state: DataFrame, upload: DataFrame, action: str, corrected: bool
 ) -> DataFrame:
-    """``kept`` marks pairs held from before, and ``faulty`` new ones that are invalid or repeated."""
+    """``kept`` marks pairs held from before, and ``faulty`` invalid or repeated new ones."""
     parts = [state.withColumn("stays", F.lit(True)), upload]
     if action == "update":
         parts[1] = lookup(upload, state, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "semi")

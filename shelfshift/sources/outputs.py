@@ -18,16 +18,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfshift.model import SCHEMAS
 from shelfshift.session import new_shared_path, side_by_side
 from shelfshift.sources.tables import table_path, table_pattern
 
+STREAM_CHECKPOINT = "_checkpoint"
 _MARKER = "_PUBLISHED"
 _VERSION_FOLDER = re.compile(r"(\d+)-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One published set of tables. Its ``folder`` is a valid source for any job."""
+    """One published set of tables, laid out like an input folder."""
 
     number: int
     folder: str
@@ -92,3 +94,17 @@ class Output:
     def read_all(self, name: str) -> DataFrame:
         """A table to which every version appends."""
         return self.read(name, self.versions)
+
+    def input_tables(self) -> dict[str, DataFrame]:
+        """The published tables that can stand in for input tables, with their declared schemas.
+
+        A batch job publishes such a table whole, and a stream appends to it.
+        """
+        is_stream = STREAM_CHECKPOINT in self._names_in(self.folder)
+        folders = [version.folder for version in (self.versions if is_stream else [self.latest])]
+        return {
+            name: self.spark.read.schema(SCHEMAS[name]).parquet(
+                *(table_pattern(folder, name) for folder in folders)
+            )
+            for name in SCHEMAS.keys() & self.table_names()
+        }

@@ -108,7 +108,9 @@ def stream_request_audit(
     keys = ["principal", "hour_start"]
     counts = (
         with_verdict(read_stream(spark, data_dir, "access_requests", files_per_batch), rights)
-        .select("request_id", "principal", hour_start("requested_at").alias("hour_start"), "allowed")
+        .select(
+            "request_id", "principal", hour_start("requested_at").alias("hour_start"), "allowed"
+        )
         .transform(_first_deliveries, "request_id")
         .groupBy(*keys)
         .agg(

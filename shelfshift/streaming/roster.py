@@ -17,19 +17,12 @@ from shelfshift.plans.roster.rules import REST_REACH
 from shelfshift.plans.writes.backlog import assignment_insert_outcomes, shift_insert_outcomes
 from shelfshift.session import checkpoint
 from shelfshift.sources.outputs import Output
-from shelfshift.sources.tables import Database, open_database
+from shelfshift.sources.tables import open_database
 from shelfshift.streaming.runner import publish_batches, read_stream
 
 _ROSTER_TABLES = (SHIFTS, SHIFT_ASSIGNMENTS)
 
 
-def admitted_roster(db: Database, output: Output) -> Database:
-    """``db`` with the shifts and assignments that :func:`admit_stream` has built up so far."""
-    if not output.versions:
-        return db
-    return db.replacing(**{table.name: output.read_all(table.name) for table in _ROSTER_TABLES})
-
-
 def admit_stream(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +44,7 @@ def admit_stream(
     turn = 2 * F.col("batch_no").cast("bigint") + (~is_shift).cast("int")
 
     def admit(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        db = admitted_roster(stored, output)
+        db = stored.replacing(**output.input_tables()) if output.versions else stored
         rows = batch.distinct().withColumns({"turn": turn, "late": F.lit(False)})
         if output.versions:
             last_turn = output.read_all("outcomes").agg(F.max(turn)).scalar()
@@ -113,7 +106,9 @@ def stream_rest_alerts(
             .agg(*(F.bool_or(F.col("origin") == name).alias(name) for name in origins))
         )
         roster = checkpoint(lookup(roster, times, "shift_id"))
-        pairs = pairs_within_reach(roster.filter("fresh"), roster, ["employee_id"], REST_REACH, longest)
+        pairs = pairs_within_reach(
+            roster.filter("fresh"), roster, ["employee_id"], REST_REACH, longest
+        )
         # Two fresh proposals meet twice, and an earlier proposal has met every stored pair before.
         is_news = "if(other_fresh, shift_id < other_shift_id, NOT (stored AND other_earlier))"
         alerts = pairs.filter(is_news).select(

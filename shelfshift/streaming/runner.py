@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.model import SCHEMAS
-from shelfshift.sources.outputs import Output
+from shelfshift.sources.outputs import STREAM_CHECKPOINT, Output
 from shelfshift.sources.tables import table_pattern
 
 SNAPSHOT_EVERY = 16
@@ -52,7 +52,7 @@ def publish_batches(
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{output.folder}/_checkpoint")
+        .option("checkpointLocation", f"{output.folder}/{STREAM_CHECKPOINT}")
         .trigger(availableNow=True)
     )
     writer.start().awaitTermination()
@@ -78,7 +78,9 @@ class KeyedTable:
 
     def _since_snapshot(self) -> DataFrame:
         snapshot = self.output.latest.number // self.snapshot_every * self.snapshot_every
-        return self.output.read(self.name, [v for v in self.output.versions if v.number >= snapshot])
+        return self.output.read(
+            self.name, [v for v in self.output.versions if v.number >= snapshot]
+        )
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``among``."""

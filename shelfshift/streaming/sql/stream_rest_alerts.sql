@@ -5,8 +5,10 @@ WITH timed AS (
     WHERE table_name = 'shift_assignments' AND action = 'insert'
 )
 SELECT DISTINCT employee_id,
-       least(a.shift_id, b.shift_id) AS shift_id, greatest(a.shift_id, b.shift_id) AS other_shift_id,
-       date_diff('minute', least(a.end_ts, b.end_ts), greatest(a.begin_ts, b.begin_ts)) AS gap_minutes
+       least(a.shift_id, b.shift_id) AS shift_id, greatest(a.shift_id, b.shift_id)
+           AS other_shift_id,
+       date_diff('minute', least(a.end_ts, b.end_ts), greatest(a.begin_ts, b.begin_ts))
+           AS gap_minutes
 FROM (FROM proposed JOIN timed USING (shift_id)) a
 JOIN (FROM (FROM proposed UNION FROM shift_assignments) JOIN timed USING (shift_id)) b
     USING (employee_id)

@@ -15,14 +15,18 @@ from shelfshift.streaming.runner import KeyedTable, publish_batches, read_stream
 
 def _contributions(levels: DataFrame, sign: int) -> DataFrame:
     return levels.filter(filled("quantity")).select(
-        "product_id", (sign * F.col("quantity")).alias("total"), F.lit(sign).alias("warehouse_count")
+        "product_id",
+        (sign * F.col("quantity")).alias("total"),
+        F.lit(sign).alias("warehouse_count"),
     )
 
 
 def _added_up(*parts: DataFrame) -> DataFrame:
     count = F.zeroifnull(F.sum("warehouse_count"))
     total = F.when(count > 0, F.sum("total"))
-    return stack(parts).groupBy("product_id").agg(total.alias("total"), count.alias("warehouse_count"))
+    return stack(parts).groupBy("product_id").agg(
+        total.alias("total"), count.alias("warehouse_count")
+    )
 
 
 def stream_product_totals(

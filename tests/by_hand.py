@@ -146,7 +146,9 @@ class Roster:
         self.corrected = corrected
         self.warehouses = {row.storage_id for row in data["warehouses"]}
         self.employees = {row.employee_id for row in data["employees"]}
-        self.shifts = {s.shift_id: (s.begin_ts, s.end_ts, s.storage_id, None) for s in data["shifts"]}
+        self.shifts = {
+            s.shift_id: (s.begin_ts, s.end_ts, s.storage_id, None) for s in data["shifts"]
+        }
         pairs = ((row.employee_id, row.shift_id) for row in data["shift_assignments"])
         self.pairs = {pair: None for pair in pairs if None not in pair}
 
@@ -159,14 +161,20 @@ class Roster:
             for row in rows
         ):
             return "constraint"
-        after = self.shifts | {r.shift_id: (r.begin_ts, r.end_ts, r.storage_id, label) for r in rows}
+        after = self.shifts | {
+            r.shift_id: (r.begin_ts, r.end_ts, r.storage_id, label) for r in rows
+        }
         in_warehouse = by_first((times[2], shift_id) for shift_id, times in after.items())
         for row in rows:
             for other in in_warehouse[row.storage_id]:
-                if other != row.shift_id and overlaps(after[row.shift_id], after[other], self.corrected):
+                if other != row.shift_id and overlaps(
+                    after[row.shift_id], after[other], self.corrected
+                ):
                     return "51001"
         moved = {row.shift_id for row in rows if row.action == "update"}
-        if self.corrected and self._restless([p for p in self.pairs if p[1] in moved], self.pairs, after):
+        if self.corrected and self._restless(
+            [p for p in self.pairs if p[1] in moved], self.pairs, after
+        ):
             return "51002"
         self.shifts = after
         return "accepted"
@@ -187,11 +195,14 @@ class Roster:
             for row in rows
             if row.action == "insert" or (row.old_employee_id, row.old_shift_id) in self.pairs
         ]
-        kept = {p: v for p, v in self.pairs.items() if p not in old} if self.corrected else self.pairs
+        kept = {
+            p: v for p, v in self.pairs.items() if p not in old
+        } if self.corrected else self.pairs
         if self._restless(new, [*kept, *new] if self.corrected else kept, self.shifts):
             return "51002"
         if has_repeats(new) or any(
-            pair in kept or pair[0] not in self.employees or pair[1] not in self.shifts for pair in new
+            pair in kept or pair[0] not in self.employees or pair[1] not in self.shifts
+            for pair in new
         ):
             return "constraint"
         self.pairs = kept | dict.fromkeys(new, label)
@@ -233,7 +244,9 @@ class Tables:
 
     def is_orphan(self, table: str, values: dict) -> bool:
         parents = PARENTS.get(table, {})
-        return any((values[c],) not in self.rows[parents[c]] for c in parents.keys() & values.keys())
+        return any(
+            (values[c],) not in self.rows[parents[c]] for c in parents.keys() & values.keys()
+        )
 
     def name_is_taken(self, table: str, key: tuple, values: dict) -> bool:
         column = UNIQUE.get(table)
@@ -340,7 +353,9 @@ def _run(feed: str, rows, tables: Tables, last_id: dict) -> str:
 def _apply(table: str, writes, tables: Tables) -> str:
     if any(tables.cuts_rest(table, key) for _, key, _ in writes):
         return "51002"
-    checked = [values for action, _, values in writes if (table, action) != ("stock_levels", "update")]
+    checked = [
+        values for action, _, values in writes if (table, action) != ("stock_levels", "update")
+    ]
     if any(tables.is_orphan(table, values) for values in checked):
         return "reference"
     if any(action == "insert" and key in tables.rows[table] for action, key, _ in writes):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from shelfshift import build_session
-from shelfshift.operators import ordered
+from shelfshift.operators import ordered, skew
 from tests.messy import messy_tables
 from tests.support import DataSet
 
@@ -54,6 +54,7 @@ def data(request, monkeypatch):
     """Each data set in turn. In the messy one, a few rows already make a key count as hot."""
     if request.param == "messy":
         monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 3)
+        monkeypatch.setattr(skew, "TILE_ROWS", 2)
     return request.getfixturevalue(request.param)
 
 

@@ -18,9 +18,36 @@ from tests.support import MINUTE
 _BIG = 2**60
 _START = datetime(2024, 2, 26)
 _IDS = {"product_id": 14, "storage_id": 9, "position_id": 6, "employee_id": 45, "shift_id": 150}
-_ODD_NAMES = [None, "", "  ", "\t", "A", "a ", " a", "Стол", "СТОЛ  ", "😀" * 50, "x" * 51, "y" * 256]
+_ODD_NAMES = [
+    None,
+    "",
+    "  ",
+    "\t",
+    "A",
+    "a ",
+    " a",
+    "Стол",
+    "СТОЛ  ",
+    "😀" * 50,
+    "x" * 51,
+    "y" * 256,
+]
 _ODD_NUMBERS = [
-    *(None, "", " 12 ", "+7.005", "-1", "0", "0.004", "0.005", "999.994", "999.995", "1e2", "1.", ".5"),
+    *(
+        None,
+        "",
+        " 12 ",
+        "+7.005",
+        "-1",
+        "0",
+        "0.004",
+        "0.005",
+        "999.994",
+        "999.995",
+        "1e2",
+        "1.",
+        ".5",
+    ),
     *("1,5", "١٢", "12\n", "0" * 45 + "3", "9" * 45, "2." + "4" * 45, "9999.995", "200000.005"),
 ]
 _ODD_DATES = [
@@ -28,9 +55,22 @@ _ODD_DATES = [
     *("0000.01.01", "0001.01.01", "1582.10.10", "1990-01-02", "1990.13.01", "1990.01.02\n"),
 ]
 _ODD_TIMES = [
-    *(None, "", "20240310 2:30", " 20240310 10:29:59.999 ", "20240310 10:29:29.998", "20240230 1:00"),
+    *(
+        None,
+        "",
+        "20240310 2:30",
+        " 20240310 10:29:59.999 ",
+        "20240310 10:29:29.998",
+        "20240230 1:00",
+    ),
     *("20240310 10:29:29.999", "20240310 24:00", "20240310 10:30:60", "20240310 10:30:10.5"),
-    *("18991231 23:59:30", "18991231 23:59", "20790606 23:59:30", "99991231 23:59:59", "00000101 0:00"),
+    *(
+        "18991231 23:59:30",
+        "18991231 23:59",
+        "20790606 23:59:30",
+        "99991231 23:59:59",
+        "00000101 0:00",
+    ),
 ]
 _FUNCTIONS = {
     "stock_matrix": "table_function",
@@ -51,7 +91,9 @@ class _Generator(random.Random):
         return self.choice(odd) if self.random() < rate else usual
 
     def id(self, column: str, rate=0.06):
-        return self.mostly(_BIG + self.randrange(_IDS[column]), [None, 7, _BIG + _IDS[column]], rate)
+        return self.mostly(
+            _BIG + self.randrange(_IDS[column]), [None, 7, _BIG + _IDS[column]], rate
+        )
 
     def name(self):
         return self.mostly(f"Name {self.randrange(60)}", _ODD_NAMES, 0.15)
@@ -62,7 +104,9 @@ class _Generator(random.Random):
         length = self.mostly(self.choice([480, 480, 481, 600, 1440]), odd_lengths, rate)
         return dict(
             begin_ts=self.mostly(begin, [None, None, datetime(1, 1, 1)], rate / 5),
-            end_ts=self.mostly(begin + MINUTE * length, [None, None, datetime(9999, 12, 31)], rate / 5),
+            end_ts=self.mostly(
+                begin + MINUTE * length, [None, None, datetime(9999, 12, 31)], rate / 5
+            ),
         )
 
     def moment(self, days=16) -> datetime:
@@ -85,7 +129,13 @@ class _Generator(random.Random):
             return self.mostly(Decimal(self.randrange(1, 99999)) / 100, [None, 0, -1], 0.04)
 
         def employee():
-            odd_births = [None, date(2006, 2, 1), date(2006, 3, 1), date(2008, 2, 29), date(2030, 5, 1)]
+            odd_births = [
+                None,
+                date(2006, 2, 1),
+                date(2006, 3, 1),
+                date(2008, 2, 29),
+                date(2030, 5, 1),
+            ]
             return dict(
                 last_name=self.mostly(self.choice(["Kim", "LEE ", "Юн"]), _ODD_NAMES),
                 first_name=self.mostly(self.choice(["kim", "Lee", "юн"]), _ODD_NAMES),
@@ -107,8 +157,10 @@ class _Generator(random.Random):
             stock_levels=self.delivered([self.stock(0.15) for _ in range(40)]),
             job_positions=self.numbered("position_id", position),
             employees=self.numbered("employee_id", employee),
-            shifts=self.numbered("shift_id", lambda: dict(self.bounds(), storage_id=self.id("storage_id"))),
-            shift_assignments=self.delivered([self.assignment() for _ in range(110)]),
+            shifts=self.numbered(
+                "shift_id", lambda: dict(self.bounds(), storage_id=self.id("storage_id"))
+            ),
+            shift_assignments=self.delivered([self.assignment() for _ in range(140)]),
             stock_changes=self.feed(260, self.stock_statement),
             master_changes=self.feed(330, self.master_statement),
             access_policy=self.policy(),
@@ -120,7 +172,9 @@ class _Generator(random.Random):
         return dict(
             storage_id=self.id("storage_id", rate),
             product_id=self.id("product_id", rate),
-            quantity=self.mostly(self.choice([0, 0, 1, 5, 32767]), [None, -9, 32768, 2**31 - 1], rate),
+            quantity=self.mostly(
+                self.choice([0, 0, 1, 5, 32767]), [None, -9, 32768, 2**31 - 1], rate
+            ),
         )
 
     def assignment(self, rate=0.06) -> dict:
@@ -129,7 +183,7 @@ class _Generator(random.Random):
     def feed(self, statements: int, make_rows) -> list[dict]:
         rows = []
         for number in range(statements):
-            time, login = self.moment(), self.mostly("root", _LOGINS, 0.2)
+            time, login = self.moment(), self.mostly(self.choice(["root", "ann"]), _LOGINS, 0.2)
             for row in make_rows() + self.mostly([], [make_rows()], 0.04):
                 delay = timedelta(seconds=self.choice([0, 3600, 3600.001, 90000]))
                 stamps = dict(changed_at=time, received_at=time + delay)
@@ -160,7 +214,9 @@ class _Generator(random.Random):
             fields = [field for field in table.attributes if self.random() < share]
             fields += self.mostly([], [table.attributes], 0.1)
             entries = [dict(name=field.name, value=text(field, bounds)) for field in fields]
-            entries += self.mostly([], [[None], [dict(name=None, value="1")], [dict(name="Weight", value="?")]])
+            entries += self.mostly(
+                [], [[None], [dict(name=None, value="1")], [dict(name="Weight", value="?")]]
+            )
             ids = {column: self.id(column, 0.12) for column in _IDS}
             entries = self.mostly(self.sample(entries, len(entries)), [None, []], 0.03)
             return dict(ids, table_name=table.name, action=action, literals=entries)
@@ -176,8 +232,8 @@ class _Generator(random.Random):
             if table_name == "shifts":
                 known = self.choice([*recent_shifts[-3:], self.choice(assignments)["shift_id"]])
                 shift_id = self.mostly(next(new_ids), [known]) if action == "insert" else known
-                start = self.choice([_START + timedelta(days=12), _START + timedelta(days=20)])
-                row = dict(self.bounds(6, rate, start), shift_id=shift_id)
+                start = self.choice([_START, _START + timedelta(days=20)])
+                row = dict(self.bounds(8, rate, start), shift_id=shift_id)
                 row["storage_id"] = self.id("storage_id", rate)
                 recent_shifts.append(shift_id)
             else:
@@ -204,12 +260,18 @@ class _Generator(random.Random):
         kinds = {**{table.name: "table" for table in STORED_TABLES}, **_FUNCTIONS}
         roles = ["manager", "clerk", "guest", None]
         rows = [
-            dict(entry_kind="object", object_name=name, object_kind=kind, schema_name=self.choice("ab"))
+            dict(
+                entry_kind="object",
+                object_name=name,
+                object_kind=kind,
+                schema_name=self.choice("ab"),
+            )
             for name, kind in [*kinds.items(), (None, "table"), ("notes", None)]
         ]
-        rows += [dict(entry_kind="member", principal="root", role_name="admin")]
+        rows.append(dict(entry_kind="member", principal="root", role_name="admin"))
+        rows.append(dict(entry_kind="member", principal="ann", role_name="manager"))
         rows += [
-            dict(entry_kind="member", principal=self.choice(_LOGINS[1:6] + [None]), role_name=role)
+            dict(entry_kind="member", principal=self.choice(_LOGINS[2:6] + [None]), role_name=role)
             for role in roles * 2
         ]
         rows += [
@@ -224,7 +286,7 @@ class _Generator(random.Random):
             rows.append(
                 dict(
                     entry_kind=self.choice(["grant", "grant", "deny"]),
-                    role_name=self.choice(roles),
+                    role_name=self.choice(roles[1:]),
                     action=self.mostly(self.choice(_ACTIONS), [None]),
                     schema_name=self.choice(["a", "b", None]),
                     object_name=self.mostly(self.choice(list(kinds)), [None, "gone", "notes"], 0.4),
@@ -234,12 +296,21 @@ class _Generator(random.Random):
         return [dict(row, entry_id=n) for n, row in enumerate(self.delivered(rows))]
 
     def request(self) -> dict:
-        usual = self.choice([("latest_shift_end", "select"), ("employees", "update"), ("product_total", "execute"), ("product_label", "execute")])
+        usual = self.choice(
+            [
+                ("latest_shift_end", "select"),
+                ("employees", "update"),
+                ("product_total", "execute"),
+                ("product_label", "execute"),
+            ]
+        )
         burst = _START + timedelta(seconds=150 * self.randrange(40) + self.choice([0, 0, 0.5]))
         return dict(
             requested_at=self.choice([self.moment(), burst, burst, datetime(2024, 1, 2) - MINUTE]),
             principal=self.choice(_LOGINS),
-            object_name=self.mostly(usual[0], [None, "notes", "Shifts", "shifts", *_FUNCTIONS], 0.25),
+            object_name=self.mostly(
+                usual[0], [None, "notes", "Shifts", "shifts", *_FUNCTIONS], 0.25
+            ),
             action=self.mostly(usual[1], [None, *_ACTIONS], 0.25),
             column_name=self.mostly(None, ["birth_date", "hire_date", "salary"], 0.3),
             product_id=self.id("product_id"),

@@ -6,9 +6,9 @@ import pytest
 
 from shelfshift import Output
 from shelfshift.plans.access.gate import FEEDS, authorize_writes
+from shelfshift.plans.replay.journal import replay_all_writes
 from shelfshift.plans.writes import backlog, master, stock, uploads
 from shelfshift.plans.writes.load import load_database
-from shelfshift.plans.writes.replay import replay_all_writes
 from shelfshift.streaming.roster import admit_stream
 from tests import by_hand
 from tests.by_hand import KEYS, UNIQUE, VALUES, Roster, fault, folded, has_repeats
@@ -20,7 +20,12 @@ both_rules = pytest.mark.parametrize("corrected", [False, True], ids=["standard"
 def _assert_quarantined(spark, folder, uploads_and_outcomes):
     assert_same_rows(
         Output(spark, folder).read("quarantine").select("change_id", "error_code"),
-        [(r.change_id, outcome) for rows, outcome in uploads_and_outcomes for r in rows if outcome != "accepted"],
+        [
+            (r.change_id, outcome)
+            for rows, outcome in uploads_and_outcomes
+            for r in rows
+            if outcome != "accepted"
+        ],
     )
 
 
@@ -41,7 +46,9 @@ def test_admitting_shifts(spark, data, corrected, tmp_path):
 def test_admitting_assignments(spark, data, action, job, corrected, tmp_path):
     roster = Roster(data, corrected)
     changes = data.changes("roster_changes", table_name="shift_assignments", action=action)
-    outcomes = [(rows, roster.write_assignments(rows, n)) for n, rows in grouped(changes, "batch_no")]
+    outcomes = [
+        (rows, roster.write_assignments(rows, n)) for n, rows in grouped(changes, "batch_no")
+    ]
     table = job(spark, data.folder, tmp_path, corrected)
     assert_same_rows(table, [(*pair, batch_no) for pair, batch_no in roster.pairs.items()])
     _assert_quarantined(spark, tmp_path, outcomes)
@@ -58,7 +65,9 @@ def test_admitting_assignments(spark, data, action, job, corrected, tmp_path):
 def test_replaying_a_backlog(spark, data, table, write, job):
     roster = Roster(data)
     changes = data.changes("roster_changes", table_name=table, action="insert")
-    expected = [(n, write(roster, rows, n), len(rows)) for n, rows in grouped(changes, "statement_id")]
+    expected = [
+        (n, write(roster, rows, n), len(rows)) for n, rows in grouped(changes, "statement_id")
+    ]
     assert_same_rows(job(spark, data.folder), expected)
 
 
@@ -112,14 +121,18 @@ def test_appending_stock(spark, data, tmp_path):
     warehouses = {row.storage_id for row in data["warehouses"]}
     products = {row.product_id for row in data["products"]}
     expected, quarantined = [], []
-    for statement_id, rows in grouped(data.changes("stock_changes", action="insert"), "statement_id"):
+    for statement_id, rows in grouped(
+        data.changes("stock_changes", action="insert"), "statement_id"
+    ):
         new = [(row.storage_id, row.product_id, row.quantity) for row in rows]
         pairs = [row[:2] for row in new]
         if any(None in row for row in new):
             outcome = "null"
         elif any(not 0 <= row.quantity <= 32767 for row in rows):
             outcome = "value"
-        elif any(storage not in warehouses or product not in products for storage, product in pairs):
+        elif any(
+            storage not in warehouses or product not in products for storage, product in pairs
+        ):
             outcome = "reference"
         elif has_repeats(pairs) or held.intersection(pairs):
             outcome = "duplicate"
@@ -155,7 +168,9 @@ def test_loading_the_extracts(spark, data, tmp_path):
 
 def test_replaying_all_writes(spark, data, tmp_path):
     verdicts = records(authorize_writes(spark, data.folder))
-    outcomes, tables = by_hand.replay(data, {(v.feed, v.statement_id) for v in verdicts if v.allowed})
+    outcomes, tables = by_hand.replay(
+        data, {(v.feed, v.statement_id) for v in verdicts if v.allowed}
+    )
     journal = replay_all_writes(spark, data.folder, tmp_path)
     assert_same_rows(
         journal.select("turn", "feed", "statement_id", "outcome"),
@@ -169,5 +184,7 @@ def test_replaying_all_writes(spark, data, tmp_path):
         assert actual - expected <= {tuple(vars(row).values()) for row in data[name]}
         assert {row[: len(key)] for row in actual} == set(tables.rows[name])
     for feed in FEEDS:
-        failed = [row for row in data.changes(feed) if outcomes[feed, row.statement_id] != "accepted"]
+        failed = [
+            row for row in data.changes(feed) if outcomes[feed, row.statement_id] != "accepted"
+        ]
         assert output.read(f"{feed}_quarantine").count() == len(failed)

@@ -37,7 +37,9 @@ def test_one_job_can_run_on_what_another_published(spark, messy, tmp_path):
 
 
 def test_the_shared_folder_comes_from_the_session(spark):
-    assert Path(shared_folder(spark).removeprefix("file:")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert Path(shared_folder(spark).removeprefix("file:")).parent == Path(
+        spark.conf.get("spark.checkpoint.dir")
+    )
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

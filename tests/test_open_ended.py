@@ -1,4 +1,4 @@
-"""Jobs without a single right answer, or without SQL, checked by the laws their results must keep."""
+"""Jobs without SQL or a single right answer, checked by the laws their results must keep."""
 
 from __future__ import annotations
 
@@ -60,7 +60,9 @@ def _assert_plan_is_lawful_and_maximal(spark, data):
 
     def is_free(employee_id, shift_id):
         others = (roster.shifts.get(n) for n in shifts_of[employee_id] if n != shift_id)
-        return not any(cuts_rest(roster.shifts[shift_id], other, corrected=True) for other in others)
+        return not any(
+            cuts_rest(roster.shifts[shift_id], other, corrected=True) for other in others
+        )
 
     for row in plan:
         able = [e for e in people[row.storage_id] if is_free(e, row.shift_id)]
@@ -76,7 +78,10 @@ def test_filling_finds_the_last_free_person_of_a_large_warehouse(spark, make_dat
     people = range(100)
     data = make_data(
         employees=[dict(employee_id=n) for n in people],
-        shifts=[shift(0, "01 08:00", "01 16:00"), *(shift(n, "05 08:00", "05 16:00") for n in range(1, 103))],
+        shifts=[
+            shift(0, "01 08:00", "01 16:00"),
+            *(shift(n, "05 08:00", "05 16:00") for n in range(1, 103)),
+        ],
         shift_assignments=[pair(n, 0) for n in people],
     )
     plan = _assert_plan_is_lawful_and_maximal(spark, data)
@@ -95,14 +100,18 @@ def test_active_staff_is_within_five_percent(spark, data):
 
 def test_rest_quantiles_are_within_one_percent_of_rank(spark, data):
     position = {row.employee_id: row.position_id for row in data["employees"]}
-    valid = ((e, (b, s, end)) for e, s, b, end, _ in _bookings(Roster(data)) if valid_length(b, end))
+    valid = (
+        (e, (b, s, end)) for e, s, b, end, _ in _bookings(Roster(data)) if valid_length(b, end)
+    )
     rests = by_first(
         (position.get(employee_id), (later[0] - earlier[2]) // MINUTE)
         for employee_id, shifts in by_first(valid).items()
         for earlier, later in pairwise(sorted(shifts))
     )
     estimates = records(approx_rest_quantiles(spark, data.folder))
-    assert {row.position_id: row.rest_count for row in estimates} == {p: len(r) for p, r in rests.items()}
+    assert {row.position_id: row.rest_count for row in estimates} == {
+        p: len(r) for p, r in rests.items()
+    }
     for row in estimates:
         values, n = sorted(rests[row.position_id]), row.rest_count
         for q, value in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
@@ -140,7 +149,9 @@ def test_crew_forecast_beats_the_warehouse_mean(spark, data):
     held_out = {key: size for key, size in crews.items() if split <= key[1] < split + 7 * DAY}
 
     forecast = records(forecast_crew_size(spark, data.folder))
-    assert {row.shift_id: row.crew_size for row in forecast} == {k[0]: n for k, n in held_out.items()}
+    assert {row.shift_id: row.crew_size for row in forecast} == {
+        k[0]: n for k, n in held_out.items()
+    }
     assert all(0 <= row.predicted_size < math.inf for row in forecast)
     if len(forecast) >= 500:
         everywhere = [fmean(size for sizes in training.values() for size in sizes)]
@@ -150,15 +161,23 @@ def test_crew_forecast_beats_the_warehouse_mean(spark, data):
 
 def test_crew_forecast_ignores_the_held_out_crews(spark, sample):
     db = open_database(spark, sample.folder)
-    extra = db.shifts.filter("begin_ts >= '2024-01-25'").selectExpr("-1L AS employee_id", "shift_id")
+    extra = db.shifts.filter("begin_ts >= '2024-01-25'").selectExpr(
+        "-1L AS employee_id", "shift_id"
+    )
     staffed = extra.join(db.shift_assignments.dropna(), "shift_id", "semi")
     inflated = db.replacing(shift_assignments=db.shift_assignments.unionByName(staffed))
-    assert_same_rows(*(forecast_crew_size(spark, source).drop("crew_size") for source in (inflated, db)))
+    assert_same_rows(
+        *(forecast_crew_size(spark, source).drop("crew_size") for source in (inflated, db))
+    )
 
 
 def test_crew_forecast_is_one_without_history(spark, make_data):
-    data = make_data(shifts=[shift(1, "05 08:00", "05 16:00")], shift_assignments=[pair(1, 1), pair(2, 1)])
-    assert_same_rows(forecast_crew_size(spark, data.folder, datetime(2024, 3, 8).date()), [(1, 2, 1.0)])
+    data = make_data(
+        shifts=[shift(1, "05 08:00", "05 16:00")], shift_assignments=[pair(1, 1), pair(2, 1)]
+    )
+    assert_same_rows(
+        forecast_crew_size(spark, data.folder, datetime(2024, 3, 8).date()), [(1, 2, 1.0)]
+    )
 
 
 def test_stock_out_risk_ranks_sell_outs_first(spark, data):
@@ -178,7 +197,9 @@ def test_stock_out_risk_ranks_sell_outs_first(spark, data):
     scored = records(predict_stock_out(spark, data.folder))
     assert_same_rows([(row.change_id, row.sold_out) for row in scored], sold_out.items())
     assert all(0 <= row.risk <= 1 for row in scored)
-    safe, out = (sorted(row.risk for row in scored if row.sold_out == flag) for flag in (False, True))
+    safe, out = (
+        sorted(row.risk for row in scored if row.sold_out == flag) for flag in (False, True)
+    )
     if min(len(safe), len(out)) >= 100:
         outranked = (bisect_left(safe, risk) + bisect_right(safe, risk) for risk in out)
         assert fmean(outranked) / 2 / len(safe) >= 0.75
@@ -187,7 +208,10 @@ def test_stock_out_risk_ranks_sell_outs_first(spark, data):
 def test_stock_out_risk_does_not_look_ahead(spark, sample):
     feed = open_database(spark, sample.folder).stock_changes
     early, whole = (
-        {row.change_id: row.risk for row in records(predict_stock_out(spark, {"stock_changes": rows}))}
+        {
+            row.change_id: row.risk
+            for row in records(predict_stock_out(spark, {"stock_changes": rows}))
+        }
         for rows in (feed.filter("changed_at < '2024-01-21'"), feed)
     )
     assert early and early == pytest.approx({change_id: whole[change_id] for change_id in early})
@@ -202,7 +226,9 @@ def _assert_good_clustering(spark, data):
             ranges[row.storage_id].add(index[row.product_id])
 
     rows = records(cluster_warehouses(spark, data.folder))
-    assert_same_rows([(r.storage_id, r.product_count) for r in rows], [(w, len(p)) for w, p in ranges.items()])
+    assert_same_rows(
+        [(r.storage_id, r.product_count) for r in rows], [(w, len(p)) for w, p in ranges.items()]
+    )
     clusters = range(min(6, len(set(map(frozenset, ranges.values())))))
     labels = np.array([row.cluster_no for row in rows])
     assert set(labels) == set(clusters)
@@ -246,16 +272,27 @@ def test_scores_single_out_what_is_odd_for_the_role(spark, make_data):
     # Made-up logins. Clerks read stock by day and guards read shifts by night.
     habits = {"clerk": ("stock_levels", 10), "guard": ("shifts", 2)}
     logins = {f"{role}{n}": role for role in habits for n in range(10)}
-    visits = [(login, day, *habits[role]) for login, role in logins.items() for day in (1, 2, 3)] * 4
+    visits = [
+        (login, day, *habits[role]) for login, role in logins.items() for day in (1, 2, 3)
+    ] * 4
     visits += [("clerk0", 4, "shifts", 2)] * 500 + [("clerk1", 4, "stock_levels", 22)] * 4
     data = make_data(
-        access_policy=[dict(entry_kind="member", principal=p, role_name=r) for p, r in logins.items()],
+        access_policy=[
+            dict(entry_kind="member", principal=p, role_name=r) for p, r in logins.items()
+        ],
         access_requests=[
-            dict(request_id=n, principal=login, object_name=name, requested_at=datetime(2024, 1, day, hour))
+            dict(
+                request_id=n,
+                principal=login,
+                object_name=name,
+                requested_at=datetime(2024, 1, day, hour),
+            )
             for n, (login, day, name, hour) in enumerate(visits)
         ],
     )
-    first, second, *others = records(unusual_access_scores(spark, data.folder).orderBy(F.desc("score")))
+    first, second, *others = records(
+        unusual_access_scores(spark, data.folder).orderBy(F.desc("score"))
+    )
     assert (first.principal, second.principal) == ("clerk0", "clerk1")
     assert first.use_bits > 3 and second.hour_bits > 3 > second.use_bits
     assert all(row.score < 0.5 for row in others)
@@ -275,7 +312,9 @@ def test_scorecard_agrees_with_the_single_checks(spark, data):
         expected.update(map(tuple, report(spark, data.folder).selectExpr(*names).collect()))
     for row in data["shifts"]:
         for column in ("begin_ts", "end_ts"):
-            if (time := getattr(row, column)) and not datetime(1900, 1, 1) <= time < datetime(2079, 6, 7):
+            if (
+                time := getattr(row, column)
+            ) and not datetime(1900, 1, 1) <= time < datetime(2079, 6, 7):
                 expected["shifts", f"{column}:out_of_range"] += 1
     scores = records(checks.rule_scorecard(spark, data.folder))
     assert Counter({(row.table_name, row.rule): row.violation_count for row in scores}) == expected

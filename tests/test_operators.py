@@ -1,4 +1,4 @@
-"""The distributed building blocks against brute force, with sizes that force their large-scale paths."""
+"""The building blocks against brute force, with limits that force their large-scale paths."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from shelfshift.operators import ordered
+from shelfshift.operators import grid, ordered, skew
 from shelfshift.operators.claims import failed_claims, resource, timed_claims, whole_claims
 from shelfshift.operators.components import connected_components
 from shelfshift.operators.grid import dense_grid
@@ -27,6 +27,7 @@ from tests.support import assert_same_rows, grouped, records, settings
 @pytest.fixture(autouse=True)
 def some_keys_are_hot(monkeypatch):
     monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 45)
+    monkeypatch.setattr(skew, "TILE_ROWS", 2)
 
 
 def _intervals(seed: int) -> list[tuple]:
@@ -68,7 +69,9 @@ def test_mark_reached(spark, reach):
 def test_mark_crowded(spark, reach):
     rows = _intervals(5)
     marked = mark_crowded(_frame(spark, rows), ["key"], "id", "hit", reach)
-    assert_same_rows(marked, [(*a, any(a != b and _within(a, b, reach) for b in rows)) for a in rows])
+    assert_same_rows(
+        marked, [(*a, any(a != b and _within(a, b, reach) for b in rows)) for a in rows]
+    )
 
 
 def test_count_covering(spark):
@@ -81,7 +84,11 @@ def test_count_covering(spark):
 
 def _series() -> list[tuple]:
     rng = random.Random(8)
-    return [(key, t, rng.choice([None, 1, 1, 1, 2])) for key, first in (("hot", 0), ("cold", 50)) for t in range(first, 80)]
+    return [
+        (key, t, rng.choice([None, 1, 1, 1, 2]))
+        for key, first in (("hot", 0), ("cold", 50))
+        for t in range(first, 80)
+    ]
 
 
 @pytest.mark.parametrize("slice_size", [1, 2, 7, 1000])
@@ -91,7 +98,9 @@ def test_scan_is_the_same_for_any_slicing(spark, slice_size):
     for key, t, value in rows:
         earlier = [v for k, other, v in rows if k == key and other < t and v]
         later = [other for k, other, v in rows if k == key and other > t and v == 2]
-        expected.append((key, t, value, max(earlier, default=None), sum(earlier), min(later, default=None)))
+        expected.append(
+            (key, t, value, max(earlier, default=None), sum(earlier), min(later, default=None))
+        )
     scanned = scan(
         spark.createDataFrame(rows, "key string, t int, v int"),
         ["key"],
@@ -108,10 +117,14 @@ def test_runs_are_the_same_for_any_slicing(spark, slice_size):
     expected = []
     for (key, value), run in groupby(_series(), lambda row: (row[0], row[2])):
         times = [row[1] for row in run]
-        expected.append((key, value, len(times), times[0], times[-1] + 1 if times[-1] < 79 else None))
+        expected.append(
+            (key, value, len(times), times[0], times[-1] + 1 if times[-1] < 79 else None)
+        )
     rows = spark.createDataFrame(_series(), "key string, t int, v int")
     found = runs(rows, ["key"], ["t"], F.floor(F.col("t") / slice_size), F.col("v"))
-    assert_same_rows(found.selectExpr("key", "value", "length", "first.t", "next.t AS until"), expected)
+    assert_same_rows(
+        found.selectExpr("key", "value", "length", "first.t", "next.t AS until"), expected
+    )
 
 
 def test_numbers_are_consecutive_across_partitions(spark):
@@ -142,7 +155,9 @@ def test_claims_match_deciding_one_by_one(spark, claims_per_task):
         failed += blocked
         taken += [claim for claim in request if claim[6] and not blocked]
 
-    rows = spark.createDataFrame(claims, "id int, turn bigint, name int, a int, b int, n boolean, t boolean")
+    rows = spark.createDataFrame(
+        claims, "id int, turn bigint, name int, a int, b int, n boolean, t boolean"
+    )
     timed = timed_claims(rows, resource("name"), *map(F.col, "abnt"))
     assert_same_rows(failed_claims(timed, claims_per_task).select("id").distinct(), failed)
 
@@ -157,16 +172,23 @@ def test_a_long_chain_of_rivals_alternates(spark, claims_per_task):
 @pytest.mark.parametrize("edges_per_task", [0, 300, 100_000])
 def test_components_of_chains_and_stars(spark, edges_per_task):
     chain, star = random.Random(10).sample(range(2000), 2000), range(2**60, 2**60 + 500)
-    edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), (-1, -2), (-2, -1), (-5, -5)]
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task)
+    edges = [
+        *zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), (-1, -2), (-2, -1), (-5, -5)
+    ]
+    labels = connected_components(
+        spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task
+    )
     found = [sorted(row.node for row in rows) for _, rows in grouped(records(labels), "component")]
     assert found == [[-2, -1], sorted(chain), list(star)]
 
 
-@pytest.mark.parametrize("columns_per_page", [1, 4, 100])
-def test_grid_has_every_cell_once(spark, columns_per_page):
+@pytest.mark.parametrize("columns_per_page, broadcast_bytes", [(1, 0), (4, 0), (100, 10_000)])
+def test_grid_has_every_cell_once(spark, monkeypatch, columns_per_page, broadcast_bytes):
+    monkeypatch.setattr(grid, "BROADCAST_BYTES", broadcast_bytes)
     rows, columns = spark.range(5).toDF("r"), spark.range(11).toDF("c")
-    cells = spark.createDataFrame([(1, 2, 7), (9, 2, 8), (1, 99, 9)], "r bigint, c bigint, value int")
+    cells = spark.createDataFrame(
+        [(1, 2, 7), (9, 2, 8), (1, 99, 9)], "r bigint, c bigint, value int"
+    )
     expected = [(r, c, 7 if (r, c) == (1, 2) else None) for r in range(5) for c in range(11)]
     assert_same_rows(dense_grid(rows, "r", columns, "c", cells, columns_per_page), expected)
 
@@ -179,7 +201,9 @@ def test_lookup_never_matches_null_keys(spark):
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS k", "hash(id) AS v"
+    )
     table = rows.groupBy("k").agg(F.max("v").alias("top"))
 
     def is_split(joined) -> bool:

@@ -49,7 +49,9 @@ def test_a_constant_sql_argument_reaches_the_scan(spark, messy):
 
 
 def test_scans_read_only_the_columns_needed(spark, messy):
-    assert "ReadSchema: struct<product_id:bigint,quantity:int>" in _plan(JOBS["product_total"](spark, messy.folder))
+    assert "ReadSchema: struct<product_id:bigint,quantity:int>" in _plan(
+        JOBS["product_total"](spark, messy.folder)
+    )
     assert "principal" not in _plan(JOBS["stock_out_periods"](spark, messy.folder))
 
 

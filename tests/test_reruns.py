@@ -67,7 +67,9 @@ def stopped(when: str):
         ("stream_rest_alerts", "roster_changes"),
     ],
 )
-def test_a_stream_ends_the_same_however_it_is_cut_and_stopped(spark, messy, tmp_path, job_name, feed):
+def test_a_stream_ends_the_same_however_it_is_cut_and_stopped(
+    spark, messy, tmp_path, job_name, feed
+):
     inbox, rows = Inbox(messy, feed, tmp_path / "in [1]"), messy[feed]
 
     def run():
@@ -113,7 +115,9 @@ def test_later_runs_take_in_late_and_repeated_changes(spark, messy, tmp_path, jo
     db = open_database(spark, messy.folder)
 
     def run(condition: str):
-        return JOBS[job_name](spark, db.replacing(stock_changes=db.stock_changes.filter(condition)), tmp_path)
+        return JOBS[job_name](
+            spark, db.replacing(stock_changes=db.stock_changes.filter(condition)), tmp_path
+        )
 
     first = run("change_id % 3 = 0")
     first_rows = bag(first)
@@ -147,7 +151,9 @@ def test_a_stopped_load_shows_nothing_and_a_loaded_database_reloads_whole(spark,
 
 def test_a_missing_column_stops_the_load(spark, messy, tmp_path):
     folder = Inbox(messy, "shifts", tmp_path / "in").folder
-    open_database(spark, messy.folder).shifts.drop("end_ts").write.parquet(f"{folder}/shifts.parquet")
+    open_database(spark, messy.folder).shifts.drop("end_ts").write.parquet(
+        f"{folder}/shifts.parquet"
+    )
     with pytest.raises(MissingColumnError, match="end_ts"):
         load_database(spark, folder, tmp_path / "out")
     assert not (tmp_path / "out").exists()

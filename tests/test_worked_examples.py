@@ -22,11 +22,12 @@ from shelfshift.plans.access.policy import effective_permissions
 from shelfshift.plans.access.sql_api import register_functions
 from shelfshift.plans.inventory import reports as stock_reports
 from shelfshift.plans.quality import checks
+from shelfshift.plans.replay.journal import replay_all_writes
 from shelfshift.plans.roster import conflicts
 from shelfshift.plans.roster import reports as roster_reports
 from shelfshift.plans.writes import master, stock, uploads
 from shelfshift.plans.writes.load import load_database
-from shelfshift.plans.writes.replay import replay_all_writes
+from shelfshift.streaming.roster import admit_stream
 from tests.support import DataSet, assert_same_rows, at, bag, change, literals, pair, records, shift
 
 WRITES = ["insert", "update", "delete"]
@@ -84,7 +85,9 @@ def _network() -> dict[str, list[dict]]:
         warehouses=[dict(storage_id=n, storage_address=f"{n} Dock Road") for n in (1, 2, 3)],
         stock_levels=[dict(storage_id=w, product_id=p, quantity=q) for w, p, q in held],
         job_positions=[dict(position_id=n, salary=20000) for n in (1, 2, 3, 4)],
-        employees=[dict(person, employee_id=n, last_name=f"No {n}", position_id=1) for n in range(1, 14)],
+        employees=[
+            dict(person, employee_id=n, last_name=f"No {n}", position_id=1) for n in range(1, 14)
+        ],
         shifts=[shift(n + 1, *hours[n % 3], storage_id=n // 3 + 1) for n in range(9)],
         shift_assignments=[pair(e, n) for n, crew in enumerate(crews, 1) for e in crew],
         access_policy=_policy(),
@@ -120,7 +123,11 @@ def test_stock_reports(spark, network):
         (roster_reports.latest_shift_end, 13, [(13, at("11 00:00"))]),
         (roster_reports.latest_shift_end, 99, []),
         (roster_reports.employee_shifts_corrected, 3, [(3, 2, at("10 01:00"), at("10 10:00"))]),
-        (roster_reports.employee_shifts, 3, [(n, at("10 01:00"), at("10 10:00")) for n in range(1, 14)]),
+        (
+            roster_reports.employee_shifts,
+            3,
+            [(n, at("10 01:00"), at("10 10:00")) for n in range(1, 14)],
+        ),
         (roster_reports.employee_shifts, None, []),
     ],
 )
@@ -140,7 +147,9 @@ def test_short_labels_show_what_fits_of_the_total(spark, make_data):
 @pytest.mark.parametrize("corrected", [False, True])
 def test_sql_functions_with_constant_and_per_row_arguments(spark, network, corrected):
     register_functions(spark, network, corrected)
-    values = spark.sql("SELECT product_total(2), product_label(2), product_total(3), product_label(NULL)")
+    values = spark.sql(
+        "SELECT product_total(2), product_label(2), product_total(3), product_label(NULL)"
+    )
     assert_same_rows(values, [(15, "Table pine: 15" if corrected else "Table", None, None)])
     assert_same_rows(spark.sql("SELECT count(*), sum(quantity) FROM stock_matrix()"), [(15, 66)])
     assert spark.sql("SELECT * FROM employee_shifts(1)").count() == (2 if corrected else 26)
@@ -152,15 +161,19 @@ def test_sql_functions_with_constant_and_per_row_arguments(spark, network, corre
         one_by_one = sum((bag(spark.sql(f"SELECT {name}({a})")) for a in arguments), Counter())
         assert bag(spark.sql(f"SELECT {name}(product_id) FROM {callers}")) == one_by_one
     for name in ("latest_shift_end", "employee_shifts"):
-        one_by_one = sum((bag(spark.sql(f"SELECT * FROM {name}({a})")) for a in arguments), Counter())
-        assert bag(spark.sql(f"SELECT f.* FROM {callers}, LATERAL {name}(employee_id) f")) == one_by_one
+        one_by_one = sum(
+            (bag(spark.sql(f"SELECT * FROM {name}({a})")) for a in arguments), Counter()
+        )
+        assert bag(
+            spark.sql(f"SELECT f.* FROM {callers}, LATERAL {name}(employee_id) f")
+        ) == one_by_one
 
 
 @pytest.mark.parametrize("shallow_rows", [0, 1000])
 def test_pages_neither_repeat_nor_miss_a_row(spark, messy, monkeypatch, shallow_rows):
     monkeypatch.setattr(roster_reports, "_SHALLOW_PAGE_ROWS", shallow_rows)
     pages = [roster_reports.shift_page(spark, messy.folder, offset, 70) for offset in (0, 70, 140)]
-    order = "SELECT shift_id, row_number() OVER (ORDER BY end_ts DESC NULLS LAST, shift_id) FROM shifts"
+    order = "SELECT shift_id, row_number() OVER (ORDER BY end_ts DESC, shift_id) FROM shifts"
     places = [(row.shift_id, row.row_no) for page in pages for row in records(page)]
     assert_same_rows(places, messy.sql(order))
 
@@ -177,7 +190,9 @@ def test_overlap_rule_at_its_boundaries(spark, make_data):
     data = make_data(
         shifts=[shift(1, "05 08:00", "05 16:00")],
         roster_changes=[
-            change("shifts", "insert", batch_no=n, **row) for n, rows in uploads_by_no.items() for row in rows
+            change("shifts", "insert", batch_no=n, **row)
+            for n, rows in uploads_by_no.items()
+            for row in rows
         ],
     )
     flagged = [(2, 2), (3, 2), (6, 3)]
@@ -198,7 +213,9 @@ def test_rest_rule_at_its_boundaries(spark, make_data):
     data = make_data(
         shifts=[shift(1, "05 08:00", "05 16:00"), *offered],
         shift_assignments=[pair(1, 1)],
-        roster_changes=[change("shift_assignments", "insert", batch_no=n, **pair(1, n)) for n in range(2, 8)],
+        roster_changes=[
+            change("shift_assignments", "insert", batch_no=n, **pair(1, n)) for n in range(2, 8)
+        ],
     )
     flagged = [(3, 479), (4, 479), (5, 0), (6, -479)]
     for job, expected in (
@@ -211,13 +228,61 @@ def test_rest_rule_at_its_boundaries(spark, make_data):
 @pytest.mark.parametrize("corrected", [False, True])
 def test_only_the_corrected_rule_checks_rest_after_a_move(spark, make_data, tmp_path, corrected):
     moves = [shift(9, "10 10:01", "10 23:01", storage_id=3), shift(3, "09 04:00", "09 14:00")]
-    data = make_data(**_network(), roster_changes=[change("shifts", "update", **row) for row in moves])
+    data = make_data(
+        **_network(), roster_changes=[change("shifts", "update", **row) for row in moves]
+    )
     table = uploads.admit_shifts(spark, data.folder, tmp_path, corrected)
     assert table.filter("batch_no = 1").count() == (0 if corrected else 2)
-    quarantine = Output(spark, tmp_path).read("quarantine").select("shift_id", "error_code", "row_error")
+    quarantine = Output(spark, tmp_path).read("quarantine").select(
+        "shift_id", "error_code", "row_error"
+    )
     assert_same_rows(quarantine, [(9, "51002", None), (3, "51002", "51002")] if corrected else [])
 
 
+@pytest.mark.parametrize("corrected", [False, True])
+def test_each_upload_sees_what_the_earlier_ones_left(spark, make_data, tmp_path, corrected):
+    day_5, day_7 = ("05 08:00", "05 16:00"), ("07 08:00", "07 16:00")
+    story = [
+        ("51001", [("insert", shift(2, *day_5)), ("insert", shift(3, *day_7))]),
+        ("constraint", [("update", shift(3, *day_7))]),
+        (None, [("update", shift(1, *day_7))]),
+        (None, [("insert", shift(2, *day_5))]),
+        ("constraint", [("insert", shift(2, "20 08:00", "20 16:00"))]),
+        (None, [("update", shift(1, *day_5)), ("update", shift(2, *day_7))]),
+        ("51001" if corrected else None, [("insert", shift(3, "07 07:59", "07 16:01"))]),
+    ]
+    data = make_data(
+        warehouses=[dict(storage_id=1)],
+        shifts=[shift(1, *day_5)],
+        roster_changes=[
+            change("shifts", action, batch_no=batch_no, **row)
+            for batch_no, (_, rows) in enumerate(story)
+            for action, row in rows
+        ],
+    )
+    table = uploads.admit_shifts(spark, data.folder, tmp_path, corrected)
+    final = [(1, at("05 08:00"), 5), (2, at("07 08:00"), 5), (3, at("07 07:59"), 6)]
+    assert_same_rows(table.drop("end_ts", "storage_id"), final[:2] if corrected else final)
+    errors = Output(spark, tmp_path).read("quarantine").select("batch_no", "error_code").distinct()
+    assert_same_rows(errors, [(n, error) for n, (error, _) in enumerate(story) if error])
+
+
+def test_a_stored_pair_counts_once_its_shift_has_arrived(spark, make_data):
+    data = make_data(
+        warehouses=[dict(storage_id=1), dict(storage_id=2)],
+        employees=[dict(employee_id=1)],
+        shifts=[shift(1, "05 00:00", "05 08:00"), shift(3, "05 16:00", "06 00:00")],
+        shift_assignments=[pair(1, 2)],
+        roster_changes=[
+            change("shift_assignments", "insert", batch_no=1, **pair(1, 1)),
+            change("shifts", "insert", batch_no=2, **shift(2, "05 08:00", "05 16:00", 2)),
+            change("shift_assignments", "insert", batch_no=2, **pair(1, 3)),
+        ],
+    )
+    outcomes = admit_stream(spark, data.folder).select("batch_no", "outcome")
+    assert_same_rows(outcomes, [(1, "accepted"), (2, "accepted"), (2, "51002")])
+
+
 @pytest.mark.parametrize("corrected, held", [(False, [(2, None), (5, 1)]), (True, [(5, 1)])])
 def test_only_the_corrected_update_removes_the_old_pair(spark, make_data, corrected, held):
     move = change("shift_assignments", "update", **pair(3, 5), old_employee_id=3, old_shift_id=2)
@@ -233,7 +298,9 @@ def test_deletes_spare_what_is_in_use(spark, make_data, tmp_path):
         change("job_positions", "delete", position_id=1, statement_id=-1),
         change("job_positions", "delete", position_id=2, statement_id=-1),
     ]
-    report = master.delete_rows(spark, make_data(**_network(), master_changes=deletes).folder, tmp_path)
+    report = master.delete_rows(
+        spark, make_data(**_network(), master_changes=deletes).folder, tmp_path
+    )
     assert_same_rows(
         report.select("row_id", "status", "blockers"),
         [(3, "deleted", 0), (99, "missing", 0), (1, "blocked", 13), (2, "rolled_back", 0)],
@@ -264,16 +331,35 @@ def test_a_replay_carries_each_statement_into_the_next(spark, make_data, tmp_pat
         ("stock_changes", "operator", stocking("delete"), "accepted"),
         ("master_changes", "director", change("warehouses", "delete", storage_id=4), "accepted"),
         ("master_changes", "director", site("4 DOCK ROAD "), "accepted"),
-        ("roster_changes", "manager", change("shifts", "insert", **shift(10, "11 00:00", "11 08:00")), "51001"),
-        ("roster_changes", "manager", change("shifts", "insert", **shift(10, "11 00:01", "11 08:01")), "accepted"),
+        (
+            "roster_changes",
+            "manager",
+            change("shifts", "insert", **shift(10, "11 00:00", "11 08:00")),
+            "51001",
+        ),
+        (
+            "roster_changes",
+            "manager",
+            change("shifts", "insert", **shift(10, "11 00:01", "11 08:01")),
+            "accepted",
+        ),
         ("roster_changes", "manager", assigning(), "51002"),
-        ("roster_changes", "manager", change("shifts", "update", **shift(10, "11 08:00", "11 16:00")), "accepted"),
+        (
+            "roster_changes",
+            "manager",
+            change("shifts", "update", **shift(10, "11 08:00", "11 16:00")),
+            "accepted",
+        ),
         ("roster_changes", "manager", assigning(), "accepted"),
     ]
-    feeds = {feed: [dict(row, principal=who) for f, who, row, _ in story if f == feed] for feed in FEEDS}
+    feeds = {
+        feed: [dict(row, principal=who) for f, who, row, _ in story if f == feed] for feed in FEEDS
+    }
     journal = replay_all_writes(spark, make_data(**_network(), **feeds).folder, tmp_path)
     assert [row.outcome for row in records(journal.orderBy("turn"))] == [step[3] for step in story]
-    assert_same_rows(Output(spark, tmp_path).read("warehouses").filter("storage_id > 3"), [(6, "4 DOCK ROAD ")])
+    assert_same_rows(
+        Output(spark, tmp_path).read("warehouses").filter("storage_id > 3"), [(6, "4 DOCK ROAD ")]
+    )
 
 
 def test_permissions_of_the_four_roles(spark, network):
@@ -290,9 +376,16 @@ def test_permissions_of_the_four_roles(spark, network):
     ],
 )
 def test_impact_of_a_proposed_deny(spark, make_data, rule, lost):
-    asked = [("employees", None), ("employees", "last_name"), ("employees", "hire_date"), ("shifts", None)]
+    asked = [
+        ("employees", None),
+        ("employees", "last_name"),
+        ("employees", "hire_date"),
+        ("shifts", None),
+    ]
     request = dict(principal="manager", action="update", requested_at=at("01 09:00"))
-    log = [dict(request, request_id=n, object_name=o, column_name=c) for n, (o, c) in enumerate(asked)]
+    log = [
+        dict(request, request_id=n, object_name=o, column_name=c) for n, (o, c) in enumerate(asked)
+    ]
     data = make_data(access_policy=_policy(), access_requests=log)
     impact = audits.new_deny_impact(spark, data.folder, action="update", **rule)
     assert_same_rows(impact, [("manager", lost, 3, at("01 09:00"))])
@@ -303,7 +396,11 @@ def test_hiring_follows_the_given_day(spark, make_data, tmp_path):
         entries = literals(last_name="Doe", first_name="Al", **dates)
         return change("employees", "insert", position_id=1, literals=entries)
 
-    hires = [hire(birth_date="2012.05.01"), hire(birth_date="2012.05.02"), hire(birth_date="1.5.90", hire_date=None)]
+    hires = [
+        hire(birth_date="2012.05.01"),
+        hire(birth_date="2012.05.02"),
+        hire(birth_date="1.5.90", hire_date=None),
+    ]
     data = make_data(**_network(), master_changes=hires)
     hired = master.insert_employees(spark, data.folder, tmp_path, today=date(2030, 5, 1))
     assert_same_rows(hired.select("employee_id", "hire_date"), [(14, date(2030, 5, 1))])
@@ -315,9 +412,13 @@ def test_hiring_follows_the_given_day(spark, make_data, tmp_path):
 
 def test_uniqueness_can_respect_case(spark, make_data):
     names = ["Шкаф", "ШКАФ", "Шкаф  ", " Шкаф"]
-    data = make_data(products=[dict(product_id=n, product_name=name) for n, name in enumerate(names)])
+    data = make_data(
+        products=[dict(product_id=n, product_name=name) for n, name in enumerate(names)]
+    )
     for case_sensitive, shared in ((False, [0, 1, 2]), (True, [0, 2])):
-        assert_same_rows(checks.check_unique(spark, data.folder, case_sensitive).select("row_id"), zip(shared))
+        assert_same_rows(
+            checks.check_unique(spark, data.folder, case_sensitive).select("row_id"), zip(shared)
+        )
 
 
 def test_age_around_birthdays_and_leap_days(spark):
@@ -364,7 +465,9 @@ def test_reading_typed_in_values(spark, field, readable, unreadable):
     expected = [(text, value, None) for text, value in {**readable, None: None}.items()]
     expected += [(text, None, problem) for text, problem in unreadable.items()]
     texts, text = spark.createDataFrame([row[:1] for row in expected], "text string"), F.col("text")
-    read = texts.select(text, parse_as(field, text).alias("value"), type_problem(field, text).alias("why"))
+    read = texts.select(
+        text, parse_as(field, text).alias("value"), type_problem(field, text).alias("why")
+    )
     assert_same_rows(read, expected)
 
 
@@ -384,13 +487,22 @@ def test_gated_feeds_are_split_by_whole_statements(spark, messy, tmp_path):
 
 def test_staging_keeps_the_text_of_bad_rows(spark, make_data, tmp_path):
     rows = [
-        change("shifts", "insert", storage_id=1, literals=literals(end_ts=end, begin_ts="20240310 1:00"))
+        change(
+            "shifts",
+            "insert",
+            storage_id=1,
+            literals=literals(end_ts=end, begin_ts="20240310 1:00"),
+        )
         for end in ("20240310 9:00", "10 March")
     ]
-    master.stage_shift_literals(spark, make_data(**_network(), master_changes=rows).folder, tmp_path)
+    master.stage_shift_literals(
+        spark, make_data(**_network(), master_changes=rows).folder, tmp_path
+    )
     output = Output(spark, tmp_path)
     assert_same_rows(output.read("staged_shifts").select("end_ts"), [(at("10 09:00"),)])
-    assert_same_rows(output.read("quarantine").select("end_text", "status"), [("10 March", "bad_time")])
+    assert_same_rows(
+        output.read("quarantine").select("end_text", "status"), [("10 March", "bad_time")]
+    )
 
 
 def test_merging_sets_invalid_changes_aside_with_a_reason(spark, make_data, tmp_path):
