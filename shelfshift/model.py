@@ -1,7 +1,6 @@
 """The data model: the stored tables with their rules, the change feeds and the access tables.
 
-    products <- stock_levels -> warehouses <- shifts <- shift_assignments -> employees
-                                                                             -> job_positions
+products <- stock_levels -> warehouses <- shifts <- shift_assignments -> employees -> job_positions
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.operators.joins import lookup
@@ -39,7 +39,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))

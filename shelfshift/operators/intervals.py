@@ -92,6 +92,11 @@ def pairs_within_reach(
     )
 
 
+def _as_event(intervals: DataFrame) -> list[Column]:
+    """Columns for an interval in a sweep. The hash lets a crowd of equal intervals be split."""
+    return [F.lit(False).alias("_asks"), F.hash(*intervals.columns).alias("_origin")]
+
+
 def mark_reached(
     probes: DataFrame, intervals: DataFrame, keys: Sequence[str], name: str, reach: int = 0
 ) -> DataFrame:
@@ -103,14 +108,13 @@ def mark_reached(
         *keys,
         F.col("begin").alias("_at"),
         (F.col("end") + reach).alias("_until"),
-        F.lit(False).alias("_asks"),
+        *_as_event(intervals),
     )
     questions = probes.withColumns({"_at": F.col("end") + reach, "_asks": F.lit(True)})
     swept = scan(
         stack([questions, openings]),
         keys,
         ["_at", "_asks"],
-        period_no("_at", DAY),
         before={"_furthest": highest("_until")},
     )
     reached = _can_reach(keys, reach) & is_true(F.col("_furthest") >= F.col("begin"))
@@ -129,7 +133,6 @@ def mark_crowded(
         intervals,
         keys,
         ["begin", id_column],
-        period_no("begin", DAY),
         before={"_latest_end": highest(F.when(usable, F.col("end")))},
         after={"_next_begin": lowest(F.when(usable, F.col("begin")))},
     )
@@ -150,13 +153,12 @@ def count_covering(
         F.struct((F.col("end") + 1).alias("at"), (-weight).alias("_step")),
     )
     edges = intervals.filter(_can_reach(keys, 0)).select(
-        *keys, F.inline(steps), F.lit(False).alias("_asks")
+        *keys, F.inline(steps), *_as_event(intervals)
     )
     swept = scan(
         stack([points.withColumn("_asks", F.lit(True)), edges]),
         keys,
         ["at", "_asks"],
-        period_no("at", DAY),
         before={name: total("_step")},
     )
     return swept.filter("_asks").select(*points.columns, name)

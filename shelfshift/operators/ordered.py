@@ -1,24 +1,25 @@
-"""Computations along each key's rows in time order, without sorting a hot key in one task.
+"""Computations along each key's rows in order, without sorting a hot key in one task.
 
-A window partitioned by key alone hands all rows of a key to a single task. These operators count
-the keys first and cut the large ones into time slices. The slices are worked on in parallel and
-then connected through one or two summary rows each, whose number the calendar bounds. Ordinary keys
-stay whole and cost one shuffle.
-
-``slice_no`` must never decrease along ``order``. Results for a null key mean nothing.
+A window partitioned by key alone hands all rows of a key to a single task. These operators first
+look at a bounded sample, as a range partitioner does, and cut the hot keys into slices of about
+equal size. The slices are worked on in parallel and then connected through one or two summary rows
+each. Ordinary keys stay whole and cost one shuffle. The sample only places the cuts; results are
+exact wherever they fall. Results for a null key mean nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfshift.operators.skew import hot_keys, mark_hot
+from shelfshift.operators.skew import mark_hot
+from shelfshift.session import checkpoint, measured, task_count
 
-HOT_KEY_ROWS = 10_000
+MIN_SLICE_ROWS = 16_000
+_SAMPLED_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,46 @@ def total(value: Column | str) -> Running:
     return Running(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], slice_no: Column) -> DataFrame:
-    """Add ``_slice`` and the key's number of ``_rows``, both null unless the key is hot."""
-    marked = mark_hot(rows, hot_keys(rows, keys, HOT_KEY_ROWS), keys)
-    return marked.withColumn("_slice", F.when(F.col("_rows").isNotNull(), slice_no))
+def _cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys, each with the sorted positions at which it is cut.
+
+    The sample has a fixed size, which allows about one cut per task for all keys together.
+    """
+    per_slice = min(_SAMPLED_PER_SLICE, MIN_SLICE_ROWS)
+    sample_size = per_slice * max(256, task_count(placed.sparkSession))
+    lot = F.col("_position.lot")
+    sample = (
+        placed.filter(F.xxhash64(lot) % (MIN_SLICE_ROWS // per_slice) == 0)
+        .groupBy(F.pmod(lot, F.lit(sample_size)))
+        .agg(F.min_by(F.struct(F.struct(*keys).alias("key"), "_position"), lot).alias("row"))
+        .agg(F.sort_array(F.collect_list("row")).alias("sample"))
+    )
+    ends_slice = f"i % {per_slice} = 0 AND row.key = get(sample, i - {per_slice}).key"
+    return (
+        sample.selectExpr(f"inline(filter(sample, (row, i) -> {ends_slice}))")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .select("key.*", "_cuts")
+    )
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """``rows`` with their ``_slice`` and whether their key is ``_cut``; None if no key is."""
+    # The lot lets a cut fall between rows that tie in the order.
+    placed = rows.withColumn("_position", F.struct(*order, F.xxhash64(*rows.columns).alias("lot")))
+    cuts, most_cuts = measured(checkpoint, _cuts(placed, keys), F.max(F.size("_cuts")))
+    if not most_cuts:
+        return None
+    sliced = mark_hot(placed, cuts, keys).withColumn("_slice", F.lit(0))
+    # A binary search for the number of cuts up to the row, unrolled so that Spark compiles it.
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = f"_slice + {2**bit}"
+        step = F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _slice)")
+        sliced = sliced.withColumn("_slice", step)
+    return sliced.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_cut"))
 
 
-def _rows_before(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+def _rows_before(partition: Sequence[str], order: Iterable[Column]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -58,49 +92,56 @@ def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_no: Column,
     before: Mapping[str, Running] | None = None,
     after: Mapping[str, Running] | None = None,
 ) -> DataFrame:
     """Add columns that aggregate the key's rows strictly ``before`` or ``after`` each row."""
     wanted = [(name, running, F.asc) for name, running in (before or {}).items()]
     wanted += [(name, running, F.desc) for name, running in (after or {}).items()]
+
+    def within(*partition: str) -> dict[str, Column]:
+        return {
+            name: running.aggregate(running.value).over(_rows_before(partition, map(way, order)))
+            for name, running, way in wanted
+        }
+
+    sliced = _sliced(rows, keys, order)
+    if sliced is None:
+        alone = {name: running.combine(F.col(name), F.lit(None)) for name, running, _ in wanted}
+        return rows.withColumns(within(*keys)).withColumns(alone)
+
     slice_keys = [*keys, "_slice"]
-    own_slice, summary, other_slices, combined = {}, [], [], {}
-    for name, running, direction in wanted:
-        carried = f"_carried_{name}"
-        among_rows = _rows_before(slice_keys, [direction(column) for column in order])
-        among_slices = _rows_before(keys, [direction("_slice")])
-        own_slice[name] = running.aggregate(running.value).over(among_rows)
+    summary, other_slices, combined = [], [], []
+    for name, running, way in wanted:
+        carried, among_slices = f"_carried_{name}", _rows_before(keys, [way("_slice")])
         summary.append(running.aggregate(running.value).alias(carried))
         other_slices.append(running.aggregate(carried).over(among_slices).alias(carried))
-        combined[name] = running.combine(F.col(name), F.col(carried))
-
-    sliced = _sliced(rows, keys, slice_no)
-    summaries = sliced.filter("_rows IS NOT NULL").groupBy(*slice_keys).agg(*summary)
+        combined.append(running.combine(F.col(name), F.col(carried)).alias(name))
+    summaries = sliced.filter("_cut").groupBy(*slice_keys).agg(*summary)
     carries = summaries.select(*slice_keys, *other_slices)
-    joined = sliced.withColumns(own_slice).join(carries, slice_keys, "left")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in combined.items()))
+    joined = sliced.withColumns(within(*slice_keys)).join(carries, slice_keys, "left")
+    return joined.select(*rows.columns, *combined)
 
 
-def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_no: Column, value: Column
-) -> DataFrame:
+def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """One row per maximal run of a key's successive rows with the same ``value``.
 
     Besides the keys, the result has the run's ``value`` and ``length``, its ``first`` row as a
     struct, and ``next``, the first row of the following run or null. Nulls are equal values.
+    ``order`` must have no ties.
     """
     payload = [column for column in rows.columns if column not in (*keys, *order)]
-    rows = _sliced(rows, keys, slice_no).withColumn("value", value)
+    sliced = _sliced(rows, keys, order)
     whole_slice = Window.partitionBy(*keys, "_slice")
     in_slice = whole_slice.orderBy(*order)
     place = F.col("_place")
     pieces = (
-        rows.withColumns(
+        (rows.withColumn("_slice", F.lit(0)) if sliced is None else sliced)
+        .withColumns(
             {
+                "value": value,
                 "_place": F.row_number().over(in_slice),
-                "_repeats": F.col("value").eqNullSafe(F.lag("value").over(in_slice)),
+                "_repeats": value.eqNullSafe(F.lag(value).over(in_slice)),
                 "_size": F.count("*").over(whole_slice),
             }
         )
@@ -113,8 +154,10 @@ def runs(
             }
         )
     )
-    at_edge = F.expr("_rows IS NOT NULL AND (_place = 1 OR next IS NULL)")
     columns = [*keys, "value", "length", "first", "next"]
+    if sliced is None:
+        return pieces.select(*columns)
+    at_edge = F.expr("_cut AND (_place = 1 OR next IS NULL)")
     stitched = _stitch(pieces.filter(at_edge), keys, order)
     return pieces.filter(~at_edge).select(*columns).union(stitched.select(*columns))
 

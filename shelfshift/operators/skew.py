@@ -4,30 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.session import checkpoint, measured, task_count
 
 # This bounds a broadcast. A key beyond it holds under a ten-thousandth of the rows and stays whole.
-MOST_HOT_KEYS = 10_000
+_MOST_CROWDED_KEYS = 10_000
 TILE_ROWS = 1000
 _SAMPLED_PER_TILE = 32
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int, *extra: Column) -> DataFrame:
-    """The largest keys with ``more_than`` rows, with their ``_rows`` and ``extra`` aggregates."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), *extra)
-        .filter(F.col("_rows") > more_than)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MOST_HOT_KEYS)
-    )
-
-
 def mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the figures from :func:`hot_keys` without a shuffle. They are null for other keys."""
+    """Add the columns of ``hot``, which must be of bounded size; they are null for other keys."""
     hot = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
     same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
     return rows.join(F.broadcast(hot), same_key, "left").drop(*(f"_hot_{key}" for key in keys))
@@ -69,10 +58,16 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         some = side.filter(F.xxhash64(F.lit("size"), *side.columns) % stride == 0)
         return some.select(*keys, F.lit(is_left).alias("_is_left"))
 
-    return hot_keys(
-        counted(left, True).union(counted(right, False)),
-        keys,
-        per_lane,
-        F.expr(f"count_if(_is_left) DIV {per_lane} AS _last_left"),
-        F.expr(f"count_if(NOT _is_left) DIV {per_lane} AS _last_right"),
+    return (
+        counted(left, True)
+        .union(counted(right, False))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("_rows"),
+            F.expr(f"count_if(_is_left) DIV {per_lane} AS _last_left"),
+            F.expr(f"count_if(NOT _is_left) DIV {per_lane} AS _last_right"),
+        )
+        .filter(F.col("_rows") > per_lane)
+        .orderBy(F.desc("_rows"))
+        .limit(_MOST_CROWDED_KEYS)
     )

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import HOUR, minute_no, period_no
 from shelfshift.operators.joins import filled, lookup, stack
 from shelfshift.operators.ordered import runs
 from shelfshift.plans.inventory.levels import CHANGE_ORDER, PAIR, latest_change, usable_changes
@@ -14,13 +13,9 @@ from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Source, open_database
 
 
-def _runs_of(changes: DataFrame, value: Column) -> DataFrame:
-    return runs(changes, PAIR, CHANGE_ORDER, period_no(minute_no("changed_at"), HOUR), value)
-
-
 def quantity_periods(changes: DataFrame) -> DataFrame:
     """The periods in which a pair kept one quantity, from distinct usable changes."""
-    held = _runs_of(changes, F.col("quantity")).filter(filled("value"))
+    held = runs(changes, PAIR, CHANGE_ORDER, F.col("quantity")).filter(filled("value"))
     return held.select(
         "first.change_id",
         *PAIR,
@@ -60,7 +55,7 @@ def stock_out_periods(spark: SparkSession, source: Source) -> DataFrame:
     changes = usable_changes(open_database(spark, source).stock_changes)
     ever_out = changes.filter("quantity = 0").select(*PAIR).distinct()
     changes = lookup(changes, ever_out, PAIR, "semi").distinct()
-    stock_outs = _runs_of(changes, F.col("quantity").eqNullSafe(0)).filter("value")
+    stock_outs = runs(changes, PAIR, CHANGE_ORDER, F.col("quantity").eqNullSafe(0)).filter("value")
     ended_by = (
         F.when(F.col("next").isNull(), "open")
         .when(F.col("next.quantity").isNull(), "delisted")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.operators.joins import filled, lookup
@@ -27,21 +27,19 @@ def _daily_habits(requests: DataFrame) -> DataFrame:
     )
 
 
-def _excess_surprise(daily: DataFrame, members: DataFrame) -> DataFrame:
-    """For each login and habit, the ``bits`` by which it is rarer than is usual in its role."""
+def _login_shares(daily: DataFrame) -> DataFrame:
+    """The ``share`` of each login's requests that each of its habits has."""
     counts = daily.groupBy("principal", *_HABIT).agg(F.sum("requests").alias("requests"))
-    logins = daily.filter("aspect = 'hour'").groupBy("principal").agg(
-        F.sum("requests").alias("all")
-    )
-    shares = checkpoint(
-        lookup(counts, logins, "principal").selectExpr(
-            "principal", *_HABIT, "requests / all AS share"
-        )
-    )
+    totals = counts.groupBy("principal", "aspect").agg(F.sum("requests").alias("total"))
+    both = lookup(counts, totals, ["principal", "aspect"])
+    return both.selectExpr("principal", *_HABIT, "requests / total AS share")
+
+
+def _excess_surprise(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """For each login and habit, the ``bits`` by which it is rarer than is usual in its role."""
+    login_count = shares.agg(F.count_distinct("principal")).scalar()
     everyone = shares.groupBy(*_HABIT).agg(F.sum("share").alias("votes"))
-    prior = everyone.select(
-        *_HABIT, (F.col("votes") / logins.groupBy().count().scalar()).alias("prior")
-    )
+    prior = everyone.select(*_HABIT, (F.col("votes") / login_count).alias("prior"))
 
     # Logins without a role are each other's peers.
     peers = lookup(shares, members, "principal").fillna("", ["role_name"])
@@ -74,9 +72,9 @@ def unusual_access_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
     daily = checkpoint(_daily_habits(db.access_requests))
-    surprise = _excess_surprise(daily, memberships(db.access_policy))
+    surprise = _excess_surprise(checkpoint(_login_shares(daily)), memberships(db.access_policy))
 
-    def summed(aspect: str, value: str):
+    def summed(aspect: str, value: str) -> Column:
         return F.sum(F.when(F.col("aspect") == aspect, F.expr(value)))
 
     count = summed("hour", "requests")

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import DAY, HOUR, midnight, minute_no, minutes_between, period_no
+from shelfshift.functions.clock import DAY, midnight, minutes_between
 from shelfshift.model import EXTRACT_DATE
 from shelfshift.operators.joins import filled, is_true
 from shelfshift.operators.ordered import highest, lowest, scan, total
@@ -68,7 +68,6 @@ def predict_stock_out(spark: SparkSession, source: Source, today: date = EXTRACT
         reports.distinct(),
         PAIR,
         ["changed_at", "quantity", "change_id"],
-        period_no(minute_no(changed_at), HOUR),
         before={
             "peak": highest(quantity),
             "reports": total(F.lit(1)),

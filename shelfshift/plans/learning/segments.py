@@ -59,9 +59,8 @@ def _k_means(ranges: DataFrame, clusters: int, catalogue_size: int) -> DataFrame
         encoder = CountVectorizer(vocabSize=_MAX_DIMENSIONS, **columns).fit(words)
     else:
         encoder = HashingTF(numFeatures=_MAX_DIMENSIONS, **columns)
-    vectors = (
-        Normalizer(inputCol="counts", outputCol="features").transform(encoder.transform(words))
-    )
+    counts = encoder.transform(words)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
 
     def fit(seed: int) -> KMeansModel:
         # The default start prefers outliers, and gives warehouses with one product a cluster each.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import DAY, period_no
 from shelfshift.operators.joins import filled, lookup
 from shelfshift.operators.ordered import highest, scan
 from shelfshift.plans.roster.duty import bookings, valid_spans
@@ -56,7 +55,6 @@ def approx_rest_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         lookup(worked, positions, "employee_id", "inner"),
         ["employee_id"],
         ["begin", "shift_id"],
-        period_no("begin", DAY),
         before={"previous": highest(F.struct("begin", "shift_id", "end"))},
     )
     rest = F.col("begin") - F.col("previous.end")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import HOUR, age_on, minute_no, period_no, time_of
+from shelfshift.functions.clock import age_on, minute_no, time_of
 from shelfshift.model import MIN_AGE
 from shelfshift.operators.grid import dense_grid
 from shelfshift.operators.joins import filled, is_true, lookup, stack
@@ -136,7 +136,6 @@ def previous_shift_as_of(spark: SparkSession, source: Source) -> DataFrame:
         stack([lookups, endings]),
         ["employee_id"],
         ["at", "request_id"],
-        period_no("at", HOUR),
         before={"last": highest("ending")},
     )
     return matched.filter(filled("request_id")).select(

@@ -66,9 +66,7 @@ def overlap_violators(written: DataFrame, others: DataFrame, corrected: bool = F
     Written shifts must be valid. Each is set against the rest of its ``turn`` and against
     ``others``, which must not hold its earlier version. The corrected rule takes one turn only.
     """
-    columns = ["storage_id", "shift_id", "begin", "end"]
-    written = written.select("turn", *columns)
-    table = stack([written, others.select(*columns)])
+    table = stack([written, others.select("storage_id", "shift_id", "begin", "end")])
     if corrected:
         marked = mark_crowded(table, ["storage_id"], "shift_id", "crowded")
         return marked.filter("crowded AND turn IS NOT NULL").select("turn", "shift_id")
@@ -92,8 +90,7 @@ def rest_violators(written: DataFrame, held: DataFrame, corrected: bool = False)
     The standard rule sets written bookings against ``held`` ones only. The corrected rule also
     sets them against each other; it takes one turn only, and no pair twice.
     """
-    columns = [*ASSIGNMENT, "begin", "end"]
-    written, held = written.select("turn", *columns), held.select(*columns)
+    held = held.select(*ASSIGNMENT, "begin", "end")
     if corrected:
         roster = stack([written, held])
         marked = mark_crowded(roster, ["employee_id"], "shift_id", "too_near", REST_REACH)

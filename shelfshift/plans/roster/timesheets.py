@@ -100,7 +100,6 @@ def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
         staffed,
         ["storage_id"],
         ["begin", "shift_id"],
-        period_no("begin", DAY),
         before={"covered_until": highest("end")},
     )
     return swept.filter("begin > covered_until").select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.model import ACCEPTED, CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR, SHIFTS
-from shelfshift.operators.claims import failed_claims, resource, whole_claims
+from shelfshift.operators.claims import SPAN, failed_claims, resource, whole_claims
 from shelfshift.operators.joins import filled, lookup, mark_found, stack
 from shelfshift.plans.quality.rules import first_of
 from shelfshift.plans.roster.duty import (
@@ -47,7 +47,7 @@ def _outcomes(
         return stack(f.select(*columns, F.lit(error).alias("error")) for error, f in frames.items())
 
     failed = checkpoint(labelled(offenders, "turn").distinct())
-    bids = labelled(claims, "turn", "resource", "low", "high", "needs", "takes")
+    bids = labelled(claims, "turn", *SPAN, "needs", "takes")
     bids = mark_found(bids, failed.select("turn").distinct(), "turn", "failed")
     beaten = failed_claims(bids.withColumn("takes", F.expr("takes AND NOT failed")))
     outcome = F.coalesce(first_of("error", list(offenders)), F.lit(ACCEPTED))
@@ -65,9 +65,8 @@ def _invalid_or_repeated(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def shift_insert_outcomes(inserts: DataFrame, db: Database) -> DataFrame:
     """Judge distinct shift ``inserts``; those with one ``turn`` are a write."""
-    marked = mark_found(
-        inserts.select("turn", *SHIFTS.columns), db.warehouses, "storage_id", "placed"
-    )
+    inserts = inserts.select("turn", "change_id", *SHIFTS.columns)
+    marked = mark_found(inserts, db.warehouses, "storage_id", "placed")
     marked = mark_found(with_span(marked), db.shifts, "shift_id", "held")
     is_valid = filled("shift_id") & has_valid_length() & F.expr("placed AND NOT held")
     rows = checkpoint(marked.withColumn("valid", is_valid))
@@ -98,7 +97,7 @@ def assignment_insert_outcomes(
     if new_shifts is not None:
         shifts = stack([shifts, spans(new_shifts, "turn").withColumnRenamed("turn", "since")])
     timed = lookup(
-        inserts.select("turn", *ASSIGNMENT),
+        inserts.select("turn", "change_id", *ASSIGNMENT),
         shifts.withColumn("scheduled", F.lit(True)),
         "shift_id",
         where=F.expr("since IS NULL OR since < turn"),

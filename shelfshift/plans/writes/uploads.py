@@ -59,14 +59,14 @@ class _Admission:
     ) -> tuple[DataFrame, DataFrame]:
         """The final state, and the rows of the rejected uploads.
 
-        Rows that are ``hopeless`` have the first error in any state, so their uploads are not
-        tried.
+        ``hopeless`` rows have the first error in any state, so their uploads are not tried.
         """
         row, first_error = F.struct(*self.key).alias("row"), first_of("error", self.errors)
 
         def labelled(offenders: dict[str, DataFrame]) -> DataFrame:
             return stack(
-                f.select("turn", row, F.lit(e).alias("error")) for e, f in offenders.items()
+                rows.select("turn", row, F.lit(error).alias("error"))
+                for error, rows in offenders.items()
             )
 
         incoming = incoming.withColumn("turn", F.col("batch_no"))
@@ -99,17 +99,10 @@ def _with_shifts_applied(state: DataFrame, upload: DataFrame) -> DataFrame:
         F.expr(f"coalesce(max({name}) FILTER (WHERE turn IS NOT NULL), max({name})) AS {name}")
         for name in ("storage_id", "begin", "end", "batch_no", "turn")
     )
-    return (
-        stack([state, upload])
-        .groupBy("shift_id")
-        .agg(
-            *newest,
-            F.expr("bool_or(action <=> 'update') AS moved"),
-            F.expr(
-                "count(turn) > 1 OR bool_or(action = 'insert') = bool_or(turn IS NULL) AS faulty"
-            ),
-        )
-    )
+    moved = F.expr("bool_or(action <=> 'update')")
+    faulty = F.expr("count(turn) > 1 OR bool_or(action = 'insert') = bool_or(turn IS NULL)")
+    versions = stack([state, upload]).groupBy("shift_id")
+    return versions.agg(*newest, moved.alias("moved"), faulty.alias("faulty"))
 
 
 def _rosters_of_moved_crews(db: Database, incoming: DataFrame) -> DataFrame:

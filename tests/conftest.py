@@ -53,7 +53,7 @@ def empty(tmp_path_factory):
 def data(request, monkeypatch):
     """Each data set in turn. In the messy one, a few rows already make a key count as hot."""
     if request.param == "messy":
-        monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 3)
+        monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 2)
         monkeypatch.setattr(skew, "TILE_ROWS", 2)
     return request.getfixturevalue(request.param)
 

@@ -260,6 +260,16 @@ def test_clustering_few_different_ranges(spark, make_data, kinds):
     _assert_good_clustering(spark, data)
 
 
+def test_clusters_stay_non_empty_when_hashing_blurs_the_ranges(spark, make_data, monkeypatch):
+    monkeypatch.setattr("shelfshift.plans.learning.segments._MAX_DIMENSIONS", 4)
+    data = make_data(
+        warehouses=[dict(storage_id=n) for n in range(12)],
+        products=[dict(product_id=n) for n in range(12)],
+        stock_levels=[dict(storage_id=n, product_id=n, quantity=1) for n in range(12)],
+    )
+    _assert_good_clustering(spark, data)
+
+
 def test_every_login_day_gets_a_finite_score(spark, data):
     requests = {row.request_id: row for row in data["access_requests"] if row.principal is not None}
     days = Counter((row.principal, row.requested_at.date()) for row in requests.values())

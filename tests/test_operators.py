@@ -26,7 +26,7 @@ from tests.support import assert_same_rows, grouped, records, settings
 
 @pytest.fixture(autouse=True)
 def some_keys_are_hot(monkeypatch):
-    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 45)
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 9)
     monkeypatch.setattr(skew, "TILE_ROWS", 2)
 
 
@@ -86,13 +86,14 @@ def _series() -> list[tuple]:
     rng = random.Random(8)
     return [
         (key, t, rng.choice([None, 1, 1, 1, 2]))
-        for key, first in (("hot", 0), ("cold", 50))
+        for key, first in (("hot", 0), ("cold", 75))
         for t in range(first, 80)
     ]
 
 
 @pytest.mark.parametrize("slice_size", [1, 2, 7, 1000])
-def test_scan_is_the_same_for_any_slicing(spark, slice_size):
+def test_scan_is_the_same_for_any_slicing(spark, monkeypatch, slice_size):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", slice_size)
     rows = _series()
     expected = []
     for key, t, value in rows:
@@ -105,7 +106,6 @@ def test_scan_is_the_same_for_any_slicing(spark, slice_size):
         spark.createDataFrame(rows, "key string, t int, v int"),
         ["key"],
         ["t"],
-        F.floor(F.col("t") / slice_size),
         before={"peak": highest("v"), "sum": total("v")},
         after={"next_two": lowest(F.when(F.col("v") == 2, F.col("t")))},
     )
@@ -113,7 +113,8 @@ def test_scan_is_the_same_for_any_slicing(spark, slice_size):
 
 
 @pytest.mark.parametrize("slice_size", [1, 2, 7, 1000])
-def test_runs_are_the_same_for_any_slicing(spark, slice_size):
+def test_runs_are_the_same_for_any_slicing(spark, monkeypatch, slice_size):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", slice_size)
     expected = []
     for (key, value), run in groupby(_series(), lambda row: (row[0], row[2])):
         times = [row[1] for row in run]
@@ -121,12 +122,22 @@ def test_runs_are_the_same_for_any_slicing(spark, slice_size):
             (key, value, len(times), times[0], times[-1] + 1 if times[-1] < 79 else None)
         )
     rows = spark.createDataFrame(_series(), "key string, t int, v int")
-    found = runs(rows, ["key"], ["t"], F.floor(F.col("t") / slice_size), F.col("v"))
+    found = runs(rows, ["key"], ["t"], F.col("v"))
     assert_same_rows(
         found.selectExpr("key", "value", "length", "first.t", "next.t AS until"), expected
     )
 
 
+def test_a_hot_key_is_spread_over_tasks_even_if_its_rows_tie(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 500)
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS t", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = scan(rows, ["key"], ["t"], before={"earlier": total(F.lit(1))})
+        hot = records(scanned.withColumn("task", F.spark_partition_id()).filter("key = -1"))
+    assert sorted(row.earlier for row in hot) == list(range(20_000))
+    assert max(len(part) for _, part in grouped(hot, "task")) < len(hot) / 3
+
+
 def test_numbers_are_consecutive_across_partitions(spark):
     rows = spark.range(5000).selectExpr("id % 3 = 0 AS hot", "hash(id) AS lot", "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
