@@ -98,7 +98,8 @@ def rest_conflicts(
         reach,
     )
     shift_gap = gap("shift_begin", "shift_end", "other_shift_begin", "other_shift_end")
-    first_hit = (F.col("side") == 0) | (F.expr("abs(shift_begin - other_shift_end)") >= min_rest)
+    # Two short shifts can be too near on both sides, and are listed once.
+    first_hit = F.expr(f"side = 0 OR abs(shift_begin - other_shift_end) > {reach}")
     return near.filter(first_hit).select(
         "batch_no", *ASSIGNMENT, "other_shift_id", shift_gap.alias("gap_minutes")
     )
@@ -116,6 +117,7 @@ def rest_conflicts_corrected(
     held = _held_around(db, incoming, reach)
     updates = roster_writes(db.roster_changes, "shift_assignments", "update")
     released = updates.select("batch_no", *OLD_ASSIGNMENT).toDF("batch_no", *ASSIGNMENT)
+    # A stored pair that the upload gives again is met as one of the upload's own rows.
     rewritten = roster_writes(db.roster_changes, "shift_assignments").select(*released.columns)
     held = _with_replacements(held, released.union(rewritten), ASSIGNMENT)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,11 +39,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    folder, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if folder:
+        parent = posixpath.dirname(urlparse(current or "").path)
+        if not parent.endswith(posixpath.normpath(urlparse(folder).path)):
+            context.setCheckpointDir(folder)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfshift-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfshift-"))
     return context.getCheckpointDir()
 
 

@@ -18,59 +18,22 @@ from tests.support import MINUTE
 _BIG = 2**60
 _START = datetime(2024, 2, 26)
 _IDS = {"product_id": 14, "storage_id": 9, "position_id": 6, "employee_id": 45, "shift_id": 150}
-_ODD_NAMES = [
-    None,
-    "",
-    "  ",
-    "\t",
-    "A",
-    "a ",
-    " a",
-    "Стол",
-    "СТОЛ  ",
-    "😀" * 50,
-    "x" * 51,
-    "y" * 256,
-]
+_BLANKS = [None, "", "  "]
+_ODD_NAMES = [*_BLANKS, "\t", "A", "a ", " a", "Стол", "СТОЛ  ", "😀" * 50, "x" * 51, "y" * 256]
 _ODD_NUMBERS = [
-    *(
-        None,
-        "",
-        " 12 ",
-        "+7.005",
-        "-1",
-        "0",
-        "0.004",
-        "0.005",
-        "999.994",
-        "999.995",
-        "1e2",
-        "1.",
-        ".5",
-    ),
-    *("1,5", "١٢", "12\n", "0" * 45 + "3", "9" * 45, "2." + "4" * 45, "9999.995", "200000.005"),
+    *(None, "", " 12 ", "+7.005", "-1", "0", "0.004", "0.005", "999.994", "999.995", "1e2", "1."),
+    *(".5", "1,5", "١٢", "12\n", "0" * 45 + "3", "9" * 45, "2." + "4" * 45),
+    *("9999.995", "200000.005"),
 ]
 _ODD_DATES = [
     *(None, "", " 1990.01.02 ", "2006.02.01", "2006.02.02", "2023.02.29", "2000.02.29", "1990.1.2"),
     *("0000.01.01", "0001.01.01", "1582.10.10", "1990-01-02", "1990.13.01", "1990.01.02\n"),
 ]
 _ODD_TIMES = [
-    *(
-        None,
-        "",
-        "20240310 2:30",
-        " 20240310 10:29:59.999 ",
-        "20240310 10:29:29.998",
-        "20240230 1:00",
-    ),
-    *("20240310 10:29:29.999", "20240310 24:00", "20240310 10:30:60", "20240310 10:30:10.5"),
-    *(
-        "18991231 23:59:30",
-        "18991231 23:59",
-        "20790606 23:59:30",
-        "99991231 23:59:59",
-        "00000101 0:00",
-    ),
+    *(None, "", "20240310 2:30", " 20240310 10:29:59.999 ", "20240310 10:29:29.998"),
+    *("20240230 1:00", "20240310 10:29:29.999", "20240310 24:00", "20240310 10:30:60"),
+    *("20240310 10:30:10.5", "18991231 23:59:30", "18991231 23:59", "20790606 23:59:30"),
+    *("99991231 23:59:59", "00000101 0:00"),
 ]
 _FUNCTIONS = {
     "stock_matrix": "table_function",

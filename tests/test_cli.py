@@ -37,9 +37,9 @@ def test_one_job_can_run_on_what_another_published(spark, messy, tmp_path):
 
 
 def test_the_shared_folder_comes_from_the_session(spark):
-    assert Path(shared_folder(spark).removeprefix("file:")).parent == Path(
-        spark.conf.get("spark.checkpoint.dir")
-    )
+    folder = shared_folder(spark)
+    assert Path(folder.removeprefix("file:")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert shared_folder(spark) == folder
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
