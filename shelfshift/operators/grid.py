@@ -7,11 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.operators.joins import lookup
+from shelfshift.operators.joins import BROADCAST_BYTES, lookup, size_in_bytes
 from shelfshift.session import task_count
 
 COLUMNS_PER_PAGE = 128
-BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def dense_grid(
@@ -33,11 +32,11 @@ def dense_grid(
     them to spread a shuffled join evenly.
     """
     column = F.struct(*columns.columns)
-    count, size = columns.agg(F.count("*"), F.sum(F.octet_length(F.to_json(column)))).first()
+    count, size = columns.agg(F.count("*"), size_in_bytes(columns)).first()
     page_count = max(1, math.ceil(count / columns_per_page))
     page = F.pmod(F.xxhash64(column_id), F.lit(page_count)).alias("_page")
     pages = columns.groupBy(page).agg(F.collect_list(column).alias("_columns"))
-    pages = pages.hint("broadcast" if (size or 0) <= BROADCAST_BYTES else "merge")
+    pages = pages.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
     page_numbers = F.sequence(F.lit(0), F.lit(page_count - 1).cast("bigint"))
     strips = rows.withColumn("_page", F.explode(page_numbers)).repartition(
         task_count(rows.sparkSession), row_id, "_page"

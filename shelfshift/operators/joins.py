@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate ``rows`` to a generous estimate of their size, to check before a broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+
 
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfshift.model import MIN_REST_MINUTES, OVERLAP_ERROR, REST_ERROR, SHIFTS
 from shelfshift.operators.intervals import count_covering, gap, pairs_within_reach
 from shelfshift.operators.joins import filled, is_true, lookup, stack
+from shelfshift.operators.skew import join_in_tiles
 from shelfshift.plans.roster.duty import (
     ASSIGNMENT,
     OLD_ASSIGNMENT,
@@ -170,7 +171,7 @@ def shift_move_impact(
     stored = times.withColumnsRenamed({"begin": "old_begin", "end": "old_end"})
     moves = checkpoint(lookup(proposed.distinct(), stored, "shift_id", "inner"))
     crews = lookup(db.shift_assignments, moves.select("shift_id").distinct(), "shift_id", "semi")
-    moved = checkpoint(lookup(crews.distinct(), moves, "shift_id", "inner"))
+    moved = checkpoint(join_in_tiles(crews.distinct(), moves, ["shift_id"]))
     held = _held_around(db, moved, min_rest - 1)
     pairs = pairs_within_reach(
         moved, held, ["employee_id"], min_rest - 1, longest_span(times, proposed)

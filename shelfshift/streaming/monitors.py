@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.functions.clock import hour_start
-from shelfshift.operators.joins import is_true
-from shelfshift.plans.access.policy import permissions, with_verdict
+from shelfshift.operators.joins import BROADCAST_BYTES, is_true, size_in_bytes
+from shelfshift.plans.access.policy import PERMISSION, permissions, with_verdict
 from shelfshift.plans.inventory.levels import quantity_in_range, sets_quantity
-from shelfshift.session import scratch_table
+from shelfshift.session import measured, scratch_table
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import open_database
 from shelfshift.streaming.runner import KeyedTable, publish_batches, read_stream
 
+_LANES = 32
+
 # State that only grows belongs on disk, and each batch should upload only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -97,6 +99,23 @@ def stream_stock_activity(
     return _keep_counts(counts, KeyedTable(Output(spark, output_dir), "stock_activity", keys))
 
 
+def _with_verdicts(requests: DataFrame, policy: DataFrame) -> DataFrame:
+    """Judge a stream of requests.
+
+    A stateful stream runs without adaptive execution, so nothing would split a busy login. The
+    rights are broadcast if they measure small, and otherwise repeated over several lanes.
+    """
+    rights = permissions(policy)
+    rights, size = measured(scratch_table, rights, size_in_bytes(rights))
+    if size <= BROADCAST_BYTES:
+        return with_verdict(requests, F.broadcast(rights))
+    return with_verdict(
+        requests.withColumn("lane", F.pmod(F.hash("request_id"), F.lit(_LANES))),
+        rights.withColumn("lane", F.explode(F.lit(list(range(_LANES))))).hint("merge"),
+        keys=[*PERMISSION, "lane"],
+    )
+
+
 def stream_request_audit(
     spark: SparkSession,
     data_dir: str,
@@ -104,14 +123,13 @@ def stream_request_audit(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the table ``hourly_requests``, and return the logins and hours with refused requests."""
-    rights = scratch_table(permissions(open_database(spark, data_dir).access_policy))
     keys = ["principal", "hour_start"]
     counts = (
-        with_verdict(read_stream(spark, data_dir, "access_requests", files_per_batch), rights)
-        .select(
-            "request_id", "principal", hour_start("requested_at").alias("hour_start"), "allowed"
-        )
+        read_stream(spark, data_dir, "access_requests", files_per_batch)
+        .withColumn("hour_start", hour_start("requested_at"))
+        .select("request_id", "hour_start", *PERMISSION, "column_name")
         .transform(_first_deliveries, "request_id")
+        .transform(_with_verdicts, open_database(spark, data_dir).access_policy)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("request_count"),

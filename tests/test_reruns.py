@@ -86,6 +86,12 @@ def test_a_stream_ends_the_same_however_it_is_cut_and_stopped(
     assert_same_rows(run(), _expected(messy, job_name))
 
 
+def test_the_request_audit_works_with_a_policy_too_large_to_broadcast(spark, messy, monkeypatch):
+    monkeypatch.setattr("shelfshift.streaming.monitors.BROADCAST_BYTES", 0)
+    name = "stream_request_audit"
+    assert_same_rows(JOBS[name](spark, messy.folder), _expected(messy, name))
+
+
 def test_admission_resumes_without_conflicting_with_itself(spark, messy, tmp_path):
     inbox = Inbox(messy, "roster_changes", tmp_path / "in")
     uploads = [rows for _, rows in grouped(messy["roster_changes"], "batch_no")]
