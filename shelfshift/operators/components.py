@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, size = measured(checkpoint, _simple(edges), F.count("*"))
     merges = []
     while size > edges_per_task:
-        merges.append(checkpoint(_lowest_neighbours(edges, seed=len(merges))))
+        # An order serves two passes, which is what a star of any size needs to collapse.
+        merges.append(checkpoint(_lowest_neighbours(edges, seed=len(merges) // 2)))
         contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges, size = measured(scratch_table, _simple(contracted), F.count("*"))
 

@@ -18,6 +18,11 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have ``table`` broadcast if its measured size allows that, and shuffled otherwise."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+
+
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,17 +63,47 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, **options: str) -> DataFrame:
     """Like :func:`checkpoint`, as a Parquet table.
 
     A checkpoint inherits its plan's size estimate, and every join multiplies that. Loops of
     unknown length use a table instead, whose size Spark measures afresh.
     """
-    path = new_shared_path(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    return _stored(rows, new_shared_path(rows.sparkSession, "scratch"), **options)
+
+
+def _stored(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """Scratch tables in a new shared folder, which is removed when the ``with`` block ends.
+
+    Whatever is read after the block must be stored outside it, with :func:`scratch_table`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_shared_path(spark, "work")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        folder.getFileSystem(settings).delete(folder, True)
+
+    def table(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` once and read them back. The options are those of the Parquet writer."""
+        return _stored(rows, f"{self._folder}/{uuid.uuid4().hex}", **options)
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`table`, with the number of rows."""
+        return measured(self.table, rows, F.count("*"))
+
+
 def measured(
     keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: Column
 ) -> tuple[DataFrame, Any]:
