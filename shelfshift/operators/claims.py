@@ -36,6 +36,7 @@ SPAN = ["resource", "low", "high"]
 
 _CLAIM = ["turn", *SPAN, "needs", "takes"]
 _CELL_MINUTES = 2 * DAY
+_MOST_CELLS = 128
 
 
 def resource(*parts: Column | str) -> Column:
@@ -71,22 +72,48 @@ def timed_claims(
 ) -> DataFrame:
     """Claims on the minutes ``first..last`` of a resource, cut into cells of two days."""
     cells = F.sequence(period_no(first, _CELL_MINUTES), period_no(last, _CELL_MINUTES))
+    claims = _within_cell(rows.withColumn("_cell", F.explode(cells)), name, first, last)
+    return claims.withColumns({"needs": F.lit(needs), "takes": F.lit(takes)})
+
+
+def in_used_cells(stretches: DataFrame) -> DataFrame:
+    """Like :func:`timed_claims`, for all rivals at once, whose stretches may be of any length.
+
+    The rows have ``name``, ``first``, ``last``, ``needs`` and ``takes``. Two stretches that overlap
+    do so where the later one begins, so a long one is listed only in cells where any begins.
+    """
+    name, first, last = F.col("name"), F.col("first"), F.col("last")
+    is_long = last - first > _MOST_CELLS * _CELL_MINUTES
+    stretches, long = measured(checkpoint, stretches.filter(first <= last), F.count_if(is_long))
+    claims = timed_claims(
+        stretches.filter(~is_long), name, first, last, F.col("needs"), F.col("takes")
+    )
+    if long:
+        cells = stretches.select(name, period_no(first, _CELL_MINUTES).alias("_cell")).distinct()
+        covers = F.col("_cell").between(
+            period_no(first, _CELL_MINUTES), period_no(last, _CELL_MINUTES)
+        )
+        met = lookup(stretches.filter(is_long), cells, "name", "inner", covers)
+        claims = claims.unionByName(_within_cell(met, name, first, last))
+    return claims.drop("name", "first", "last")
+
+
+def _within_cell(rows: DataFrame, name: Column, first: Column, last: Column) -> DataFrame:
     cell_start = F.col("_cell") * _CELL_MINUTES
-    claims = rows.withColumn("_cell", F.explode(cells)).withColumns(
+    return rows.withColumns(
         {
             "resource": resource(name, "_cell"),
             "low": F.greatest(first - cell_start, F.lit(0)).cast("int"),
             "high": F.least(last - cell_start, F.lit(_CELL_MINUTES - 1)).cast("int"),
-            "needs": F.lit(needs),
-            "takes": F.lit(takes),
         }
-    )
-    return claims.drop("_cell")
+    ).drop("_cell")
 
 
 def failed_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """The claims that fail, with all their columns. Requests without one are granted."""
     contested, size = measured(checkpoint, _contested(claims), F.count("*"))
+    if not size:
+        return contested
     undecided = contested.select(*_CLAIM)
     granted = []
     while size > claims_per_task:

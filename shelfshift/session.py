@@ -120,6 +120,11 @@ def task_count(spark: SparkSession) -> int:
     )
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run a handful of independent steps at once, so that their Spark jobs overlap."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
     """Apply ``step`` to a handful of items at once, so that their Spark jobs overlap."""
     items = list(items)

@@ -8,10 +8,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from shelfshift.operators import grid, ordered, skew
+from shelfshift.operators import grid, holdings, ordered, skew
 from shelfshift.operators.claims import failed_claims, resource, timed_claims, whole_claims
 from shelfshift.operators.components import connected_components
 from shelfshift.operators.grid import dense_grid
+from shelfshift.operators.holdings import STORED, failed_holdings
 from shelfshift.operators.intervals import (
     count_covering,
     mark_crowded,
@@ -180,6 +181,39 @@ def test_a_long_chain_of_rivals_alternates(spark, claims_per_task):
     assert_same_rows(failed.select("turn"), [(turn,) for turn in range(1, 3000, 2)])
 
 
+@pytest.mark.parametrize("claims_per_task", [40, 10_000])
+def test_holdings_match_deciding_one_by_one(spark, monkeypatch, claims_per_task):
+    monkeypatch.setattr(holdings, "CLAIMS_PER_TASK", claims_per_task)
+    rng, claims, held, expected = random.Random(claims_per_task), [], [], []
+    doomed = set(rng.sample(range(150), 15))
+    for turn in [STORED, *range(150)]:
+        request, area = [], rng.choice("aabc")
+        for _ in range({STORED: 12, 70: 90}.get(turn, rng.randint(1, 3))):
+            low, needs = rng.randrange(6), turn != STORED and rng.random() < 0.6
+            holder, name = f"{area}{rng.randrange(5)}", f"{area}{rng.randrange(3)}"
+            place = holder, name, low, low + rng.randrange(3)
+            request.append((*place, needs, rng.random() < 0.6, rng.random() < 0.3))
+        rewritten = {claim[0] for claim in request}
+        lost = [
+            (turn, holder, name, low, high, needs, takes, sees_own)
+            for holder, name, low, high, needs, takes, sees_own in request
+            if needs
+            and any(
+                other[1] == name and other[2] <= high and low <= other[3]
+                for other in held
+                if sees_own or other[0] not in rewritten
+            )
+        ]
+        if not lost and turn not in doomed:
+            held = [c for c in held if c[0] not in rewritten] + [c for c in request if c[5]]
+        claims += [(turn, *claim) for claim in request]
+        expected += lost
+    frames = spark.createDataFrame(claims, holdings.HOLDING), spark.createDataFrame(
+        zip(doomed), ["turn"]
+    )
+    assert_same_rows(failed_holdings(*frames), expected)
+
+
 @pytest.mark.parametrize("edges_per_task", [0, 300, 100_000])
 def test_components_of_chains_and_stars(spark, edges_per_task):
     chain, star = random.Random(10).sample(range(2000), 2000), range(2**60, 2**60 + 500)
