@@ -74,7 +74,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     cuts, most_cuts = measured(checkpoint, _cuts(placed, keys), F.max(F.size("_cuts")))
     if not most_cuts:
         return None
-    sliced = mark_hot(placed, cuts, keys).withColumn("_slice", F.lit(0))
+    sliced = mark_hot(placed, F.broadcast(cuts), keys).withColumn("_slice", F.lit(0))
     # A binary search for the number of cuts up to the row, unrolled so that Spark compiles it.
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"_slice + {2**bit}"

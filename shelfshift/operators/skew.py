@@ -7,19 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshift.operators.joins import broadcast_if_small, size_in_bytes
 from shelfshift.session import checkpoint, measured, task_count
 
-# This bounds a broadcast. A key beyond it holds under a ten-thousandth of the rows and stays whole.
-_MOST_CROWDED_KEYS = 10_000
 TILE_ROWS = 1000
 _SAMPLED_PER_TILE = 32
 
 
 def mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``hot``, which must be of bounded size; they are null for other keys."""
+    """Add the columns of ``hot``; they are null for other keys. A null key can be hot too."""
     hot = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
     same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
-    return rows.join(F.broadcast(hot), same_key, "left").drop(*(f"_hot_{key}" for key in keys))
+    return rows.join(hot, same_key, "left").drop(*(f"_hot_{key}" for key in keys))
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,9 +28,11 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     lanes is joined separately. The number of tasks is then fixed, because adaptive execution would
     size them by what they read and not by what they produce.
     """
-    crowded, count = measured(checkpoint, _crowded_keys(left, right, keys), F.count("*"))
-    if not count:
+    crowded = _crowded_keys(left, right, keys)
+    crowded, size = measured(checkpoint, crowded, size_in_bytes(crowded))
+    if not size:
         return left.join(right, list(keys))
+    crowded = broadcast_if_small(crowded, size)
     tile = [*keys, "_left_lane", "_right_lane"]
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -68,6 +69,4 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
             F.expr(f"count_if(NOT _is_left) DIV {per_lane} AS _last_right"),
         )
         .filter(F.col("_rows") > per_lane)
-        .orderBy(F.desc("_rows"))
-        .limit(_MOST_CROWDED_KEYS)
     )

@@ -1,22 +1,28 @@
-"""Segmenting warehouses by the range of products they have in stock."""
+"""Segmenting warehouses by the range of products they have in stock.
+
+Lloyd's k-means runs as joins between the (range, product) entries and a table of centres with one
+row per product. Neither a range nor a centre is ever held in one place, so the catalogue may have
+any size. Several starts advance together in the same joins.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
+import json
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.operators.joins import lookup
+from shelfshift.operators.joins import lookup, stack
 from shelfshift.operators.numbering import number_rows
-from shelfshift.plans.inventory.levels import of_known_pairs
-from shelfshift.session import checkpoint, measured, side_by_side
+from shelfshift.plans.inventory.levels import PAIR, of_known_pairs
+from shelfshift.session import Workspace, measured, scratch_table
 from shelfshift.sources.tables import Source, open_database
 
-# K-means broadcasts dense centres. A larger catalogue is hashed down to this size for fitting.
-_MAX_DIMENSIONS = 1 << 18
-_STARTS = 6
-_MAX_ITERATIONS = 100
+# A clustering is finished when at most this share of the warehouses has a nearer centre.
+MAX_MISPLACED = 0.01
+
+_STARTS = range(4)
 
 
 def cluster_warehouses(spark: SparkSession, source: Source, clusters: int = 6) -> DataFrame:
@@ -24,85 +30,123 @@ def cluster_warehouses(spark: SparkSession, source: Source, clusters: int = 6) -
 
     A range is a vector of length 1 with equal weight on each product in stock, so the mix matters
     and not the size. ``distance`` is to the mean of the cluster's vectors. There are fewer clusters
-    only if there are fewer different ranges.
+    only if there are fewer different ranges. The search ends when at least 99% of the warehouses
+    are in the cluster whose centre is nearest.
     """
     db = open_database(spark, source)
-    warehouses = checkpoint(
-        of_known_pairs(db.stock_levels.filter("quantity > 0"), db)
-        .groupBy("storage_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    )
-    distinct = warehouses.groupBy("products").agg(
-        F.min("storage_id").alias("range_id"), F.count("*").alias("weight")
-    )
-    ranges, range_count = measured(
-        checkpoint, distinct.sortWithinPartitions("range_id"), F.count("*")
+    with Workspace(spark) as work:
+        stocked = of_known_pairs(db.stock_levels.filter("quantity > 0"), db).select(*PAIR)
+        stocked = work.table(stocked.distinct())
+        digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(n), "product_id")) for n in (0, 1)))
+        warehouses = work.table(
+            stocked.groupBy("storage_id").agg(digest.alias("digest"), F.count("*").alias("size"))
+        )
+        ranges, count = work.counted(
+            warehouses.groupBy("digest", "size").agg(
+                F.min("storage_id").alias("range_id"), F.count("*").alias("weight")
+            )
+        )
+        entries = stocked.withColumnRenamed("storage_id", "range_id")
+        if count <= clusters:
+            own = number_rows(ranges, ["range_id"], "own", start=0)
+            seeded = own.withColumn(
+                "labels", F.array_repeat(F.col("own").cast("int"), len(_STARTS))
+            )
+        else:
+            seeded = _with_seeds(ranges, clusters)
+        placed = _k_means(
+            seeded.select(*ranges.columns, "labels"), entries, min(count, clusters), work
+        )
+        return scratch_table(
+            lookup(warehouses, placed, "digest").selectExpr(
+                "storage_id", "size AS product_count", "cluster_no", "distance"
+            )
+        )
+
+
+def _with_seeds(ranges: DataFrame, clusters: int) -> DataFrame:
+    """Add ``labels``, one per start. Each start labels a few ranges, drawn by their weight."""
+
+    def drawn(start: int) -> DataFrame:
+        luck = (F.shiftrightunsigned(F.xxhash64(F.lit(start), "range_id"), 12) + 0.5) / 2.0**52
+        first = ranges.orderBy(-F.log(luck) / F.col("weight"), "range_id").limit(clusters)
+        return first.select(F.lit(start), "range_id").toDF("start", "range_id")
+
+    seeds = sorted(stack(map(drawn, _STARTS)).collect())
+    places = (
+        F.array_position(F.lit([seed for own, seed in seeds if own == start]), F.col("range_id"))
+        for start in _STARTS
     )
-    if range_count <= clusters:
-        labelled = number_rows(ranges, ["range_id"], "cluster_no", start=0)
-    else:
-        labelled = _k_means(ranges, clusters, db.products.count())
-    placed = labelled.join(_distances(labelled), "range_id")
-    return lookup(warehouses, placed, "products").select(
-        "storage_id",
-        F.size("products").cast("bigint").alias("product_count"),
-        F.col("cluster_no").cast("int"),
-        "distance",
+    return ranges.withColumn("labels", F.array(*((place - 1).cast("int") for place in places)))
+
+
+def _k_means(ranges: DataFrame, entries: DataFrame, clusters: int, work: Workspace) -> DataFrame:
+    """Move ranges to their nearest centre until the start with the least cost is finished.
+
+    A cluster that runs empty restarts from the range furthest from its centre. Both kinds of step
+    lower the cost, so the loop ends.
+    """
+    if not clusters:
+        return ranges.selectExpr("digest", "0 AS cluster_no", "0d AS distance")
+    columns, ranges = ranges.columns, work.table(ranges)
+    own = [f"get(distances[{s}], labels[{s}])" for s in _STARTS]
+    nearest = [f"array_min(distances[{s}])" for s in _STARTS]
+    stays = [f"({own[s]} <= {nearest[s]} + 1e-7) IS TRUE" for s in _STARTS]
+    summaries = (
+        f"""struct(sum(weight * coalesce(pow({own[s]}, 2), 2)) AS cost,
+                   sum(if({stays[s]}, 0, weight)) / sum(weight) AS misplaced,
+                   max(struct({nearest[s]}, range_id)).range_id AS outlier)"""
+        for s in _STARTS
     )
+    summary = F.to_json(F.array(*map(F.expr, summaries)))
+    while True:
+        members = ranges.select("weight", F.posexplode("labels").alias("start", "label"))
+        totals = members.filter("label >= 0").groupBy("start", "label").sum("weight").collect()
+        sizes = {(start, label): size for start, label, size in sorted(totals)}
+        ranges, found = measured(
+            work.table, _with_distances(ranges, entries, sizes, clusters, work), summary
+        )
+        found = json.loads(found)
+        empty = {s: c for s, c in product(_STARTS, range(clusters)) if (s, c) not in sizes}
+        best = min(_STARTS, key=lambda s: (s in empty, found[s]["cost"]))
+        if best not in empty and found[best]["misplaced"] <= MAX_MISPLACED:
+            return ranges.selectExpr(
+                "digest", f"labels[{best}] AS cluster_no", f"{own[best]} AS distance"
+            )
+
+        labels = []
+        for s in _STARTS:
+            closest = f"int(array_position(distances[{s}], {nearest[s]})) - 1"
+            label = f"if({stays[s]}, labels[{s}], {closest})"
+            restart = f"if(range_id = {found[s]['outlier']}, {empty.get(s)}, {label})"
+            labels.append(F.expr(restart if s in empty else label))
+        ranges = ranges.withColumn("labels", F.array(*labels)).select(*columns)
 
 
-def _k_means(ranges: DataFrame, clusters: int, catalogue_size: int) -> DataFrame:
-    """``ranges`` with a ``cluster_no``, from the best of several starts."""
-    words = ranges.withColumn("words", F.col("products").cast("array<string>"))
-    columns = {"inputCol": "words", "outputCol": "counts"}
-    if catalogue_size <= _MAX_DIMENSIONS:
-        encoder = CountVectorizer(vocabSize=_MAX_DIMENSIONS, **columns).fit(words)
-    else:
-        encoder = HashingTF(numFeatures=_MAX_DIMENSIONS, **columns)
-    counts = encoder.transform(words)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
-
-    def fit(seed: int) -> KMeansModel:
-        # The default start prefers outliers, and gives warehouses with one product a cluster each.
-        k_means = KMeans(k=clusters, initMode="random", seed=seed, maxIter=_MAX_ITERATIONS)
-        return k_means.setWeightCol("weight").setPredictionCol("cluster_no").fit(vectors)
-
-    models = side_by_side(ranges.sparkSession, fit, range(_STARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    labelled = best.transform(vectors).select(*ranges.columns, "cluster_no")
-    labelled, used = measured(checkpoint, labelled, F.collect_set("cluster_no"))
-    for unused in sorted(set(range(clusters)) - set(used)):
-        labelled = checkpoint(_split_off_outlier(labelled, unused))
-    return labelled
-
-
-def _split_off_outlier(labelled: DataFrame, cluster_no: int) -> DataFrame:
-    """Start an empty cluster with the range that lies furthest from its centre."""
-    outlier = _distances(labelled).agg(F.max_by("range_id", "distance")).scalar()
-    moved = F.when(F.col("range_id") == outlier, cluster_no).otherwise(F.col("cluster_no"))
-    return labelled.withColumn("cluster_no", moved)
-
-
-def _distances(labelled: DataFrame) -> DataFrame:
-    """Each range's exact ``distance`` to its centre c, as the root of 1 - 2 x.c + c.c."""
-    entries = labelled.selectExpr(
-        "range_id",
-        "cluster_no",
-        "weight",
-        "1 / sqrt(size(products)) AS x",
-        "explode(products) AS id",
+def _with_distances(
+    ranges: DataFrame, entries: DataFrame, sizes: dict, clusters: int, work: Workspace
+) -> DataFrame:
+    """Add ``distances`` by start and cluster: to a centre c, the root of 1 - 2 x.c + c.c."""
+    names = {centre: "c_{}_{}".format(*centre) for centre in sizes}
+    coordinates = (
+        F.expr(f"sum(if(labels[{s}] = {c}, weight / sqrt(size), 0)) / {sizes[s, c]} AS {name}")
+        for (s, c), name in names.items()
     )
-    sizes = labelled.groupBy("cluster_no").agg(F.sum("weight").alias("members"))
-    sums = entries.groupBy("cluster_no", "id").agg(F.expr("sum(weight * x) AS total"))
-    centres = lookup(sums, sizes, "cluster_no").selectExpr(
-        "cluster_no", "id", "total / members AS c"
+    weighted = lookup(entries, ranges, "range_id", "inner")
+    squares = F.array(*(F.expr(f"sum({name} * {name})") for name in names.values()))
+    centres, squares = measured(
+        work.table, weighted.groupBy("product_id").agg(*coordinates), squares
     )
-    squares = centres.groupBy("cluster_no").agg(F.expr("sum(c * c) AS cc"))
-    products = (
-        lookup(entries, centres, ["cluster_no", "id"])
-        .groupBy("range_id", "cluster_no")
-        .agg(F.expr("sum(x * c) AS xc"))
+
+    sums = lookup(entries, centres, "product_id").groupBy("range_id")
+    sums = sums.agg(*(F.sum(name).alias(name) for name in names.values()))
+    distances = {
+        centre: F.sqrt(F.greatest(1 + square - F.expr(f"2 * {name} / sqrt(size)"), F.lit(0.0)))
+        for (centre, name), square in zip(names.items(), squares)
+    }
+    by_start = (
+        F.array(*(distances.get((s, c), F.lit(None)) for c in range(clusters))) for s in _STARTS
     )
-    return lookup(products, squares, "cluster_no").selectExpr(
-        "range_id", "sqrt(greatest(1 - 2 * xc + cc, 0)) AS distance"
+    return ranges.join(sums, "range_id").select(
+        *ranges.columns, F.array(*by_start).alias("distances")
     )

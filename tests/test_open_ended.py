@@ -219,7 +219,8 @@ def test_stock_out_risk_does_not_look_ahead(spark, sample):
 
 def _assert_good_clustering(spark, data):
     warehouses = {row.storage_id for row in data["warehouses"]}
-    index = {row.product_id: n for n, row in enumerate(data["products"])}
+    stocked, listed = ({row.product_id for row in data[t]} for t in ("stock_levels", "products"))
+    index = {product_id: n for n, product_id in enumerate(stocked & listed)}
     ranges = defaultdict(set)
     for row in data["stock_levels"]:
         if row.storage_id in warehouses and row.product_id in index and (row.quantity or 0) > 0:
@@ -260,12 +261,12 @@ def test_clustering_few_different_ranges(spark, make_data, kinds):
     _assert_good_clustering(spark, data)
 
 
-def test_clusters_stay_non_empty_when_hashing_blurs_the_ranges(spark, make_data, monkeypatch):
-    monkeypatch.setattr("shelfshift.plans.learning.segments._MAX_DIMENSIONS", 4)
+def test_clustering_is_exact_in_a_large_catalogue(spark, make_data):
+    stocked = [66, 221, 351, 570, 49, 823] * 20 + [3999]
     data = make_data(
-        warehouses=[dict(storage_id=n) for n in range(12)],
-        products=[dict(product_id=n) for n in range(12)],
-        stock_levels=[dict(storage_id=n, product_id=n, quantity=1) for n in range(12)],
+        warehouses=[dict(storage_id=n) for n in range(len(stocked))],
+        products=[dict(product_id=n) for n in range(300_000)],
+        stock_levels=[dict(storage_id=n, product_id=p, quantity=1) for n, p in enumerate(stocked)],
     )
     _assert_good_clustering(spark, data)
 
