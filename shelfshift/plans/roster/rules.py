@@ -11,7 +11,7 @@ hours or more pass; the corrected rule demands a gap of 480 minutes between any
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.model import MIN_REST_MINUTES
@@ -60,16 +60,23 @@ def around(stored: DataFrame, written: DataFrame, key: str, reach: int = 0) -> D
     return mark_near(stored, written, key, reach).filter("near").drop("near")
 
 
+def _within_reach(written: DataFrame, others: DataFrame, key: str, reach: int) -> DataFrame:
+    """The written intervals within reach of one of ``others`` or of another in their ``turn``."""
+    by_others = mark_reached(written, others, [key], "_reached", reach)
+    by_own = mark_crowded(written, ["turn", key], "shift_id", "_reached", reach)
+    return by_others.union(by_own).filter("_reached")
+
+
 def overlap_violators(written: DataFrame, others: DataFrame, corrected: bool = False) -> DataFrame:
     """The ``turn`` and ``shift_id`` of written shifts that break the overlap rule, maybe twice.
 
     Written shifts must be valid. Each is set against the rest of its ``turn`` and against
-    ``others``, which must not hold its earlier version. The corrected rule takes one turn only.
+    ``others``, which must not hold its earlier version.
     """
-    table = stack([written, others.select("storage_id", "shift_id", "begin", "end")])
+    others = others.select("storage_id", "shift_id", "begin", "end")
     if corrected:
-        marked = mark_crowded(table, ["storage_id"], "shift_id", "crowded")
-        return marked.filter("crowded AND turn IS NOT NULL").select("turn", "shift_id")
+        return _within_reach(written, others, "storage_id", 0).select("turn", "shift_id")
+    table = stack([written, others])
     # Each endpoint is looked up twice: among the others, and in its own turn, where it always lies
     # within one shift, its own.
     scope = F.expr("if(own = 1, turn, 0)")
@@ -88,53 +95,73 @@ def rest_violators(written: DataFrame, held: DataFrame, corrected: bool = False)
     """The ``turn`` and the pair of written bookings that break the rest rule, maybe twice.
 
     The standard rule sets written bookings against ``held`` ones only. The corrected rule also
-    sets them against each other; it takes one turn only, and no pair twice.
+    sets them against each other; it takes no pair twice, in one turn or on both sides.
     """
     held = held.select(*ASSIGNMENT, "begin", "end")
     if corrected:
-        roster = stack([written, held])
-        marked = mark_crowded(roster, ["employee_id"], "shift_id", "too_near", REST_REACH)
-    else:
-        marked = mark_reached(
-            as_instants(endpoints(written)),
-            as_instants(endpoints(held, facing=True)),
-            ["employee_id", "side"],
-            "too_near",
-            REST_REACH,
-        )
-    return marked.filter("too_near AND turn IS NOT NULL").select("turn", *ASSIGNMENT)
+        return _within_reach(written, held, "employee_id", REST_REACH).select("turn", *ASSIGNMENT)
+    marked = mark_reached(
+        as_instants(endpoints(written)),
+        as_instants(endpoints(held, facing=True)),
+        ["employee_id", "side"],
+        "too_near",
+        REST_REACH,
+    )
+    return marked.filter("too_near").select("turn", *ASSIGNMENT)
 
 
-def overlap_claims(shifts: DataFrame) -> DataFrame:
-    """The standard overlap rule as claims: a shift needs its endpoints and takes its whole span."""
-    parts = shifts.selectExpr(
-        "*",
-        "stack(3, begin, begin, true, end, end, true, begin, end, false) AS (_from, _to, needs)",
-    )
-    name = resource(F.lit("floor"), "storage_id")
-    return _as_claims(parts.filter("_from <= _to"), name)
+def _stretches(rows: DataFrame, key: str, *parts: str) -> DataFrame:
+    """A row per part, which lists a label, the first and last minute, ``needs`` and ``takes``."""
+    table = f"stack({len(parts)}, {', '.join(parts)}) AS (name, first, last, needs, takes)"
+    stretches = rows.filter(filled("begin", "end")).selectExpr("*", table).filter("first <= last")
+    return stretches.withColumn("name", resource("name", key))
 
 
-def rest_claims(bookings: DataFrame) -> DataFrame:
-    """The standard rest rule as claims.
+def overlap_stretches(shifts: DataFrame, corrected: bool = False) -> DataFrame:
+    """The overlap rule as the minutes, ``first`` to ``last``, that a shift needs or takes.
 
-    A booking needs its begin and its end to be free. It takes the time around its end from all
-    begins, and the time around its begin from all ends.
+    It takes its whole span. Under the standard rule it needs only its endpoints.
     """
-    parts = bookings.filter(filled("begin", "end")).selectExpr(
-        "*",
-        f"""stack(4,
-                  'begins', begin, begin, true,
-                  'ends', end, end, true,
-                  'begins', end - {REST_REACH}, end + {REST_REACH}, false,
-                  'ends', begin - {REST_REACH}, begin + {REST_REACH}, false
-            ) AS (_side, _from, _to, needs)""",
+    if corrected:
+        return _stretches(shifts, "storage_id", "'floor', begin, end, true, true")
+    return _stretches(
+        shifts,
+        "storage_id",
+        "'floor', begin, begin, true, false",
+        "'floor', end, end, true, false",
+        "'floor', begin, end, false, true",
     )
-    return _as_claims(parts, resource("_side", "employee_id")).drop("_side")
 
 
-def _as_claims(parts: DataFrame, name: Column) -> DataFrame:
-    needs = F.col("needs")
-    return (
-        timed_claims(parts, name, F.col("_from"), F.col("_to"), needs, ~needs).drop("_from", "_to")
+def rest_stretches(bookings: DataFrame, corrected: bool = False) -> DataFrame:
+    """The rest rule as stretches.
+
+    Under the standard rule a booking needs its begin and its end to be free. It takes the time
+    around its end from all begins, and the time around its begin from all ends. Under the corrected
+    rule it needs and takes its span and the rest after it.
+    """
+    if corrected:
+        return _stretches(bookings, "employee_id", f"'duty', begin, end + {REST_REACH}, true, true")
+    return _stretches(
+        bookings,
+        "employee_id",
+        "'begins', begin, begin, true, false",
+        "'ends', end, end, true, false",
+        f"'begins', end - {REST_REACH}, end + {REST_REACH}, false, true",
+        f"'ends', begin - {REST_REACH}, begin + {REST_REACH}, false, true",
     )
+
+
+def overlap_claims(shifts: DataFrame) -> DataFrame:
+    """The standard overlap rule as claims."""
+    return _as_claims(overlap_stretches(shifts))
+
+
+def rest_claims(bookings: DataFrame) -> DataFrame:
+    """The standard rest rule as claims."""
+    return _as_claims(rest_stretches(bookings))
+
+
+def _as_claims(stretches: DataFrame) -> DataFrame:
+    columns = map(F.col, ("name", "first", "last", "needs", "takes"))
+    return timed_claims(stretches, *columns).drop("name", "first", "last")

@@ -33,7 +33,7 @@ from shelfshift.session import checkpoint
 from shelfshift.sources.tables import Database, Source, open_database
 
 
-def _outcomes(
+def turn_outcomes(
     rows: DataFrame, offenders: dict[str, DataFrame], claims: dict[str, DataFrame]
 ) -> DataFrame:
     """Each turn's ``outcome`` and ``row_count``.
@@ -58,7 +58,8 @@ def _outcomes(
     )
 
 
-def _invalid_or_repeated(rows: DataFrame, key: list[str]) -> DataFrame:
+def invalid_or_repeated(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The ``turn`` and ``key`` of the rows that are not ``valid`` or share both with another."""
     keys = rows.groupBy("turn", *key).agg(F.expr("count(*) = 1 AND bool_and(valid) AS fine"))
     return keys.filter("NOT fine")
 
@@ -72,10 +73,10 @@ def shift_insert_outcomes(inserts: DataFrame, db: Database) -> DataFrame:
     rows = checkpoint(marked.withColumn("valid", is_valid))
     valid = rows.filter("valid")
     stored = around(spans(db.shifts, "storage_id"), valid, "storage_id")
-    return _outcomes(
+    return turn_outcomes(
         rows,
         offenders={
-            CONSTRAINT_ERROR: _invalid_or_repeated(rows, ["shift_id"]),
+            CONSTRAINT_ERROR: invalid_or_repeated(rows, ["shift_id"]),
             OVERLAP_ERROR: overlap_violators(valid, stored),
         },
         claims={
@@ -109,11 +110,11 @@ def assignment_insert_outcomes(
         "valid", F.expr("scheduled IS NOT NULL AND employed AND NOT held")
     )
     awakened = stored.filter(filled("since")).withColumnRenamed("since", "turn")
-    return _outcomes(
+    return turn_outcomes(
         timed,
         offenders={
             REST_ERROR: rest_violators(timed, stored.filter("since IS NULL")),
-            CONSTRAINT_ERROR: _invalid_or_repeated(rows, ASSIGNMENT),
+            CONSTRAINT_ERROR: invalid_or_repeated(rows, ASSIGNMENT),
         },
         claims={
             REST_ERROR: stack([rest_claims(timed), rest_claims(awakened).filter("takes")]),

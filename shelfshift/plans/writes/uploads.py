@@ -1,26 +1,24 @@
 """Admitting the roster feed upload by upload. Each ``batch_no`` is one all-or-nothing write.
 
-An upload is judged against what the earlier ones left, so uploads are taken in turn, each as a
-distributed job. The stored history is read to set aside the rows that some upload could touch,
-and only those are carried from one upload to the next.
+An upload is judged against what the earlier ones left, but uploads are not looped over. All of them
+are checked at once against themselves and against the stored rows that none of them writes. What
+remains is competition for ids and hours, which :mod:`shelfshift.operators.holdings` settles.
 
 Each job publishes the new table, where ``batch_no`` names the upload that last wrote a row, and a
 ``quarantine`` with the rejected uploads whole: ``error_code`` is the upload's error, and
-``row_error`` is set on the rows that caused it. Nothing is visible until all uploads are judged.
+``row_error`` is set on the rows that break a rule. Nothing is visible until all uploads are judged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import time_of
 from shelfshift.model import CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR, SHIFTS
+from shelfshift.operators.claims import in_used_cells, resource
+from shelfshift.operators.holdings import STORED, failed_holdings
 from shelfshift.operators.joins import filled, lookup, mark_found, stack
+from shelfshift.operators.skew import join_in_tiles
 from shelfshift.plans.quality.rules import first_of
 from shelfshift.plans.roster.duty import (
     ASSIGNMENT,
@@ -34,90 +32,101 @@ from shelfshift.plans.roster.rules import (
     REST_REACH,
     around,
     mark_near,
+    overlap_stretches,
     overlap_violators,
+    rest_stretches,
     rest_violators,
 )
-from shelfshift.session import checkpoint, measured
+from shelfshift.plans.writes.backlog import invalid_or_repeated
+from shelfshift.session import checkpoint, measured, scratch_table, together
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
+# The error codes of each table, in order of precedence.
+_SHIFT_ERRORS = [CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR]
+_ASSIGNMENT_ERRORS = [REST_ERROR, CONSTRAINT_ERROR]
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("turn", F.lit(STORED))
+
+
+def _marker(rows: DataFrame, name: Column, needs: str, takes: str) -> DataFrame:
+    """A stretch without length that stands for a fact about a row, such as that it exists."""
+    flags = {"needs": F.expr(needs), "takes": F.expr(takes), "sees_own": F.lit(True)}
+    return rows.withColumns({"name": name, "first": F.lit(0), "last": F.lit(0), **flags})
+
 
-@dataclass(frozen=True)
-class _Admission:
-    """How uploads are written to one table."""
-
-    key: list[str]
-    # The error codes, in order of precedence.
-    errors: list[str]
-    # From a state and an upload to the state with the upload applied. Written rows have a turn.
-    apply: Callable[[DataFrame, DataFrame], DataFrame]
-    # From such a state to its offending rows by error code.
-    check: Callable[[DataFrame], dict[str, DataFrame]]
-
-    def run(
-        self, state: DataFrame, incoming: DataFrame, hopeless: str = "false"
-    ) -> tuple[DataFrame, DataFrame]:
-        """The final state, and the rows of the rejected uploads.
-
-        ``hopeless`` rows have the first error in any state, so their uploads are not tried.
-        """
-        row, first_error = F.struct(*self.key).alias("row"), first_of("error", self.errors)
-
-        def labelled(offenders: dict[str, DataFrame]) -> DataFrame:
-            return stack(
-                rows.select("turn", row, F.lit(error).alias("error"))
-                for error, rows in offenders.items()
-            )
-
-        incoming = incoming.withColumn("turn", F.col("batch_no"))
-        faults = [labelled({self.errors[0]: incoming.filter(hopeless)})]
-        uploads = incoming.groupBy("turn").agg(F.expr(f"bool_or({hopeless}) AS hopeless"))
-        for turn, _ in sorted(uploads.filter("NOT hopeless").collect()):
-            candidate = checkpoint(self.apply(state, incoming.filter(F.col("turn") == turn)))
-            offenders, count = measured(checkpoint, labelled(self.check(candidate)), F.count("*"))
-            if count:
-                faults.append(offenders)
-            else:
-                state = candidate.select(*state.columns)
-
-        by_upload = stack(faults).groupBy("turn").agg(first_error.alias("error_code"))
-        by_row = stack(faults).groupBy("turn", "row").agg(first_error.alias("row_error"))
-        rejected = lookup(incoming.withColumn("row", row), by_upload, "turn", "inner")
-        return state, lookup(rejected, by_row, ["turn", "row"])
+def _faults(
+    key: list[str],
+    offenders: dict[str, DataFrame],
+    stretches: dict[str, DataFrame],
+    removed: DataFrame | None = None,
+) -> DataFrame:
+    """The ``turn``, ``row`` and ``error`` of each breach of a rule.
+
+    ``offenders`` fail whatever other uploads do, and ``stretches`` are what the rows compete for.
+    Both are keyed by error code. ``removed`` rows give up what they hold.
+    """
+    row, holder = F.struct(*key).alias("row"), resource(*key).alias("holder")
+
+    def labelled(frames: dict[str, DataFrame], *columns: Column | str) -> DataFrame:
+        marked = (rows.withColumn("error", F.lit(error)) for error, rows in frames.items())
+        return stack(marked).select("turn", row, "error", *columns)
+
+    bids = labelled(stretches, holder, "name", "first", "last", "needs", "takes", "sees_own")
+    bids = bids.filter(filled("holder")).withColumn(
+        "needs", F.col("needs") & (F.col("turn") > STORED)
+    )
+    certain, claims = together(
+        bids.sparkSession, lambda: scratch_table(labelled(offenders)), lambda: in_used_cells(bids)
+    )
+    releases = [] if removed is None else [removed.select("turn", holder).filter(filled("holder"))]
+    beaten = failed_holdings(stack([claims, *releases]), certain)
+    return scratch_table(certain.union(beaten.select(*certain.columns)))
+
+
+def _with_verdicts(
+    incoming: DataFrame, faults: DataFrame, key: list[str], errors: list[str]
+) -> DataFrame:
+    """``incoming`` with its upload's ``error_code`` and its own ``row_error``."""
+    first_error = first_of("error", errors)
+    by_upload = faults.groupBy("turn").agg(first_error.alias("error_code"))
+    by_row = faults.groupBy("turn", "row").agg(first_error.alias("row_error"))
+    rows = incoming.withColumn("row", F.struct(*key))
+    return checkpoint(lookup(lookup(rows, by_upload, "turn"), by_row, ["turn", "row"]))
 
 
 def _publish(
-    db: Database, output: Output, name: str, table: DataFrame, rejected: DataFrame
+    db: Database, output: Output, name: str, table: DataFrame, judged: DataFrame
 ) -> DataFrame:
+    rejected = judged.filter(filled("error_code"))
     quarantine = rejected.select(*db.roster_changes.columns, "error_code", "row_error")
     return output.publish({name: table, "quarantine": quarantine}).read(name)
 
 
-def _with_shifts_applied(state: DataFrame, upload: DataFrame) -> DataFrame:
-    """``faulty`` marks ids that are repeated, inserted though held, or updated though not."""
-    newest = (
-        F.expr(f"coalesce(max({name}) FILTER (WHERE turn IS NOT NULL), max({name})) AS {name}")
-        for name in ("storage_id", "begin", "end", "batch_no", "turn")
+def _uploaded(db: Database, table_name: str, *actions: str) -> DataFrame:
+    writes = roster_writes(db.roster_changes, table_name, *actions).distinct()
+    return writes.withColumn("turn", F.col("batch_no").cast("bigint"))
+
+
+def _rest_of_moved_crews(
+    db: Database, versions: DataFrame, unwritten: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The offenders and the stretches of the corrected rest rule, as it applies to moved shifts."""
+    assignments = db.shift_assignments.filter(filled(*ASSIGNMENT))
+    crews = lookup(assignments, versions.select("shift_id").distinct(), "shift_id", "semi")
+    booked = checkpoint(join_in_tiles(checkpoint(crews.distinct()), versions, ["shift_id"]))
+    moved = booked.filter("action = 'update'")
+    fixed = around(
+        lookup(assignments, unwritten, "shift_id", "inner"), moved, "employee_id", REST_REACH
     )
-    moved = F.expr("bool_or(action <=> 'update')")
-    faulty = F.expr("count(turn) > 1 OR bool_or(action = 'insert') = bool_or(turn IS NULL)")
-    versions = stack([state, upload]).groupBy("shift_id")
-    return versions.agg(*newest, moved.alias("moved"), faulty.alias("faulty"))
-
-
-def _rosters_of_moved_crews(db: Database, incoming: DataFrame) -> DataFrame:
-    """The assignments that a move of some shift could bring too near to each other."""
-    moves = (
-        incoming.filter("action = 'update'")
-        .groupBy("shift_id")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    too_near = rest_violators(booked.filter(F.col("turn") > STORED), fixed, corrected=True)
+    moves = moved.select("turn", "shift_id").distinct()
+    stretches = rest_stretches(booked, corrected=True).withColumn(
+        "needs", F.expr("action = 'update'")
     )
-    assignments = db.shift_assignments.filter(filled(*ASSIGNMENT))
-    # A shift that is written may end up anywhere. Having no times here keeps it in.
-    unwritten = spans(db.shifts).join(incoming.select("shift_id").distinct(), "shift_id", "anti")
-    moved = lookup(assignments, moves, "shift_id", "inner")
-    near = around(lookup(assignments, unwritten, "shift_id"), moved, "employee_id", REST_REACH)
-    return checkpoint(near.select(*ASSIGNMENT).distinct())
+    return lookup(too_near, moves, ["turn", "shift_id"], "semi"), stretches
 
 
 def admit_shifts(
@@ -129,38 +138,41 @@ def admit_shifts(
     exists or updates one that does not; otherwise as 51001 if it breaks the overlap rule.
     """
     db = open_database(spark, source)
-    writes = with_span(roster_writes(db.roster_changes, "shifts", "insert", "update").distinct())
+    writes = with_span(_uploaded(db, "shifts", "insert", "update"))
     is_valid = F.col("valid") & filled("shift_id") & has_valid_length()
     incoming = checkpoint(
         mark_found(writes, db.warehouses, "storage_id", "valid").withColumn("valid", is_valid)
     )
-    rosters = _rosters_of_moved_crews(db, incoming) if corrected else db.shift_assignments.limit(0)
-    named = incoming.select("shift_id").union(rosters.select("shift_id")).distinct()
-    stored = spans(db.shifts, "storage_id").withColumn("batch_no", F.lit(None).cast("int"))
-    marked = mark_found(mark_near(stored, incoming, "storage_id"), named, "shift_id", "named")
-    working = checkpoint(marked.filter("near OR named").select(*stored.columns))
-
-    def check(shifts: DataFrame) -> dict[str, DataFrame]:
-        written, others = shifts.filter("turn IS NOT NULL"), shifts.filter("turn IS NULL")
-        offenders = {
-            CONSTRAINT_ERROR: shifts.filter("faulty"),
-            OVERLAP_ERROR: overlap_violators(written, others, corrected),
-        }
-        if corrected:
-            booked = lookup(rosters, shifts, "shift_id", "inner")
-            moved, unmoved = booked.filter("moved"), booked.filter("NOT moved")
-            offenders[REST_ERROR] = rest_violators(moved, unmoved, corrected)
-        return offenders
-
-    errors = [CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR]
-    admission = _Admission(["shift_id"], errors, _with_shifts_applied, check)
-    state, rejected = admission.run(working, incoming, hopeless="NOT valid")
-    written = state.filter(filled("batch_no")).withColumns(
-        {"begin_ts": time_of("begin"), "end_ts": time_of("end")}
-    )
+    stored = spans(db.shifts, "storage_id")
+    valid = incoming.filter("valid").select("turn", "action", *stored.columns)
+    # Each written id starts out as its stored shift, or as absent.
+    named = valid.select("shift_id").distinct()
+    origins = named.join(stored.withColumn("action", F.lit("stored")), "shift_id", "left")
+    origins = checkpoint(_as_stored(origins.fillna("absent", ["action"])))
+    unwritten, versions = stored.join(origins, "shift_id", "anti"), stack([origins, valid])
+
+    offenders = {
+        CONSTRAINT_ERROR: invalid_or_repeated(incoming, ["shift_id"]),
+        OVERLAP_ERROR: overlap_violators(valid, around(unwritten, valid, "storage_id"), corrected),
+    }
+    exists, absent = (resource(F.lit(state), "shift_id") for state in ("exists", "absent"))
+    markers = [
+        _marker(versions, exists, needs="action = 'insert'", takes="action != 'absent'"),
+        _marker(versions, absent, needs="action = 'update'", takes="action = 'absent'"),
+    ]
+    stretches = {
+        CONSTRAINT_ERROR: stack(markers),
+        OVERLAP_ERROR: overlap_stretches(versions, corrected),
+    }
+    if corrected:
+        offenders[REST_ERROR], stretches[REST_ERROR] = _rest_of_moved_crews(db, versions, unwritten)
+    faults = _faults(["shift_id"], offenders, stretches)
+    judged = _with_verdicts(incoming, faults, ["shift_id"], _SHIFT_ERRORS)
+
+    newest = F.max(F.struct("batch_no", *SHIFTS.columns)).alias("row")
+    written = judged.filter("error_code IS NULL").groupBy("shift_id").agg(newest).select("row.*")
     table = stack([db.shifts.join(written, "shift_id", "anti"), written])
-    table = table.select(*SHIFTS.columns, "batch_no")
-    return _publish(db, Output(spark, output_dir), "shifts", table, rejected)
+    return _publish(db, Output(spark, output_dir), "shifts", table, judged)
 
 
 def admit_shifts_corrected(
@@ -170,56 +182,105 @@ def admit_shifts_corrected(
     return admit_shifts(spark, source, output_dir, corrected=True)
 
 
-def _with_pairs_applied(
-    state: DataFrame, upload: DataFrame, action: str, corrected: bool
-) -> DataFrame:
-    """``kept`` marks pairs held from before, and ``faulty`` invalid or repeated new ones."""
-    parts = [state.withColumn("stays", F.lit(True)), upload]
-    if action == "update":
-        parts[1] = lookup(upload, state, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "semi")
-        if corrected:
-            parts.append(upload.select(*OLD_ASSIGNMENT, F.lit(False)).toDF(*ASSIGNMENT, "stays"))
-    return (
-        stack(parts)
-        .groupBy(*ASSIGNMENT)
-        .agg(
-            *(F.max(name).alias(name) for name in ("begin", "end", "batch_no", "turn")),
-            F.expr("bool_and(stays) IS TRUE AS kept"),
-            F.expr("count(turn) > 1 OR NOT bool_and(valid) AS faulty"),
-        )
-        .filter("kept OR turn IS NOT NULL")
-        .withColumn("faulty", F.expr("faulty OR kept AND turn IS NOT NULL"))
+def _old_pairs(updates: DataFrame) -> DataFrame:
+    pairs = updates.filter(filled(*OLD_ASSIGNMENT)).select("turn", *OLD_ASSIGNMENT)
+    return pairs.toDF("turn", *ASSIGNMENT).distinct()
+
+
+def _assignment_faults(added: DataFrame, stored: DataFrame, corrected: bool) -> DataFrame:
+    """Judge the uploads, given which rows they add. Stored pairs are ``named`` by a row or not."""
+    origins, fixed = _as_stored(stored.filter("named")), stored.filter("near AND NOT named")
+    bookings = added.select("turn", *ASSIGNMENT, "begin", "end", "freed")
+    bookings = bookings.filter(filled(*ASSIGNMENT))
+    if corrected:
+        bookings = bookings.distinct()
+    versions, exists = stack([origins, bookings]), resource(F.lit("exists"), *ASSIGNMENT)
+    return _faults(
+        ASSIGNMENT,
+        offenders={
+            REST_ERROR: rest_violators(bookings, fixed, corrected),
+            CONSTRAINT_ERROR: invalid_or_repeated(added, ASSIGNMENT),
+        },
+        stretches={
+            REST_ERROR: rest_stretches(versions, corrected).withColumn(
+                "sees_own", F.lit(not corrected)
+            ),
+            CONSTRAINT_ERROR: _marker(versions, exists, needs="NOT freed", takes="true"),
+        },
+        removed=_old_pairs(added.filter("removes")) if corrected else None,
+    )
+
+
+def _pair_history(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """When each named pair came to be ``held`` or ceased to be. Within a turn, adding wins."""
+    done = judged.filter("error_code IS NULL AND found")
+    adds = stack([_as_stored(stored.filter("named")), done]).select("turn", *ASSIGNMENT, "batch_no")
+    removals = _old_pairs(done.filter("removes"))
+    return stack([adds.withColumn("held", F.lit(True)), removals.withColumn("held", F.lit(False))])
+
+
+def _finding_old_pairs(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``finds``: is the row's old pair held before its upload, if the verdicts are right?"""
+    turns = (
+        stack([_pair_history(judged, stored), _old_pairs(judged)])
+        .groupBy("turn", *ASSIGNMENT)
+        .agg(F.max("held").alias("held"))
+    )
+    earlier = Window.partitionBy(*ASSIGNMENT).orderBy("turn")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    held = turns.withColumn("held", F.last("held", ignorenulls=True).over(earlier)).filter("held")
+    return mark_found(
+        judged, held, {"turn": "turn", **dict(zip(OLD_ASSIGNMENT, ASSIGNMENT))}, "finds"
     )
 
 
 def _write_assignments(
     spark: SparkSession, source: Source, output_dir: str | None, action: str, corrected: bool
 ) -> DataFrame:
-    db = open_database(spark, source)
-    times = spans(db.shifts)
-    writes = roster_writes(db.roster_changes, "shift_assignments", action).distinct()
-    timed = lookup(writes, times.withColumn("scheduled", F.lit(True)), "shift_id")
-    marked = mark_found(timed, db.employees, "employee_id", "employed")
-    incoming = checkpoint(marked.withColumn("valid", F.expr("employed AND scheduled IS TRUE")))
+    """An update counts only if its old pair is ``found``, which can depend on earlier uploads.
 
-    old_pairs = lookup(incoming.select(*OLD_ASSIGNMENT).toDF(*ASSIGNMENT), times, "shift_id")
-    named = stack([incoming, old_pairs]) if action == "update" else incoming
+    The first guess is that all old pairs are found which are stored or added anywhere before. The
+    uploads are judged again only if the verdicts prove that wrong.
+    """
+    db, is_update = open_database(spark, source), action == "update"
+    times = spans(db.shifts)
+    rows = _uploaded(db, "shift_assignments", action)
+    rows = lookup(rows, times.withColumn("scheduled", F.lit(True)), "shift_id")
+    incoming = checkpoint(
+        mark_found(rows, db.employees, "employee_id", "employed").withColumns(
+            {
+                "valid": F.expr("employed AND scheduled IS TRUE"),
+                "removes": F.lit(is_update and corrected),
+            }
+        )
+    )
+    named = stack([incoming, _old_pairs(incoming)]) if is_update else incoming
     stored = lookup(db.shift_assignments.filter(filled(*ASSIGNMENT)).distinct(), times, "shift_id")
-    stored = stored.withColumn("batch_no", F.lit(None).cast("int"))
-    stored = checkpoint(mark_near(stored, named, "employee_id", REST_REACH))
-
-    def check(pairs: DataFrame) -> dict[str, DataFrame]:
-        held = pairs.filter("turn IS NULL" if corrected else "kept")
-        return {
-            REST_ERROR: rest_violators(pairs.filter("turn IS NOT NULL"), held, corrected),
-            CONSTRAINT_ERROR: pairs.filter("faulty"),
-        }
-
-    apply = partial(_with_pairs_applied, action=action, corrected=corrected)
-    admission = _Admission(ASSIGNMENT, [REST_ERROR, CONSTRAINT_ERROR], apply, check)
-    state, rejected = admission.run(checkpoint(stored.filter("near").drop("near")), incoming)
-    table = stack([stored.filter("NOT near"), state]).select(*ASSIGNMENT, "batch_no")
-    return _publish(db, Output(spark, output_dir), "shift_assignments", table, rejected)
+    stored = mark_found(stored, named.select(*ASSIGNMENT).distinct(), ASSIGNMENT, "named")
+    stored = checkpoint(mark_near(stored, incoming, "employee_id", REST_REACH))
+
+    guess = incoming.selectExpr("*", "true AS found", "false AS freed")
+    if is_update:
+        removed = _old_pairs(incoming.filter("removes"))
+        hoped = mark_found(guess.drop("freed"), removed, ["turn", *ASSIGNMENT], "freed")
+        hoped = _finding_old_pairs(hoped.withColumn("error_code", F.lit(None)), stored)
+        guess = checkpoint(hoped.withColumn("found", F.col("finds")).select(*guess.columns))
+    while True:
+        faults = _assignment_faults(guess.filter("found"), stored, corrected)
+        judged = _with_verdicts(guess, faults, ASSIGNMENT, _ASSIGNMENT_ERRORS)
+        if not is_update:
+            break
+        checked = _finding_old_pairs(judged, stored)
+        checked, wrong = measured(scratch_table, checked, F.expr("count_if(found != finds)"))
+        if not wrong:
+            break
+        guess = checked.withColumn("found", F.col("finds")).select(*guess.columns)
+
+    last = F.max(F.struct("turn", "held", "batch_no")).alias("last")
+    named = _pair_history(judged, stored).groupBy(*ASSIGNMENT).agg(last).filter("last.held")
+    table = stack([stored.filter("NOT named"), named.select(*ASSIGNMENT, "last.batch_no")])
+    table = table.select(*ASSIGNMENT, "batch_no")
+    return _publish(db, Output(spark, output_dir), "shift_assignments", table, judged)
 
 
 def admit_assignments(
@@ -255,3 +316,17 @@ def update_assignments_corrected(
 ) -> DataFrame:
     """Move assignments: each upload removes its old pairs, then admits the new ones with rest."""
     return update_assignments(spark, source, output_dir, corrected=True)
+
+
+def delete_assignments(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Take employees off the shifts that the roster feed's deletes name, and return what remains.
+
+    Nothing refers to an assignment, so no delete is refused. One of an absent pair does nothing.
+    """
+    db = open_database(spark, source)
+    deleted = roster_writes(db.roster_changes, "shift_assignments", "delete").select(*ASSIGNMENT)
+    remaining = lookup(db.shift_assignments, deleted.distinct(), ASSIGNMENT, "anti")
+    output = Output(spark, output_dir).publish({"shift_assignments": remaining})
+    return output.read("shift_assignments")
