@@ -1,18 +1,22 @@
 """Publishing a job's tables so that readers see all of them or none.
 
-    <output folder>/<version>-<attempt>/<table>.parquet
-    <output folder>/<version>-<attempt>/_PUBLISHED
+    <output folder>/[<first>-]<version>-<attempt>/<table>.parquet
+    <output folder>/[<first>-]<version>-<attempt>/_PUBLISHED
 
 Each attempt writes into a folder of its own and creates the marker last. Readers ignore folders
 without it. Nothing is overwritten, renamed or removed, so this holds on object stores too, and a
 stopped run leaves the previous version as it was. An output folder has one writer at a time.
+
+A version that names a ``first`` one takes the place of all versions from that one on.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +27,9 @@ from shelfshift.session import new_shared_path, side_by_side
 from shelfshift.sources.tables import table_path, table_pattern
 
 STREAM_CHECKPOINT = "_checkpoint"
+MAX_INCREMENTS = 16
 _MARKER = "_PUBLISHED"
-_VERSION_FOLDER = re.compile(r"(\d+)-[0-9a-f]{32}")
+_VERSION_FOLDER = re.compile(r"(?:(\d+)-)?(\d+)-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True, order=True)
@@ -45,12 +50,15 @@ class Output:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(self.folder).getFileSystem(settings)
         self._schemas: dict[str, StructType] = {}
-        self.versions = sorted(
-            Version(int(match[1]), f"{self.folder}/{name}")
-            for name in self._names_in(self.folder)
-            if (match := _VERSION_FOLDER.fullmatch(name))
-            and self._files.exists(self._path(f"{self.folder}/{name}/{_MARKER}"))
-        )
+        self.versions: list[Version] = []
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self._names_in(self.folder)))
+        superseded_from = math.inf
+        for match in sorted(matches, key=lambda match: -int(match[2])):
+            version = Version(int(match[2]), f"{self.folder}/{match[0]}")
+            marker = self._path(f"{version.folder}/{_MARKER}")
+            if version.number < superseded_from and self._files.exists(marker):
+                self.versions.insert(0, version)
+                superseded_from = int(match[1] or match[2])
 
     def _names_in(self, folder: str) -> list[str]:
         path = self._path(folder)
@@ -69,11 +77,21 @@ class Output:
         names = self._names_in(self.latest.folder)
         return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
 
-    def publish(self, tables: dict[str, DataFrame], number: int | None = None) -> Output:
-        """Write ``tables`` as the next version, or as the version with a given higher number."""
+    def publish(
+        self,
+        tables: dict[str, DataFrame],
+        number: int | None = None,
+        replacing: Sequence[Version] = (),
+    ) -> Output:
+        """Write ``tables`` as the next version, or as the version with a given higher number.
+
+        ``replacing`` are the latest few versions, which readers no longer see afterwards.
+        """
         if number is None:
             number = self.latest.number + 1 if self.versions else 0
-        version = Version(number, f"{self.folder}/{number:06d}-{uuid.uuid4().hex}")
+        kept = [version for version in self.versions if version not in replacing]
+        first = f"{kept[-1].number + 1 if kept else 0:06d}-" if replacing else ""
+        version = Version(number, f"{self.folder}/{first}{number:06d}-{uuid.uuid4().hex}")
 
         def write(name: str) -> None:
             tables[name].write.parquet(table_path(version.folder, name))
@@ -81,9 +99,27 @@ class Output:
         side_by_side(self.spark, write, tables)
         self._files.create(self._path(f"{version.folder}/{_MARKER}"), False).close()
         self._schemas.update({name: table.schema for name, table in tables.items()})
-        self.versions.append(version)
+        self.versions = [*kept, version]
         return self
 
+    def append(
+        self,
+        added: dict[str, DataFrame],
+        whole: dict[str, DataFrame] | None = None,
+        number: int | None = None,
+        replacing: Sequence[Version] = (),
+    ) -> Output:
+        """Publish rows that are ``added`` to tables, and any tables that are replaced ``whole``.
+
+        Once there are ``MAX_INCREMENTS`` versions, the new one takes in their rows and their place,
+        so that a reader never has more to open.
+        """
+        kept = [version for version in self.versions if version not in replacing]
+        if len(kept) >= MAX_INCREMENTS:
+            added = {name: self.read(name, kept).unionByName(rows) for name, rows in added.items()}
+            replacing = self.versions
+        return self.publish(added | (whole or {}), number, replacing)
+
     def read(self, name: str, versions: list[Version] | None = None) -> DataFrame:
         """A table of the latest version, or its rows in all of the given ``versions``."""
         reader = self.spark.read
@@ -95,16 +131,19 @@ class Output:
         """A table to which every version appends."""
         return self.read(name, self.versions)
 
-    def input_tables(self) -> dict[str, DataFrame]:
+    def input_tables(self, versions: list[Version] | None = None) -> dict[str, DataFrame]:
         """The published tables that can stand in for input tables, with their declared schemas.
 
         A batch job publishes such a table whole, and a stream appends to it.
         """
         is_stream = STREAM_CHECKPOINT in self._names_in(self.folder)
-        folders = [version.folder for version in (self.versions if is_stream else [self.latest])]
+        versions = versions or (self.versions if is_stream else [self.latest])
+        names = SCHEMAS.keys() & self.table_names()
+        if not names:
+            raise FileNotFoundError(f"{self.folder} holds no table that another job can read")
         return {
             name: self.spark.read.schema(SCHEMAS[name]).parquet(
-                *(table_pattern(folder, name) for folder in folders)
+                *(table_pattern(version.folder, name) for version in versions)
             )
-            for name in SCHEMAS.keys() & self.table_names()
+            for name in names
         }

@@ -1,16 +1,13 @@
 """Running counts over the stock feed and the request log.
 
-No row is dropped for being late and none counts twice, so there is no watermark: Spark's state
-store keeps every id it has seen, spread evenly over the partitions by that id.
+No row is dropped for being late and none counts twice, so there is no watermark. The state is two
+published tables: the counts, and the ``seen_ids`` against which each batch is checked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,53 +15,39 @@ from shelfshift.functions.clock import hour_start
 from shelfshift.operators.joins import BROADCAST_BYTES, is_true, size_in_bytes
 from shelfshift.plans.access.policy import PERMISSION, permissions, with_verdict
 from shelfshift.plans.inventory.levels import quantity_in_range, sets_quantity
-from shelfshift.session import measured, scratch_table
+from shelfshift.session import checkpoint, measured, scratch_table
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import open_database
-from shelfshift.streaming.runner import KeyedTable, publish_batches, read_stream
+from shelfshift.streaming.runner import KeyedTable, follow, read_stream
 
 _LANES = 32
 
-# State that only grows belongs on disk, and each batch should upload only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use the state settings that the session has not chosen itself."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def _first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each id once over the life of the stream.
-
-    Streaming deduplication combines nothing before its shuffle, so a flood of copies of one row
-    would all reach one task. Each Arrow batch is therefore thinned out where it is read.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
 
+def _keep_counts(
+    stream: DataFrame, id_column: str, count: Callable[[DataFrame], DataFrame], table: KeyedTable
+) -> DataFrame:
+    """Add to ``table`` the ``count`` of each id's first delivery.
 
-def _keep_counts(counts: DataFrame, table: KeyedTable) -> DataFrame:
-    with _state_on_disk(counts.sparkSession):
-        publish_batches(counts, table.output, table.revision, mode="update")
+    Copies within a batch are combined before the shuffle, so a flood of them burdens no task. Of
+    the ids seen before, only those in the batch's range are read.
+    """
+    output = table.output
+    seen = KeyedTable(output, "seen_ids", [id_column])
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        id_range = F.array(F.min(id_column), F.max(id_column))
+        fresh, (lowest, highest) = measured(checkpoint, batch.distinct(), id_range)
+        if output.versions:
+            earlier = seen.revisions().filter(F.col(id_column).between(lowest, highest))
+            fresh = checkpoint(fresh.join(earlier, id_column, "anti"))
+        counts = count(fresh)
+        if output.versions:
+            sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.keys]
+            counts = counts.unionByName(table.current(among=counts)).groupBy(*table.keys).agg(*sums)
+        ids = fresh.select(id_column)
+        output.publish(table.revision(counts, batch_id) | seen.revision(ids, batch_id), batch_id)
+
+    follow(stream, output, revise)
     return table.current()
 
 
@@ -78,35 +61,31 @@ def stream_stock_activity(
 
     Counted are all changes, sell-outs, bad quantities, and deliveries more than an hour late.
     """
-    keys = ["storage_id", "change_date"]
-    counts = (
-        read_stream(spark, data_dir, "stock_changes", files_per_batch)
-        .select(
-            "change_id",
-            "storage_id",
-            F.col("changed_at").cast("date").alias("change_date"),
-            (sets_quantity() & (F.col("quantity") == 0)).alias("zero"),
-            (sets_quantity() & ~is_true(quantity_in_range())).alias("bad"),
-            F.expr("received_at > changed_at + INTERVAL 1 HOUR").alias("late"),
-        )
-        .transform(_first_deliveries, "change_id")
-        .groupBy(*keys)
-        .agg(
+    table = KeyedTable(Output(spark, output_dir), "stock_activity", ["storage_id", "change_date"])
+    changes = read_stream(spark, data_dir, "stock_changes", files_per_batch).select(
+        "change_id",
+        "storage_id",
+        F.col("changed_at").cast("date").alias("change_date"),
+        (sets_quantity() & (F.col("quantity") == 0)).alias("zero"),
+        (sets_quantity() & ~is_true(quantity_in_range())).alias("bad"),
+        F.expr("received_at > changed_at + INTERVAL 1 HOUR").alias("late"),
+    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.keys).agg(
             F.count("*").alias("change_count"),
             *(F.count_if(flag).alias(f"{flag}_count") for flag in ("zero", "bad", "late")),
         )
-    )
-    return _keep_counts(counts, KeyedTable(Output(spark, output_dir), "stock_activity", keys))
+
+    return _keep_counts(changes, "change_id", count, table)
 
 
-def _with_verdicts(requests: DataFrame, policy: DataFrame) -> DataFrame:
-    """Judge a stream of requests.
+def _with_verdicts(requests: DataFrame, rights: DataFrame, size: int) -> DataFrame:
+    """Judge a batch of requests.
 
-    A stateful stream runs without adaptive execution, so nothing would split a busy login. The
-    rights are broadcast if they measure small, and otherwise repeated over several lanes.
+    A stream may run without adaptive execution, and then nothing would split a busy login. The
+    rights are broadcast if their ``size`` allows, and otherwise repeated over several lanes.
     """
-    rights = permissions(policy)
-    rights, size = measured(scratch_table, rights, size_in_bytes(rights))
     if size <= BROADCAST_BYTES:
         return with_verdict(requests, F.broadcast(rights))
     return with_verdict(
@@ -123,18 +102,19 @@ def stream_request_audit(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the table ``hourly_requests``, and return the logins and hours with refused requests."""
-    keys = ["principal", "hour_start"]
-    counts = (
+    table = KeyedTable(Output(spark, output_dir), "hourly_requests", ["principal", "hour_start"])
+    rights = permissions(open_database(spark, data_dir).access_policy)
+    rights, size = measured(scratch_table, rights, size_in_bytes(rights))
+    requests = (
         read_stream(spark, data_dir, "access_requests", files_per_batch)
         .withColumn("hour_start", hour_start("requested_at"))
         .select("request_id", "hour_start", *PERMISSION, "column_name")
-        .transform(_first_deliveries, "request_id")
-        .transform(_with_verdicts, open_database(spark, data_dir).access_policy)
-        .groupBy(*keys)
-        .agg(
+    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return _with_verdicts(rows, rights, size).groupBy(*table.keys).agg(
             F.count("*").alias("request_count"),
             F.count_if(~F.col("allowed")).alias("refused_count"),
         )
-    )
-    table = KeyedTable(Output(spark, output_dir), "hourly_requests", keys)
-    return _keep_counts(counts, table).filter("refused_count > 0")
+
+    return _keep_counts(requests, "request_id", count, table).filter("refused_count > 0")

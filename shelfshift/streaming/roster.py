@@ -15,68 +15,97 @@ from shelfshift.operators.joins import filled, lookup, stack
 from shelfshift.plans.roster.duty import ASSIGNMENT, longest_span, roster_writes, spans
 from shelfshift.plans.roster.rules import REST_REACH
 from shelfshift.plans.writes.backlog import assignment_insert_outcomes, shift_insert_outcomes
-from shelfshift.session import checkpoint
+from shelfshift.session import checkpoint, measured
 from shelfshift.sources.outputs import Output
-from shelfshift.sources.tables import open_database
-from shelfshift.streaming.runner import publish_batches, read_stream
+from shelfshift.sources.tables import Database, open_database
+from shelfshift.streaming.runner import follow, read_stream
 
 _ROSTER_TABLES = (SHIFTS, SHIFT_ASSIGNMENTS)
 
 
+def _judged(rows: DataFrame, db: Database) -> DataFrame:
+    """Distinct inserts with the ``outcome`` of their write."""
+    is_shift = F.col("table_name") == SHIFTS.name
+    turns = rows.withColumn("turn", 2 * F.col("batch_no").cast("bigint") + (~is_shift).cast("int"))
+    shift_outcomes = checkpoint(shift_insert_outcomes(turns.filter(is_shift), db))
+    new_shifts = lookup(turns, shift_outcomes.filter(F.col("outcome") == ACCEPTED), "turn", "semi")
+    assignment_outcomes = assignment_insert_outcomes(turns.filter(~is_shift), db, new_shifts)
+    outcomes = stack([shift_outcomes, assignment_outcomes])
+    return checkpoint(lookup(turns, outcomes, "turn").select(*rows.columns, "outcome"))
+
+
+def _additions(judged: DataFrame, number: int) -> dict[str, DataFrame]:
+    """What the version ``number`` adds to each table for some judged uploads."""
+    is_accepted, write = F.col("outcome") == ACCEPTED, ["batch_no", "table_name", "outcome"]
+    tables = {
+        table.name: roster_writes(judged.filter(is_accepted), table.name).select(*table.columns)
+        for table in _ROSTER_TABLES
+    }
+    return tables | {
+        "outcomes": judged.groupBy(*write).agg(F.count("*").alias("row_count")),
+        "quarantine": judged.filter(~is_accepted),
+        "seen": judged.drop("outcome").withColumn("version", F.lit(number).cast("bigint")),
+    }
+
+
 def admit_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    hold_newest: bool = False,
 ) -> DataFrame:
     """Admit arriving inserts under the standard rules, and return each write's ``outcome``.
 
-    An upload's shifts are one all-or-nothing write, and its assignments the next. Uploads must
-    arrive in order and each within one micro-batch. Redelivered rows are ignored, and a new row for
-    a write whose turn has passed is set aside as ``late``.
+    An upload's shifts are one all-or-nothing write, and its assignments the next. ``shifts`` and
+    ``shift_assignments`` start from the stored tables and get the accepted writes, ``quarantine``
+    the rejected ones whole. The result does not depend on how the rows are spread over files or in
+    which order those arrive, and redelivered rows are ignored.
 
-    The first version of ``shifts`` and ``shift_assignments`` starts from the stored table, and each
-    appends the accepted rows. ``quarantine`` gets the rejected writes whole, with their outcome.
+    The newest upload may still be landing, so it stays ``pending`` until a later one shows up. A
+    run that has read everything adds it to the tables provisionally, in a version that the next
+    batch withdraws; ``hold_newest`` leaves that out. If rows come for an earlier upload, it and all
+    after it are judged again, and a new version takes the place of those that held them.
     """
     stored, output = open_database(spark, data_dir), Output(spark, output_dir)
-    is_shift = F.col("table_name") == SHIFTS.name
-    is_accepted = F.col("outcome") == ACCEPTED
-    turn = 2 * F.col("batch_no").cast("bigint") + (~is_shift).cast("int")
-
-    def admit(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        db = stored.replacing(**output.input_tables()) if output.versions else stored
-        rows = batch.distinct().withColumns({"turn": turn, "late": F.lit(False)})
-        if output.versions:
-            last_turn = output.read_all("outcomes").agg(F.max(turn)).scalar()
-            rows = rows.join(output.read_all("seen"), "change_id", "anti").withColumn(
-                "late", F.coalesce(turn <= last_turn, F.lit(False))
-            )
-        rows = checkpoint(rows)
-        due = rows.filter("NOT late")
-
-        shift_outcomes = checkpoint(shift_insert_outcomes(due.filter(is_shift), db))
-        new_shifts = lookup(due, shift_outcomes.filter(is_accepted), "turn", "semi")
-        assignment_outcomes = assignment_insert_outcomes(due.filter(~is_shift), db, new_shifts)
-        outcomes = stack([shift_outcomes, checkpoint(assignment_outcomes)])
-
-        judged = lookup(rows, outcomes, "turn").fillna("late", ["outcome"])
-        tables = {
-            "outcomes": judged.filter("NOT late")
-            .select("batch_no", "table_name", "outcome", "row_count")
-            .distinct(),
-            "quarantine": judged.filter(~is_accepted).select(*batch.columns, "outcome"),
-            "seen": rows.select("change_id"),
-        }
-        for table in _ROSTER_TABLES:
-            added = judged.filter(is_accepted & (F.col("table_name") == table.name))
-            start = [] if output.versions else [stored[table.name]]
-            tables[table.name] = stack([*start, added.select(*table.columns)])
-        return tables
+
+    def admit(batch: DataFrame, number: int) -> None:
+        # Batches publish even versions, and the provisional one is odd.
+        standing = [version for version in output.versions if version.number % 2 == 0]
+        rows = batch.distinct()
+        if standing:
+            seen = output.read("seen", standing)
+            rows = batch.union(output.read("pending").select(*batch.columns)).distinct()
+            rows = checkpoint(rows.join(seen, "change_id", "anti"))
+            overtaken = seen.filter(F.col("batch_no") >= rows.agg(F.min("batch_no")).first()[0])
+            reopen_from = overtaken.agg(F.coalesce(F.min("version"), F.lit(number))).first()[0]
+            if reopened := [version for version in standing if version.number >= reopen_from]:
+                rows = rows.union(output.read("seen", reopened).select(*batch.columns))
+                standing = standing[: -len(reopened)]
+        rows, newest = measured(checkpoint, rows, F.max("batch_no"))
+        judged = _judged(
+            rows, stored.replacing(**output.input_tables(standing)) if standing else stored
+        )
+
+        added = _additions(judged.filter(F.col("batch_no") != newest), number)
+        if not standing:
+            added |= {
+                table.name: stack([stored[table.name], added[table.name]])
+                for table in _ROSTER_TABLES
+            }
+        pending = {"pending": judged.filter(F.col("batch_no") == newest)}
+        output.append(added, pending, number, replacing=output.versions[len(standing) :])
 
     inserts = read_stream(spark, data_dir, "roster_changes", files_per_batch).filter(
         (F.col("action") == "insert") & F.col("table_name").isin([t.name for t in _ROSTER_TABLES])
     )
-    publish_batches(inserts, output, admit)
+    follow(inserts, output, admit, stride=2)
+    if output.latest.number % 2 == 0:
+        pending, number = output.read("pending"), output.latest.number + 1
+        provisional = _additions(pending, number)
+        if hold_newest:
+            return output.read_all("outcomes").union(provisional["outcomes"])
+        output.publish(provisional | {"pending": pending}, number)
     return output.read_all("outcomes")
 
 
@@ -95,7 +124,7 @@ def stream_rest_alerts(
     times = spans(db.shifts)
     longest = longest_span(times)
 
-    def alert(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+    def alert(batch: DataFrame, number: int) -> None:
         earlier = output.read_all("proposals") if output.versions else batch.limit(0)
         fresh = batch.distinct().join(earlier, ASSIGNMENT, "anti")
         origins = {"stored": db.shift_assignments, "earlier": earlier, "fresh": fresh}
@@ -117,9 +146,10 @@ def stream_rest_alerts(
             F.greatest("shift_id", "other_shift_id").alias("other_shift_id"),
             gap().alias("gap_minutes"),
         )
-        return {"alerts": alerts, "proposals": roster.filter("fresh").select(*ASSIGNMENT)}
+        proposed = roster.filter("fresh").select(*ASSIGNMENT)
+        output.append({"alerts": alerts, "proposals": proposed}, number=number)
 
     changes = read_stream(spark, data_dir, "roster_changes", files_per_batch)
     proposals = roster_writes(changes, SHIFT_ASSIGNMENTS.name, "insert").select(*ASSIGNMENT)
-    publish_batches(proposals.filter(filled(*ASSIGNMENT)), output, alert)
+    follow(proposals.filter(filled(*ASSIGNMENT)), output, alert)
     return output.read_all("alerts")

@@ -30,28 +30,21 @@ def read_stream(
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def publish_batches(
-    stream: DataFrame,
-    output: Output,
-    tables_for: Callable[[DataFrame, int], dict[str, DataFrame]],
-    mode: str = "append",
+def follow(
+    stream: DataFrame, output: Output, publish: Callable[[DataFrame, int], object], stride: int = 1
 ) -> None:
-    """Publish ``tables_for(batch, batch_id)`` as version ``batch_id`` until the stream is idle.
+    """Have ``publish(batch, number)`` make a version of each micro-batch until the stream is idle.
 
-    After a stop, Spark repeats the last batch. If that was not published, it is worked out again
-    from the same earlier versions. If it was, it is only run through, which lets stateful
-    operators catch up.
+    Batches get the version numbers 0, ``stride`` and so on. After a stop, Spark repeats the last
+    batch. If that was not published, it is worked out again from the same earlier versions.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if output.versions and batch_id <= output.latest.number:
-            batch.write.format("noop").mode("append").save()
-        else:
-            output.publish(tables_for(batch, batch_id), batch_id)
+    def once(batch: DataFrame, batch_id: int) -> None:
+        if not output.versions or output.latest.number < stride * batch_id:
+            publish(batch, stride * batch_id)
 
     writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(publish)
+        stream.writeStream.foreachBatch(once)
         .option("checkpointLocation", f"{output.folder}/{STREAM_CHECKPOINT}")
         .trigger(availableNow=True)
     )
@@ -76,7 +69,8 @@ class KeyedTable:
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
         return newest.select(*self.keys, "row.*")
 
-    def _since_snapshot(self) -> DataFrame:
+    def revisions(self) -> DataFrame:
+        """The last snapshot and all rows written since, outdated ones too."""
         snapshot = self.output.latest.number // self.snapshot_every * self.snapshot_every
         return self.output.read(
             self.name, [v for v in self.output.versions if v.number >= snapshot]
@@ -84,9 +78,11 @@ class KeyedTable:
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``among``."""
-        rows = self._since_snapshot()
+        rows = self.revisions()
         if among is not None:
-            rows = rows.join(among.select(*self.keys).distinct(), list(self.keys), "semi")
+            # As part of a struct, a null key equals itself.
+            wanted = among.select(F.struct(*self.keys).alias("_key")).distinct()
+            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "semi")
         is_snapshot = self.output.latest.number % self.snapshot_every == 0
         return (rows if is_snapshot else self._newest(rows)).drop("batch_id")
 
@@ -94,5 +90,5 @@ class KeyedTable:
         """What to publish for a batch that ``changed`` some rows."""
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self.output.versions and batch_id % self.snapshot_every == 0:
-            rows = self._newest(rows.unionByName(self._since_snapshot()))
+            rows = self._newest(rows.unionByName(self.revisions()))
         return {self.name: rows}

@@ -10,7 +10,7 @@ from shelfshift.plans.inventory.levels import PAIR, merged_levels, of_known_pair
 from shelfshift.session import checkpoint
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import open_database
-from shelfshift.streaming.runner import KeyedTable, publish_batches, read_stream
+from shelfshift.streaming.runner import KeyedTable, follow, read_stream
 
 
 def _contributions(levels: DataFrame, sign: int) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_product_totals(
     levels = KeyedTable(output, "levels", PAIR)
     totals = KeyedTable(output, "product_totals", ["product_id"])
 
-    def revise(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         changes = of_known_pairs(usable_changes(batch), db)
         if output.versions:
             before = checkpoint(levels.current(among=changes))
@@ -55,7 +55,8 @@ def stream_product_totals(
             after = checkpoint(merged_levels(of_known_pairs(db.stock_levels, db), changes))
             so_far = [db.products.select("product_id")]
         new_totals = _added_up(_contributions(after, 1), *so_far)
-        return levels.revision(after, batch_id) | totals.revision(new_totals, batch_id)
+        revised = levels.revision(after, batch_id) | totals.revision(new_totals, batch_id)
+        output.publish(revised, batch_id)
 
-    publish_batches(read_stream(spark, data_dir, "stock_changes", files_per_batch), output, revise)
+    follow(read_stream(spark, data_dir, "stock_changes", files_per_batch), output, revise)
     return totals.current()
