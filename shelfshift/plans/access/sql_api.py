@@ -12,8 +12,7 @@ from shelfshift.plans.roster.reports import employee_shifts_corrected, latest_sh
 from shelfshift.session import task_count
 from shelfshift.sources.tables import Database, Source, open_database
 
-# Each function selects from the view of its name. No body has a LIMIT: under LATERAL, Spark would
-# apply it once to all callers together.
+# No body has a LIMIT: under LATERAL, Spark would apply it once to all callers together.
 _DEFINITIONS = (
     """product_total(id BIGINT) RETURNS BIGINT
        RETURN SELECT max(total) FROM shelfshift_product_total WHERE product_id = id""",
@@ -23,10 +22,17 @@ _DEFINITIONS = (
        RETURN SELECT * FROM shelfshift_stock_matrix""",
     """latest_shift_end(id BIGINT) RETURNS TABLE
        RETURN SELECT employee_id, end_ts FROM shelfshift_latest_shift_end WHERE employee_id = id""",
-    """employee_shifts(id BIGINT) RETURNS TABLE
-       RETURN SELECT employee_id, begin_ts, end_ts FROM shelfshift_employee_shifts
-              WHERE holder_id = id""",
 )
+_OWN_SHIFTS = """employee_shifts(id BIGINT) RETURNS TABLE
+    RETURN SELECT employee_id, begin_ts, end_ts FROM shelfshift_employee_shifts
+           WHERE employee_id = id"""
+# The argument enters as a table of its own. As a filter, Spark would lift it above the last join
+# under LATERAL, and repeat everybody's shifts under every employee before picking the caller's.
+_REPEATED_SHIFTS = """employee_shifts(id BIGINT) RETURNS TABLE
+    RETURN SELECT employee_id, begin_ts, end_ts
+           FROM (SELECT begin_ts, end_ts, explode(sequence(0, last_part)) AS part
+                 FROM (SELECT id AS holder_id) JOIN shelfshift_held_shifts USING (holder_id))
+           JOIN shelfshift_employee_parts USING (part)"""
 
 _ANSWERS = """
     SELECT object_name, argument, product_total(argument) AS total, NULL AS label, NULL AS end_ts
@@ -41,19 +47,19 @@ _ANSWERS = """
 """
 
 
-def _shift_listing(spark: SparkSession, db: Database, corrected: bool) -> DataFrame:
-    """The rows of ``employee_shifts`` for every ``holder_id``. A call's filter is pushed into it.
+def _shift_views(spark: SparkSession, db: Database, corrected: bool) -> dict[str, DataFrame]:
+    """What ``employee_shifts`` selects from.
 
     The standard report repeats the holder's shifts under every employee. The employees are hashed
-    into one group per task, and the shifts are sent to each group.
+    into one part per task, and the holder's shifts are sent to each part.
     """
     if corrected:
-        return employee_shifts_corrected(spark, db).withColumn("holder_id", F.col("employee_id"))
-    groups = task_count(spark)
-    employees = db.employees.selectExpr("employee_id", f"pmod(hash(employee_id), {groups}) AS part")
+        return {"employee_shifts": employee_shifts_corrected(spark, db)}
+    parts = task_count(spark)
+    employees = db.employees.selectExpr("employee_id", f"pmod(hash(employee_id), {parts}) AS part")
     held = bookings(db.shift_assignments, db.shifts).withColumnRenamed("employee_id", "holder_id")
-    sent = held.withColumn("part", F.explode(F.expr(f"sequence(0, {groups - 1})")))
-    return employees.join(sent, "part")
+    held = held.withColumn("last_part", F.lit(parts - 1))
+    return {"employee_parts": employees, "held_shifts": held}
 
 
 def register_functions(spark: SparkSession, source: Source, corrected: bool = False) -> None:
@@ -69,11 +75,11 @@ def register_functions(spark: SparkSession, source: Source, corrected: bool = Fa
         "product_label": stocked_labels(db, corrected),
         "stock_matrix": stock_matrix(spark, db),
         "latest_shift_end": latest_shift_end(spark, db),
-        "employee_shifts": _shift_listing(spark, db, corrected),
+        **_shift_views(spark, db, corrected),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(f"shelfshift_{name}")
-    for definition in _DEFINITIONS:
+    for definition in (*_DEFINITIONS, _OWN_SHIFTS if corrected else _REPEATED_SHIFTS):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
