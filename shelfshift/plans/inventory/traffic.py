@@ -2,67 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import DAY, minute_no, period_no, time_of
-from shelfshift.operators.joins import filled, lookup, mark_found
+from shelfshift.functions.clock import minute_no, period_no, time_of
+from shelfshift.model import MIN_SHIFT_MINUTES
+from shelfshift.operators.joins import filled, mark_found, stack
+from shelfshift.operators.ordered import highest, scan
 from shelfshift.plans.inventory.levels import PAIR
 from shelfshift.plans.roster.duty import valid_spans
 from shelfshift.sources.tables import Source, open_database
 
-# A minute has two ticks: its first moment, at which a shift can still be running as it ends, and
-# the rest of it.
-_TICKS_PER_DAY = 2 * DAY
 _SKETCH_MERGERS = 256
 
 
-def _shift_on_duty(shifts: DataFrame) -> DataFrame:
-    """Each warehouse's days cut into disjoint stretches of ticks with the shift then in charge.
+def _with_shift_on_duty(changes: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add the ``shift_id`` in charge: of those running, the last to begin, then the greatest id.
 
-    Of several running shifts, the one that began last is in charge, then the greatest id. That can
-    change only where a shift starts or stops, so only those ticks are looked up.
+    A minute has two ticks: its first moment, at which a shift can still be running as it ends, and
+    the rest. Time is cut into cells no longer than any shift. One that begins in a cell runs to the
+    end of it and beats all that began before, and one that began before runs from its start. So a
+    sweep forwards finds the first kind, a sweep backwards the second, and no pairs are formed.
     """
-    days = F.explode(F.sequence(period_no("begin", DAY), period_no("end", DAY)))
-    pieces = (
-        valid_spans(shifts, "storage_id")
-        .filter(filled("storage_id"))
-        .withColumn("day", days)
-        .groupBy("storage_id", "day", "begin", "end")
-        .agg(F.max("shift_id").alias("shift_id"))
+    first_cell, last_cell = (period_no(bound, MIN_SHIFT_MINUTES) for bound in ("begin", "end"))
+    begins_here, claim = F.col("cell") == first_cell, F.struct("begin", "shift_id")
+    duties = (
+        valid_spans(shifts.filter(filled("storage_id")), "storage_id")
+        .withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+        .select(
+            "storage_id",
+            "cell",
+            (2 * F.when(begins_here, F.col("begin")).otherwise(F.col("end"))).alias("tick"),
+            F.when(begins_here, -1).otherwise(1).alias("side"),
+            F.when(begins_here, claim).alias("beginning"),
+            F.when(~begins_here, claim).alias("ending"),
+        )
     )
-    turning_points = pieces.select(
-        "storage_id", "day", F.explode(F.expr("array(2 * begin, 2 * end + 1)")).alias("from_tick")
-    ).distinct()
-    running = F.expr("from_tick BETWEEN 2 * begin AND 2 * end")
-    in_day = Window.partitionBy("storage_id", "day").orderBy("from_tick")
-    return (
-        lookup(turning_points, pieces, ["storage_id", "day"], where=running)
-        .groupBy("storage_id", "day", "from_tick")
-        .agg(F.max(F.struct("begin", "shift_id"))["shift_id"].alias("shift_id"))
-        .withColumn("until_tick", F.lead("from_tick").over(in_day))
-        .filter(filled("shift_id"))
+    cell = period_no("tick", 2 * MIN_SHIFT_MINUTES)
+    swept = scan(
+        stack([changes.withColumns({"cell": cell, "side": F.lit(0)}), duties]),
+        ["storage_id", "cell"],
+        ["tick", "side"],
+        before={"begun": highest("beginning")},
+        after={"lasting": highest("ending")},
     )
+    in_charge = F.coalesce("begun.shift_id", "lasting.shift_id").alias("shift_id")
+    return swept.filter("side = 0").select(*changes.columns, in_charge)
 
 
 def stock_changes_by_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Stock changes per warehouse and the shift then running, to expose those made unattended.
 
-    Changes outside any shift of a valid length are counted under a null ``shift_id``. Overlaps are
-    resolved among the shifts first, so each change matches one row at most.
+    Changes outside any shift of a valid length are counted under a null ``shift_id``. Where shifts
+    overlap, a change belongs to the one that began last.
     """
     db = open_database(spark, source)
     minute = minute_no("changed_at")
     tick = 2 * minute + (F.col("changed_at") > time_of(minute)).cast("int")
-    changes = (
-        db.stock_changes.filter(filled("storage_id"))
-        .select("change_id", *PAIR, tick.alias("tick"))
-        .distinct()
-        .withColumn("day", period_no("tick", _TICKS_PER_DAY))
-    )
-    during = F.expr("from_tick <= tick AND tick < until_tick")
+    changes = db.stock_changes.filter(filled("storage_id"))
+    changes = changes.select("change_id", *PAIR, tick.alias("tick")).distinct()
     counts = (
-        lookup(changes, _shift_on_duty(db.shifts), ["storage_id", "day"], where=during)
+        _with_shift_on_duty(changes, db.shifts)
         .groupBy("storage_id", "shift_id")
         .agg(
             F.count("*").alias("change_count"),

@@ -76,10 +76,14 @@ def open_shift_candidates(
     shifts = lookup(_open_shifts(db, today), team_counts, "storage_id", "inner")
     shifts = checkpoint(shifts.withColumn("day", period_no("begin", DAY)))
 
-    open_days = shifts.groupBy("storage_id", "day").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end")
+    team, every_team = ["storage_id", "team"], F.explode(F.expr("sequence(0, team_count - 1)"))
+    open_days = (
+        shifts.groupBy("storage_id", "team_count", "day")
+        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+        .withColumn("team", every_team)
+        .repartition(task_count(spark), *team)
     )
-    person_days = lookup(teams, open_days, "storage_id", "inner")
+    person_days = teams.repartition(task_count(spark), *team).join(open_days, team)
     near = pairs_within_reach(
         person_days, commitments, ["employee_id"], REST_REACH, longest_span(commitments)
     )
@@ -90,7 +94,7 @@ def open_shift_candidates(
     )
 
     meeting = ["storage_id", "team", "day"]
-    asked = shifts.withColumn("team", F.explode(F.expr("sequence(0, team_count - 1)")))
+    asked = shifts.withColumn("team", every_team)
     is_rested = F.forall(
         "diary",
         lambda busy: F.greatest("begin", busy.other_begin) - F.least("end", busy.other_end)
