@@ -19,9 +19,9 @@ from shelfshift.plans.inventory import reports as stock_reports
 from shelfshift.plans.learning import anomalies, forecasts, segments
 from shelfshift.plans.quality import checks
 from shelfshift.plans.replay import journal
-from shelfshift.plans.roster import conflicts, estimates, network, staffing, timesheets
+from shelfshift.plans.roster import conflicts, estimates, network, payroll, staffing, timesheets
 from shelfshift.plans.roster import reports as roster_reports
-from shelfshift.plans.writes import backlog, load, master, stock, uploads
+from shelfshift.plans.writes import backlog, load, master, merges, stock, stock_statements, uploads
 from shelfshift.session import build_session
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import open_database
@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stock_reports.warehouse_load,
         history.stock_history,
         history.stock_out_periods,
+        history.stock_ledger,
         history.daily_product_totals,
         traffic.stock_changes_by_shift,
         traffic.approx_busiest_stock,
@@ -62,6 +63,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         timesheets.peak_staff_on_duty,
         timesheets.coverage_gaps,
         timesheets.warehouse_labour_cost,
+        payroll.monthly_payroll,
         estimates.approx_active_staff,
         estimates.approx_rest_quantiles,
         network.staff_sharing_groups,
@@ -91,18 +93,24 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         master.insert_employees,
         master.insert_products,
         master.insert_warehouses,
+        master.insert_shifts,
         master.update_employees,
         master.update_positions,
+        master.update_products,
+        master.update_warehouses,
         master.delete_rows,
         master.stage_shift_literals,
+        merges.merge_employees,
         stock.append_stock,
         stock.merge_stock,
+        stock_statements.replay_stock_statements,
         uploads.admit_shifts,
         uploads.admit_shifts_corrected,
         uploads.admit_assignments,
         uploads.admit_assignments_corrected,
         uploads.update_assignments,
         uploads.update_assignments_corrected,
+        uploads.delete_assignments,
         backlog.replay_shift_statements,
         backlog.replay_assignment_statements,
         load.load_database,

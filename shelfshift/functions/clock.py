@@ -53,6 +53,12 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(as_column(time).cast("date"), "month")
 
 
+def months_from(first: Column | str, last: Column | str) -> Column:
+    """The first days of all months from that of ``first`` to that of ``last``."""
+    count = F.months_between(month_start(last), month_start(first)).cast("int")
+    return F.transform(F.sequence(F.lit(0), count), lambda n: F.add_months(month_start(first), n))
+
+
 def midnight(day: date) -> Column:
     """The first moment of ``day``."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfshift.functions.clock import month_start, months_from
 from shelfshift.operators.joins import filled, lookup, stack
-from shelfshift.operators.ordered import runs
-from shelfshift.plans.inventory.levels import CHANGE_ORDER, PAIR, latest_change, usable_changes
+from shelfshift.operators.ordered import highest, runs, scan
+from shelfshift.plans.inventory.levels import (
+    CHANGE_ORDER,
+    PAIR,
+    latest_change,
+    pair_levels,
+    usable_changes,
+)
 from shelfshift.session import checkpoint
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Source, open_database
@@ -43,7 +50,8 @@ def stock_history(spark: SparkSession, source: Source, output_dir: str | None =
         history = stack([rebuilt, lookup(output.read("stock_history"), touched, PAIR, "anti")])
     else:
         history = quantity_periods(changes)
-    return output.publish({"stock_history": history, "changes": changes}).read("stock_history")
+    output.append({"changes": changes}, whole={"stock_history": history})
+    return output.read("stock_history")
 
 
 def stock_out_periods(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,6 +79,43 @@ def stock_out_periods(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
+    """Each pair's monthly account: ``opening`` plus ``received`` less ``issued`` gives ``closing``.
+
+    Rises of the level count as received and falls, deletes included, as issued. Every pair that is
+    stocked or has a usable change gets a row for every month that the feed spans. A redelivered
+    change follows itself and moves nothing, so repeats need not be removed.
+    """
+    db = open_database(spark, source)
+    # Opening stock has no time, which sorts it before all changes.
+    levels = stack([pair_levels(db.stock_levels), usable_changes(db.stock_changes)])
+    previous = highest(F.struct(*CHANGE_ORDER, "quantity"))
+    history = scan(
+        levels.fillna(0, ["quantity"]), PAIR, CHANGE_ORDER, before={"previous": previous}
+    )
+    step = F.col("quantity") - F.zeroifnull("previous.quantity")
+    months = db.stock_changes.agg(months_from(F.min("changed_at"), F.max("changed_at"))).scalar()
+    # A pair's first row also opens an empty account for each month.
+    entries = F.array(F.struct(month_start("changed_at").alias("month_start"), step.alias("step")))
+    blanks = F.transform(
+        "months", lambda month: F.struct(month.alias("month_start"), F.lit(0).alias("step"))
+    )
+    so_far = Window.partitionBy(*PAIR).orderBy("month_start")
+    return (
+        history.withColumn("months", F.when(F.isnull("previous"), months))
+        .select(*PAIR, F.inline(F.coalesce(F.concat(entries, blanks), entries)))
+        .groupBy(*PAIR, "month_start")
+        .agg(
+            F.expr("sum(greatest(step, 0)) AS received"),
+            F.expr("sum(greatest(-step, 0)) AS issued"),
+        )
+        .withColumn("closing", F.sum(F.col("received") - F.col("issued")).over(so_far))
+        .filter(filled("month_start"))
+        .withColumn("opening", F.expr("closing - received + issued"))
+        .select(*PAIR, "month_start", "opening", "received", "issued", "closing")
+    )
+
+
 def daily_product_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's total over all warehouses at the end of every day the feed spans.
 

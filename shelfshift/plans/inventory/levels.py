@@ -19,6 +19,15 @@ def pair_levels(stock_levels: DataFrame) -> DataFrame:
     return stock_levels.filter(filled(*PAIR)).groupBy(*PAIR).agg(quantity)
 
 
+def as_stock_rows(levels: DataFrame) -> DataFrame:
+    """One row of the stock table per pair, or several that add up if a sum outgrows its column."""
+    most = 2**31 - 1
+    full_rows = f"array_repeat(int(sign(quantity)) * {most}, int((abs(quantity) - 1) DIV {most}))"
+    parts = f"array_append(full, int(quantity - bigint(sign(quantity)) * size(full) * {most}))"
+    split = levels.withColumn("full", F.expr(full_rows))
+    return split.select(*PAIR, F.explode(F.expr(parts)).alias("quantity"))
+
+
 def of_known_pairs(rows: DataFrame, db: Database) -> DataFrame:
     """The rows whose warehouse and product both exist."""
     return lookup(

@@ -16,29 +16,36 @@ from pyspark.sql import functions as F
 from shelfshift.functions.literals import literal_text
 from shelfshift.functions.text import comparison_key
 from shelfshift.model import (
+    ACCEPTED,
+    CONSTRAINT_ERROR,
     EMPLOYEES,
     EXTRACT_DATE,
     JOB_POSITIONS,
     MASTER_TABLES,
+    OVERLAP_ERROR,
     PRODUCTS,
     SHIFTS,
     WAREHOUSES,
     Table,
     children_of,
 )
-from shelfshift.operators.claims import failed_claims, whole_claims
-from shelfshift.operators.joins import filled, lookup, mark_found, stack
+from shelfshift.operators.claims import resource, whole_claims
+from shelfshift.operators.holdings import STORED, failed_holdings
+from shelfshift.operators.joins import filled, lookup, mark_found, repeated_groups, stack
 from shelfshift.operators.numbering import number_rows
 from shelfshift.plans.quality.rules import names_where, parent_rules, with_parents
-from shelfshift.plans.roster.duty import has_valid_length, shift_minutes
+from shelfshift.plans.roster.duty import has_valid_length, shift_minutes, spans
+from shelfshift.plans.roster.rules import around, overlap_claims, overlap_violators
+from shelfshift.plans.writes.backlog import turn_outcomes
 from shelfshift.plans.writes.changes import (
     SUBMISSION,
     apply_writes,
     literal_rules,
     mark_rejected,
+    sets,
     typed_changes,
 )
-from shelfshift.session import checkpoint
+from shelfshift.session import checkpoint, scratch_table
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
@@ -53,25 +60,49 @@ def _checked_changes(db: Database, table: Table, action: str, today: date) -> Da
     return checkpoint(checked.select(*changes.columns, "broken_rules"))
 
 
-def _with_broken_rule(
-    rows: DataFrame, offenders: DataFrame, keys: list[str], rule: str
-) -> DataFrame:
-    marked = mark_found(rows, offenders.select(*keys), keys, "offends")
-    rules = F.when(F.col("offends"), F.array_append("broken_rules", rule))
-    return marked.withColumn("broken_rules", F.coalesce(rules, "broken_rules")).drop("offends")
+def _with_verdicts(rows: DataFrame, stored: DataFrame, table: Table, action: str) -> DataFrame:
+    """Add ``rejected``, and the rule ``taken`` where a name would not be unique.
+
+    A statement is judged once wholly applied, so of its names for one row only the last counts, and
+    rows may swap names. A rename frees the old name for later statements.
+    """
+    column = table.unique_column
+    if not column:
+        return mark_rejected(rows)
+    owner = resource(F.lit("new"), "change_id") if action == "insert" else resource(table.id)
+    name = comparison_key(column)
+    last = F.max(F.struct("change_id", name.alias("name"))).alias("last")
+    bids = (
+        rows.filter(sets(column))
+        .groupBy(F.col("statement_id").alias("turn"), owner.alias("holder"))
+        .agg(last)
+        .select("turn", "holder", "last.*")
+    )
+    repeated = repeated_groups(bids, ["turn", "name"], "change_id").select("turn", "change_id")
+    broken = rows.filter("size(broken_rules) > 0").selectExpr("statement_id AS turn")
+    doomed = scratch_table(stack([repeated, broken]))
 
+    held = stored.select(
+        F.lit(STORED).alias("turn"), resource(table.id).alias("holder"), name.alias("name")
+    )
+    claims = whole_claims(stack([held, bids]), F.col("name"), needs=filled("change_id"))
+    beaten = failed_holdings(claims.withColumn("sees_own", F.lit(False)), doomed)
+    faults = scratch_table(doomed.union(beaten.select(*doomed.columns)))
+    marked = mark_found(rows, faults.select("change_id").distinct(), "change_id", "taken")
+    marked = mark_found(
+        marked, faults.select("turn").distinct(), {"statement_id": "turn"}, "rejected"
+    )
+    rules = F.when(F.col("taken"), F.array_append("broken_rules", f"{column}:taken"))
+    return checkpoint(
+        marked.withColumn("broken_rules", F.coalesce(rules, "broken_rules")).drop("taken")
+    )
 
-def _with_unique_names(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """Flag names that are stored, repeated in their statement, or won by an earlier statement."""
-    name, rule = comparison_key(column).alias("name"), f"{column}:taken"
-    rows = rows.withColumn("name", name)
-    bid = ["statement_id", "name"]
-    bids = mark_found(rows.groupBy(*bid).count(), stored.select(name).distinct(), "name", "stored")
-    rows = checkpoint(_with_broken_rule(rows, bids.filter("stored OR count > 1"), bid, rule))
 
-    rivals = mark_rejected(rows).filter("NOT rejected").selectExpr("statement_id AS turn", *bid)
-    beaten = failed_claims(whole_claims(rivals, F.col("name")))
-    return _with_broken_rule(rows, checkpoint(beaten), bid, rule).drop("name")
+def _with_new_ids(accepted: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """The ``change_id`` and table row of each insert, numbered on from the greatest stored id."""
+    start = stored.agg(F.coalesce(F.max(table.id) + 1, F.lit(1))).first()[0]
+    rows = accepted.select(*_SUBMISSION_ORDER, *table.columns)
+    return number_rows(rows, _SUBMISSION_ORDER, table.id, start).select("change_id", *table.columns)
 
 
 def _quarantine(rows: DataFrame, table: Table) -> DataFrame:
@@ -92,22 +123,13 @@ def insert_rows(
     """
     db = open_database(spark, source)
     stored = db[table.name]
-    rows = _checked_changes(db, table, "insert", today)
-    if table.unique_column:
-        rows = _with_unique_names(rows, stored, table.unique_column)
-    rows = mark_rejected(rows)
-
-    accepted = number_rows(
-        rows.filter("NOT rejected").select(*_SUBMISSION_ORDER, *table.columns),
-        _SUBMISSION_ORDER,
-        table.id,
-        start=stored.agg(F.coalesce(F.max(table.id) + 1, F.lit(1))).first()[0],
-    )
-    appended = stack([stored, accepted.select(*table.columns)])
+    rows = _with_verdicts(_checked_changes(db, table, "insert", today), stored, table, "insert")
+    accepted = _with_new_ids(rows.filter("NOT rejected"), stored, table)
+    appended = stack([stored, accepted.drop("change_id")])
     Output(spark, output_dir).publish(
         {table.name: appended, "quarantine": _quarantine(rows, table)}
     )
-    return accepted.select("change_id", *table.columns)
+    return accepted
 
 
 def insert_positions(
@@ -138,12 +160,47 @@ def insert_warehouses(
     return insert_rows(spark, source, WAREHOUSES, output_dir)
 
 
+def insert_shifts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Schedule typed-in shifts, and return each with its statement's ``outcome`` and its new id.
+
+    A statement fails as ``constraint`` if a time is unreadable, a length is not 8 to 24 hours or a
+    warehouse is unknown. Otherwise it fails as 51001 if one of its shifts begins or ends within
+    another that is stored, accepted earlier or in the statement. Accepted rows get consecutive ids.
+    Publishes ``shifts``, and the rejected statements with their text as ``quarantine``.
+    """
+    db = open_database(spark, source)
+    rows = _checked_changes(db, SHIFTS, "insert", EXTRACT_DATE)
+    turns = rows.withColumns({"turn": F.col("statement_id"), "shift_id": F.col("change_id")})
+    valid = spans(turns.filter("size(broken_rules) = 0"), "storage_id", "turn")
+    stored = around(spans(db.shifts, "storage_id"), valid, "storage_id")
+    offenders = {
+        CONSTRAINT_ERROR: turns.filter("size(broken_rules) > 0"),
+        OVERLAP_ERROR: overlap_violators(valid, stored),
+    }
+    outcomes = turn_outcomes(turns, offenders, claims={OVERLAP_ERROR: overlap_claims(valid)})
+    judged = checkpoint(lookup(rows, outcomes.drop("row_count"), {"statement_id": "turn"}))
+    judged = judged.withColumn("rejected", F.col("outcome") != ACCEPTED)
+
+    accepted = _with_new_ids(judged.filter("NOT rejected"), db.shifts, SHIFTS)
+    appended = stack([db.shifts, accepted.drop("change_id")])
+    Output(spark, output_dir).publish(
+        {"shifts": appended, "quarantine": _quarantine(judged, SHIFTS)}
+    )
+    report = [
+        accepted.withColumn("outcome", F.lit(ACCEPTED)), judged.filter("rejected").drop("shift_id")
+    ]
+    return stack(report).select(
+        "change_id", "outcome", "shift_id", "storage_id", "begin_ts", "end_ts"
+    )
+
+
 def _update_rows(
     spark: SparkSession, source: Source, table: Table, output_dir: str | None, today: date
 ) -> DataFrame:
     db = open_database(spark, source)
     changes = _checked_changes(db, table, "update", today)
-    rows = mark_rejected(lookup(changes, db[table.name], table.id, "semi"))
+    known = lookup(changes, db[table.name], table.id, "semi")
+    rows = _with_verdicts(known, db[table.name], table, "update")
     accepted = rows.filter("NOT rejected")
     updated = checkpoint(apply_writes(db[table.name], accepted, table, _SUBMISSION_ORDER))
     Output(spark, output_dir).publish(
@@ -173,6 +230,23 @@ def update_positions(
     return _update_rows(spark, source, JOB_POSITIONS, output_dir, EXTRACT_DATE)
 
 
+def update_products(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Apply partial updates to products, as :func:`update_employees` does, keeping names unique.
+
+    Products may swap names within a statement, and a rename frees the old name for later ones.
+    """
+    return _update_rows(spark, source, PRODUCTS, output_dir, EXTRACT_DATE)
+
+
+def update_warehouses(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Change the addresses of warehouses, keeping them unique as :func:`update_products` does."""
+    return _update_rows(spark, source, WAREHOUSES, output_dir, EXTRACT_DATE)
+
+
 def delete_rows(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Delete master rows by id, refusing the statements that would orphan other rows.
 
@@ -231,8 +305,8 @@ def stage_shift_literals(
     """Turn typed-in shift times into whole-minute timestamps and give each row a ``status``.
 
     The status is ``bad_time``, ``bad_length``, ``bad_warehouse`` or ``ok``. Rows are judged singly
-    and overlaps are left to admission. Publishes the good rows as ``staged_shifts`` and the others,
-    with their original text, as ``quarantine``.
+    and overlaps are left to :func:`insert_shifts`. Publishes the good rows as ``staged_shifts`` and
+    the others, with their original text, as ``quarantine``.
     """
     db = open_database(spark, source)
     changes = typed_changes(db.master_changes, SHIFTS, EXTRACT_DATE, "insert")

@@ -10,6 +10,7 @@ from shelfshift.operators.claims import failed_claims, resource, whole_claims
 from shelfshift.operators.joins import filled, is_true, lookup, mark_found, stack
 from shelfshift.plans.inventory.levels import (
     PAIR,
+    as_stock_rows,
     merged_levels,
     of_known_pairs,
     quantity_in_range,
@@ -73,9 +74,9 @@ def append_stock(spark: SparkSession, source: Source, output_dir: str | None = N
 def merge_stock(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Bring the stock table up to date: for each pair, the latest valid change wins.
 
-    Publishes ``stock``, and the invalid changes with a ``reason`` as ``quarantine``. A later run
-    into the same folder merges into that table instead of ``stock_levels``. So that a late
-    change cannot revive a pair then, the winning deletes are kept as ``deleted_pairs``.
+    Publishes the new ``stock_levels``, and the invalid changes with a ``reason`` as ``quarantine``.
+    A later run into the same folder continues from two further tables: ``stock``, which also names
+    each pair's winning change, and ``deleted_pairs``, which keeps a late change from reviving one.
     """
     db = open_database(spark, source)
     output = Output(spark, output_dir)
@@ -96,5 +97,6 @@ def merge_stock(spark: SparkSession, source: Source, output_dir: str | None = No
         .distinct()
     )
     held, deleted = merged.filter("quantity IS NOT NULL"), merged.filter("quantity IS NULL")
-    output.publish({"stock": held, "deleted_pairs": deleted, "quarantine": invalid})
+    state = {"stock": held, "deleted_pairs": deleted}
+    output.publish({"stock_levels": as_stock_rows(held), "quarantine": invalid, **state})
     return output.read("stock").drop("changed_at")

@@ -220,6 +220,67 @@ def admit_uploads(data: DataSet) -> tuple[Roster, list[tuple]]:
     return roster, outcomes
 
 
+def update_rows(data: DataSet, table: str) -> tuple[list[tuple], list[int]]:
+    """A master table's rows with their update counts, and the ids of the rejected changes."""
+    (key,), unique, rejected = KEYS[table], UNIQUE.get(table), []
+    state = {getattr(row, key): {**vars(row), "updates": 0} for row in data[table]}
+    positions = {row.position_id for row in data["job_positions"]}
+    changes = data.changes("master_changes", table_name=table, action="update")
+    for _, rows in grouped((row for row in changes if getattr(row, key) in state), "statement_id"):
+        after, writes = dict(state), [(getattr(row, key), typed_values(row)) for row in rows]
+        for row_id, values in writes:
+            after[row_id] = {**after[row_id], **values, "updates": after[row_id]["updates"] + 1}
+        names = Counter(folded(row.get(unique)) for row in after.values())
+        if any(
+            fault(values)
+            or ("position_id" in values and values["position_id"] not in positions)
+            or (unique in values and names[folded(after[row_id][unique])] > 1)
+            for row_id, values in writes
+        ):
+            rejected += [row.change_id for row in rows]
+        else:
+            state = after
+    return [tuple(row.values()) for row in state.values()], rejected
+
+
+def replay_stock(data: DataSet) -> tuple[list[tuple], dict]:
+    """Each stock statement's outcome, size, applied rows and unit change, and the final levels."""
+    warehouses = {row.storage_id for row in data["warehouses"]}
+    products = {row.product_id for row in data["products"]}
+    levels, results = {}, []
+    for row in data["stock_levels"]:
+        if None not in (pair := (row.storage_id, row.product_id)):
+            levels[pair] = levels.get(pair, 0) + (row.quantity or 0)
+    changes = [
+        r for r in data.changes("stock_changes") if r.action in ("insert", "update", "delete")
+    ]
+    statements = grouped(changes, "statement_id")
+    for statement_id, rows in sorted(statements, key=lambda s: min(row.changed_at for row in s[1])):
+        written, faults, applied = {}, set(), 0
+        for row in rows:
+            pair, is_insert = (row.storage_id, row.product_id), row.action == "insert"
+            present = written.get(pair, levels.get(pair)) is not None
+            if not (is_insert or present):
+                continue
+            applied += 1
+            written[pair] = None if row.action == "delete" else row.quantity or 0
+            checks = {
+                "null": None in (*pair, row.quantity),
+                "value": not 0 <= (row.quantity or 0) <= 32767,
+                "reference": is_insert and (pair[0] not in warehouses or pair[1] not in products),
+                "duplicate": is_insert and present,
+            }
+            faults.update(name for name, met in checks.items() if met and row.action != "delete")
+        if faults:
+            first = min(faults, key=["null", "value", "reference", "duplicate"].index)
+            results.append((statement_id, first, len(rows), 0, 0))
+            continue
+        units = sum((level or 0) - (levels.get(pair) or 0) for pair, level in written.items())
+        results.append((statement_id, "accepted", len(rows), applied, units))
+        levels.update(written)
+    return results, {pair: level for pair, level in levels.items() if level is not None}
+
+
 class Tables:
     """The seven tables as dicts from key to row, with an index from parents to their children."""
 

@@ -9,6 +9,7 @@ from shelfshift.plans.access.gate import FEEDS, authorize_writes
 from shelfshift.plans.replay.journal import replay_all_writes
 from shelfshift.plans.writes import backlog, master, stock, uploads
 from shelfshift.plans.writes.load import load_database
+from shelfshift.plans.writes.stock_statements import replay_stock_statements
 from shelfshift.streaming.roster import admit_stream
 from tests import by_hand
 from tests.by_hand import KEYS, UNIQUE, VALUES, Roster, fault, folded, has_repeats
@@ -115,6 +116,74 @@ def test_inserting_master_rows(spark, data, table, job, tmp_path):
     assert_same_rows(output.read("quarantine").select("change_id"), rejected)
 
 
+def test_inserting_typed_in_shifts(spark, data, tmp_path):
+    shifts = {row.shift_id: (row.begin_ts, row.end_ts, row.storage_id) for row in data["shifts"]}
+    warehouses, expected = {row.storage_id for row in data["warehouses"]}, []
+    changes = data.changes("master_changes", table_name="shifts", action="insert")
+    for _, rows in grouped(changes, "statement_id"):
+        typed = [by_hand.typed_values(row) for row in rows]
+        new = [
+            (*(None if fault({"begin_ts": time}) else time for time in times), storage_id)
+            for *times, storage_id in map(dict.values, typed)
+        ]
+        if any(fault(values) or values["storage_id"] not in warehouses for values in typed):
+            outcome = "constraint"
+        elif any(
+            by_hand.overlaps(one, other)
+            for n, one in enumerate(new)
+            for other in [*shifts.values(), *new[:n], *new[n + 1 :]]
+        ):
+            outcome = "51001"
+        else:
+            outcome = "accepted"
+        for row, (begin, end, storage_id) in zip(rows, new):
+            shift_id = max(shifts, default=0) + 1 if outcome == "accepted" else None
+            expected.append((row.change_id, outcome, shift_id, storage_id, begin, end))
+            if shift_id:
+                shifts[shift_id] = (begin, end, storage_id)
+
+    assert_same_rows(master.insert_shifts(spark, data.folder, tmp_path), expected)
+    output = Output(spark, tmp_path)
+    assert_same_rows(output.input_tables()["shifts"], [(n, *row) for n, row in shifts.items()])
+    rejected = [row[:2] for row in expected if row[1] != "accepted"]
+    assert_same_rows(output.read("quarantine").select("change_id", "outcome"), rejected)
+    assert "literals" in output.read("quarantine").columns
+
+
+@pytest.mark.parametrize(
+    "table, job",
+    [
+        ("products", master.update_products),
+        ("warehouses", master.update_warehouses),
+        ("job_positions", master.update_positions),
+        ("employees", master.update_employees),
+    ],
+)
+def test_updating_master_rows(spark, data, table, job, tmp_path):
+    expected, rejected = by_hand.update_rows(data, table)
+    assert_same_rows(job(spark, data.folder, tmp_path), expected)
+    output = Output(spark, tmp_path)
+    assert_same_rows(output.input_tables()[table], [row[:-1] for row in expected])
+    quarantine = records(output.read("quarantine"))
+    assert sorted(row.change_id for row in quarantine) == sorted(rejected)
+    for _, rows in grouped(quarantine, "statement_id"):
+        assert any(row.broken_rules for row in rows)
+
+
+def test_replaying_stock_statements(spark, data, tmp_path):
+    expected, levels = by_hand.replay_stock(data)
+    assert_same_rows(replay_stock_statements(spark, data.folder, tmp_path), expected)
+    output = Output(spark, tmp_path)
+    table = output.input_tables()["stock_levels"].groupBy("storage_id", "product_id").sum(
+        "quantity"
+    )
+    assert_same_rows(table, [(*pair, quantity) for pair, quantity in levels.items()])
+    assert_same_rows(
+        output.read("quarantine").groupBy("statement_id", "outcome").count(),
+        [row[:3] for row in expected if row[1] != "accepted"],
+    )
+
+
 def test_appending_stock(spark, data, tmp_path):
     table = [(row.storage_id, row.product_id, row.quantity) for row in data["stock_levels"]]
     held = {row[:2] for row in table}

@@ -9,7 +9,8 @@ import pytest
 
 from shelfshift import Output
 from shelfshift.cli import JOBS, main
-from shelfshift.session import shared_folder
+from shelfshift.session import Workspace, shared_folder
+from tests.support import assert_same_rows, change
 
 
 def test_help_lists_every_job(capsys):
@@ -36,6 +37,35 @@ def test_one_job_can_run_on_what_another_published(spark, messy, tmp_path):
     assert not spark.read.parquet(before).isEmpty() and spark.read.parquet(after).isEmpty()
 
 
+def test_reports_see_merged_stock_and_an_unusable_folder_is_an_error(spark, make_data, tmp_path):
+    held = [
+        dict(storage_id=1, product_id=n, quantity=q) for n, q in [(1, 5), *[(2, 2**31 - 1)] * 3]
+    ]
+    data = make_data(
+        warehouses=[dict(storage_id=1)],
+        products=[dict(product_id=1), dict(product_id=2)],
+        stock_levels=held,
+        stock_changes=[change("stock_levels", "update", **held[0] | dict(quantity=9))],
+    )
+    merged, staged, totals = (str(tmp_path / name) for name in ("merged", "staged", "totals"))
+    main(["merge_stock", data.folder, "--output-dir", merged])
+    main(["product_total", data.folder, "--after", merged, "--save", totals])
+    assert_same_rows(spark.read.parquet(totals), [(1, 9), (2, 3 * (2**31 - 1))])
+
+    main(["stage_shift_literals", data.folder, "--output-dir", staged])
+    with pytest.raises(FileNotFoundError, match="no table"):
+        main(["product_total", data.folder, "--after", staged])
+
+
+def test_a_workspace_removes_its_own_tables(spark):
+    with Workspace(spark) as work:
+        table, count = work.counted(spark.range(5))
+        files = [Path(name.removeprefix("file://")) for name in table.inputFiles()]
+        assert count == table.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert Path(shared_folder(spark).removeprefix("file:")).exists()
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     folder = shared_folder(spark)
     assert Path(folder.removeprefix("file:")).parent == Path(spark.conf.get("spark.checkpoint.dir"))

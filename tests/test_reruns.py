@@ -15,6 +15,7 @@ from shelfshift import Output, open_database
 from shelfshift.cli import JOBS
 from shelfshift.plans.writes.load import load_database
 from shelfshift.plans.writes.master import insert_products
+from shelfshift.plans.writes.merges import merge_employees
 from shelfshift.sources import outputs
 from shelfshift.sources.tables import MissingColumnError
 from shelfshift.streaming.roster import admit_stream
@@ -92,28 +93,90 @@ def test_the_request_audit_works_with_a_policy_too_large_to_broadcast(spark, mes
     assert_same_rows(JOBS[name](spark, messy.folder), _expected(messy, name))
 
 
-def test_admission_resumes_without_conflicting_with_itself(spark, messy, tmp_path):
+def _assert_admitted(spark, data, outcomes, folder):
+    roster, expected = by_hand.admit_uploads(data)
+    assert_same_rows(outcomes, expected)
+    output = Output(spark, folder)
+    tables = output.input_tables()
+    assert_same_rows(tables["shifts"], [(n, *row[:3]) for n, row in roster.shifts.items()])
+    added = [pair for pair, batch_no in roster.pairs.items() if batch_no is not None]
+    stored = [vars(row).values() for row in data["shift_assignments"]]
+    assert_same_rows(tables["shift_assignments"], stored + added)
+    assert_same_rows(
+        output.read_all("quarantine").groupBy("batch_no", "table_name", "outcome").count(),
+        [write for write in expected if write[2] != "accepted"],
+    )
+
+
+def test_admission_ends_the_same_however_uploads_are_cut_and_stopped(
+    spark, messy, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(outputs, "MAX_INCREMENTS", 2)
     inbox = Inbox(messy, "roster_changes", tmp_path / "in")
     uploads = [rows for _, rows in grouped(messy["roster_changes"], "batch_no")]
 
     def run():
         return admit_stream(spark, inbox.folder, tmp_path / "out", files_per_batch=1)
 
-    inbox.deliver(sum(uploads[:3], []))
+    def halves(some: list, half: int) -> list:
+        return [row for rows in some for row in rows[half::2]]
+
+    inbox.deliver(halves(uploads[:4], 0))
     with stopped("after"):
         run()
-    inbox.deliver(sum(uploads[2:6], []))
+    inbox.deliver(halves(uploads[:4], 1) + halves(uploads[4:5], 0))
     with stopped("before"):
         run()
-    straggler = change("shifts", "insert", **shift(1, "30 08:00", "30 16:00"))
-    inbox.deliver(sum(uploads[6:], [straggler]))
-
-    roster, expected = by_hand.admit_uploads(messy)
-    assert_same_rows(run(), expected)
-    output = Output(spark, tmp_path / "out")
-    assert_same_rows(output.read_all("shifts").select("shift_id"), zip(roster.shifts))
-    late = output.read_all("quarantine").filter("outcome = 'late'")
-    assert_same_rows(late.select("change_id"), [(straggler["change_id"],)])
+    inbox.deliver(halves(uploads[4:8], 1) + halves(uploads[5:], 0))
+    run()
+    inbox.deliver(halves(uploads[8:], 1) + uploads[0])
+    _assert_admitted(spark, messy, run(), tmp_path / "out")
+    _assert_admitted(spark, messy, run(), tmp_path / "out")
+    assert len(Output(spark, tmp_path / "out").versions) == 2
+
+
+def test_half_an_upload_is_withdrawn_and_a_late_upload_takes_its_turn(spark, make_data, tmp_path):
+    half, other_half, third, first = (
+        change("shifts", "insert", batch_no=batch_no, **shift(n, f"{day} 08:00", f"{day} 16:00"))
+        for n, (batch_no, day) in enumerate([(2, 11), (2, 11), (3, 12), (1, 12)])
+    )
+    data = make_data(
+        warehouses=[dict(storage_id=1)], roster_changes=[half, other_half, third, first]
+    )
+    inbox, folder = Inbox(data, "roster_changes", tmp_path / "in"), tmp_path / "out"
+
+    inbox.deliver([half])
+    held = admit_stream(spark, inbox.folder, folder, hold_newest=True)
+    assert_same_rows(held, [(2, "shifts", "accepted", 1)])
+    assert Output(spark, folder).read_all("shifts").isEmpty()
+    admit_stream(spark, inbox.folder, folder)
+    assert Output(spark, folder).read_all("shifts").count() == 1
+
+    inbox.deliver([other_half, third])
+    inbox.deliver([first])
+    outcomes = admit_stream(spark, inbox.folder, folder, files_per_batch=1)
+    assert_same_rows(
+        outcomes.drop("table_name"), [(1, "accepted", 1), (2, "51001", 2), (3, "51001", 1)]
+    )
+    _assert_admitted(spark, data, outcomes, folder)
+
+
+def test_merging_merged_employees_changes_nothing(spark, messy, tmp_path):
+    merged = merge_employees(spark, messy.folder, tmp_path)
+    tables = Output(spark, tmp_path).input_tables()
+    removed = Output(spark, tmp_path).read("merged_ids").count()
+    assert 0 < removed == len(messy["employees"]) - tables["employees"].count()
+    again = merge_employees(spark, open_database(spark, messy.folder).replacing(**tables), tmp_path)
+    assert_same_rows(again, merged.selectExpr("employee_id", "shift_id", "false", "0"))
+    assert_same_rows(Output(spark, tmp_path).read("employees"), tables["employees"])
+
+
+def test_appended_tables_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_INCREMENTS", 3)
+    for count in range(1, 9):
+        Output(spark, tmp_path).append({"numbers": spark.range(count - 1, count)})
+        assert len(Output(spark, tmp_path).versions) <= 3
+    assert_same_rows(Output(spark, tmp_path).read_all("numbers"), zip(range(8)))
 
 
 @pytest.mark.parametrize("job_name", ["merge_stock", "stock_history"])
