@@ -35,7 +35,7 @@ from shelfshift.operators.numbering import number_rows
 from shelfshift.plans.quality.rules import row_fault, with_parents
 from shelfshift.plans.roster.duty import ASSIGNMENT, bookings, spans
 from shelfshift.plans.roster.rules import REST_REACH, overlap_claims, rest_claims
-from shelfshift.session import checkpoint, side_by_side
+from shelfshift.session import scratch_table, side_by_side
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
@@ -46,34 +46,21 @@ def _is_loaded() -> Column:
     return F.col("outcome") == LOADED
 
 
-def _turned_away(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
-    """Give ``outcome`` to the rows that meet ``condition`` and have passed so far."""
-    new_outcome = F.when(_is_loaded() & condition, outcome).otherwise(F.col("outcome"))
-    return rows.withColumn("outcome", new_outcome)
+def _repeated(rows: DataFrame, keys: list[str], rank: Column) -> DataFrame:
+    """The ``keys`` that several rows have, with the ``first_rank``, which is the one to load."""
+    groups = rows.groupBy(*keys).agg(F.min(rank).alias("first_rank"), F.count("*").alias("rivals"))
+    return groups.filter("rivals > 1").drop("rivals")
 
 
-def _without_duplicates(rows: DataFrame, keys: list[str], rank: Column) -> DataFrame:
-    """Of the passing rows with equal ``keys``, keep only the one of lowest ``rank``."""
-    contested = (
-        rows.filter(_is_loaded())
-        .groupBy(*keys)
-        .agg(F.min(rank).alias("first_rank"), F.count("*").alias("rivals"))
-        .filter("rivals > 1")
-    )
-    return _turned_away(lookup(rows, contested, keys), rank > F.col("first_rank"), "duplicate")
-
-
-def _without_conflicts(rows: DataFrame, table: Table, claims: DataFrame) -> DataFrame:
-    beaten = failed_claims(claims).select(*table.key).distinct()
-    return _turned_away(mark_found(rows, beaten, table.key, "beaten"), F.col("beaten"), "conflict")
+def _beaten(claims: DataFrame, table: Table) -> DataFrame:
+    return failed_claims(claims).select(*table.key, F.lit(True).alias("beaten"))
 
 
 def _shift_claims(shifts: DataFrame) -> DataFrame:
     """Only a shift that touches another can conflict, and one sweep finds those."""
     marked = mark_crowded(spans(shifts, "storage_id"), ["storage_id"], "shift_id", "crowded")
-    return overlap_claims(
-        checkpoint(marked.filter("crowded")).withColumn("turn", F.col("shift_id"))
-    )
+    crowded = scratch_table(marked.filter("crowded"))
+    return overlap_claims(crowded.withColumn("turn", F.col("shift_id")))
 
 
 def _assignment_claims(assignments: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -83,26 +70,41 @@ def _assignment_claims(assignments: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def _judge(extract: DataFrame, table: Table, loaded: Database, today: date) -> DataFrame:
-    """The rows of an extract with their ``outcome``, given the ``loaded`` parent tables."""
-    outcome = F.coalesce(row_fault(table, today), F.lit(LOADED)).alias("outcome")
-    rows = with_parents(extract, table, loaded).select(*table.columns, outcome)
-    if len(table.key) > 1:
-        # Exact repeats need telling apart, by ids that stay put when a task is run again.
-        rows = checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    passing = rows.filter(_is_loaded())
+    """The rows of an extract with their ``outcome``, given the ``loaded`` parent tables.
 
+    The few keys that are repeated or in conflict are found first and then joined back in one go.
+    """
+    rows = with_parents(extract, table, loaded)
+    rows = rows.select(*table.columns, row_fault(table, today).alias("fault"))
+    keys, rank, findings = list(table.key), None, []
     if table.unique_column:
-        named = rows.withColumn("name", comparison_key(table.unique_column))
-        rows = _without_duplicates(named, ["name"], F.col(table.id))
-    elif table is STOCK_LEVELS:
-        rows = _without_duplicates(rows, list(table.key), F.struct(-F.col("quantity"), "row_id"))
-    elif table is SHIFTS:
-        rows = _without_conflicts(rows, table, _shift_claims(passing))
-    elif table is SHIFT_ASSIGNMENTS:
-        # Repeats of a conflicting pair conflict too, because no loaded row has their key.
-        rows = _without_conflicts(rows, table, _assignment_claims(passing, loaded.shifts))
-        rows = _without_duplicates(checkpoint(rows), ASSIGNMENT, F.col("row_id"))
-    return checkpoint(rows.select(*table.columns, "outcome"))
+        rows = rows.withColumn("name", comparison_key(table.unique_column))
+        keys, rank = ["name"], F.col(table.id)
+    elif len(keys) > 1:
+        # Exact repeats need telling apart, by ids that stay put when a task is run again.
+        rows = scratch_table(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        rank = F.struct(-F.col("quantity"), "row_id") if table is STOCK_LEVELS else F.col("row_id")
+    passing, outcomes = rows.filter("fault IS NULL"), [F.col("fault")]
+
+    # Repeats of a conflicting pair conflict too, because no loaded row has their key.
+    if table in (SHIFTS, SHIFT_ASSIGNMENTS):
+        claims = (
+            _shift_claims(passing)
+            if table is SHIFTS
+            else _assignment_claims(passing, loaded.shifts)
+        )
+        findings.append(_beaten(claims, table))
+        outcomes.append(F.when(F.col("beaten"), "conflict"))
+    if rank is not None:
+        findings.append(_repeated(passing, keys, rank))
+        outcomes.append(F.when(rank > F.col("first_rank"), "duplicate"))
+    if findings:
+        found = stack(findings)
+        facts = (F.max(name).alias(name) for name in found.columns if name not in keys)
+        rows = lookup(rows, found.groupBy(*keys).agg(*facts), keys)
+    return scratch_table(
+        rows.select(*table.columns, F.coalesce(*outcomes, F.lit(LOADED)).alias("outcome"))
+    )
 
 
 def load_database(
