@@ -10,7 +10,7 @@ import pytest
 from shelfshift import build_session
 from shelfshift.operators import ordered, skew
 from tests.messy import messy_tables
-from tests.support import DataSet
+from tests.support import DataSet, check_stored_plans
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -51,8 +53,13 @@ def empty(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "messy", "empty"])
 def data(request, monkeypatch):
-    """Each data set in turn. In the messy one, a few rows already make a key count as hot."""
+    """Each data set in turn.
+
+    With the messy one, a few rows already make a key count as hot, and the plan of every step that
+    a job stores is checked, in write jobs and streams too.
+    """
     if request.param == "messy":
+        check_stored_plans(request.getfixturevalue("spark"), monkeypatch)
         monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 2)
         monkeypatch.setattr(skew, "TILE_ROWS", 2)
     return request.getfixturevalue(request.param)

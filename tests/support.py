@@ -113,6 +113,33 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(frame) -> None:
+    """The plan must join on keys only, and run no Python row by row."""
+    plan = plan_of(frame)
+    assert not [step for step in ("Cartesian", "NestedLoop", "BatchEvalPython") if step in plan]
+
+
+def check_stored_plans(spark, monkeypatch) -> None:
+    """Apply :func:`assert_scalable` to everything that is checkpointed or written from now on."""
+    frames, writers = type(spark.range(0)), type(spark.range(0).write)
+    checkpoint, parquet = frames.checkpoint, writers.parquet
+
+    def checked_checkpoint(frame):
+        assert_scalable(frame)
+        return checkpoint(frame)
+
+    def checked_parquet(writer, path):
+        assert_scalable(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(frames, "checkpoint", checked_checkpoint)
+    monkeypatch.setattr(writers, "parquet", checked_parquet)
+
+
 def at(text: str) -> datetime:
     """A time in March 2024, written ``day hh:mm``. On the 10th, New York skips 02:00 to 03:00."""
     return datetime.fromisoformat(f"2024-03-{text}")

@@ -8,7 +8,7 @@ import pytest
 
 from shelfshift.cli import JOBS
 from shelfshift.plans.access.sql_api import register_functions
-from tests.support import settings
+from tests.support import assert_scalable, plan_of, settings
 
 REPORTS = [
     name
@@ -19,13 +19,12 @@ REPORTS = [
 
 def _plan(frame) -> str:
     with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return frame._jdf.queryExecution().executedPlan().toString()
+        return plan_of(frame)
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_join_on_keys_and_run_no_python_per_row(spark, messy, name):
-    plan = _plan(JOBS[name](spark, messy.folder))
-    assert not [step for step in ("Cartesian", "NestedLoop", "BatchEvalPython") if step in plan]
+    assert_scalable(JOBS[name](spark, messy.folder))
 
 
 @pytest.mark.parametrize(
