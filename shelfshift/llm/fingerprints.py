@@ -65,7 +65,7 @@ class OnePermutationMinHash:
         return F.when(blank_one == blank_other, corrected).when(blank_one != blank_other, 0.0)
 
     def _probing_turns(self) -> np.ndarray:
-        """Entry (j, i) is ``turn * bins + j``: bin i reaches bin j in that turn, and itself first."""
+        """Entry (j, i) is ``turn * bins + j``: bin i probes bin j in that turn, itself first."""
         draws = mix(np.arange(self.bins**2)).reshape(self.bins, self.bins)
         np.fill_diagonal(draws, 0)
         turns = draws.argsort(axis=0).argsort(axis=0) * self.bins + np.arange(self.bins)[:, None]

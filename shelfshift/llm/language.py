@@ -135,7 +135,7 @@ def fit_language_model(
     if not languages:
         return LanguageModel((), Spectrum(np.empty(0, np.uint32), longest_ngram), np.empty((0, 0)))
 
-    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     ranked = usable.withColumn("rank", (F.col("hash") / 2.0**64 + 0.5) * size)
     with Workspace(labelled.sparkSession) as work:
         sample = work.table(ranked.filter(F.col("rank") <= texts_per_language).distinct())
@@ -151,7 +151,7 @@ def fit_language_model(
 
 
 def _landmarks(sample: DataFrame, count: int, longest: int) -> tuple[Spectrum, np.ndarray]:
-    """The n-grams of ``count`` texts, about as many from each language, and which text has which."""
+    """The n-grams of ``count`` texts, spread over the languages, and which text has which."""
 
     def ngrams_of(texts: list[str]) -> pa.Array:
         return pa.array([ngram_sets([text], longest)[1].tobytes() for text in texts], pa.binary())
@@ -182,7 +182,9 @@ def _normal_equations(
             for part in slices(pc.binary_length(batch["text"]), _BATCH_BYTES, _BATCH_ROWS):
                 rows = batch[part].to_pydict()
                 kernel = spectrum.product(rows["text"], members) * scale
-                targets = np.equal.outer(np.array(rows["lang"], object), np.array(languages, object))
+                targets = np.equal.outer(
+                    np.array(rows["lang"], object), np.array(languages, object)
+                )
                 total += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"total": [total.tobytes()]})
 
@@ -192,11 +194,13 @@ def _normal_equations(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, judging each whole ``text`` and nothing else.
+    """Add ``lang_pred`` and its ``score`` from 0 to 1, judging by each whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` with score 0, and a tie goes to the language
     that sorts first. Every row is answered, repeated ones alike, without a shuffle. Columns that
     have one of the two names are replaced.
     """
     result_type = "lang_pred string, score double"
-    return with_fields(docs, map_texts("text", model.predict, result_type, _BATCH_BYTES, _BATCH_ROWS))
+    return with_fields(
+        docs, map_texts("text", model.predict, result_type, _BATCH_BYTES, _BATCH_ROWS)
+    )

@@ -42,7 +42,7 @@ _MIN_SHARDS = 16
 def _keyed_lines(
     text: str, min_chars: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 ) -> Column:
-    """The ``line`` number and key of each line that is long enough and, if that is given, wanted."""
+    """The ``line`` number and key of each line that is long enough and ``wanted``."""
 
     def compute(texts: list[str]) -> pa.Array:
         places, digests = [], []
@@ -125,7 +125,7 @@ class LineIndex:
         return self._with(self.references.union(new), counts)
 
     def remove(self, docs: DataFrame) -> LineIndex:
-        """The index as if the documents with the ``doc_id`` values of ``docs`` had never been added."""
+        """The index as if no document with a ``doc_id`` in ``docs`` had ever been added."""
         ids = docs.select("doc_id").distinct()
         references = scratch_table(lookup(self.references, ids, "doc_id", "anti"))
         touched = lookup(self.references, ids, "doc_id", "semi").select(*_KEY)
@@ -141,7 +141,8 @@ class LineIndex:
             table.filter(is_common).select(*_KEY, F.lit(True).alias(name))
             for table, name in ((self.counts, "before"), (counts, "now"))
         )
-        keys = now.join(before, _KEY, "full").fillna(False).withColumn("shard", F.pmod("high", shards))
+        keys = now.join(before, _KEY, "full").fillna(False)
+        keys = keys.withColumn("shard", F.pmod("high", shards))
         stored = self.filters if shards == self.shards else self.filters.limit(0)
         filters = (
             keys.groupBy("shard")
@@ -149,7 +150,11 @@ class LineIndex:
             .applyInArrow(_updated_filter, "shard long, slots binary")
         )
         return replace(
-            self, references=references, counts=counts, filters=scratch_table(filters), shards=shards
+            self,
+            references=references,
+            counts=counts,
+            filters=scratch_table(filters),
+            shards=shards,
         )
 
     def save(self, folder: str | os.PathLike) -> None:
@@ -178,7 +183,7 @@ class LineIndex:
             F.struct(F.col("doc_id"), F.xxhash64("text").alias("hash")).alias("version"),
         )
         probed = _keyed_lines("row.text", self.min_chars, self._may_be_common(max_filter_bytes))
-        suspects = rows.select("version", probed.alias("lines")).select("version", F.inline("lines"))
+        suspects = rows.withColumn("lines", probed).select("version", F.inline("lines"))
         drops = (
             lookup(suspects, self.counts.filter(F.col("docs") >= self.min_docs), _KEY, "inner")
             .filter("NOT version.doc_id <=> owner")
@@ -202,7 +207,7 @@ class LineIndex:
         return joined.withColumn("lines", lines).select(row.alias("row")).select("row.*")
 
     def _may_be_common(self, max_bytes: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A test for keys. As many filters as fit ``max_bytes`` are broadcast; other shards pass all."""
+        """A test for keys. Filters up to ``max_bytes`` are broadcast; other shards pass all."""
         largest = self.filters.agg(F.max(F.length("slots"))).first()[0] or 1
         shards, covered = self.shards, max_bytes // largest
         sent = self.filters.filter(F.col("shard") < covered).collect()

@@ -105,7 +105,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, with its pieces' ``ids`` end to end and their ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its pieces' ``ids`` end to end, their ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda done, more: F.concat(done, more))
     return (

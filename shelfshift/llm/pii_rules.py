@@ -30,7 +30,7 @@ def luhn_sum(digits: str) -> int:
 
 
 def is_valid(kind: str, found: str) -> bool:
-    """Whether ``found`` can be data of this kind, reading ``[at]``, ``(dot)`` and the like as signs."""
+    """Whether ``found`` can be data of this kind, reading ``[at]`` or ``(dot)`` as signs."""
     signs = {"at": "@", "dot": "."}
     plain = regex.sub(_DISGUISE, lambda m: signs.get(m[m.lastindex].lower(), m[m.lastindex]), found)
     if kind in ("email", "ip") and not regex.fullmatch(PATTERNS[kind], plain):
@@ -46,7 +46,7 @@ def is_valid(kind: str, found: str) -> bool:
 
 
 def base_spans(text: str) -> list[Span]:
-    """Each kind's leftmost non-overlapping matches. An invalid one is dropped and not tried again."""
+    """Each kind's leftmost non-overlapping matches. An invalid one is dropped, not retried."""
     return [
         Span(kind, *match.span(), base=True)
         for kind, pattern in PATTERNS.items()

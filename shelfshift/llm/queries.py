@@ -93,10 +93,17 @@ def language_report(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def source_mix_report(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Each document's size, its source's size and target, and the words that the mix takes of it."""
+    """Each document's size, its source's size and target, and the words the mix takes of it."""
     sized, mixture = fit_source_mix(read(spark, folder, "documents"))
     return mixture.plan(sized).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "size * copies AS taken",
+        "source",
+        "rate",
+        "copies",
     )
 
 

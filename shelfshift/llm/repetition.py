@@ -50,7 +50,8 @@ def judge_repetition(docs: DataFrame, limits: Mapping[str, float] = LIMITS) -> D
       ``word_chars``: in repeated lines, in the most frequent repeated n-gram (the earliest, in a
       tie), or in any repeated n-gram. A character counts once however many windows cover it.
     - ``base_failed`` marks texts under ten words or with over a fifth of them repeated.
-    - ``failed_rules`` names the shares above their ``limits``, and ``kept`` says that nothing failed.
+    - ``failed_rules`` names the shares above their ``limits``, and ``kept`` says that nothing
+      failed.
 
     A null or empty text measures 0 throughout and is not kept. Every row is answered, repeated
     ones alike, and columns that have one of these names are replaced.
@@ -118,7 +119,9 @@ def _lines(words: Words, owner: np.ndarray, chars: np.ndarray) -> tuple[np.ndarr
     return first_words, np.diff(bounds_of(chars)[bounds])[worded], repeated
 
 
-def _repeated_ngrams(words: Words, owner: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _repeated_ngrams(
+    words: Words, owner: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each width, the first words of the windows that recur in their text, and their n-grams.
 
     A window can only recur if it does without its last word, so each width looks only at what the

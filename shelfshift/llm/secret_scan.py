@@ -39,7 +39,9 @@ class SecretRule:
                 yield Span(self.kind, *match.span(), self.base)
 
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 BASE_RULES = (
     SecretRule("assign", _ASSIGNMENT, min_length=6, group=2, base=True),

@@ -23,7 +23,7 @@ _BISECTIONS = 20
 
 @dataclass(frozen=True)
 class SetSketch:
-    """The defaults are the paper's for two-byte registers, good for sets of up to 10^18 elements."""
+    """The defaults are the paper's for two-byte registers, for sets of up to 10^18 elements."""
 
     registers: int = 256
     base: float = 1.001
@@ -36,7 +36,9 @@ class SetSketch:
         elements = hashes.astype(np.uint32) | 1
         draws, least = np.empty_like(elements), np.empty((self.registers, len(starts)), np.uint32)
         for register, factor in enumerate(mix(np.arange(self.registers)).astype(np.uint32) | 1):
-            np.minimum.reduceat(np.multiply(elements, factor, out=draws), starts, out=least[register])
+            np.minimum.reduceat(
+                np.multiply(elements, factor, out=draws), starts, out=least[register]
+            )
         exponential = -np.log1p(least.T / -(2.0**32)) / self.rate
         levels = np.floor(1 - np.log(exponential) / np.log(self.base))
         sketches = np.zeros((len(filled), self.registers), REGISTER)
@@ -91,7 +93,7 @@ class Comparison:
         return sum(count * np.log(np.maximum(chance, 1e-12)) for count, chance in terms)
 
     def similarity(self) -> np.ndarray:
-        """The maximum-likelihood Jaccard similarity. The likelihood is concave, so bisect its slope."""
+        """The maximum-likelihood Jaccard similarity, by bisecting a concave function's slope."""
         low, high = np.zeros_like(self.share), self.ceiling
         for _ in range(_BISECTIONS):
             middle, nudge = (low + high) / 2, (high - low) / 1000

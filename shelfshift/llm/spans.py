@@ -13,7 +13,7 @@ SPANS_TYPE = "array<struct<kind string, start long, end long, base boolean>>"
 
 
 class Span(NamedTuple):
-    """Code points ``start`` to ``end``, exclusive. ``base`` marks a find of the fixed base rules."""
+    """Code points ``start`` to ``end``, exclusive. ``base`` marks a find of the base rules."""
 
     kind: str
     start: int
@@ -44,6 +44,8 @@ def redact(text: Column | str, spans: Column | str) -> Column:
 
     def in_batch(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), lists.to_pylist())
-        return pa.array([text and blank_out(text, spans or []) for text, spans in rows], pa.string())
+        return pa.array(
+            [text and blank_out(text, spans or []) for text, spans in rows], pa.string()
+        )
 
     return F.arrow_udf(in_batch, "string")(text, spans)

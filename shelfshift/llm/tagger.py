@@ -130,7 +130,9 @@ class SpanTagger:
         kinds = (tags + 1) // 2
         edges = np.flatnonzero((np.diff(kinds, prepend=0) != 0) | (tags % 2 == 1)).tolist()
         runs = pairwise([*edges, len(tags)])
-        return [Span(self.kinds[kinds[start] - 1], start, end) for start, end in runs if kinds[start]]
+        return [
+            Span(self.kinds[kinds[start] - 1], start, end) for start, end in runs if kinds[start]
+        ]
 
 
 def train_tagger(
@@ -196,7 +198,9 @@ def loss_and_gradients(
 ) -> tuple[float, list[np.ndarray]]:
     """The negative log-likelihood per window, and its gradient for each of the tagger's weights."""
     tape, count = [], symbols.shape[1]
-    loss, to_scores, to_transitions = _crf(tagger.emissions(symbols, tape), tagger.transitions, tags)
+    loss, to_scores, to_transitions = _crf(
+        tagger.emissions(symbols, tape), tagger.transitions, tags
+    )
 
     width = len(tagger.embedding)
     states, gates, cells_before = map(np.stack, zip(*tape))

@@ -47,7 +47,9 @@ def jaccard(one: set, other: set) -> float:
 
 def prose(random: Random, words: int, lang: str = "aa") -> str:
     syllables = SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words)
+    )
 
 
 def documents(spark, rows, partitions: int = 3):

@@ -22,7 +22,9 @@ def _ngrams(text: str) -> set[str]:
 def _labelled(count: int, seed: int) -> list[tuple]:
     random = Random(seed)
     languages = random.choices(list(SYLLABLES), k=count)
-    return [(n, prose(random, random.randint(3, 40), lang), lang) for n, lang in enumerate(languages)]
+    return [
+        (n, prose(random, random.randint(3, 40), lang), lang) for n, lang in enumerate(languages)
+    ]
 
 
 @pytest.fixture(scope="module")

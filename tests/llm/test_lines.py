@@ -99,5 +99,7 @@ def test_clashing_columns_and_empty_tables(spark):
     docs = numbered(spark, ["a line that is long enough"] * 3).withColumns(extras)
     cleaned = drop_common_lines(docs)
     assert cleaned.columns == [*docs.columns, "n_dropped"]
-    assert_same_rows(cleaned.select("row", "n_lines", "n_dropped"), [(7, 1, 1), (7, 1, 1), (7, 1, 0)])
+    assert_same_rows(
+        cleaned.select("row", "n_lines", "n_dropped"), [(7, 1, 1), (7, 1, 1), (7, 1, 0)]
+    )
     assert drop_common_lines(numbered(spark, [])).collect() == []

@@ -30,7 +30,7 @@ def _targets(sizes: dict) -> dict:
 
 
 def _assert_balanced(plan, rows) -> list[float]:
-    """Check a plan against its (doc_id, text, source) rows, and return each source's relative miss."""
+    """Check a plan against its rows, and return each source's relative miss."""
     sized = [(doc_id, source, len(words_of(text))) for doc_id, text, source in rows]
     assert_same_rows([(row.doc_id, row.source, row.size) for row in plan], sized)
     sources, misses = defaultdict(list), []
@@ -39,7 +39,9 @@ def _assert_balanced(plan, rows) -> list[float]:
     sizes = {source: sum(row.size for row in own) for source, own in sources.items()}
     for source, target in _targets(sizes).items():
         own = sources[source]
-        assert all((row.source_size, row.target) == pytest.approx((sizes[source], target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == pytest.approx((sizes[source], target)) for row in own
+        )
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=1e-4)
         tilts = [math.log(row.rate) / row.size for row in own if row.size and 1e-300 < row.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
@@ -73,7 +75,9 @@ def test_the_mix_meets_its_targets_whatever_the_row_order(spark, rows):
     _, again = fit_source_mix(_documents(spark, rows[::-1], 5))
     mixed = again.apply(docs, mixing.word_count("text"))
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in records(mixed)) == Counter({r.doc_id: r.copies for r in plan})
+    assert Counter(row.doc_id for row in records(mixed)) == Counter(
+        {r.doc_id: r.copies for r in plan}
+    )
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
@@ -86,7 +90,9 @@ def test_repeated_rows_all_count_and_share_their_fate(spark):
 
 
 def test_targets_far_from_the_source_size(spark):
-    sized = spark.range(3000).selectExpr("id AS doc_id", "string(id % 3) AS source", "id % 97 AS size")
+    sized = spark.range(3000).selectExpr(
+        "id AS doc_id", "string(id % 3) AS source", "id % 97 AS size"
+    )
     shares = F.lit([0.0, 0.002, 4.99])[F.col("source").cast("int")]
     targets = mixing.source_sizes(sized).withColumn("target", F.col("source_size") * shares)
     plan = mixing.fit_mixture(sized, targets, max_copies=5).plan(sized)

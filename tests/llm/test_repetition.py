@@ -26,7 +26,9 @@ def _by_counting(text: str | None) -> tuple[dict, dict]:
         windows = [tuple(words[at : at + n]) for at in range(len(words) - n + 1)]
         ranked = Counter(windows).most_common(1 if n < 5 else None)
         chosen = {window for window, count in ranked if count > 1}
-        covered[n] = {at + k for at, window in enumerate(windows) if window in chosen for k in range(n)}
+        covered[n] = {
+            at + k for at, window in enumerate(windows) if window in chosen for k in range(n)
+        }
         share = sum(len(words[place]) for place in covered[n]) / max(chars, 1)
         shares[f"{'top' if n < 5 else 'dup'}_{n}gram_chars"] = share
     base_failed = len(words) < 10 or 100 * len(covered[5]) > 20 * len(words)

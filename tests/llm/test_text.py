@@ -20,7 +20,9 @@ from shelfshift.llm.text import shingle_sets, slices
 from tests.llm.support import documents, shingles_of
 
 PIECES = ["a", "A", "é", "É", "\x00", "longer-than-eight-bytes", " ", " ", "\n", "\x1c", "\x0b"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5
+)
 
 
 @settings(deadline=None, database=None)

@@ -1,4 +1,4 @@
-"""URL rules through the token index against trying every rule on every URL. All hosts are made up."""
+"""The token index against trying every rule on every URL. All hosts are made up."""
 
 from __future__ import annotations
 
@@ -13,18 +13,24 @@ from shelfshift.llm.urls import index_rules, judge_urls, pattern_rules, site_rul
 from tests.llm.support import lower_ascii
 from tests.support import assert_same_rows
 
-SITES = [*SITE_RULES, ("block", "a.org", "/pri"), ("allow", "a.org", "/pri"), ("block", "b.org", "")]
+SITES = [
+    *SITE_RULES, ("block", "a.org", "/pri"), ("allow", "a.org", "/pri"), ("block", "b.org", "")
+]
 PATTERNS = [("block", "^ads^"), ("allow", "^ads^*free"), ("block", "track"), ("block", "?x=(1)^")]
 
 
 def _rules(spark):
     sites = spark.createDataFrame([*SITES, ("block", None, "/")], ["action", "host", "path"])
-    patterns = spark.createDataFrame([*PATTERNS * 2, (None, "a"), ("block", None)], ["action", "pattern"])
+    patterns = spark.createDataFrame(
+        [*PATTERNS * 2, (None, "a"), ("block", None)], ["action", "pattern"]
+    )
     return site_rules(sites).union(pattern_rules(patterns))
 
 
 def _by_every_rule(url: str | None) -> tuple:
-    host, path, query = re.match(r"([^/?#]*)([^?#]*)([^#]*)", (url or "").partition("://")[2]).groups()
+    host, path, query = re.match(
+        r"([^/?#]*)([^?#]*)([^#]*)", (url or "").partition("://")[2]
+    ).groups()
     host = lower_ascii(host)
     fitting = [
         (True, len(site + prefix), action, site + prefix)
@@ -47,7 +53,17 @@ def test_verdicts_equal_trying_every_rule(spark, monkeypatch, broadcast_bytes):
         ["http://", "://", "", "x:/", "a?b://"],
         ["", "www.", "WWW.", "ads.", "roads.", "not", "É.", "a\n."],
         ["example.com", "example.NET", "com", "a.org", "b.org", "b.org.c", "example.com:80", ""],
-        ["", "/", "/en/", "/EN/1", "/en", "/es/x", "/private", "/ADS/a-free", "/r/http://a.net/fr/"],
+        [
+            "",
+            "/",
+            "/en/",
+            "/EN/1",
+            "/en",
+            "/es/x",
+            "/private",
+            "/ADS/a-free",
+            "/r/http://a.net/fr/",
+        ],
         ["", "?x=(1)", "?backtracks", "#/ads/", "?/en/"],
     ]
     urls = [None, "", "http://a.com/" + "long/" * 50_000]
@@ -59,7 +75,9 @@ def test_verdicts_equal_trying_every_rule(spark, monkeypatch, broadcast_bytes):
 
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
-    tokens = spark.createDataFrame(zip(["com"] * 3 + ["example"] * 2 + ["en", "a", "org"] * 4), ["token"])
+    tokens = spark.createDataFrame(
+        zip(["com"] * 3 + ["example"] * 2 + ["en", "a", "org"] * 4), ["token"]
+    )
     index = {row.rule: row.token for row in index_rules(_rules(spark), tokens).collect()}
     assert index["example.com/en/"] == "example" and index["www.example.com/en/"] == "www"
     assert index["a.org/pri"] == "org" and index["^ads^*free"] == "ads" and index["track"] == ""
