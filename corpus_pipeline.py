@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long lines that three or more documents share from all but one, and update ``n_chars``.
+    """Leave a long line that three or more documents share in one only, and update ``n_chars``.
 
     Every row stays, even if no line of it does.
     """
@@ -64,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, copies included, with its token ids and place in a sequence."""
+    """One row per piece of each row, copies included, with its token ids and its place."""
     return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
