@@ -2,11 +2,11 @@
 
 1. Each text is sketched. Documents with equal shingle sets are represented by one of them.
 2. Bands of registers put the representatives into buckets.
-3. Each bucket's members are compared with its hub, the member that shares the most buckets. That
-   joins a family of near copies, however large, with a number of comparisons linear in its size.
+3. A bucket's hub is the member that meets the most others. Each document is compared with the two
+   hubs it meets most often, which joins a family of near copies of any size with linear work.
 4. In buckets that still span several groups, members of different groups are compared in tiles.
-   Crowded buckets, as a passage shared by many documents makes them, first lose the members that
-   have too many shingles of their own to be linked with anyone there.
+   A crowded bucket, as a shared passage or a family of looser copies makes one, is first broken up
+   by its members' rarest shingles, in a way that provably separates no linked pair.
 
 A comparison is a likelihood estimate from the registers and then, unless that rules a link out, the
 exact similarity. No bucket is capped or sampled.
@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshift.llm.setsketch import REGISTER, SetSketch
@@ -42,6 +42,8 @@ from shelfshift.operators.components import EDGES_PER_TASK, connected_components
 from shelfshift.operators.joins import broadcast_if_small, lookup
 from shelfshift.session import Workspace, measured, scratch_table, task_count
 
+_ANY_SIZE = 1 << 62
+_HUBS_TRIED = 2
 _ID_BYTES = 16
 _PAIRS_PER_BATCH = 8192
 
@@ -51,13 +53,15 @@ class Linking:
     """When two documents are linked, and how links are searched for.
 
     ``max_miss`` is the chance that a pair exactly at the threshold shares no band; it falls steeply
-    for closer pairs. ``tile_rows`` and ``edges_per_task`` size the tasks and never change a result.
+    for closer pairs. The last three settings divide the work and never lose a link: a bucket with
+    more than ``bucket_pairs`` open pairs counts as crowded.
     """
 
     threshold: Fraction = Fraction(3, 4)
     shingle_words: int = SHINGLE_WORDS
     sketch: SetSketch = SetSketch()
     max_miss: float = 2e-6
+    bucket_pairs: int = 256
     tile_rows: int = 256
     edges_per_task: int = EDGES_PER_TASK
 
@@ -126,7 +130,9 @@ class _Search:
         shared, count = work.counted(bands.groupBy("bucket").count().filter("count > 1"))
         shared = broadcast_if_small(shared, 2 * count * _ID_BYTES)
         self.members = work.table(lookup(bands, shared, "bucket", "inner"))
-        self.reach, count = work.counted(self.members.groupBy("id").agg(F.sum("count").alias("reach")))
+        self.reach, count = work.counted(
+            self.members.groupBy("id").agg(F.sum("count").alias("reach"))
+        )
 
         # Only documents that share a bucket are ever compared, so only they are shuffled.
         involved = broadcast_if_small(self.reach.select("id"), count * _ID_BYTES)
@@ -137,19 +143,29 @@ class _Search:
 
     def links(self) -> DataFrame:
         """Enough confirmed links ``(a, b)`` to connect every linked pair that shares a bucket."""
-        hub = F.max(F.struct("reach", "id"))["id"].alias("hub")
+        hub = F.max(F.struct("reach", "id")).alias("hub")
         hubs = lookup(self.members, self.reach, "id").groupBy("bucket").agg(hub)
-        spokes = lookup(self.members.drop("count"), hubs, "bucket").filter("id != hub")
-        spokes = self.work.table(spokes)
-        to_hubs = _with_values(spokes.selectExpr("hub AS a", "id AS b").distinct(), self.sketches)
+        closeness = Window.partitionBy("id").orderBy(F.desc("count"), F.desc("hub"))
+        to_hubs = (
+            lookup(self.members, hubs, "bucket")
+            .filter("id != hub.id")
+            .groupBy("id", "hub")
+            .count()
+            .withColumn("place", F.row_number().over(closeness))
+            .filter(F.col("place") <= _HUBS_TRIED)
+            .selectExpr("hub.id AS a", "id AS b")
+        )
+        to_hubs = _with_values(to_hubs, self.sketches)
         hub_links = self._confirmed(to_hubs.filter(_may_link("of_a", "of_b", self.linking)))
 
         labels = self.work.table(connected_components(hub_links, self.linking.edges_per_task))
-        grouped = lookup(spokes, labels, {"id": "node"})
-        grouped = grouped.selectExpr("bucket", "id", "coalesce(component, id) AS label")
-        unsettled, crowded = self._unsettled(grouped)
+        grouped = lookup(self.members, labels, {"id": "node"}).selectExpr(
+            "bucket", "id", "coalesce(component, id) AS label", f"{_ANY_SIZE}L AS largest_partner"
+        )
+        unsettled, crowded = self._unsettled(self.work.table(grouped))
         if crowded:
-            unsettled, _ = self._unsettled(self._thinned(unsettled))
+            finer, _ = self._unsettled(self._by_rare_shingles(unsettled.filter("crowded")))
+            unsettled = unsettled.filter("NOT crowded").unionByName(finer)
         return hub_links.unionByName(self._confirmed(self._likely_in_tiles(unsettled)))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
@@ -174,48 +190,52 @@ class _Search:
                 F.max(F.struct("count", "label"))["label"].alias("main"),
             )
             .filter("outsiders > 0")
-            .withColumn("crowded", F.col("outsiders") > self.linking.tile_rows)
+            .withColumn(
+                "crowded", F.col("outsiders") > self.linking.bucket_pairs / F.col("members")
+            )
         )
         unsettled = lookup(members, buckets, "bucket", "inner")
         return measured(self.work.table, unsettled, F.count_if("crowded"))
 
-    def _thinned(self, members: DataFrame) -> DataFrame:
-        """Leave out the members of crowded buckets that provably have no link across labels there.
+    def _by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
+        """New buckets, one per shingle, by the positional filter of Xiao et al. (2008).
 
-        Call a shingle private if all members of crowded buckets that have it carry one label. It is
-        then in the union of a pair across labels, and never in the intersection.
+        Shingles that occur under one label only are in no intersection that still matters. Order
+        the others from rare to common. If a given shingle is the first that two documents share,
+        they have at most the ``rest`` from there on in common, which bounds the ``largest_partner``
+        that each can be linked with. A document joins a shingle's bucket only if that leaves one.
         """
-        crowd, width = members.filter("crowded"), self.linking.shingle_words
+        width, threshold = self.linking.shingle_words, self.linking.threshold
 
         def shingle_lists(texts: list[str]) -> pa.Array:
             hashes, bounds = shingle_sets(texts, width)
             return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
 
         texts = lookup(self.texts, crowd.select("id", "label").distinct(), "id", "inner")
-        shingles = texts.select(
-            "id",
-            "label",
-            F.xxhash64("value").alias("text"),
-            map_texts("value", shingle_lists, "array<long>").alias("shingle"),
+        lists = map_texts("value", shingle_lists, "array<long>").alias("list")
+        shingles = self.work.table(
+            texts.select("id", "label", F.xxhash64("value").alias("text"), lists)
+        )
+        shingles = shingles.selectExpr(
+            "id", "label", "text", "size(list) AS size", "explode(list) AS bucket"
         )
-        shingles = self.work.table(shingles).withColumn("shingle", F.explode("shingle"))
-        public = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("public"))
-        counts = (
-            lookup(shingles, public.filter("public"), "shingle")
-            .groupBy("id", "text")
-            .agg(F.count("public").alias("public"), F.count_if(F.isnull("public")).alias("private"))
-            .groupBy("id")
-            .agg(F.max("public").alias("public"), F.min("private").alias("private"))
+        spread = F.count("*").alias("spread"), (F.min("label") < F.max("label")).alias("mixed")
+        shared = shingles.groupBy("bucket").agg(*spread).filter("mixed")
+
+        from_common = Window.partitionBy("id", "text").orderBy(F.desc("spread"), F.desc("bucket"))
+        above, below = threshold.numerator, threshold.denominator
+        entries = self.work.table(
+            lookup(shingles, shared, "bucket", "inner")
+            .withColumn("rest", F.row_number().over(from_common).cast("long"))
+            .filter(_reaches(F.col("rest"), F.col("size").cast("long"), threshold))
+            .withColumn("largest_partner", F.expr(f"rest * {above + below} DIV {above} - size"))
+            .select("bucket", "id", "label", "size", "largest_partner")
         )
-        crowd = self.work.table(lookup(crowd, counts, "id"))
-        partners = crowd.groupBy("bucket").agg(F.min("private").alias("partner_private"))
-        least_union = F.col("public") + F.col("private") + F.col("partner_private")
-        hopeful = lookup(crowd, partners, "bucket").filter(
-            _reaches(F.col("public"), least_union, self.linking.threshold)
+        extremes = entries.groupBy("bucket").agg(
+            F.min("size").alias("smallest"), F.max("largest_partner").alias("largest")
         )
-        columns = ("bucket", "id", "label")
-        roomy = members.filter("NOT crowded").select(*columns)
-        return self.work.table(roomy.union(hopeful.select(*columns)))
+        hopeful = F.expr("smallest <= largest_partner AND size <= largest")
+        return self.work.table(lookup(entries, extremes, "bucket", "semi", hopeful).drop("size"))
 
     def _likely_in_tiles(self, members: DataFrame) -> DataFrame:
         """The pairs across labels that the sketches do not rule out.
@@ -242,7 +262,8 @@ class _Search:
         placed = members.select(
             "*", F.inline(F.when(F.col("label") == F.col("main"), as_member).otherwise(as_both))
         )
-        entry = F.struct("id", "label", "is_outsider", "value.size", "value.registers")
+        is_main = (F.col("label") == F.col("main")).alias("is_main")
+        entry = F.struct("id", "label", is_main, "is_outsider", "largest_partner", "value.*")
         tiles = (
             placed.repartition(self.tasks, "bucket", "tile")
             .groupBy("bucket", "tile")
@@ -284,7 +305,8 @@ def _buckets(registers: str, linking: Linking) -> Column:
 
 def _unpack(sketches: pa.StructArray, sketch: SetSketch) -> tuple[np.ndarray, np.ndarray]:
     data = b"".join(sketches.field("registers").to_pylist())
-    return np.frombuffer(data, REGISTER).reshape(-1, sketch.registers), np.array(sketches.field("size"))
+    registers = np.frombuffer(data, REGISTER).reshape(-1, sketch.registers)
+    return registers, np.array(sketches.field("size"))
 
 
 def _may_link(one: str, other: str, linking: Linking) -> Column:
@@ -337,16 +359,20 @@ def _tile_comparer(linking: Linking):
 def _close_pairs(
     tiles: pa.ListArray, registers: np.ndarray, fewest_equal: float
 ) -> Iterator[np.ndarray]:
-    """Batches of pairs of entries that share a tile and enough registers, but not their label."""
-    labels, is_outsider = (np.array(tiles.values.field(name)) for name in ("label", "is_outsider"))
+    """Batches of pairs of entries in one tile, with different labels, that could be linked."""
+    labels, is_main, is_outsider, sizes, largest = (
+        np.array(tiles.values.field(name))
+        for name in ("label", "is_main", "is_outsider", "size", "largest_partner")
+    )
     pairs = []
     for start, stop in pairwise(tiles.offsets.to_pylist()):
         members = start + np.flatnonzero(~is_outsider[start:stop])
-        their_registers, their_labels = registers[members], labels[members]
         for one in start + np.flatnonzero(is_outsider[start:stop]):
-            equal = (their_registers == registers[one]).sum(axis=1, dtype=np.uint16)
-            close = members[(equal >= fewest_equal) & (their_labels != labels[one])]
-            pairs += [(one, other) for other in close]
+            fits = (sizes[members] <= largest[one]) & (sizes[one] <= largest[members])
+            # Two outsiders meet twice, and the one with the lower label takes the pair.
+            others = members[fits & (is_main[members] | (labels[members] > labels[one]))]
+            equal = (registers[others] == registers[one]).sum(axis=1, dtype=np.uint16)
+            pairs += [(one, other) for other in others[equal >= fewest_equal]]
             if len(pairs) >= _PAIRS_PER_BATCH:
                 yield np.transpose(pairs)
                 pairs = []
