@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +21,9 @@ TOKEN = np.dtype("<u4")
 
 _BATCH_BYTES = 1 << 22
 _BATCH_ROWS = 1 << 16
-_WORDS_PER_CALL = 256
 _MAX_KNOWN_BYTES = 1 << 26
+# Latin, Greek and Cyrillic lie below this code point. None of their letters composes with another.
+_PLAIN_LETTERS_END = 0x530
 
 
 def tokenizer_file(name: str) -> Path:
@@ -28,11 +31,46 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def _word_ids(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function from a word to its ids that is quick for letters with closing punctuation.
+
+    Most of a tokenizer's time goes into normalising and splitting, which do little to such a word.
+    So the tokenizer is asked once what it makes of each letter, and its model gets the result.
+    """
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    model = tokenizer.model
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text))]
+
+    @lru_cache(maxsize=4096)
+    def in_full(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    letters = filter(str.isalpha, map(chr, range(_PLAIN_LETTERS_END)))
+    images = {letter: "".join(parts(letter)) for letter in letters}
+    images = {c: image for c, image in images.items() if parts(f"a{c}a") == [f"a{image}a"]}
+    marks = "".join(mark for mark in '!"#$%&)*,.:;?' if parts(f"a{mark}") == ["a", mark])
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not images or not marks or any(set(token) <= {*images, *marks} for token in added):
+        return in_full
+    plain = re.compile(f"([{''.join(images)}]+)([{re.escape(marks)}]*)")
+    table = str.maketrans(images)
+
+    def word_ids(word: str) -> list[int]:
+        if match := plain.fullmatch(word):
+            stem = [token.id for token in model.tokenize(match[1].translate(table))]
+            return stem + in_full(match[2])
+        return in_full(word)
+
+    return word_ids
+
+
 class _WordEncoder:
     """Encodes each distinct word once. The table of known words starts afresh when it is full."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.word_ids = _word_ids(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -55,13 +93,13 @@ class _WordEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
     def _learn(self, words: pa.Array) -> None:
-        parts = [self.ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32())))
-        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays(parts)
+        ids, bounds = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += self.word_ids(word)
+            bounds.append(len(ids))
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.uint32()))
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = pa.concat_arrays([self.ids, lists])
 
 
 def tokenize_into_pieces(
@@ -89,7 +127,9 @@ def tokenize_into_pieces(
         tokenizer.no_padding()
 
         def whole_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            encoded = (
+                tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist()
+            )
             ids = [np.array(encoding.ids, TOKEN) for encoding in encoded]
             return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
@@ -102,7 +142,9 @@ def tokenize_into_pieces(
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(
+        cut, f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    )
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, limit: int) -> pa.RecordBatch:
