@@ -5,8 +5,8 @@
 3. A bucket's hub is the member that meets the most others. Each document is compared with the two
    hubs it meets most often, which joins a family of near copies of any size with linear work.
 4. In buckets that still span several groups, members of different groups are compared in tiles.
-   A crowded bucket, as a shared passage or a family of looser copies makes one, is first broken up
-   by its members' rarest shingles, in a way that provably separates no linked pair.
+   Where that would take more than linear work, as under a shared passage or in a family of looser
+   copies, the bucket is first broken up by rare shingles, which provably separates no linked pair.
 
 A comparison is a likelihood estimate from the registers and then, unless that rules a link out, the
 exact similarity. No bucket is capped or sampled.
@@ -54,14 +54,14 @@ class Linking:
 
     ``max_miss`` is the chance that a pair exactly at the threshold shares no band; it falls steeply
     for closer pairs. The last three settings divide the work and never lose a link: a bucket with
-    more than ``bucket_pairs`` open pairs counts as crowded.
+    more than ``max_outsiders`` members outside its largest group counts as crowded.
     """
 
     threshold: Fraction = Fraction(3, 4)
     shingle_words: int = SHINGLE_WORDS
     sketch: SetSketch = SetSketch()
     max_miss: float = 2e-6
-    bucket_pairs: int = 256
+    max_outsiders: int = 2
     tile_rows: int = 256
     edges_per_task: int = EDGES_PER_TASK
 
@@ -190,9 +190,7 @@ class _Search:
                 F.max(F.struct("count", "label"))["label"].alias("main"),
             )
             .filter("outsiders > 0")
-            .withColumn(
-                "crowded", F.col("outsiders") > self.linking.bucket_pairs / F.col("members")
-            )
+            .withColumn("crowded", F.col("outsiders") > self.linking.max_outsiders)
         )
         unsettled = lookup(members, buckets, "bucket", "inner")
         return measured(self.work.table, unsettled, F.count_if("crowded"))

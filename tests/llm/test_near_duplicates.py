@@ -81,7 +81,7 @@ def _corpus(seed: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "linking",
-    [Linking(), Linking(bucket_pairs=0, tile_rows=4, edges_per_task=20)],
+    [Linking(), Linking(max_outsiders=0, tile_rows=4, edges_per_task=20)],
     ids=["usual", "all buckets crowded"],
 )
 def test_groups_equal_those_of_comparing_all_pairs(spark, linking):
