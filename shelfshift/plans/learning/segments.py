@@ -65,7 +65,7 @@ def cluster_warehouses(spark: SparkSession, source: Source, clusters: int = 6) -
 
 
 def _with_seeds(ranges: DataFrame, clusters: int) -> DataFrame:
-    """Add ``labels``, one per start. Each start labels a few ranges, drawn by their weight."""
+    """Add ``labels`` by start. Each numbers a few ranges drawn by weight; others get -1."""
 
     def drawn(start: int) -> DataFrame:
         luck = (F.shiftrightunsigned(F.xxhash64(F.lit(start), "range_id"), 12) + 0.5) / 2.0**52
@@ -94,7 +94,8 @@ def _k_means(ranges: DataFrame, entries: DataFrame, clusters: int, work: Workspa
     stays = [f"({own[s]} <= {nearest[s]} + 1e-7) IS TRUE" for s in _STARTS]
     summaries = (
         f"""struct(sum(weight * coalesce(pow({own[s]}, 2), 2)) AS cost,
-                   sum(if({stays[s]}, 0, weight)) / sum(weight) AS misplaced,
+                   sum(if({stays[s]}, 0, weight)) <= {MAX_MISPLACED} * sum(weight)
+                       AND min(labels[{s}]) >= 0 AS finished,
                    max(struct({nearest[s]}, range_id)).range_id AS outlier)"""
         for s in _STARTS
     )
@@ -109,7 +110,7 @@ def _k_means(ranges: DataFrame, entries: DataFrame, clusters: int, work: Workspa
         found = json.loads(found)
         empty = {s: c for s, c in product(_STARTS, range(clusters)) if (s, c) not in sizes}
         best = min(_STARTS, key=lambda s: (s in empty, found[s]["cost"]))
-        if best not in empty and found[best]["misplaced"] <= MAX_MISPLACED:
+        if best not in empty and found[best]["finished"]:
             return ranges.selectExpr(
                 "digest", f"labels[{best}] AS cluster_no", f"{own[best]} AS distance"
             )
