@@ -33,13 +33,11 @@ from shelfshift.plans.roster.rules import (
 from shelfshift.session import checkpoint
 from shelfshift.sources.tables import Database, Source, open_database
 
-_STILL_COUNTS = "array_contains(other_replaced_in, batch_no) IS NOT TRUE"
 
-
-def _with_replacements(stored: DataFrame, replacements: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``replaced_in`` to stored rows: the uploads for which the row no longer counts."""
-    uploads = replacements.groupBy(*key).agg(F.collect_set("batch_no").alias("replaced_in"))
-    return lookup(stored, uploads, key)
+def _unless_replaced(pairs: DataFrame, replacements: DataFrame, *keys: str) -> DataFrame:
+    """The pairs whose stored side is not replaced by the upload of their incoming side."""
+    match = {name: name for name in ("batch_no", *keys)} | {"other_shift_id": "shift_id"}
+    return lookup(pairs, replacements.select(*match.values()).distinct(), match, "anti")
 
 
 def shift_conflicts(spark: SparkSession, source: Source, corrected: bool = False) -> DataFrame:
@@ -61,7 +59,7 @@ def shift_conflicts(spark: SparkSession, source: Source, corrected: bool = False
         return pairs.filter("shift_id != other_shift_id")
 
     columns = ["change_id", "other_shift_id", "batch_no", "shift_id", "storage_id"]
-    with_stored = conflicts(_with_replacements(stored, written, ["shift_id"])).filter(_STILL_COUNTS)
+    with_stored = _unless_replaced(conflicts(stored), written)
     # An upload may give one id several times, and each of its versions can be hit.
     within_upload = conflicts(written.drop("change_id").distinct(), "batch_no")
     return with_stored.select(*columns).union(within_upload.select(*columns).distinct())
@@ -120,10 +118,10 @@ def rest_conflicts_corrected(
     released = updates.select("batch_no", *OLD_ASSIGNMENT).toDF("batch_no", *ASSIGNMENT)
     # A stored pair that the upload gives again is met as one of the upload's own rows.
     rewritten = roster_writes(db.roster_changes, "shift_assignments").select(*released.columns)
-    held = _with_replacements(held, released.union(rewritten), ASSIGNMENT)
+    with_stored = pairs_within_reach(incoming, held, ["employee_id"], reach, longest)
 
     pairs = [
-        pairs_within_reach(incoming, held, ["employee_id"], reach, longest).filter(_STILL_COUNTS),
+        _unless_replaced(with_stored, released.union(rewritten), "employee_id"),
         pairs_within_reach(incoming, incoming, ["employee_id", "batch_no"], reach, longest),
     ]
     return (

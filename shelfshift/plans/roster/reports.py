@@ -98,7 +98,7 @@ def shift_crews(spark: SparkSession, source: Source) -> DataFrame:
         lookup(db.shift_assignments, positions, "employee_id", "inner")
         .groupBy("shift_id")
         .agg(
-            F.array_size(F.collect_set("position_id")).alias("position_count"),
+            F.count_distinct("position_id").alias("position_count"),
             F.sort_array(F.collect_set("employee_id")).alias("employee_ids"),
         )
     )
@@ -107,7 +107,7 @@ def shift_crews(spark: SparkSession, source: Source) -> DataFrame:
         "storage_id",
         "begin_ts",
         F.zeroifnull(F.array_size("employee_ids")).cast("bigint").alias("crew_size"),
-        F.zeroifnull("position_count").cast("bigint").alias("position_count"),
+        F.zeroifnull("position_count").alias("position_count"),
         F.coalesce("employee_ids", F.array()).alias("employee_ids"),
     )
 
