@@ -164,8 +164,11 @@ class _Search:
         )
         unsettled, crowded = self._unsettled(self.work.table(grouped))
         if crowded:
-            finer, _ = self._unsettled(self._by_rare_shingles(unsettled.filter("crowded")))
-            unsettled = unsettled.filter("NOT crowded").unionByName(finer)
+            crowd = self.work.table(unsettled.filter("crowded").select("id", "label").distinct())
+            finer, _ = self._unsettled(self._by_rare_shingles(crowd))
+            # That covers every pair within the crowd, so only buckets with others stay.
+            staying = lookup(unsettled, crowd, "id", "anti").select("bucket").distinct()
+            unsettled = lookup(unsettled, staying, "bucket", "semi").unionByName(finer)
         return hub_links.unionByName(self._confirmed(self._likely_in_tiles(unsettled)))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
@@ -209,7 +212,7 @@ class _Search:
             hashes, bounds = shingle_sets(texts, width)
             return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
 
-        texts = lookup(self.texts, crowd.select("id", "label").distinct(), "id", "inner")
+        texts = lookup(self.texts, crowd, "id", "inner")
         lists = map_texts("value", shingle_lists, "array<long>").alias("list")
         shingles = self.work.table(
             texts.select("id", "label", F.xxhash64("value").alias("text"), lists)
