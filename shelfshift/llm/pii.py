@@ -45,8 +45,9 @@ def find_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Add ``spans``: the personal data in each whole ``text``, in ``KINDS`` order, then by start.
 
     All spans of the base rules are there, marked as ``base``. One of the tagger's is added if it
-    overlaps none of them and passes its kind's check. A null or empty text has no spans. Every row
-    is answered, repeated ones alike, without a shuffle; a column called ``spans`` is replaced.
+    overlaps none of them, cuts no run of digits and passes its kind's check. A null or empty text
+    has no spans. Every row is answered, repeated ones alike, without a shuffle; a column called
+    ``spans`` is replaced.
     """
 
     def scan(texts: list[str]) -> pa.Array:
@@ -55,12 +56,17 @@ def find_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     return docs.withColumn("spans", map_texts("text", scan, SPANS_TYPE, max_bytes=1 << 21))
 
 
+def _between_digits(text: str, place: int) -> bool:
+    return 0 < place < len(text) and text[place - 1 : place + 1].isdigit()
+
+
 def _with_base_spans(text: str, tagged: list[Span]) -> list[Span]:
     spans, taken = base_spans(text), bytearray(len(text))
     for span in spans:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
     for span in tagged:
         place = slice(span.start, span.end)
-        if not any(taken[place]) and is_valid(span.kind, text[place]):
+        cuts_number = _between_digits(text, span.start) or _between_digits(text, span.end)
+        if not cuts_number and not any(taken[place]) and is_valid(span.kind, text[place]):
             spans.append(span)
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))

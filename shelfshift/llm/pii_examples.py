@@ -2,7 +2,8 @@
 
 Excerpts of the corpus are labelled by the base rules. Those rules cannot teach the spellings that
 they miss, so invented addresses and numbers in such spellings are set between the excerpts' words,
-along with harmless numbers that must stay untagged.
+along with harmless numbers that must stay untagged. Some stand side by side, as in a table row,
+where the rules read two numbers as one and so lose both.
 """
 
 from __future__ import annotations
@@ -63,6 +64,20 @@ SHAPES = {
     ),
 }
 _CONTEXT_WORDS = 3
+_PAIRED_SHARE = 0.3
+_LONG_NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){8,}")
+
+
+def _is_fully_labelled(text: str, spans: list[Span]) -> bool:
+    """Whether every long number lies in a span.
+
+    One that the rules turned down may be a miss of theirs, or differ from a card only in its check
+    digit, which the tagger cannot see. It must not be taught as harmless.
+    """
+    return all(
+        any(span.start <= number.start() and number.end() <= span.end for span in spans)
+        for number in _LONG_NUMBER.finditer(text)
+    )
 
 
 def labelled_examples(
@@ -71,6 +86,7 @@ def labelled_examples(
     """The ``excerpts`` with their base spans, and ``invented`` examples built from their words."""
     random = Random(seed)
     examples = [(excerpt, base_spans(excerpt)) for excerpt in excerpts]
+    examples = [example for example in examples if _is_fully_labelled(*example)]
     context = [word for text, spans in examples if not spans for word in text.split()]
     names = [word for word in context if word.isascii() and word.isalpha()]
 
@@ -87,17 +103,25 @@ def labelled_examples(
         "T": lambda: random.choice(("com", "org", "net", letters(2, 3))),
         "H": lambda: f"{random.getrandbits(32):08x}",
     }
-    for _ in range(invented):
-        kind = random.choice(list(SHAPES))
+
+    def value_of(kind: str | None) -> str:
         value = re.sub("[DOWTH]", lambda mark: fillers[mark[0]](), random.choice(SHAPES[kind]))
         if kind == "card":
-            value = value[:-1] + str(-luhn_sum(re.sub(r"\D", "", value) + "0") % 10)
+            return value[:-1] + str(-luhn_sum(re.sub(r"\D", "", value) + "0") % 10)
+        return value
+
+    for _ in range(invented):
         before, after = (
             " ".join(word_from(context) for _ in range(random.randint(0, _CONTEXT_WORDS)))
             for _ in range(2)
         )
         before += random.choice((" ", " ", ": ", "\n", ", ", " <")) if before else ""
         after = random.choice((" ", " ", ". ", ", ", "\n", "! ", "> ")) + after if after else ""
-        spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
-        examples.append((before + value + after, spans))
+        kinds = random.choices(list(SHAPES), k=2 if random.random() < _PAIRED_SHARE else 1)
+        values, spans, start = list(map(value_of, kinds)), [], len(before)
+        for kind, value in zip(kinds, values):
+            if kind:
+                spans.append(Span(kind, start, start + len(value)))
+            start += len(value) + 1
+        examples.append((before + " ".join(values) + after, spans))
     return examples
