@@ -29,6 +29,7 @@ _NGRAM_BITS = 22
 _BATCH_ROWS = 128
 _BATCH_BYTES = 1 << 17
 _SEGMENT_CHARS = 1 << 18
+_BLOCK_NGRAMS = 1 << 14
 _TRAINING_TASKS = 8
 # The regressions aim at 0 and 1. This scale turns a full lead into a probability of about 0.9999.
 _SOFTMAX_SCALE = 10.0
@@ -62,6 +63,26 @@ def ngram_sets(texts: Sequence[str], longest: int) -> tuple[np.ndarray, np.ndarr
     return found >> _NGRAM_BITS, found & ((1 << _NGRAM_BITS) - 1)
 
 
+def _blocks(count: int) -> Iterator[slice]:
+    """Slices that cover ``count`` n-grams. There is always one at least."""
+    return (slice(at, at + _BLOCK_NGRAMS) for at in range(0, max(count, 1), _BLOCK_NGRAMS))
+
+
+@dataclass(frozen=True, eq=False)
+class _Presence:
+    """A matrix of n-grams by landmarks, kept as bits. Indexing unpacks the chosen rows only."""
+
+    bits: np.ndarray
+    landmarks: int
+
+    def __getitem__(self, rows: slice | np.ndarray) -> np.ndarray:
+        unpacked = np.unpackbits(self.bits[rows], axis=1, count=self.landmarks, bitorder="little")
+        return unpacked.astype(np.float32)
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        return (self[rows] for rows in _blocks(len(self.bits)))
+
+
 class Spectrum:
     """The landmarks' n-grams, which are the only ones that add to a kernel value."""
 
@@ -72,7 +93,7 @@ class Spectrum:
     def __reduce__(self):
         return Spectrum, (self.ngrams, self.longest)
 
-    def product(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
+    def product(self, texts: Sequence[str], matrix: np.ndarray | _Presence) -> np.ndarray:
         """The texts' unit-length presence vectors times ``matrix``, which has a row per n-gram."""
         if self._places is None:
             self._places = np.full(1 << _NGRAM_BITS, -1, np.int32)
@@ -85,7 +106,9 @@ class Spectrum:
         presence = np.zeros((len(texts), used.sum()), np.float32)
         presence[text, (np.cumsum(used) - 1)[places]] = 1
         lengths = np.sqrt(np.bincount(text, minlength=len(texts)))
-        return presence[:, :-1] @ matrix[used[:-1]].astype(np.float32) / lengths[:, None]
+        known, rows = presence[:, :-1], np.flatnonzero(used[:-1])
+        products = (known[:, block] @ matrix[rows[block]] for block in _blocks(len(rows)))
+        return sum(products) / lengths[:, None]
 
 
 @dataclass(frozen=True, eq=False)
@@ -123,7 +146,9 @@ def fit_language_model(
     Training is bounded to about ``texts_per_language`` distinct texts of each language. They are
     chosen by their hashes, so neither order nor repeated rows matter. Rows without a language or
     without a letter teach nothing; if no others exist, the model answers ``und`` throughout.
-    Executors sum up the normal equations, and only those and the landmarks' n-grams are collected.
+
+    Executors sum up the normal equations. Only those are collected, and one bit per landmark and
+    n-gram hash: at most half a megabyte per landmark, whatever the alphabet or the texts' length.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
@@ -140,48 +165,62 @@ def fit_language_model(
     with Workspace(labelled.sparkSession) as work:
         sample = work.table(ranked.filter(F.col("rank") <= texts_per_language).distinct())
         spectrum, presence = _landmarks(sample, max(landmarks, len(languages)), longest_ngram)
-        scale = 1 / np.sqrt(presence.sum(axis=0))
+        shared = sum((block.T @ block).astype(np.float64) for block in presence.blocks())
+        scale = 1 / np.sqrt(shared.diagonal())
         gram, moments = _normal_equations(sample, languages, spectrum, presence, scale)
 
-    blocks = np.array_split(presence, 1 + len(presence) // 4096)
-    kernel = sum((block * scale).T @ (block * scale) for block in blocks)
+    kernel = shared * np.outer(scale, scale)
     coefficients = np.linalg.solve(gram + ridge * kernel + 1e-8 * np.eye(len(scale)), moments)
-    weights = np.concatenate([(block * scale) @ coefficients for block in blocks])
-    return LanguageModel(languages, spectrum, weights.astype(np.float32))
+    scaled = coefficients * scale[:, None]
+    weights = np.concatenate([(block @ scaled).astype(np.float32) for block in presence.blocks()])
+    return LanguageModel(languages, spectrum, weights)
 
 
-def _landmarks(sample: DataFrame, count: int, longest: int) -> tuple[Spectrum, np.ndarray]:
+def _landmarks(sample: DataFrame, count: int, longest: int) -> tuple[Spectrum, _Presence]:
     """The n-grams of ``count`` texts, spread over the languages, and which text has which."""
 
     def ngrams_of(texts: list[str]) -> pa.Array:
-        return pa.array([ngram_sets([text], longest)[1].tobytes() for text in texts], pa.binary())
-
-    first = sample.select("rank").orderBy("rank").limit(count).agg(F.max("rank")).first()[0]
-    chosen = sample.filter(F.col("rank") <= first).select(map_texts("text", ngrams_of, "binary"))
-    sets = [np.frombuffer(ngrams, np.uint32) for (ngrams,) in sorted(chosen.collect())]
-    ngrams = sorted_distinct(np.concatenate(sets))
-    presence = np.zeros((len(ngrams), len(sets)), bool)
-    for landmark, own in enumerate(sets):
-        presence[np.searchsorted(ngrams, own), landmark] = True
-    return Spectrum(ngrams, longest), presence
+        text, ngram = ngram_sets(texts, longest)
+        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ngram.astype(np.int32))
+
+    firsts = sample.select("rank", "hash").orderBy("rank", "hash").take(count)
+    hashes = sorted({row.hash for row in firsts})
+    number = F.array_position(F.from_json(F.lit(str(hashes)), "array<long>"), F.col("hash")) - 1
+    lists = map_texts("text", ngrams_of, "array<int>", _BATCH_BYTES, _BATCH_ROWS)
+    words = (
+        F.expr(f"bit_or(if(number DIV 64 = {word}, shiftleft(1L, int(number % 64)), 0L))")
+        for word in range(-(-len(hashes) // 64))
+    )
+    table = (
+        sample.withColumn("number", number)
+        .filter("number >= 0")
+        .select("number", lists.alias("ngrams"))
+        .select("number", F.explode("ngrams").alias("ngram"))
+        .groupBy("ngram")
+        .agg(*words)
+    )
+    ngrams, *columns = map(np.asarray, table.toArrow().sort_by("ngram").columns)
+    bits = np.stack(columns, axis=1, dtype="<i8").view(np.uint8)
+    return Spectrum(ngrams.astype(np.uint32), longest), _Presence(bits, len(hashes))
 
 
 def _normal_equations(
     sample: DataFrame,
     languages: tuple[str, ...],
     spectrum: Spectrum,
-    presence: np.ndarray,
+    presence: _Presence,
     scale: np.ndarray,
 ) -> list[np.ndarray]:
     """K'K and K'Y, for the kernel K between sample and landmarks and the one-hot languages Y."""
-    packed, shape = np.packbits(presence, axis=1), (len(scale), len(scale) + len(languages))
+    shape = len(scale), len(scale) + len(languages)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, total = np.unpackbits(packed, axis=1, count=len(scale)), np.zeros(shape)
+        total = np.zeros(shape)
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"]), _BATCH_BYTES, _BATCH_ROWS):
                 rows = batch[part].to_pydict()
-                kernel = spectrum.product(rows["text"], members) * scale
+                kernel = spectrum.product(rows["text"], presence) * scale
                 targets = np.equal.outer(
                     np.array(rows["lang"], object), np.array(languages, object)
                 )

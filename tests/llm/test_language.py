@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -39,8 +40,12 @@ def test_ngrams_are_counted_once_however_a_text_is_segmented(monkeypatch):
     assert np.bincount(ngram_sets(texts, 4)[0]).tolist() == [len(_ngrams(text)) for text in texts]
 
 
-def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(spark):
-    rows, others = _labelled(15, 1), [text for _, text, _ in _labelled(5, 2)]
+@pytest.mark.parametrize("count, block_ngrams", [(15, 1 << 14), (70, 50)])
+def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(
+    spark, monkeypatch, count, block_ngrams
+):
+    monkeypatch.setattr(language, "_BLOCK_NGRAMS", block_ngrams)
+    rows, others = _labelled(count, 1), [text for _, text, _ in _labelled(5, 2)]
     fitted = fit_language_model(documents(spark, rows), ridge=0.1)
 
     def kernel(texts):
@@ -48,7 +53,7 @@ def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(spark
         return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for a, b in row] for row in pairs])
 
     targets = np.array([[lang == known for known in fitted.languages] for *_, lang in rows])
-    dual = np.linalg.solve(kernel([text for _, text, _ in rows]) + 0.1 * np.eye(15), targets)
+    dual = np.linalg.solve(kernel([text for _, text, _ in rows]) + 0.1 * np.eye(count), targets)
     outputs = fitted.spectrum.product(others, fitted.weights)
     assert outputs == pytest.approx(kernel(others) @ dual, abs=0.01)
 
@@ -70,6 +75,23 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert identify_language(numbered(spark, [text]), model).first().lang_pred == "cc"
 
 
+def test_a_large_alphabet_is_learned_in_less_than_a_byte_per_ngram_and_landmark(spark):
+    random, scripts = Random(5), {"han": range(0x4E00, 0x6000), "hangul": range(0xAC00, 0xBE00)}
+    rows = [
+        (n, "".join(map(chr, random.choices(scripts[lang], k=600))), lang)
+        for n, lang in enumerate(list(scripts) * 210)
+    ]
+    tracemalloc.start()
+    try:
+        fitted = fit_language_model(documents(spark, rows[:400]), landmarks=384)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 384 * len(fitted.spectrum.ngrams)
+    unseen = by_id(identify_language(documents(spark, rows[400:]), fitted))
+    assert all(row["lang_pred"] == row["lang"] for row in unseen)
+
+
 def test_order_and_repeats_do_not_change_the_model(spark):
     rows = _labelled(60, 4)
     one = fit_language_model(documents(spark, rows), 10, landmarks=9)
