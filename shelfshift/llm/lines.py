@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfshift.llm.cuckoo import CuckooFilter, FilterFullError
 from shelfshift.llm.text import map_texts, or_empty, struct_array
 from shelfshift.operators.joins import broadcast_if_small, lookup
-from shelfshift.session import measured, scratch_table
+from shelfshift.session import Workspace, measured, scratch_table
 from shelfshift.sources.outputs import Output
 
 MAX_FILTER_BYTES = 128 << 20
@@ -38,6 +38,8 @@ _TABLES = ("references", "counts", "filters")
 _SETTINGS = ("min_chars", "min_docs", "shard_keys", "shards")
 _MIN_SHARDS = 16
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _keyed_lines(
     text: str, min_chars: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
@@ -104,17 +106,23 @@ class LineIndex:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, min_chars: int = 20, min_docs: int = 3, shard_keys: int = 200_000
+        cls,
+        docs: DataFrame,
+        min_chars: int = 20,
+        min_docs: int = 3,
+        shard_keys: int = 200_000,
+        keep: Keep = scratch_table,
     ) -> LineIndex:
         """Index the lines of ``docs`` whose keys have at least ``min_chars`` code points.
 
         The number of shards doubles whenever they hold more than ``shard_keys`` keys on average.
+        ``keep`` stores the index's tables.
         """
-        references = scratch_table(_references(docs, min_chars))
+        references = keep(_references(docs, min_chars))
         counts = _counted(references)
         no_filters = docs.sparkSession.range(0).selectExpr("id AS shard", "X'' AS slots")
         empty = cls(references, counts.limit(0), no_filters, min_chars, min_docs, shard_keys, 0)
-        return empty._with(references, counts)
+        return empty._with(references, counts, keep)
 
     def add(self, docs: DataFrame) -> LineIndex:
         """The index with the lines of ``docs`` as well. To replace a document, remove it first."""
@@ -133,9 +141,11 @@ class LineIndex:
         recounted = _counted(lookup(references, touched, _KEY, "semi"))
         return self._with(references, self.counts.join(touched, _KEY, "anti").union(recounted))
 
-    def _with(self, references: DataFrame, counts: DataFrame) -> LineIndex:
+    def _with(
+        self, references: DataFrame, counts: DataFrame, keep: Keep = scratch_table
+    ) -> LineIndex:
         is_common = F.col("docs") >= self.min_docs
-        counts, common = measured(scratch_table, counts, F.count_if(is_common))
+        counts, common = measured(keep, counts, F.count_if(is_common))
         shards = max(self.shards, _MIN_SHARDS, 1 << (common // self.shard_keys).bit_length())
         before, now = (
             table.filter(is_common).select(*_KEY, F.lit(True).alias(name))
@@ -153,7 +163,7 @@ class LineIndex:
             self,
             references=references,
             counts=counts,
-            filters=scratch_table(filters),
+            filters=keep(filters),
             shards=shards,
         )
 
@@ -176,7 +186,7 @@ class LineIndex:
         Adds ``n_lines``, counted before dropping, and ``n_dropped``, in place of any columns of
         those names. A null or empty text is one empty line and stays as it is; a text that loses
         every line becomes empty. Every row is answered, repeated ones alike. A row without an id
-        owns nothing.
+        owns nothing. The result does not read the index again.
         """
         rows = docs.select(
             F.struct("*").alias("row"),
@@ -228,4 +238,5 @@ class LineIndex:
 
 def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Clean ``docs`` against an index of themselves; see :meth:`LineIndex.clean`."""
-    return LineIndex.build(docs, min_chars, min_docs).clean(docs)
+    with Workspace(docs.sparkSession) as work:
+        return LineIndex.build(docs, min_chars, min_docs, keep=work.table).clean(docs)
