@@ -16,7 +16,7 @@ from shelfshift.llm.mixing import word_count
 from shelfshift.llm.near_duplicates import drop_near_duplicates
 from shelfshift.llm.packing import pack_pieces
 from shelfshift.llm.queries import SEQUENCE_TOKENS, fit_source_mix, read, sequence_pieces
-from shelfshift.session import scratch_table
+from shelfshift.session import Workspace, scratch_table
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -78,8 +78,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of the folder ``sf_dir``."""
+    """Apply all stages to the ``documents`` table of the folder ``sf_dir``.
+
+    The tables between the stages, each about as large as the corpus, are removed at the end.
+    """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Workspace(spark) as work:
+        for stage in earlier:
+            docs = work.table(stage(spark, docs, sf_dir))
+        return scratch_table(last(spark, docs, sf_dir))
