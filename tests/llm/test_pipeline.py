@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfshift.session import scratch_table
+from shelfshift.session import scratch_table, shared_folder
 from tests.llm.support import SYLLABLES, documents, prose, words_of
 from tests.support import records
 
@@ -44,6 +47,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 4096 for row in packed)
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_leaves_no_table_of_texts_or_lines(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("part-*.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    left = [set(pq.read_schema(part).names) for part in {*shared.rglob("part-*.parquet")} - before]
+    assert left and not any(columns & {"text", "high", "slots"} for columns in left)
