@@ -136,9 +136,9 @@ def fit_mixture(sized: DataFrame, targets: DataFrame, max_copies: int, seed: int
 
     Each rate is rounded down or up, and a source misses its target by at most half of its longest
     document. The outcome depends on ids, sizes and the seed, not on row order. Rows equal in id,
-    source and size all count and get the same number of copies; that includes null ids. A row whose
-    size is 0 or null is taken once. An empty table gives an empty mix, and other columns are
-    ignored.
+    source and size all count and get the same number of copies, so for that bound they are one long
+    document; that includes null ids. A row whose size is 0 or null is taken once. An empty table
+    gives an empty mix, and other columns are ignored.
     """
     rows, draw = sized.select(*_keyed_columns(F.col("size"))), _Draw(max_copies, seed)
     with Workspace(sized.sparkSession) as work:
