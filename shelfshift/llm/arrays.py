@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+_ROLLING_BASE = 0xD1342543DE82EF95
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64-bit hashes, one to one. The constants are those of SplitMix64."""
@@ -16,6 +18,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class RollingHash:
+    """Hashes of any windows of a sequence of 64-bit values, at a cost free of their width."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverse_powers = (
+            np.cumprod(np.full(len(values), base, np.uint64))
+            for base in (_ROLLING_BASE, pow(_ROLLING_BASE, -1, 1 << 64))
+        )
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers, out=self._sums[1:])
+
+    def of(self, first: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+        return mix((self._sums[first + width] - self._sums[first]) * self._inverse_powers[first])
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where lists of these lengths begin when laid end to end, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -40,3 +57,17 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """Like ``np.unique``, but always by sorting, which is much faster for integers."""
     values = np.sort(values)
     return np.compress(run_starts(values), values)
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes as those from ``a`` to ``b``, at most one per node."""
+    nodes = sorted_distinct(np.concatenate([a, b]))
+    a, b, root = np.searchsorted(nodes, a), np.searchsorted(nodes, b), np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    joined = nodes[root] != nodes
+    return nodes[root][joined], nodes[joined]

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.llm.arrays import bounds_of, mix, run_starts, unfold
+from shelfshift.llm.arrays import RollingHash, bounds_of, mix, run_starts, unfold
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
@@ -19,7 +19,6 @@ BATCH_BYTES = 1 << 19
 BATCH_ROWS = 2048
 
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_ROLLING_BASE = 0xD1342543DE82EF95
 
 
 def slices(sizes: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
@@ -91,13 +90,7 @@ class Words:
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
-
-        powers, self._inverse_powers = (
-            np.cumprod(np.full(len(self.starts), base, np.uint64))
-            for base in (_ROLLING_BASE, pow(_ROLLING_BASE, -1, 1 << 64))
-        )
-        self._sums = np.zeros(len(self.starts) + 1, np.uint64)
-        np.cumsum(self.hash_bytes(self.starts, self.ends) * powers, out=self._sums[1:])
+        self._windows = RollingHash(self.hash_bytes(self.starts, self.ends))
 
     def hash_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each of some non-empty spans of ``data``, read eight bytes at a time."""
@@ -112,7 +105,7 @@ class Words:
 
     def hash_windows(self, first: np.ndarray, width: np.ndarray | int) -> np.ndarray:
         """The rolling hash of ``width`` words from each ``first`` word, at a cost free of width."""
-        return mix((self._sums[first + width] - self._sums[first]) * self._inverse_powers[first])
+        return self._windows.of(first, width)
 
 
 def shingle_sets(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 from random import Random
 
 import pyarrow as pa
+import pytest
+
+from tests.support import settings
 
 SYLLABLES = {
     "aa": ["ka", "lo", "mi", "na", "tu", "ri", "sa", "vo"],
@@ -36,9 +40,9 @@ def lower_ascii(text: str) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
 
 
-def shingles_of(text: str | None) -> set[tuple[str, ...]]:
+def shingles_of(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
     words = words_of(lower_ascii(text or ""))
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
 
 
 def jaccard(one: set, other: set) -> float:
@@ -64,3 +68,13 @@ def numbered(spark, texts):
 
 def by_id(frame) -> list[dict]:
     return sorted(frame.toArrow().to_pylist(), key=lambda row: row["doc_id"] or 0)
+
+
+@contextmanager
+def without_broadcasts(spark, wanted: bool = True):
+    """Have every join shuffle both sides, as it would on a large corpus."""
+    values = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if wanted else {}
+    with settings(spark, values), pytest.MonkeyPatch.context() as patch:
+        if wanted:
+            patch.setattr("shelfshift.operators.joins.BROADCAST_BYTES", -1)
+        yield
