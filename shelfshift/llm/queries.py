@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.llm import mixing, urls
+from shelfshift.llm import mixing, urls, whitening
+from shelfshift.llm.jaccard_join import jaccard_groups
 from shelfshift.llm.language import fit_language_model, identify_language
 from shelfshift.llm.lines import drop_common_lines
 from shelfshift.llm.near_duplicates import near_duplicate_groups
@@ -37,6 +38,8 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+WHITENED_COMPONENTS = 32
+
 # Action, host and path.
 SITE_RULES = (
     (urls.ALLOW, "com", "/"),
@@ -185,3 +188,41 @@ def common_line_report(spark: SparkSession, folder: Folder) -> DataFrame:
     cleaned = drop_common_lines(read(spark, folder, "documents").select("doc_id", "text"))
     digest = F.sha2(or_empty("text"), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def jaccard_report(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's group among those that share 85% of their four-word shingles."""
+    return jaccard_groups(read(spark, folder, "documents"))
+
+
+def whitening_report(vectors: DataFrame, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """A row for each ``vec_id`` and leading component of embeddings quantised to whole numbers.
+
+    ``explained`` is the component's share of the variance, and ``identity_error`` how far the
+    covariance of all ``whitened`` values is from the identity. ``deviation`` is the squared
+    distance of ``n`` times the vector from the sum of all ``n``: exact, or null beyond 64 bits.
+    """
+    vectors = vectors.select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    explained = model.explained[:components].tolist()
+    whitened = whitening.whiten(vectors, model, components).dropna(subset="whitened")
+    error = whitening.identity_error(whitened, len(explained), model.count)
+
+    sums = whitened.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(sums.collect())]).cast("array<long>")
+    count = F.lit(model.count).cast("long")
+    deviation = F.aggregate(
+        F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s)),
+        F.lit(0).cast("long"),
+        lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)),
+    )
+    rows = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

@@ -19,7 +19,7 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged GROUP BY doc_id
 """
 
-NEAR_DUPLICATE_REPORT = r"""
+_LINKED_DOCUMENTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -27,10 +27,11 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {words} - 1 FOLLOWING)
+        AS shingle
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word,
                  generate_subscripts(words, 1) AS place FROM worded)
-    QUALIFY place <= greatest(n - 4, 1)
+    QUALIFY place <= greatest(n - {words} + 1, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -39,16 +40,23 @@ WITH RECURSIVE worded AS (
     FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
           FROM shingles x JOIN shingles y USING (shingle) GROUP BY a, b)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
-    WHERE 100 * common >= 75 * (x.n_shingles + y.n_shingles - common)
+    WHERE 100 * common >= {percent} * (x.n_shingles + y.n_shingles - common)
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
-)
+)"""
+
+NEAR_DUPLICATE_REPORT = _LINKED_DOCUMENTS.format(words=5, percent=75) + """
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
+JACCARD_REPORT = _LINKED_DOCUMENTS.format(words=4, percent=85) + """
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS group_size
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
 URL_REPORT = r"""
 WITH parts AS (
     SELECT page_id,

@@ -14,9 +14,10 @@ from tests.support import assert_same_rows
     [
         (queries.common_line_report, report_sql.COMMON_LINE_REPORT),
         (queries.near_duplicate_report, report_sql.NEAR_DUPLICATE_REPORT),
+        (queries.jaccard_report, report_sql.JACCARD_REPORT),
         (queries.url_report, report_sql.URL_REPORT),
     ],
-    ids=["lines", "near duplicates", "urls"],
+    ids=["lines", "near duplicates", "jaccard join", "urls"],
 )
 def test_report_matches_its_sql(spark, sample, report, sql):
     connection = duckdb.connect()
