@@ -18,9 +18,13 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
     """Have ``table`` broadcast if its measured size allows that, and shuffled otherwise."""
-    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(measured_bytes) else table
 
 
 def filled(*columns: str) -> Column:

@@ -11,18 +11,25 @@ hours or more pass; the corrected rule demands a gap of 480 minutes between any
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfshift.functions.clock import DAY, period_no
 from shelfshift.model import MIN_REST_MINUTES
 from shelfshift.operators.claims import resource, timed_claims
 from shelfshift.operators.intervals import count_covering, mark_crowded, mark_reached
-from shelfshift.operators.joins import filled, is_true, lookup, stack
+from shelfshift.operators.joins import filled, stack
+from shelfshift.operators.pruning import BloomFilter
 from shelfshift.plans.roster.duty import ASSIGNMENT
+from shelfshift.session import measured
 
 # The widest gap that is still too little rest.
 REST_REACH = MIN_REST_MINUTES - 1
 
+_MOST_DAYS_LISTED = 366
+# Stand-ins for a day, below any real one.
+_SOME_DAY, _EVERY_DAY = -(2**40), -(2**41)
+
 
 def endpoints(shifts: DataFrame, facing: bool = False) -> DataFrame:
     """Two rows per shift with both bounds: ``side`` 0 is ``at`` its begin and 1 at its end.
@@ -41,19 +48,38 @@ def as_instants(points: DataFrame) -> DataFrame:
     return renamed.withColumn("end", F.col("begin"))
 
 
+def day_of_regular() -> Column:
+    """The number of the day on which an interval of up to a day starts; null for any other."""
+    is_regular = F.abs(F.col("end") - F.col("begin")) <= DAY
+    return F.when(is_regular, period_no(F.least("begin", "end"), DAY))
+
+
+def days_within(reach: int) -> tuple[Column, Column]:
+    """The first and the last :func:`day_of_regular` that an interval can reach."""
+    first, last = F.least("begin", "end") - reach - DAY, F.greatest("begin", "end") + reach
+    return period_no(first, DAY), period_no(last, DAY)
+
+
 def mark_near(stored: DataFrame, written: DataFrame, key: str, reach: int = 0) -> DataFrame:
     """Add ``near``: might the stored interval be within reach of one written for its key?
 
-    It is false outside the stretch of time that the key's writes span, which keeps the bulk of the
-    history out of the costlier checks.
+    A Bloom filter holds the keys and days that the writes can reach. Stored intervals are tested as
+    they are scanned, which keeps the bulk of the history out of the costlier checks, however far
+    apart a key's writes lie. One with a null bound or longer than a day goes by its key alone, and
+    so do all of a key for which an interval of over a year is written.
     """
-    first, last = F.least("begin", "end"), F.greatest("begin", "end")
-    stretches = written.groupBy(key).agg(
-        F.struct(F.min(first).alias("first"), F.max(last).alias("last")).alias("_stretch")
-    )
-    apart = (first > F.col("_stretch.last") + reach) | (last < F.col("_stretch.first") - reach)
-    near = filled("_stretch") & ~is_true(apart)
-    return lookup(stored, stretches, key).select(*stored.columns, near.alias("near"))
+    first, last = days_within(reach)
+    days = F.when(last - first <= _MOST_DAYS_LISTED, F.sequence(first, last))
+    days = days.when(F.isnotnull(first), F.array(F.lit(_EVERY_DAY))).otherwise(F.array())
+    reached = written.select(key, F.explode(F.array_append(days, _SOME_DAY)).alias("day"))
+    wanted, endless = measured(BloomFilter.of, reached, F.count_if(F.col("day") == _EVERY_DAY))
+
+    day = F.coalesce(day_of_regular(), F.lit(_SOME_DAY))
+    marked, near = wanted.mark(stored, [key, day], "_by_day"), F.col("_by_day")
+    if endless:
+        marked = wanted.mark(marked, [key, F.lit(_EVERY_DAY)], "_by_key")
+        near |= F.col("_by_key")
+    return marked.select(*stored.columns, (filled(key) & near).alias("near"))
 
 
 def around(stored: DataFrame, written: DataFrame, key: str, reach: int = 0) -> DataFrame:
