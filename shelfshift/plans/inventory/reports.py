@@ -33,6 +33,12 @@ def stocked_totals(stock_levels: DataFrame) -> DataFrame:
     return stock_levels.groupBy("product_id").agg(F.sum("quantity").alias("total"))
 
 
+def _of_product(db: Database, product_id: int | None) -> Database:
+    if product_id is None:
+        return db
+    return db.replacing(stock_levels=db.look_up("stock_levels", product_id))
+
+
 def _for_products(answers: DataFrame, products: DataFrame, product_id: int | None) -> DataFrame:
     """One row per product, or one for ``product_id`` even if unknown, with its answer or null."""
     asked = products.select("product_id")
@@ -47,7 +53,7 @@ def product_total(spark: SparkSession, source: Source, product_id: int | None =
 
     The total is null, not 0, for a product without any recorded quantity.
     """
-    db = open_database(spark, source)
+    db = _of_product(open_database(spark, source), product_id)
     return _for_products(stocked_totals(db.stock_levels), db.products, product_id)
 
 
@@ -69,7 +75,7 @@ def product_label(
     spark: SparkSession, source: Source, product_id: int | None = None, corrected: bool = False
 ) -> DataFrame:
     """Each product's five-character label of name and total; null if it has no stock row."""
-    db = open_database(spark, source)
+    db = _of_product(open_database(spark, source), product_id)
     return _for_products(stocked_labels(db, corrected), db.products, product_id)
 
 

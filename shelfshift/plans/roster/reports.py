@@ -11,6 +11,7 @@ from shelfshift.operators.grid import dense_grid
 from shelfshift.operators.joins import filled, is_true, lookup, stack
 from shelfshift.operators.numbering import number_rows
 from shelfshift.operators.ordered import highest, scan
+from shelfshift.operators.pruning import covering
 from shelfshift.plans.roster.duty import ASSIGNMENT, bookings, spans, staff_assignments
 from shelfshift.sources.tables import Database, Source, open_database
 
@@ -19,12 +20,14 @@ _SHALLOW_PAGE_ROWS = 100_000
 
 
 def _of_employee(db: Database, employee_id: int | None) -> Database:
+    """The tables narrowed to one employee, whose shift ids in turn narrow the scan of shifts."""
     if employee_id is None:
         return db
-    is_asked = F.col("employee_id") == employee_id
+    assigned = db.look_up("shift_assignments", employee_id)
     return db.replacing(
-        employees=db.employees.filter(is_asked),
-        shift_assignments=db.shift_assignments.filter(is_asked),
+        employees=db.employees.filter(F.col("employee_id") == employee_id),
+        shift_assignments=assigned,
+        shifts=db.shifts.filter(covering(assigned, "shift_id")),
     )
 
 
@@ -51,8 +54,9 @@ def employee_shifts(spark: SparkSession, source: Source, employee_id: int | None
     :func:`employee_shifts_corrected` for each employee's own shifts.
     """
     db = open_database(spark, source)
-    assigned = db.shift_assignments.filter(F.col("employee_id") == F.lit(employee_id))
-    shifts = bookings(assigned, db.shifts).select("shift_id", "begin_ts", "end_ts")
+    own = _of_employee(db, employee_id)
+    assigned = own.shift_assignments.filter(F.col("employee_id") == F.lit(employee_id))
+    shifts = bookings(assigned, own.shifts).select("shift_id", "begin_ts", "end_ts")
     grid = dense_grid(db.employees.select("employee_id"), "employee_id", shifts, "shift_id")
     return grid.drop("shift_id")
 

@@ -36,6 +36,7 @@ from shelfshift.plans.quality.rules import row_fault, with_parents
 from shelfshift.plans.roster.duty import ASSIGNMENT, bookings, spans
 from shelfshift.plans.roster.rules import REST_REACH, overlap_claims, rest_claims
 from shelfshift.session import scratch_table, side_by_side
+from shelfshift.sources.layouts import LOOKUP_LAYOUTS
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
@@ -114,7 +115,8 @@ def load_database(
 
     Publishes the seven tables with their declared types, and every other row with its outcome as
     ``<table>_quarantine``. They appear together and supersede those of an earlier run. An extract
-    that lacks a column stops the load before anything is written.
+    that lacks a column stops the load before anything is written. Stock, assignments and shifts
+    are laid out for lookups by product, employee and month.
     """
     db = open_database(spark, source, strict=True)
     extracts = dict(zip(STORED_TABLES, side_by_side(spark, lambda t: db[t.name], STORED_TABLES)))
@@ -133,7 +135,7 @@ def load_database(
         typed = [F.col(field.name).cast(field.stored_type or field.type) for field in table.fields]
         tables[table.name] = loaded[table.name].select(*typed)
         tables[f"{table.name}_quarantine"] = judged[table.name].filter(~_is_loaded())
-    Output(spark, output_dir).publish(tables)
+    Output(spark, output_dir, LOOKUP_LAYOUTS).publish(tables)
 
     outcomes = stack(
         rows.select(F.lit(name).alias("table_name"), "outcome") for name, rows in judged.items()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MOST_THREADS = 16
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -127,7 +128,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
 def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
     """Apply ``step`` to a handful of items at once, so that their Spark jobs overlap."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in futures]

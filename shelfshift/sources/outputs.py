@@ -2,12 +2,14 @@
 
     <output folder>/[<first>-]<version>-<attempt>/<table>.parquet
     <output folder>/[<first>-]<version>-<attempt>/_PUBLISHED
+    <output folder>/_APPENDED_<table>
 
 Each attempt writes into a folder of its own and creates the marker last. Readers ignore folders
 without it. Nothing is overwritten, renamed or removed, so this holds on object stores too, and a
 stopped run leaves the previous version as it was. An output folder has one writer at a time.
 
-A version that names a ``first`` one takes the place of all versions from that one on.
+A version that names a ``first`` one takes the place of all versions from that one on. A
+table is whole in each version, unless it is marked as appended: then readers take all together.
 """
 
 from __future__ import annotations
@@ -16,19 +18,21 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfshift.model import SCHEMAS
 from shelfshift.session import new_shared_path, side_by_side
-from shelfshift.sources.tables import table_path, table_pattern
+from shelfshift.sources.layouts import FOLDER_COLUMNS, Layout, write_table
+from shelfshift.sources.tables import Database, Source, open_database, table_path, table_pattern
 
-STREAM_CHECKPOINT = "_checkpoint"
-MAX_INCREMENTS = 16
+MERGE_RATIO = 3
 _MARKER = "_PUBLISHED"
+_APPENDED = "_APPENDED_"
 _VERSION_FOLDER = re.compile(r"(?:(\d+)-)?(\d+)-[0-9a-f]{32}")
 
 
@@ -41,10 +45,18 @@ class Version:
 
 
 class Output:
-    """A job's output folder. Without a ``folder``, a new one in the shared folder is used."""
+    """A job's output folder. Without a ``folder``, a new one in the shared folder is used.
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike | None = None):
-        self.spark = spark
+    ``layouts`` say how the rows of some tables are arranged whenever they are written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | os.PathLike | None = None,
+        layouts: Mapping[str, Layout] | None = None,
+    ):
+        self.spark, self.layouts = spark, dict(layouts or {})
         self.folder = os.fspath(folder or new_shared_path(spark, "output")).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -94,7 +106,11 @@ class Output:
         version = Version(number, f"{self.folder}/{first}{number:06d}-{uuid.uuid4().hex}")
 
         def write(name: str) -> None:
-            tables[name].write.parquet(table_path(version.folder, name))
+            path, layout = table_path(version.folder, name), self.layouts.get(name)
+            write_table(tables[name], path, layout)
+            if layout and all(entry[0] in "._" for entry in self._names_in(path)):
+                # A table in folders has no file while it has no rows, and readers need its schema.
+                tables[name].limit(0).write.mode("append").parquet(path)
 
         side_by_side(self.spark, write, tables)
         self._files.create(self._path(f"{version.folder}/{_MARKER}"), False).close()
@@ -108,42 +124,72 @@ class Output:
         whole: dict[str, DataFrame] | None = None,
         number: int | None = None,
         replacing: Sequence[Version] = (),
+        compact: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
     ) -> Output:
         """Publish rows that are ``added`` to tables, and any tables that are replaced ``whole``.
 
-        Once there are ``MAX_INCREMENTS`` versions, the new one takes in their rows and their place,
-        so that a reader never has more to open.
+        The new version takes in the rows and the place of the latest few, if those are of like
+        size. ``compact`` then removes what they have outdated of each other.
         """
         kept = [version for version in self.versions if version not in replacing]
-        if len(kept) >= MAX_INCREMENTS:
-            added = {name: self.read(name, kept).unionByName(rows) for name, rows in added.items()}
-            replacing = self.versions
-        return self.publish(added | (whole or {}), number, replacing)
+        if merged := self._outgrown(kept):
+            added = {n: self.read(n, merged).unionByName(rows) for n, rows in added.items()}
+            added |= {name: reduce(added[name]) for name, reduce in (compact or {}).items()}
+        for name in added:
+            self._files.createNewFile(self._path(f"{self.folder}/{_APPENDED}{name}"))
+        return self.publish(added | (whole or {}), number, [*merged, *replacing])
+
+    def _outgrown(self, versions: list[Version]) -> list[Version]:
+        """The oldest version that the later ones outweigh ``MERGE_RATIO`` times, and all those.
+
+        So sizes fall geometrically. Both the versions that a reader opens and the times that a row
+        is rewritten grow only with the logarithm of the history.
+        """
+        sizes = [self._files.getContentSummary(self._path(v.folder)).getLength() for v in versions]
+        for place, size in enumerate(sizes[:-1]):
+            if MERGE_RATIO * size <= sum(sizes[place + 1 :]):
+                return versions[place:]
+        return []
 
     def read(self, name: str, versions: list[Version] | None = None) -> DataFrame:
         """A table of the latest version, or its rows in all of the given ``versions``."""
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
-        return reader.parquet(*(table_pattern(v.folder, name) for v in versions or [self.latest]))
+        paths = (table_pattern(version.folder, name) for version in versions or [self.latest])
+        return reader.parquet(*paths).drop(*FOLDER_COLUMNS)
 
     def read_all(self, name: str) -> DataFrame:
         """A table to which every version appends."""
         return self.read(name, self.versions)
 
-    def input_tables(self, versions: list[Version] | None = None) -> dict[str, DataFrame]:
+    def input_tables(self) -> dict[str, DataFrame]:
         """The published tables that can stand in for input tables, with their declared schemas.
 
-        A batch job publishes such a table whole, and a stream appends to it.
+        A table in a lookup layout keeps its folder columns, by which jobs prune it. Increments are
+        taken together, and the rows of ``<table>_updates`` replace those with the same id.
         """
-        is_stream = STREAM_CHECKPOINT in self._names_in(self.folder)
-        versions = versions or (self.versions if is_stream else [self.latest])
-        names = SCHEMAS.keys() & self.table_names()
-        if not names:
+        names, markers, tables = self.table_names(), self._names_in(self.folder), {}
+        for name in SCHEMAS.keys() & names:
+            versions = self.versions if _APPENDED + name in markers else [self.latest]
+            paths = (table_pattern(version.folder, name) for version in versions)
+            tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+            if f"{name}_updates" in names:
+                tables[name] = _updated(tables[name], self.read(f"{name}_updates", versions))
+        if not tables:
             raise FileNotFoundError(f"{self.folder} holds no table that another job can read")
-        return {
-            name: self.spark.read.schema(SCHEMAS[name]).parquet(
-                *(table_pattern(version.folder, name) for version in versions)
-            )
-            for name in names
-        }
+        return tables
+
+
+def _updated(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Replace rows by the update with their id, the first column, and the highest ``version``."""
+    key = table.columns[0]
+    newest = updates.groupBy(key).agg(F.max_by(F.struct(*table.columns), "version").alias("row"))
+    return table.join(newest, key, "anti").union(newest.select("row.*"))
+
+
+def open_published(spark: SparkSession, source: Source) -> Database:
+    """Like :func:`open_database`, but a folder may also be one that a job published in."""
+    if isinstance(source, (str, os.PathLike)) and (output := Output(spark, source)).versions:
+        source = output.input_tables()
+    return open_database(spark, source)

@@ -7,8 +7,10 @@ import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshift.model import SCHEMAS
+from shelfshift.sources.layouts import FOLDER_COLUMNS, LOOKUP_LAYOUTS
 
 
 class MissingColumnError(ValueError):
@@ -22,19 +24,33 @@ class Database:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def _with_folders(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
+    def __getitem__(self, name: str) -> DataFrame:
+        table = self._with_folders(name)
+        return table.drop(*FOLDER_COLUMNS) if set(FOLDER_COLUMNS) & set(table.columns) else table
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return self[name]
 
+    def look_up(self, name: str, key: int | None) -> DataFrame:
+        """The stock of one product, the assignments of one employee, or the shifts of one month.
+
+        None finds the rows whose key is null. If the table was published in its lookup layout,
+        only the key's folder is read.
+        """
+        layout, value = LOOKUP_LAYOUTS[name], F.lit(key).cast("bigint")
+        rows = layout.folder_of(self._with_folders(name), value).drop(*FOLDER_COLUMNS)
+        return rows.filter(F.isnull(layout.key()) if key is None else layout.key() == value)
+
     def replacing(self, **tables: DataFrame) -> Database:
         """The same tables except for the given ones, such as those an earlier job wrote."""
-        return Database(lambda name: tables[name] if name in tables else self[name])
+        return Database(lambda name: tables[name] if name in tables else self._with_folders(name))
 
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | Database

@@ -1,7 +1,8 @@
 """Running counts over the stock feed and the request log.
 
 No row is dropped for being late and none counts twice, so there is no watermark. The state is two
-published tables: the counts, and the ``seen_ids`` against which each batch is checked.
+published tables: the counts, and the ``seen_ids`` against which each batch is checked. Both are
+sorted by time, so a batch costs what its own times hold and not the whole history.
 """
 
 from __future__ import annotations
@@ -11,44 +12,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.functions.clock import hour_start
+from shelfshift.functions.clock import hour_start, minute_no
 from shelfshift.operators.joins import BROADCAST_BYTES, is_true, size_in_bytes
 from shelfshift.plans.access.policy import PERMISSION, permissions, with_verdict
 from shelfshift.plans.inventory.levels import quantity_in_range, sets_quantity
 from shelfshift.session import checkpoint, measured, scratch_table
-from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import open_database
-from shelfshift.streaming.runner import KeyedTable, follow, read_stream
+from shelfshift.streaming.runner import KeyedState, KeyedTable, follow, read_stream
 
 _LANES = 32
 
 
 def _keep_counts(
-    stream: DataFrame, id_column: str, count: Callable[[DataFrame], DataFrame], table: KeyedTable
+    stream: DataFrame,
+    id_column: str,
+    count: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    output_dir: str | None,
 ) -> DataFrame:
     """Add to ``table`` the ``count`` of each id's first delivery.
 
-    Copies within a batch are combined before the shuffle, so a flood of them burdens no task. Of
-    the ids seen before, only those in the batch's range are read.
+    Copies within a batch are combined before the shuffle, so a flood of them burdens no task. A
+    redelivery has the ``minute`` of its original, so only the ids seen at those minutes are read.
     """
-    output = table.output
-    seen = KeyedTable(output, "seen_ids", [id_column])
+    seen = KeyedTable("seen_ids", [id_column, "minute"], F.col("minute"))
+    state = KeyedState(stream.sparkSession, output_dir, table, seen)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        id_range = F.array(F.min(id_column), F.max(id_column))
-        fresh, (lowest, highest) = measured(checkpoint, batch.distinct(), id_range)
-        if output.versions:
-            earlier = seen.revisions().filter(F.col(id_column).between(lowest, highest))
-            fresh = checkpoint(fresh.join(earlier, id_column, "anti"))
+        fresh = checkpoint(batch.distinct())
+        if state.output.versions:
+            fresh = checkpoint(fresh.join(state.revisions(seen, fresh), id_column, "anti"))
         counts = count(fresh)
-        if output.versions:
+        if state.output.versions:
             sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.keys]
-            counts = counts.unionByName(table.current(among=counts)).groupBy(*table.keys).agg(*sums)
-        ids = fresh.select(id_column)
-        output.publish(table.revision(counts, batch_id) | seen.revision(ids, batch_id), batch_id)
+            so_far = state.current(table, among=fresh)
+            counts = counts.unionByName(so_far).groupBy(*table.keys).agg(*sums)
+        state.revise({table: counts, seen: fresh.select(*seen.keys)}, batch_id)
 
-    follow(stream, output, revise)
-    return table.current()
+    follow(stream, state.output, revise)
+    return state.current(table)
 
 
 def stream_stock_activity(
@@ -61,10 +63,11 @@ def stream_stock_activity(
 
     Counted are all changes, sell-outs, bad quantities, and deliveries more than an hour late.
     """
-    table = KeyedTable(Output(spark, output_dir), "stock_activity", ["storage_id", "change_date"])
+    table = KeyedTable("stock_activity", ["storage_id", "change_date"], F.unix_date("change_date"))
     changes = read_stream(spark, data_dir, "stock_changes", files_per_batch).select(
         "change_id",
         "storage_id",
+        minute_no("changed_at").alias("minute"),
         F.col("changed_at").cast("date").alias("change_date"),
         (sets_quantity() & (F.col("quantity") == 0)).alias("zero"),
         (sets_quantity() & ~is_true(quantity_in_range())).alias("bad"),
@@ -77,7 +80,7 @@ def stream_stock_activity(
             *(F.count_if(flag).alias(f"{flag}_count") for flag in ("zero", "bad", "late")),
         )
 
-    return _keep_counts(changes, "change_id", count, table)
+    return _keep_counts(changes, "change_id", count, table, output_dir)
 
 
 def _with_verdicts(requests: DataFrame, rights: DataFrame, size: int) -> DataFrame:
@@ -102,13 +105,14 @@ def stream_request_audit(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the table ``hourly_requests``, and return the logins and hours with refused requests."""
-    table = KeyedTable(Output(spark, output_dir), "hourly_requests", ["principal", "hour_start"])
+    table = KeyedTable("hourly_requests", ["principal", "hour_start"], minute_no("hour_start"))
     rights = permissions(open_database(spark, data_dir).access_policy)
     rights, size = measured(scratch_table, rights, size_in_bytes(rights))
     requests = (
         read_stream(spark, data_dir, "access_requests", files_per_batch)
         .withColumn("hour_start", hour_start("requested_at"))
-        .select("request_id", "hour_start", *PERMISSION, "column_name")
+        .withColumn("minute", minute_no("requested_at"))
+        .select("request_id", "minute", "hour_start", *PERMISSION, "column_name")
     )
 
     def count(rows: DataFrame) -> DataFrame:
@@ -117,4 +121,5 @@ def stream_request_audit(
             F.count_if(~F.col("allowed")).alias("refused_count"),
         )
 
-    return _keep_counts(requests, "request_id", count, table).filter("refused_count > 0")
+    hours = _keep_counts(requests, "request_id", count, table, output_dir)
+    return hours.filter("refused_count > 0")

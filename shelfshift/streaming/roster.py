@@ -1,7 +1,8 @@
 """Following the roster feed.
 
 The scheduling rules look at all history, so a watermark would change the answers. The published
-tables are the state instead: each batch is checked against the versions before it.
+tables are the state instead: each batch is checked against the versions before it. Their files are
+sorted by key, and a batch reads only the pages with its own shifts, employees and days.
 """
 
 from __future__ import annotations
@@ -11,16 +12,42 @@ from pyspark.sql import functions as F
 
 from shelfshift.model import ACCEPTED, SHIFT_ASSIGNMENTS, SHIFTS
 from shelfshift.operators.intervals import gap, pairs_within_reach
-from shelfshift.operators.joins import filled, lookup, stack
-from shelfshift.plans.roster.duty import ASSIGNMENT, longest_span, roster_writes, spans
-from shelfshift.plans.roster.rules import REST_REACH
+from shelfshift.operators.joins import filled, is_true, lookup, stack
+from shelfshift.operators.pruning import covering
+from shelfshift.plans.roster.duty import ASSIGNMENT, roster_writes, spans, with_span
+from shelfshift.plans.roster.rules import REST_REACH, day_of_regular, days_within
 from shelfshift.plans.writes.backlog import assignment_insert_outcomes, shift_insert_outcomes
-from shelfshift.session import checkpoint, measured
-from shelfshift.sources.outputs import Output
+from shelfshift.session import checkpoint, measured, side_by_side
+from shelfshift.sources.layouts import sorted_by
+from shelfshift.sources.outputs import Output, Version
 from shelfshift.sources.tables import Database, open_database
 from shelfshift.streaming.runner import follow, read_stream
 
 _ROSTER_TABLES = (SHIFTS, SHIFT_ASSIGNMENTS)
+# The calendar holds the shifts once more, to be found by their day.
+_LAYOUTS = {
+    SHIFTS.name: sorted_by("shift_id"),
+    "calendar": sorted_by("day"),
+    SHIFT_ASSIGNMENTS.name: sorted_by("employee_id"),
+    "seen": sorted_by("batch_no"),
+}
+
+
+def _concerning(rows: DataFrame, db: Database) -> Database:
+    """The parts of the accepted roster that some inserts could meet, read once."""
+    spark, keys = rows.sparkSession, ("shift_id", "employee_id", "storage_id")
+    ids, people, places = side_by_side(spark, lambda key: covering(rows, key), keys)
+    named = checkpoint(db.shifts.filter(ids).join(rows.select("shift_id"), "shift_id", "semi"))
+    days = covering(with_span(stack([named, rows])), "day", *days_within(REST_REACH))
+    parts = {
+        SHIFTS.name: stack([named, db["calendar"].filter(days)]).select(*SHIFTS.columns).distinct(),
+        SHIFT_ASSIGNMENTS.name: db.shift_assignments.filter(people).select(*ASSIGNMENT),
+    }
+    return db.replacing(
+        **dict(zip(parts, side_by_side(spark, checkpoint, parts.values()))),
+        employees=db.employees.filter(people),
+        warehouses=db.warehouses.filter(places),
+    )
 
 
 def _judged(rows: DataFrame, db: Database) -> DataFrame:
@@ -34,20 +61,42 @@ def _judged(rows: DataFrame, db: Database) -> DataFrame:
     return checkpoint(lookup(turns, outcomes, "turn").select(*rows.columns, "outcome"))
 
 
-def _additions(judged: DataFrame, number: int) -> dict[str, DataFrame]:
-    """What the version ``number`` adds to each table for some judged uploads."""
+def _additions(
+    judged: DataFrame, number: int, start: Database | None = None
+) -> dict[str, DataFrame]:
+    """What version ``number`` adds to each table: some judged uploads, and any ``start``."""
     is_accepted, write = F.col("outcome") == ACCEPTED, ["batch_no", "table_name", "outcome"]
-    tables = {
-        table.name: roster_writes(judged.filter(is_accepted), table.name).select(*table.columns)
-        for table in _ROSTER_TABLES
-    }
+    tables = {}
+    for table in _ROSTER_TABLES:
+        rows = roster_writes(judged.filter(is_accepted), table.name)
+        rows = rows.select(*table.columns, "batch_no")
+        tables[table.name] = stack([rows, start[table.name]]) if start else rows
+    calendar = with_span(tables[SHIFTS.name]).withColumn("day", day_of_regular())
     return tables | {
+        "calendar": calendar.drop("begin", "end"),
         "outcomes": judged.groupBy(*write).agg(F.count("*").alias("row_count")),
         "quarantine": judged.filter(~is_accepted),
         "seen": judged.drop("outcome").withColumn("version", F.lit(number).cast("bigint")),
     }
 
 
+def _to_judge(
+    batch: DataFrame, output: Output, standing: list[Version]
+) -> tuple[DataFrame, Column, list[Version]]:
+    """The new and pending rows with all uploads from the earliest of them on.
+
+    Also gives the condition for the published rows that stay, and the versions that hold others.
+    """
+    rows = checkpoint(batch.union(output.read("pending").select(*batch.columns)).distinct())
+    seen = output.read("seen", standing)
+    rows = rows.join(seen.filter(covering(rows, "batch_no")), "change_id", "anti")
+    rows, earliest = measured(checkpoint, rows, F.min("batch_no"))
+    is_open = F.col("batch_no") >= earliest
+    overtaken, since = measured(checkpoint, seen.filter(is_open), F.min("version"))
+    reopened = [version for version in standing if since is not None and version.number >= since]
+    return rows.union(overtaken.select(*batch.columns)), ~is_true(is_open), reopened
+
+
 def admit_stream(
     spark: SparkSession,
     data_dir: str,
@@ -65,36 +114,30 @@ def admit_stream(
     The newest upload may still be landing, so it stays ``pending`` until a later one shows up. A
     run that has read everything adds it to the tables provisionally, in a version that the next
     batch withdraws; ``hold_newest`` leaves that out. If rows come for an earlier upload, it and all
-    after it are judged again, and a new version takes the place of those that held them.
+    after it are judged again, and a new version takes the place of those that held them. The
+    uploads before it stay as they are, for which the tables note each row's ``batch_no``.
     """
-    stored, output = open_database(spark, data_dir), Output(spark, output_dir)
+    stored, output = open_database(spark, data_dir), Output(spark, output_dir, _LAYOUTS)
 
     def admit(batch: DataFrame, number: int) -> None:
         # Batches publish even versions, and the provisional one is odd.
         standing = [version for version in output.versions if version.number % 2 == 0]
-        rows = batch.distinct()
+        rows, db, reopened = batch.distinct(), stored, []
         if standing:
-            seen = output.read("seen", standing)
-            rows = batch.union(output.read("pending").select(*batch.columns)).distinct()
-            rows = checkpoint(rows.join(seen, "change_id", "anti"))
-            overtaken = seen.filter(F.col("batch_no") >= rows.agg(F.min("batch_no")).first()[0])
-            reopen_from = overtaken.agg(F.coalesce(F.min("version"), F.lit(number))).first()[0]
-            if reopened := [version for version in standing if version.number >= reopen_from]:
-                rows = rows.union(output.read("seen", reopened).select(*batch.columns))
-                standing = standing[: -len(reopened)]
+            rows, stays, reopened = _to_judge(batch, output, standing)
         rows, newest = measured(checkpoint, rows, F.max("batch_no"))
-        judged = _judged(
-            rows, stored.replacing(**output.input_tables(standing)) if standing else stored
-        )
-
-        added = _additions(judged.filter(F.col("batch_no") != newest), number)
-        if not standing:
-            added |= {
-                table.name: stack([stored[table.name], added[table.name]])
-                for table in _ROSTER_TABLES
-            }
+        if standing:
+            accepted = {name: output.read(name, standing).filter(stays) for name in _LAYOUTS}
+            db = _concerning(rows, stored.replacing(**accepted))
+        judged = _judged(rows, db)
+
+        settled = judged.filter(F.col("batch_no") != newest)
+        added = _additions(settled, number, start=None if standing else stored)
+        if reopened:
+            carried = {name: output.read(name, reopened).filter(stays) for name in added}
+            added = {name: carried[name].unionByName(rows) for name, rows in added.items()}
         pending = {"pending": judged.filter(F.col("batch_no") == newest)}
-        output.append(added, pending, number, replacing=output.versions[len(standing) :])
+        output.append(added, pending, number, output.versions[len(standing) - len(reopened) :])
 
     inserts = read_stream(spark, data_dir, "roster_changes", files_per_batch).filter(
         (F.col("action") == "insert") & F.col("table_name").isin([t.name for t in _ROSTER_TABLES])
@@ -120,21 +163,23 @@ def stream_rest_alerts(
     At least one of the two is a proposed assignment; the other is stored or proposed, in whichever
     upload. An alert is raised once, by the batch that completes it. Returns all alerts so far.
     """
-    db, output = open_database(spark, data_dir), Output(spark, output_dir)
-    times = spans(db.shifts)
-    longest = longest_span(times)
+    db = open_database(spark, data_dir)
+    output = Output(spark, output_dir, {"proposals": sorted_by("employee_id")})
 
     def alert(batch: DataFrame, number: int) -> None:
-        earlier = output.read_all("proposals") if output.versions else batch.limit(0)
+        people = covering(batch, "employee_id")
+        earlier = output.read_all("proposals").filter(people) if output.versions else batch.limit(0)
         fresh = batch.distinct().join(earlier, ASSIGNMENT, "anti")
-        origins = {"stored": db.shift_assignments, "earlier": earlier, "fresh": fresh}
+        stored = db.shift_assignments.filter(people)
+        origins = {"stored": stored, "earlier": earlier, "fresh": fresh}
         known = stack(rows.withColumn("origin", F.lit(name)) for name, rows in origins.items())
-        roster = (
+        roster = checkpoint(
             lookup(known, batch.select("employee_id").distinct(), "employee_id", "semi")
             .groupBy(*ASSIGNMENT)
             .agg(*(F.bool_or(F.col("origin") == name).alias(name) for name in origins))
         )
-        roster = checkpoint(lookup(roster, times, "shift_id"))
+        roster = lookup(roster, spans(db.shifts.filter(covering(roster, "shift_id"))), "shift_id")
+        roster, longest = measured(checkpoint, roster, F.expr("coalesce(max(end - begin), 0)"))
         pairs = pairs_within_reach(
             roster.filter("fresh"), roster, ["employee_id"], REST_REACH, longest
         )

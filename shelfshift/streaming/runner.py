@@ -6,17 +6,19 @@ folder, it resumes from the checkpoint kept there. The table may be one file or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.model import SCHEMAS
-from shelfshift.sources.outputs import STREAM_CHECKPOINT, Output
+from shelfshift.operators.pruning import covering
+from shelfshift.sources.layouts import sorted_by
+from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import table_pattern
 
-SNAPSHOT_EVERY = 16
+STREAM_CHECKPOINT = "_checkpoint"
 
 
 def read_stream(
@@ -51,44 +53,52 @@ def follow(
     writer.start().awaitTermination()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A stored table with one current row per key, for a stream that keeps revising its rows.
+    """A table with one current row per key, for a stream that keeps revising its rows.
 
-    A version holds only the rows its batch changed. Every ``snapshot_every``-th holds all rows, so
-    a reader never goes further back than that.
+    ``place`` is a whole number that follows from the keys, and that rows of one batch tend to have
+    in common. Files are sorted by it, so a batch reads only the pages at its own places.
     """
 
-    output: Output
     name: str
     keys: Sequence[str]
-    snapshot_every: int = SNAPSHOT_EVERY
+    place: Column
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def newest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
         return newest.select(*self.keys, "row.*")
 
-    def revisions(self) -> DataFrame:
-        """The last snapshot and all rows written since, outdated ones too."""
-        snapshot = self.output.latest.number // self.snapshot_every * self.snapshot_every
-        return self.output.read(
-            self.name, [v for v in self.output.versions if v.number >= snapshot]
-        )
 
-    def current(self, among: DataFrame | None = None) -> DataFrame:
+class KeyedState:
+    """Keyed tables in an output folder. A version holds only the rows that its batches changed."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, *tables: KeyedTable):
+        self.output = Output(spark, folder, {table.name: sorted_by("place") for table in tables})
+
+    def revisions(self, table: KeyedTable, near: DataFrame) -> DataFrame:
+        """The rows at the places of some others, outdated ones too."""
+        places = covering(near.select(table.place.alias("place")), "place")
+        return self.output.read_all(table.name).filter(places)
+
+    def current(self, table: KeyedTable, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``among``."""
-        rows = self.revisions()
-        if among is not None:
+        if among is None:
+            rows = self.output.read_all(table.name)
+        else:
             # As part of a struct, a null key equals itself.
-            wanted = among.select(F.struct(*self.keys).alias("_key")).distinct()
-            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "semi")
-        is_snapshot = self.output.latest.number % self.snapshot_every == 0
-        return (rows if is_snapshot else self._newest(rows)).drop("batch_id")
-
-    def revision(self, changed: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        """What to publish for a batch that ``changed`` some rows."""
-        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if self.output.versions and batch_id % self.snapshot_every == 0:
-            rows = self._newest(rows.unionByName(self.revisions()))
-        return {self.name: rows}
+            key = F.struct(*table.keys)
+            wanted = among.select(key.alias("_key")).distinct()
+            rows = self.revisions(table, among).join(wanted, key == F.col("_key"), "semi")
+        rows = table.newest(rows) if len(self.output.versions) > 1 else rows
+        return rows.drop("place", "batch_id")
+
+    def revise(self, changed: Mapping[KeyedTable, DataFrame], batch_id: int) -> None:
+        """Publish the rows that a batch has changed in each of the tables."""
+        number = F.lit(batch_id).cast("bigint")
+        added = {
+            table.name: rows.withColumns({"place": table.place, "batch_id": number})
+            for table, rows in changed.items()
+        }
+        self.output.append(added, number=batch_id, compact={t.name: t.newest for t in changed})

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from shelfshift.operators.joins import filled, stack
 from shelfshift.plans.inventory.levels import PAIR, merged_levels, of_known_pairs, usable_changes
 from shelfshift.session import checkpoint
-from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import open_database
-from shelfshift.streaming.runner import KeyedTable, follow, read_stream
+from shelfshift.streaming.runner import KeyedState, KeyedTable, follow, read_stream
 
 
 def _contributions(levels: DataFrame, sign: int) -> DataFrame:
@@ -41,22 +40,21 @@ def stream_product_totals(
     late or repeated change has no effect. A batch revises only the pairs it names, and moves their
     products' totals by the difference. The total is null for a product that no warehouse holds.
     """
-    db, output = open_database(spark, data_dir), Output(spark, output_dir)
-    levels = KeyedTable(output, "levels", PAIR)
-    totals = KeyedTable(output, "product_totals", ["product_id"])
+    levels = KeyedTable("levels", PAIR, F.col("storage_id"))
+    totals = KeyedTable("product_totals", ["product_id"], F.col("product_id"))
+    db, state = open_database(spark, data_dir), KeyedState(spark, output_dir, levels, totals)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         changes = of_known_pairs(usable_changes(batch), db)
-        if output.versions:
-            before = checkpoint(levels.current(among=changes))
+        if state.output.versions:
+            before = checkpoint(state.current(levels, among=changes))
             after = checkpoint(merged_levels(before, changes))
-            so_far = [totals.current(among=after), _contributions(before, -1)]
+            so_far = [state.current(totals, among=after), _contributions(before, -1)]
         else:
             after = checkpoint(merged_levels(of_known_pairs(db.stock_levels, db), changes))
             so_far = [db.products.select("product_id")]
         new_totals = _added_up(_contributions(after, 1), *so_far)
-        revised = levels.revision(after, batch_id) | totals.revision(new_totals, batch_id)
-        output.publish(revised, batch_id)
+        state.revise({levels: after, totals: new_totals}, batch_id)
 
-    follow(read_stream(spark, data_dir, "stock_changes", files_per_batch), output, revise)
-    return totals.current()
+    follow(read_stream(spark, data_dir, "stock_changes", files_per_batch), state.output, revise)
+    return state.current(totals)

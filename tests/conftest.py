@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from shelfshift import build_session
-from shelfshift.operators import ordered, skew
+from shelfshift.operators import holdings, ordered, skew
 from tests.messy import messy_tables
 from tests.support import DataSet, check_stored_plans
 
@@ -23,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
+            # Hadoop counts no bytes for vectored reads of local files.
+            "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
             # A zone with daylight saving, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",
         }
@@ -69,3 +72,10 @@ def data(request, monkeypatch):
 def make_data(tmp_path_factory):
     """Builds a data set from rows given per table. The other tables are empty."""
     return lambda **tables: DataSet.write(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture
+def walks(monkeypatch) -> Mock:
+    """Counts the passes in which holdings are settled."""
+    monkeypatch.setattr(holdings, "_walk_blocks", Mock(wraps=holdings._walk_blocks))
+    return holdings._walk_blocks

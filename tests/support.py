@@ -117,6 +117,26 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(spark, build, kinds: tuple[str, ...], metric: str = "numOutputRows"):
+    """The rows of a result, and a metric of each step of its plan that is of one of ``kinds``."""
+
+    def values(node):
+        if any(kind in node.nodeName() for kind in kinds):
+            yield node.metrics().apply(metric).value()
+        for place in range(node.children().size()):
+            yield from values(node.children().apply(place))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = build()
+        return result.collect(), list(values(result._jdf.queryExecution().executedPlan()))
+
+
+def file_traffic(spark) -> tuple[int, int]:
+    """The bytes that the session has read from files and written to them so far."""
+    counters = list(spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+    return sum(c.getBytesRead() for c in counters), sum(c.getBytesWritten() for c in counters)
+
+
 def assert_scalable(frame) -> None:
     """The plan must join on keys only, and run no Python row by row."""
     plan = plan_of(frame)

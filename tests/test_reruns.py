@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import shelfshift
 from shelfshift import Output, open_database
@@ -19,7 +20,7 @@ from shelfshift.plans.writes.merges import merge_employees
 from shelfshift.sources import outputs
 from shelfshift.sources.tables import MissingColumnError
 from shelfshift.streaming.roster import admit_stream
-from shelfshift.streaming.runner import KeyedTable
+from shelfshift.streaming.runner import KeyedState, KeyedTable
 from tests import by_hand
 from tests.support import assert_same_rows, bag, change, grouped, shift, write_rows
 
@@ -111,7 +112,7 @@ def _assert_admitted(spark, data, outcomes, folder):
 def test_admission_ends_the_same_however_uploads_are_cut_and_stopped(
     spark, messy, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(outputs, "MAX_INCREMENTS", 2)
+    monkeypatch.setattr(outputs, "MERGE_RATIO", 0)
     inbox = Inbox(messy, "roster_changes", tmp_path / "in")
     uploads = [rows for _, rows in grouped(messy["roster_changes"], "batch_no")]
 
@@ -171,12 +172,13 @@ def test_merging_merged_employees_changes_nothing(spark, messy, tmp_path):
     assert_same_rows(Output(spark, tmp_path).read("employees"), tables["employees"])
 
 
-def test_appended_tables_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_INCREMENTS", 3)
-    for count in range(1, 9):
-        Output(spark, tmp_path).append({"numbers": spark.range(count - 1, count)})
-        assert len(Output(spark, tmp_path).versions) <= 3
-    assert_same_rows(Output(spark, tmp_path).read_all("numbers"), zip(range(8)))
+def test_increments_are_merged_among_themselves_and_leave_a_large_one_alone(spark, tmp_path):
+    first = Output(spark, tmp_path).append({"numbers": spark.range(-20_000, 0)}).latest
+    for number in range(20):
+        Output(spark, tmp_path).append({"numbers": spark.range(number, number + 1, 1, 1)})
+        versions = Output(spark, tmp_path).versions
+        assert len(versions) <= 7 and versions[0] == first
+    assert_same_rows(Output(spark, tmp_path).read_all("numbers"), zip(range(-20_000, 20)))
 
 
 @pytest.mark.parametrize("job_name", ["merge_stock", "stock_history"])
@@ -228,12 +230,14 @@ def test_a_missing_column_stops_the_load(spark, messy, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_keyed_table_reads_back_only_to_its_last_snapshot(spark, tmp_path):
-    table = KeyedTable(Output(spark, tmp_path), "counts", ["key"], snapshot_every=3)
-    current = {}
+def test_a_keyed_table_sheds_outdated_rows_when_it_is_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MERGE_RATIO", 0)
+    table, current = KeyedTable("counts", ["key"], F.ascii("key")), {}
+    state = KeyedState(spark, tmp_path, table)
     for batch_id, key in enumerate(["a", None, "b", None, "b"]):
         changed = spark.createDataFrame([(key, batch_id)], "key string, value int")
-        table.output.publish(table.revision(changed, batch_id), batch_id)
+        state.revise({table: changed}, batch_id)
         current[key] = batch_id
-        assert_same_rows(table.current(), current.items())
-    assert len({Path(file).parent for file in table.current().inputFiles()}) == 2
+        assert_same_rows(state.current(table), current.items())
+        assert_same_rows(state.current(table, among=changed), changed)
+    assert state.output.read_all("counts").count() == 3
