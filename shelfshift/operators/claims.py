@@ -98,6 +98,11 @@ def in_used_cells(stretches: DataFrame) -> DataFrame:
     return claims.drop("name", "first", "last")
 
 
+def first_cell(name: Column) -> Column:
+    """The resource that :func:`in_used_cells` makes of a stretch of ``name`` at minute 0."""
+    return resource(name, F.lit(0))
+
+
 def _within_cell(rows: DataFrame, name: Column, first: Column, last: Column) -> DataFrame:
     cell_start = F.col("_cell") * _CELL_MINUTES
     return rows.withColumns(

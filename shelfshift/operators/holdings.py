@@ -3,8 +3,14 @@
 This extends :mod:`shelfshift.operators.claims` to updates and deletes. Every claim names a
 ``holder``, the row on whose behalf it is made. A granted request first releases all that its
 holders took earlier, so a rename frees a name and a moved shift its old hours. A claim that neither
-needs nor takes is a plain release. A need is not blocked by the holders that its own request
-rewrites, unless it ``sees_own``. What is held at the outset is taken at the turn ``STORED``.
+needs nor takes is a plain release. What is held at the outset is taken at the turn ``STORED``.
+
+A need is tried after that release. One that ``sees_own`` is tried before it, and one that
+``sees_peers`` is also blocked by what other holders take in the same request. One that comes in as
+``blocked`` fails in any case.
+
+A claim may be *conditional*: it counts only if all the whole resources that it lists as ``given``
+are held just before its request. That is how a write depends on whether a row exists by then.
 
 The result equals that of deciding the requests one by one:
 
@@ -21,9 +27,10 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshift.operators.claims import SPAN
@@ -35,28 +42,68 @@ from shelfshift.session import checkpoint, measured, scratch_table
 CLAIMS_PER_TASK = 200_000
 STORED = -(2**63)
 HOLDING = ["turn", "holder", *SPAN, "needs", "takes", "sees_own"]
+OPTIONAL = ["sees_peers", "blocked", "given"]
 
-_DEFAULTS = {"low": 0, "high": 0, "needs": False, "takes": False, "sees_own": False}
+_FLAGS = ["needs", "takes", "sees_own", "sees_peers", "blocked", "asks"]
+_DEFAULTS = {"low": 0, "high": 0, **dict.fromkeys(_FLAGS, False)}
+_WALKED = [*HOLDING, *OPTIONAL, "asks", "doomed", "claim_no"]
 
 
-def failed_holdings(claims: DataFrame, doomed: DataFrame) -> DataFrame:
-    """The claims that fail, with all their columns. A null flag is false.
+class Settlement(NamedTuple):
+    """The claims that count and have ``failed``, and the ``turn`` and ``resource`` of each
+    condition that is ``met``."""
+
+    failed: DataFrame
+    met: DataFrame
+
+
+def sure_presence() -> Column:
+    """Whether a row exists before ``turn``, or null if that depends on earlier verdicts.
+
+    It reads whether the row is ``stored``, and the turns that try ``first_added`` and
+    ``first_removed`` on it. Only where it is null does a claim have to be conditional.
+    """
+    return F.expr(
+        "if(stored, if(first_removed < turn, NULL, true), if(first_added < turn, NULL, false))"
+    )
+
+
+def settle_holdings(claims: DataFrame, doomed: DataFrame) -> Settlement:
+    """Decide all requests. Failed claims keep all their columns. A null or missing flag is false.
 
     ``doomed`` lists turns that are refused in any case. They change nothing, but their claims are
     tried like any other.
     """
-    marked = mark_found(
-        claims.fillna(_DEFAULTS), doomed.select("turn").distinct(), "turn", "doomed"
-    )
-    numbered = _relevant(checkpoint(marked)).withColumn("claim_no", F.monotonically_increasing_id())
+    absent = {name: F.lit(False) for name in _FLAGS} | {"given": F.lit(None).cast("array<string>")}
+    rows = claims.withColumns({n: value for n, value in absent.items() if n not in claims.columns})
+    rows = mark_found(rows.fillna(_DEFAULTS), doomed.select("turn").distinct(), "turn", "doomed")
+    rows = checkpoint(rows)
+    if "given" in claims.columns:
+        rows = stack([rows, _questions(rows)]).fillna(_DEFAULTS)
+    numbered = _relevant(rows).withColumn("claim_no", F.monotonically_increasing_id())
     rows, size = measured(checkpoint, numbered, F.count("*"))
-    if not size:
-        return rows.select(*claims.columns)
-    if size <= CLAIMS_PER_TASK:
-        failed = _walk_blocks(rows.selectExpr("*", "0 AS group", "0 AS block", "false AS blocked"))
-    else:
-        failed = _in_passes(_in_blocks(rows.select(*HOLDING, "doomed", "claim_no")))
-    return rows.join(failed, "claim_no", "semi").select(*claims.columns)
+    if size > CLAIMS_PER_TASK:
+        rows = rows.join(_in_passes(_in_blocks(rows.select(*_WALKED))), "claim_no", "semi")
+    elif size:
+        hits = _walk_blocks(rows.selectExpr("*", "0 AS group", "0 AS block"))
+        rows = rows.join(checkpoint(hits), "claim_no", "semi")
+    return Settlement(
+        rows.filter("NOT asks").select(*claims.columns),
+        rows.filter("asks").select("turn", "resource"),
+    )
+
+
+def failed_holdings(claims: DataFrame, doomed: DataFrame) -> DataFrame:
+    """The claims that fail in :func:`settle_holdings`."""
+    return settle_holdings(claims, doomed).failed
+
+
+def _questions(claims: DataFrame) -> DataFrame:
+    """Each condition as a need that only ``asks``: it is hit if held, and refuses nothing."""
+    conditions = claims.select("turn", "doomed", F.explode("given").alias("resource")).distinct()
+    return conditions.selectExpr(
+        "*", "concat('asks/', turn) AS holder", "true AS asks", "true AS needs", "true AS sees_own"
+    )
 
 
 def _relevant(claims: DataFrame) -> DataFrame:
@@ -65,36 +112,40 @@ def _relevant(claims: DataFrame) -> DataFrame:
     spans = claims.groupBy(*span).agg(
         F.expr("min(turn) FILTER (WHERE takes AND NOT doomed) AS _first_taker"),
         F.expr("max(turn) FILTER (WHERE needs) AS _last_needer"),
+        F.expr("min(turn) FILTER (WHERE takes) AS _first_bid"),
+        F.expr("max(turn) FILTER (WHERE takes) AS _last_bid"),
+        F.expr("min(turn) FILTER (WHERE needs AND sees_peers) AS _first_peer"),
         F.expr("bool_or(sees_own) OR min(holder) < max(holder) AS _concerns_all"),
         F.min("holder").alias("_holder"),
     )
     is_rival = F.expr(
-        """low <= _high AND _low <= high
-           AND (needs AND _first_taker < turn OR takes AND NOT doomed AND turn < _last_needer)
+        """blocked OR low <= _high AND _low <= high
+           AND (needs AND _first_taker < turn OR takes AND NOT doomed AND turn < _last_needer
+                OR needs AND sees_peers AND turn BETWEEN _first_bid AND _last_bid
+                OR takes AND turn BETWEEN _first_peer AND _last_needer)
            AND (sees_own OR _concerns_all OR holder != _holder)"""
     )
     contested = lookup(claims, spans, "resource", "semi", is_rival)
     holders = contested.filter("takes").groupBy("holder").agg(F.min("turn").alias("_since"))
     writes = lookup(claims, holders, "holder", "semi", F.expr("_since < turn"))
-    releases = writes.select("turn", "holder", "doomed").distinct()
+    releases = writes.select("turn", "holder", "doomed", "given").distinct()
     return stack([contested, releases]).fillna(_DEFAULTS)
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """Give each claim its ``group`` and ``block``. A request too large for a task is ``alone``.
 
-    Only a request whose verdict is open ties its claims to each other.
+    Only a request with an open verdict or with conditions ties its claims to each other.
     """
     rows = rows.withColumn("node", F.xxhash64(F.lit("holder"), "holder"))
-    undecided = lookup(
-        rows, rows.filter("needs AND NOT doomed").select("turn").distinct(), "turn", "semi"
-    )
+    tied_turns = rows.filter("needs AND NOT doomed OR asks").select("turn").distinct()
+    undecided = lookup(rows, tied_turns, "turn", "semi")
     edges = stack(
         tied.select(F.col("node").alias("a"), F.xxhash64(F.lit(name), name).alias("b"))
         for tied, name in ((rows.filter(filled("resource")), "resource"), (undecided, "turn"))
     )
-    groups = connected_components(edges).withColumnRenamed("component", "group")
-    grouped = checkpoint(lookup(rows, groups, "node").drop("node"))
+    grouped = lookup(rows, connected_components(edges), "node")
+    grouped = checkpoint(grouped.select(*_WALKED, F.coalesce("component", "node").alias("group")))
     placed = number_rows(grouped, ["group", "turn", "claim_no"], "place", start=0)
     alone = F.count("*") > CLAIMS_PER_TASK
     block = 2 * F.floor(F.min("place") / CLAIMS_PER_TASK) + alone.cast("int")
@@ -103,24 +154,57 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _in_passes(rows: DataFrame) -> DataFrame:
-    """The ``claim_no`` of each failed claim. The first guess is that every request is granted."""
-    rows, size, final = scratch_table(rows.withColumn("granted", ~F.col("doomed"))), 1, []
+    """The ``claim_no`` of each claim that is hit.
+
+    The guess says which claims are ``void`` and which take ``effect``. At first all count.
+    """
+    features = F.struct(F.count("given"), F.expr("count_if(alone AND sees_peers)"))
+    rows = rows.selectExpr("*", "false AS void", "NOT doomed AS effect")
+    (rows, (conditional, crowded)), size, final = measured(scratch_table, rows, features), 1, []
     while size:
-        failed = rows.join(_failed_under_guess(rows), "claim_no", "semi")
-        failed = scratch_table(failed.select("group", "turn", "claim_no"))
-        judged = mark_found(rows, failed.select("turn").distinct(), "turn", "refused")
-        judged = judged.withColumn("verdict", F.expr("NOT (refused OR doomed)"))
-        misled = F.expr("min(block) FILTER (WHERE verdict != granted) < max(block)")
+        hits = scratch_table(_hits_under_guess(rows).distinct())
+        judged = mark_found(rows, hits, "claim_no", "hit").withColumn("was_void", F.col("void"))
+        if conditional:
+            judged = scratch_table(_with_void(judged.drop("void")))
+        hits = judged.filter("hit AND NOT void")
+        if crowded:
+            hits = hits.union(_hit_by_peers(judged.filter("alone AND NOT void")))
+        hits = scratch_table(hits.select("group", "turn", "claim_no", "asks"))
+
+        refused = hits.filter("NOT asks").select("turn").distinct()
+        judged = mark_found(judged, refused, "turn", "refused")
+        judged = judged.withColumn("verdict", F.expr("NOT (refused OR doomed OR void)"))
+        misled = F.expr(
+            """min(block) FILTER (WHERE verdict != effect) < max(block)
+               OR bool_or(alone AND void != was_void)"""
+        )
         unsettled = judged.groupBy("group").agg(misled.alias("misled")).filter("misled")
         unsettled, size = measured(scratch_table, unsettled, F.count("*"))
-        final.append(lookup(failed, unsettled, "group", "anti"))
+        final.append(lookup(hits, unsettled, "group", "anti"))
         if size:
-            revised = judged.withColumn("granted", F.col("verdict")).select(*rows.columns)
+            revised = judged.withColumn("effect", F.col("verdict")).select(*rows.columns)
             rows = scratch_table(lookup(revised, unsettled, "group", "semi"))
     return stack(final)
 
 
-def _failed_under_guess(rows: DataFrame) -> DataFrame:
+def _with_void(rows: DataFrame) -> DataFrame:
+    """Add ``void``: does the claim have a condition whose question was not hit?"""
+    conditions = rows.select("claim_no", "turn", F.explode("given").alias("resource"))
+    met = rows.filter("asks AND hit").select("turn", "resource")
+    unmet = lookup(conditions, met, ["turn", "resource"], "anti").select("claim_no").distinct()
+    return mark_found(rows, unmet, "claim_no", "void")
+
+
+def _hit_by_peers(claims: DataFrame) -> DataFrame:
+    """What the walk finds among the claims of one request, for requests too large to walk."""
+    span = ["turn", "resource", F.col("low").alias("_low"), F.col("high").alias("_high")]
+    takers = F.min("holder").alias("_one"), F.max("holder").alias("_other")
+    by_another = F.expr("low <= _high AND _low <= high AND (holder != _one OR holder != _other)")
+    taken = claims.filter("takes").groupBy(*span).agg(*takers)
+    return lookup(claims.filter("needs AND sees_peers"), taken, span[:2], "semi", by_another)
+
+
+def _hits_under_guess(rows: DataFrame) -> DataFrame:
     """One pass. What a holder brings into a block that writes to it is walked along with the block.
 
     In all blocks up to that one it is a fixed obstacle, which a join finds.
@@ -129,69 +213,79 @@ def _failed_under_guess(rows: DataFrame) -> DataFrame:
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     visits = checkpoint(
         rows.groupBy("holder", "block")
-        .agg(F.expr("max(turn) FILTER (WHERE granted) AS written"))
+        .agg(F.expr("max(turn) FILTER (WHERE effect) AS written"), F.bool_and("void").alias("idle"))
         .withColumn("brought", F.max("written").over(earlier))
         .withColumn("_until", F.lead("block", default=2**62).over(by_block))
+        .withColumn("_outlasts", F.lead("idle").over(by_block))
     )
-    takes = rows.filter("takes").select("group", "turn", "holder", *SPAN, "takes")
+    takes = rows.filter("takes AND effect").select("group", "turn", "holder", *SPAN, "takes")
 
     def taken_at(turn: str) -> DataFrame:
         return lookup(visits.withColumn("turn", F.expr(turn)), takes, ["holder", "turn"], "inner")
 
     obstacles = taken_at("coalesce(written, brought)").selectExpr(
-        "resource", "low AS _low", "high AS _high", "block AS _since", "_until"
+        "resource", "low AS _low", "high AS _high", "block AS _since", "_until", "_outlasts"
     )
     in_the_way = F.expr(
         """low <= _high AND _low <= high AND _since < block
-           AND (block < _until OR block = _until AND alone AND sees_own)"""
+           AND (block < _until OR block = _until AND alone AND (sees_own OR _outlasts))"""
     )
-    blocked = lookup(rows.filter("needs"), obstacles.distinct(), "resource", "semi", in_the_way)
-    blocked = checkpoint(blocked.select("claim_no"))
-    walked = mark_found(rows.filter("NOT alone"), blocked, "claim_no", "blocked")
+    barred = lookup(rows.filter("needs"), obstacles.distinct(), "resource", "semi", in_the_way)
+    blocked = checkpoint(barred.union(rows.filter("blocked")).select("claim_no").distinct())
+    walked = mark_found(rows.filter("NOT alone").drop("blocked"), blocked, "claim_no", "blocked")
     brought = taken_at("brought").filter("block % 2 = 0").withColumn("claim_no", F.lit(-1))
     return blocked.union(_walk_blocks(stack([walked, brought]).fillna(False)))
 
 
 def _walk_blocks(claims: DataFrame) -> DataFrame:
-    """The ``claim_no`` of each claim that fails when a block's requests are decided in turn."""
+    """The ``claim_no`` of each claim that is hit when a block's requests are decided in turn."""
 
     def walk(block: pd.DataFrame) -> pd.DataFrame:
-        holders_of, taken_by, failed = defaultdict(dict), {}, []
+        holders_of, taken_by, hits = defaultdict(dict), defaultdict(list), []
 
         def bits(claim) -> int:
             return (2 << claim.high) - (1 << claim.low)
 
-        def failing(needs: list) -> list[int]:
-            return [
-                claim.claim_no
-                for claim in needs
-                if claim.blocked
-                or any(bits(claim) & held for held in holders_of[claim.resource].values())
-            ]
+        def is_hit(claim, ignored: str | None = None) -> bool:
+            rivals = holders_of[claim.resource].items()
+            return claim.blocked or any(bits(claim) & held for by, held in rivals if by != ignored)
 
-        def hold(holder: str, takes: list) -> None:
-            taken_by[holder] = takes
-            for claim in takes:
-                held = holders_of[claim.resource]
-                held[holder] = held.get(holder, 0) | bits(claim)
+        def hold(takes_of: dict[str, list]) -> None:
+            for holder, takes in takes_of.items():
+                for claim in taken_by[holder]:
+                    holders_of[claim.resource].pop(holder, None)
+                taken_by[holder] = takes
+                for claim in takes:
+                    held = holders_of[claim.resource]
+                    held[holder] = held.get(holder, 0) | bits(claim)
 
-        in_order = block.sort_values(["group", "turn"]).itertuples(index=False)
-        for (*_, doomed), request in groupby(in_order, attrgetter("group", "turn", "doomed")):
-            request = list(request)
-            lost = failing([claim for claim in request if claim.needs and claim.sees_own])
-            before = {claim.holder: taken_by.get(claim.holder, []) for claim in request}
+        def decide(request: list, doomed: bool) -> list:
+            needs = [claim for claim in request if claim.needs]
+            before = {claim.holder: taken_by[claim.holder] for claim in request}
             after = {holder: [] for holder in before}
-            for holder, takes in before.items():
-                for claim in takes:
-                    holders_of[claim.resource].pop(holder, None)
-            lost += failing([claim for claim in request if claim.needs and not claim.sees_own])
+            lost = [claim for claim in needs if claim.sees_own and is_hit(claim)]
+            hold(after)
+            lost += [claim for claim in needs if not claim.sees_own and is_hit(claim)]
             for claim in request:
                 if claim.takes:
                     after[claim.holder].append(claim)
-            for holder, takes in (before if lost or doomed else after).items():
-                hold(holder, takes)
-            failed += lost
-        return pd.DataFrame({"claim_no": failed}, dtype="int64")
+            hold(after)
+            lost += [claim for claim in needs if claim.sees_peers and is_hit(claim, claim.holder)]
+            if lost or doomed:
+                hold(before)
+            return lost
+
+        in_order = block.sort_values(["group", "turn"]).itertuples(index=False)
+        for (*_, doomed), request in groupby(in_order, attrgetter("group", "turn", "doomed")):
+            request = list(request)
+            met = {claim.resource: claim for claim in request if claim.asks and is_hit(claim)}
+            counting = [
+                claim
+                for claim in request
+                if not claim.asks and (claim.given is None or all(n in met for n in claim.given))
+            ]
+            hits += [claim.claim_no for claim in [*met.values(), *decide(counting, doomed)]]
+        return pd.DataFrame({"claim_no": hits}, dtype="int64")
 
-    blocks = claims.select("block", "group", "claim_no", "doomed", "blocked", *HOLDING)
-    return blocks.groupBy("block").applyInPandas(walk, "claim_no bigint")
+    blocks = claims.select("block", "group", *_WALKED).groupBy("block")
+    return blocks.applyInPandas(walk, "claim_no bigint")

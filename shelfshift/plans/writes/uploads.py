@@ -11,12 +11,18 @@ Each job publishes the new table, where ``batch_no`` names the upload that last
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.model import CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR, SHIFTS
-from shelfshift.operators.claims import in_used_cells, resource
-from shelfshift.operators.holdings import STORED, failed_holdings
+from shelfshift.operators.claims import first_cell, in_used_cells, resource
+from shelfshift.operators.holdings import (
+    OPTIONAL,
+    STORED,
+    Settlement,
+    settle_holdings,
+    sure_presence,
+)
 from shelfshift.operators.joins import filled, lookup, mark_found, stack
 from shelfshift.operators.skew import join_in_tiles
 from shelfshift.plans.quality.rules import first_of
@@ -62,28 +68,33 @@ def _faults(
     offenders: dict[str, DataFrame],
     stretches: dict[str, DataFrame],
     removed: DataFrame | None = None,
-) -> DataFrame:
-    """The ``turn``, ``row`` and ``error`` of each breach of a rule.
+) -> Settlement:
+    """The ``turn``, ``row`` and ``error`` of each breach of a rule, and the conditions met.
 
     ``offenders`` fail whatever other uploads do, and ``stretches`` are what the rows compete for.
     Both are keyed by error code. ``removed`` rows give up what they hold.
     """
-    row, holder = F.struct(*key).alias("row"), resource(*key).alias("holder")
+    row, holder = F.struct(*key).alias("row"), resource(*key)
 
-    def labelled(frames: dict[str, DataFrame], *columns: Column | str) -> DataFrame:
-        marked = (rows.withColumn("error", F.lit(error)) for error, rows in frames.items())
-        return stack(marked).select("turn", row, "error", *columns)
+    def labelled(frames: dict[str, DataFrame]) -> DataFrame:
+        return stack(rows.withColumn("error", F.lit(error)) for error, rows in frames.items())
 
-    bids = labelled(stretches, holder, "name", "first", "last", "needs", "takes", "sees_own")
+    bids = labelled(stretches)
+    named_holder = F.coalesce("holder", holder) if "holder" in bids.columns else holder
+    terms = ["name", "first", "last", "needs", "takes", "sees_own"]
+    terms += [column for column in OPTIONAL if column in bids.columns]
+    bids = bids.select("turn", row, "error", named_holder.alias("holder"), *terms)
     bids = bids.filter(filled("holder")).withColumn(
         "needs", F.col("needs") & (F.col("turn") > STORED)
     )
     certain, claims = together(
-        bids.sparkSession, lambda: scratch_table(labelled(offenders)), lambda: in_used_cells(bids)
+        bids.sparkSession,
+        lambda: scratch_table(labelled(offenders).select("turn", row, "error")),
+        lambda: in_used_cells(bids),
     )
-    releases = [] if removed is None else [removed.select("turn", holder).filter(filled("holder"))]
-    beaten = failed_holdings(stack([claims, *releases]), certain)
-    return scratch_table(certain.union(beaten.select(*certain.columns)))
+    releases = [] if removed is None else [removed.select("turn", holder.alias("holder"))]
+    beaten, met = settle_holdings(stack([claims, *releases]), certain)
+    return Settlement(scratch_table(certain.union(beaten.select(*certain.columns))), met)
 
 
 def _with_verdicts(
@@ -166,7 +177,7 @@ def admit_shifts(
     }
     if corrected:
         offenders[REST_ERROR], stretches[REST_ERROR] = _rest_of_moved_crews(db, versions, unwritten)
-    faults = _faults(["shift_id"], offenders, stretches)
+    faults = _faults(["shift_id"], offenders, stretches).failed
     judged = _with_verdicts(incoming, faults, ["shift_id"], _SHIFT_ERRORS)
 
     newest = F.max(F.struct("batch_no", *SHIFTS.columns)).alias("row")
@@ -187,27 +198,66 @@ def _old_pairs(updates: DataFrame) -> DataFrame:
     return pairs.toDF("turn", *ASSIGNMENT).distinct()
 
 
-def _assignment_faults(added: DataFrame, stored: DataFrame, corrected: bool) -> DataFrame:
-    """Judge the uploads, given which rows they add. Stored pairs are ``named`` by a row or not."""
+def _existence(pair: list[str]) -> Column:
+    return resource(F.lit("exists"), *pair)
+
+
+def _with_conditions(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether each row's old pair is ``found``, and whether its upload has ``freed`` the new.
+
+    Where ``found`` depends on earlier verdicts it is null, and the row is ``given`` that pair.
+    """
+    removals = _old_pairs(updates.filter("removes"))
+    mentions = [
+        stored.filter("named").selectExpr(*ASSIGNMENT, "true AS stored"),
+        updates.selectExpr(*ASSIGNMENT, "turn AS first_added"),
+        removals.withColumnRenamed("turn", "first_removed"),
+    ]
+    facts = (F.min(name).alias(name) for name in ("stored", "first_added", "first_removed"))
+    pairs = stack(mentions).groupBy(*ASSIGNMENT).agg(*facts)
+    rows = lookup(updates, pairs, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)))
+    given = F.when(F.isnull(sure_presence()), F.array(first_cell(_existence(OLD_ASSIGNMENT))))
+    return mark_found(rows, removals, ["turn", *ASSIGNMENT], "freed").select(
+        *updates.columns, sure_presence().alias("found"), "freed", given.alias("given")
+    )
+
+
+def _conditional_constraints(rows: DataFrame) -> DataFrame:
+    """Claims by which rows that may not count are invalid or repeat a pair, if they do count."""
+    own = rows.withColumn("holder", resource(F.lit("change"), "change_id"))
+    once = _marker(own, resource(F.lit("once"), "turn", *ASSIGNMENT), needs="true", takes="true")
+    invalid = _marker(own.filter("NOT valid"), F.col("holder"), needs="true", takes="false")
+    return stack(
+        [once.withColumn("sees_peers", F.lit(True)), invalid.withColumn("blocked", F.lit(True))]
+    )
+
+
+def _assignment_faults(
+    rows: DataFrame, stored: DataFrame, corrected: bool, conditional: bool
+) -> Settlement:
+    """Judge the uploads. Stored pairs take part as holders if ``named``, and else as obstacles.
+
+    Only rows that are surely ``found`` can be offenders. The others are judged by claims alone.
+    """
     origins, fixed = _as_stored(stored.filter("named")), stored.filter("near AND NOT named")
-    bookings = added.select("turn", *ASSIGNMENT, "begin", "end", "freed")
-    bookings = bookings.filter(filled(*ASSIGNMENT))
+    terms = ["begin", "end", "found", "freed", *(["given"] if conditional else [])]
+    bookings = rows.select("turn", *ASSIGNMENT, *terms).filter(filled(*ASSIGNMENT))
     if corrected:
         bookings = bookings.distinct()
-    versions, exists = stack([origins, bookings]), resource(F.lit("exists"), *ASSIGNMENT)
+    versions = stack([origins, bookings])
+    rest = rest_stretches(versions, corrected).withColumn("sees_own", F.lit(not corrected))
+    keys = _marker(versions, _existence(ASSIGNMENT), needs="NOT freed", takes="true")
+    if conditional:
+        rest = rest.withColumn("sees_peers", F.lit(corrected))
+        keys = stack([keys, _conditional_constraints(rows)])
     return _faults(
         ASSIGNMENT,
         offenders={
-            REST_ERROR: rest_violators(bookings, fixed, corrected),
-            CONSTRAINT_ERROR: invalid_or_repeated(added, ASSIGNMENT),
+            REST_ERROR: rest_violators(bookings.filter("found"), fixed, corrected),
+            CONSTRAINT_ERROR: invalid_or_repeated(rows.filter("found"), ASSIGNMENT),
         },
-        stretches={
-            REST_ERROR: rest_stretches(versions, corrected).withColumn(
-                "sees_own", F.lit(not corrected)
-            ),
-            CONSTRAINT_ERROR: _marker(versions, exists, needs="NOT freed", takes="true"),
-        },
-        removed=_old_pairs(added.filter("removes")) if corrected else None,
+        stretches={REST_ERROR: rest, CONSTRAINT_ERROR: keys},
+        removed=_old_pairs(rows.filter("removes")) if corrected else None,
     )
 
 
@@ -219,28 +269,12 @@ def _pair_history(judged: DataFrame, stored: DataFrame) -> DataFrame:
     return stack([adds.withColumn("held", F.lit(True)), removals.withColumn("held", F.lit(False))])
 
 
-def _finding_old_pairs(judged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``finds``: is the row's old pair held before its upload, if the verdicts are right?"""
-    turns = (
-        stack([_pair_history(judged, stored), _old_pairs(judged)])
-        .groupBy("turn", *ASSIGNMENT)
-        .agg(F.max("held").alias("held"))
-    )
-    earlier = Window.partitionBy(*ASSIGNMENT).orderBy("turn")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    held = turns.withColumn("held", F.last("held", ignorenulls=True).over(earlier)).filter("held")
-    return mark_found(
-        judged, held, {"turn": "turn", **dict(zip(OLD_ASSIGNMENT, ASSIGNMENT))}, "finds"
-    )
-
-
 def _write_assignments(
     spark: SparkSession, source: Source, output_dir: str | None, action: str, corrected: bool
 ) -> DataFrame:
     """An update counts only if its old pair is ``found``, which can depend on earlier uploads.
 
-    The first guess is that all old pairs are found which are stored or added anywhere before. The
-    uploads are judged again only if the verdicts prove that wrong.
+    Such a row makes conditional claims, so all uploads are judged once however they are chained.
     """
     db, is_update = open_database(spark, source), action == "update"
     times = spans(db.shifts)
@@ -259,22 +293,22 @@ def _write_assignments(
     stored = mark_found(stored, named.select(*ASSIGNMENT).distinct(), ASSIGNMENT, "named")
     stored = checkpoint(mark_near(stored, incoming, "employee_id", REST_REACH))
 
-    guess = incoming.selectExpr("*", "true AS found", "false AS freed")
+    rows, conditional = incoming.selectExpr("*", "true AS found", "false AS freed"), False
     if is_update:
-        removed = _old_pairs(incoming.filter("removes"))
-        hoped = mark_found(guess.drop("freed"), removed, ["turn", *ASSIGNMENT], "freed")
-        hoped = _finding_old_pairs(hoped.withColumn("error_code", F.lit(None)), stored)
-        guess = checkpoint(hoped.withColumn("found", F.col("finds")).select(*guess.columns))
-    while True:
-        faults = _assignment_faults(guess.filter("found"), stored, corrected)
-        judged = _with_verdicts(guess, faults, ASSIGNMENT, _ASSIGNMENT_ERRORS)
-        if not is_update:
-            break
-        checked = _finding_old_pairs(judged, stored)
-        checked, wrong = measured(scratch_table, checked, F.expr("count_if(found != finds)"))
-        if not wrong:
-            break
-        guess = checked.withColumn("found", F.col("finds")).select(*guess.columns)
+        rows = _with_conditions(incoming, stored)
+        rows, conditional = measured(checkpoint, rows, F.count("given") > 0)
+    if conditional:
+        stored = stored.withColumnRenamed("near", "near_any")
+        stored = mark_near(stored, rows.filter(filled("given")), "employee_id", REST_REACH)
+        flags = {"named": F.expr("named OR near"), "near": F.col("near_any")}
+        stored = checkpoint(stored.withColumns(flags).drop("near_any"))
+    candidates = rows.filter("found IS NOT FALSE")
+    faults, met = _assignment_faults(candidates, stored, corrected, conditional)
+    if conditional:
+        asking = rows.withColumn("resource", F.col("given")[0])
+        rows = mark_found(asking, met, ["turn", "resource"], "met")
+        rows = rows.withColumn("found", F.coalesce("found", "met"))
+    judged = _with_verdicts(rows, faults, ASSIGNMENT, _ASSIGNMENT_ERRORS)
 
     last = F.max(F.struct("turn", "held", "batch_no")).alias("last")
     named = _pair_history(judged, stored).groupBy(*ASSIGNMENT).agg(last).filter("last.held")
