@@ -220,6 +220,51 @@ def admit_uploads(data: DataSet) -> tuple[Roster, list[tuple]]:
     return roster, outcomes
 
 
+def publish_uploads(data: DataSet) -> tuple[Roster, list[tuple]]:
+    """The roster after one strict run per upload, and how each run ended."""
+    roster, runs = Roster(data), []
+    feed = [row for row in data.changes("roster_changes") if row.action in ("insert", "update")]
+    for batch_no, upload in grouped(feed, "batch_no"):
+        written = [row for row in upload if row.table_name == "shifts"]
+        after = roster.shifts | {r.shift_id: (r.begin_ts, r.end_ts, r.storage_id) for r in written}
+        new = [
+            (row.employee_id, row.shift_id)
+            for row in upload
+            if row.table_name == "shift_assignments"
+            and (row.action == "insert" or (row.old_employee_id, row.old_shift_id) in roster.pairs)
+        ]
+        repeats = Counter([*new, *(row.shift_id for row in written)])
+        in_warehouse = by_first((times[2], shift_id) for shift_id, times in after.items())
+        shifts_of = by_first(roster.pairs)
+        invalid_shifts = sum(
+            bool(fault({name: getattr(row, name) for name in KEYS["shifts"] + VALUES["shifts"]}))
+            or row.storage_id not in roster.warehouses
+            or repeats[row.shift_id] > 1
+            or (row.shift_id in roster.shifts) == (row.action == "insert")
+            for row in written
+        )
+        overlapping = invalid_shifts or sum(
+            any(n != r.shift_id and overlaps(after[r.shift_id], after[n]) for n in others)
+            for r in written
+            for others in [in_warehouse[r.storage_id]]
+        )
+        restless = sum(
+            any(cuts_rest(after.get(shift_id), after.get(n)) for n in shifts_of[employee_id])
+            for employee_id, shift_id in new
+        )
+        invalid_pairs = sum(
+            p in roster.pairs or repeats[p] > 1 or p[0] not in roster.employees or p[1] not in after
+            for p in new
+        )
+        counts = invalid_shifts, overlapping, restless, invalid_pairs
+        failures = zip(("constraint", "51001", "51002", "constraint"), counts)
+        outcome, count = next((failure for failure in failures if failure[1]), ("published", 0))
+        if not count:
+            roster.shifts, roster.pairs = after, roster.pairs | dict.fromkeys(new)
+        runs.append((batch_no, outcome, count, len(roster.shifts), len(roster.pairs)))
+    return roster, runs
+
+
 def update_rows(data: DataSet, table: str) -> tuple[list[tuple], list[int]]:
     """A master table's rows with their update counts, and the ids of the rejected changes."""
     (key,), unique, rejected = KEYS[table], UNIQUE.get(table), []
@@ -412,7 +457,7 @@ def _run(feed: str, rows, tables: Tables, last_id: dict) -> str:
 
 
 def _apply(table: str, writes, tables: Tables) -> str:
-    if any(tables.cuts_rest(table, key) for _, key, _ in writes):
+    if any(action != "delete" and tables.cuts_rest(table, key) for action, key, _ in writes):
         return "51002"
     checked = [
         values for action, _, values in writes if (table, action) != ("stock_levels", "update")
