@@ -4,9 +4,9 @@ Intervals are the columns ``begin`` and ``end``. Their *gap* is the later begin
 end: positive when apart, 0 when touching, negative when overlapping. Two intervals are *within
 reach* if their gap is at most ``reach``. An interval with a null bound or key reaches nothing.
 
-Only :func:`pairs_within_reach` forms pairs. Questions of the form "is there any" are answered by
-one sweep in time order, whose cost depends neither on how many intervals overlap nor on their
-length.
+Only :func:`pairs_within_reach` forms pairs. The questions "is there any" and "how many" are
+answered by one sweep in time order, whose cost depends neither on how many intervals overlap nor on
+their length.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from shelfshift.functions.clock import DAY, period_no
 from shelfshift.operators.joins import filled, is_true, stack
 from shelfshift.operators.ordered import highest, lowest, scan, total
 from shelfshift.operators.skew import join_in_tiles
+from shelfshift.session import checkpoint
 
 _CELL_MINUTES = 2 * DAY
 _CELLS_PER_TIER = 128
@@ -162,3 +163,30 @@ def count_covering(
         before={name: total("_step")},
     )
     return swept.filter("_asks").select(*points.columns, name)
+
+
+def count_reached(
+    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], name: str, reach: int = 0
+) -> DataFrame:
+    """Add the column ``name`` to distinct ``probes``: how many ``intervals`` are within reach.
+
+    Those are the ones begun by the probe's end, less the ones that were over before its begin.
+    """
+
+    def at_both_ends(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"stack(2, begin, false, end + {reach}, true) AS (_at, _ends)")
+
+    # At one minute, intervals begin before any probe asks, and end after it.
+    edges = (
+        at_both_ends(intervals.filter(_can_reach(keys, reach)))
+        .groupBy(*keys, "_at", F.expr("if(_ends, 1, -1)").alias("_order"))
+        .agg(F.count_if(~F.col("_ends")).alias("_opens"), F.count_if("_ends").alias("_closes"))
+    )
+    swept = scan(
+        checkpoint(stack([at_both_ends(probes).withColumn("_order", F.lit(0)), edges])),
+        keys,
+        ["_at", "_order"],
+        before={"_begun": total("_opens"), "_over": total("_closes")},
+    )
+    rank = F.when(_can_reach(keys, reach), F.expr("if(_ends, _begun, -_over)")).otherwise(0)
+    return swept.filter("_order = 0").groupBy(*probes.columns).agg(F.sum(rank).alias(name))

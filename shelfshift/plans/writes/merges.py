@@ -5,30 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.operators.intervals import pairs_within_reach
-from shelfshift.operators.joins import filled, lookup
+from shelfshift.functions.clock import DAY, period_no
+from shelfshift.operators.claims import resource
+from shelfshift.operators.intervals import count_reached, pairs_within_reach
+from shelfshift.operators.joins import filled, lookup, stack
+from shelfshift.operators.skew import join_in_tiles
 from shelfshift.plans.quality.checks import duplicate_employees
 from shelfshift.plans.roster.duty import ASSIGNMENT, spans
 from shelfshift.plans.roster.rules import REST_REACH
-from shelfshift.session import checkpoint, measured, scratch_table, side_by_side
+from shelfshift.session import checkpoint, measured, scratch_table
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Source, open_database
 
 
+def _merged_shifts(booked: DataFrame) -> DataFrame:
+    """Each merged pair with its ``anchor``, the busiest of the ids that held it, and ``bundle``.
+
+    A bundle is the shifts of one day that the very same ids held.
+    """
+    workloads = booked.groupBy("entered_id").count()
+    holders = (F.bit_xor(F.xxhash64(F.lit(seed), "entered_id")) for seed in range(2))
+    return (
+        lookup(booked, workloads, "entered_id")
+        .groupBy(*ASSIGNMENT, "begin", "end")
+        .agg(
+            F.max(F.struct("count", "entered_id"))["entered_id"].alias("anchor"),
+            (F.count("*") > 1).alias("is_shared"),
+            resource(*holders, period_no("begin", DAY)).alias("bundle"),
+        )
+    )
+
+
+def _known_to_other_holders(merged: DataFrame, booked: DataFrame) -> DataFrame:
+    """Each pair with every nearby ``other_bundle`` that one of its ids held, but not its anchor."""
+    members = (
+        lookup(booked, merged.drop("begin", "end"), ASSIGNMENT)
+        .groupBy("entered_id", "bundle", "anchor")
+        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    )
+    members, longest = measured(checkpoint, members, F.expr("max(end - begin)"))
+    others = members.filter("entered_id != anchor")
+    met = pairs_within_reach(others, members, ["entered_id"], REST_REACH, longest)
+    met = met.select("bundle", "anchor", "other_bundle").distinct()
+    held_by_anchor = {"anchor": "entered_id", "other_bundle": "bundle"}
+    met = lookup(met, members.select("entered_id", "bundle"), held_by_anchor, "anti")
+    return join_in_tiles(merged, checkpoint(met.drop("anchor")), ["bundle"])
+
+
 def _hidden_conflicts(entries: DataFrame, shifts: DataFrame) -> DataFrame:
-    """For each merged pair, how many shifts are too near that were never under one id with it."""
-    booked = lookup(entries.distinct(), spans(shifts), "shift_id", "inner")
-    booked, longest = measured(checkpoint, booked, F.expr("max(end - begin)"))
-
-    def too_near(keys: list[str]) -> DataFrame:
-        roster = booked.select(*keys, "shift_id", "begin", "end").distinct()
-        pairs = pairs_within_reach(roster, roster, keys, REST_REACH, longest or 0)
-        return pairs.filter("shift_id != other_shift_id").select(*ASSIGNMENT, "other_shift_id")
-
-    scopes = [["employee_id"], ["employee_id", "entered_id"]]
-    merged, known = side_by_side(entries.sparkSession, too_near, scopes)
-    hidden = merged.join(known, known.columns, "anti")
-    return hidden.groupBy(*ASSIGNMENT).agg(F.count("*").alias("hidden_conflicts"))
+    """For each merged pair, how many shifts are too near that were never under one id with it.
+
+    Shifts are counted by a sweep and never paired: those of the whole person, less those of the
+    anchor, less those that only its other ids held.
+    """
+    times = spans(shifts).filter(filled("begin", "end"))
+    booked = checkpoint(lookup(entries.distinct(), times, "shift_id", "inner"))
+    merged, shared = measured(checkpoint, _merged_shifts(booked), F.count_if("is_shared"))
+
+    def within(rows: DataFrame, scope: str, column: str, sign: int = 1) -> DataFrame:
+        name = resource(F.lit(scope), column).alias("scope")
+        return rows.select(*ASSIGNMENT, "begin", "end", name, F.lit(sign).alias("sign"))
+
+    probes = [within(merged, "person", "employee_id"), within(merged, "id", "anchor", -1)]
+    counted = [within(merged, "person", "employee_id"), within(booked, "id", "entered_id")]
+    if shared:
+        probes.append(within(_known_to_other_holders(merged, booked), "bundle", "other_bundle", -1))
+        counted.append(within(merged, "bundle", "bundle"))
+    counts = count_reached(stack(probes), stack(counted), ["scope"], "near", REST_REACH)
+    return counts.groupBy(*ASSIGNMENT).agg(F.expr("sum(sign * near) AS hidden_conflicts"))
 
 
 def merge_employees(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import namedtuple
 from itertools import groupby
 
 import pytest
@@ -12,9 +13,10 @@ from shelfshift.operators import grid, holdings, ordered, skew
 from shelfshift.operators.claims import failed_claims, resource, timed_claims, whole_claims
 from shelfshift.operators.components import connected_components
 from shelfshift.operators.grid import dense_grid
-from shelfshift.operators.holdings import STORED, failed_holdings
+from shelfshift.operators.holdings import STORED, failed_holdings, settle_holdings
 from shelfshift.operators.intervals import (
     count_covering,
+    count_reached,
     mark_crowded,
     mark_reached,
     pairs_within_reach,
@@ -50,6 +52,13 @@ def _within(a, b, reach) -> bool:
     return None not in a + b and a[0] == b[0] and max(a[2], b[2]) - min(a[3], b[3]) <= reach
 
 
+@pytest.mark.parametrize("reach", [0, 479])
+def test_counts_within_reach(spark, reach):
+    probes, intervals = _intervals(1), _intervals(2)
+    counted = count_reached(_frame(spark, probes), _frame(spark, intervals), ["key"], "n", reach)
+    assert_same_rows(counted, [(*a, sum(_within(a, b, reach) for b in intervals)) for a in probes])
+
+
 @pytest.mark.parametrize("reach", [0, 479])
 @pytest.mark.parametrize("longest", [0, 400_000, 60_000_000])
 def test_pairs_within_reach(spark, reach, longest):
@@ -214,6 +223,43 @@ def test_holdings_match_deciding_one_by_one(spark, monkeypatch, claims_per_task)
     assert_same_rows(failed_holdings(*frames), expected)
 
 
+@pytest.mark.parametrize("claims_per_task", [150, 10_000])
+def test_conditional_holdings_match_deciding_one_by_one(spark, monkeypatch, claims_per_task):
+    monkeypatch.setattr(holdings, "CLAIMS_PER_TASK", claims_per_task)
+    Claim = namedtuple("Claim", holdings.HOLDING + holdings.OPTIONAL)
+    rng, claims, held, failed, met = random.Random(claims_per_task), [], [], [], set()
+    doomed = set(rng.sample(range(120), 10))
+    for turn in [STORED, *range(120)]:
+        request, area, is_write = [], rng.choice("aabc"), turn != STORED
+        for _ in range({STORED: 6, 70: 160}.get(turn, rng.randint(1, 3))):
+            holder, name, *given = (f"{area}{rng.randrange(6)}" for _ in range(rng.randint(2, 4)))
+            needs, sees_own, sees_peers = (is_write and rng.random() < p for p in (0.5, 0.3, 0.5))
+            flags = needs, rng.random() < 0.7, sees_own, sees_peers, needs and rng.random() < 0.1
+            request.append(Claim(turn, holder, name, 0, 0, *flags, is_write and given or None))
+        claims += request
+        names = {claim.resource for claim in held}
+        met |= {(turn, name) for claim in request for name in names.intersection(claim.given or [])}
+        request = [claim for claim in request if names.issuperset(claim.given or [])]
+        staying = [c for c in held if c.holder not in {claim.holder for claim in request}]
+
+        def rivals(claim: Claim) -> list[Claim]:
+            peers = [c for c in request if claim.sees_peers and c.takes and c[1] != claim.holder]
+            return (held if claim.sees_own else staying) + peers
+
+        lost = [
+            claim
+            for claim in request
+            if claim.needs and (claim.blocked or claim.resource in {c[2] for c in rivals(claim)})
+        ]
+        failed += lost
+        if not lost and turn not in doomed:
+            held = staying + [claim for claim in request if claim.takes]
+    frames = spark.createDataFrame(claims), spark.createDataFrame(zip(doomed), ["turn"])
+    settlement = settle_holdings(*frames)
+    assert_same_rows(settlement.failed, failed)
+    assert_same_rows(settlement.met, met)
+
+
 @pytest.mark.parametrize("edges_per_task", [0, 300, 100_000])
 def test_components_of_chains_and_stars(spark, edges_per_task):
     chain, star = random.Random(10).sample(range(2000), 2000), range(2**60, 2**60 + 500)
