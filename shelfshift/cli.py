@@ -1,6 +1,7 @@
 """The command line: ``python -m shelfshift <job> <input folder> [options]``.
 
-A job's options are the parameters of its function, and its help is the function's docstring.
+A job's options are the parameters of its function, and its help is the function's docstring. If a
+job rejects its write, the offending rows take the place of the result and the exit status is 3.
 """
 
 from __future__ import annotations
@@ -8,25 +9,29 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from shelfshift.plans.access import audits, gate, policy, sql_api
+from shelfshift.plans.access import audits, gate, policy, snapshots, sql_api
 from shelfshift.plans.inventory import history, traffic
 from shelfshift.plans.inventory import reports as stock_reports
 from shelfshift.plans.learning import anomalies, forecasts, segments
+from shelfshift.plans.publishing import archive, extracts, lookups, strict
 from shelfshift.plans.quality import checks
 from shelfshift.plans.replay import journal
 from shelfshift.plans.roster import conflicts, estimates, network, payroll, staffing, timesheets
 from shelfshift.plans.roster import reports as roster_reports
+from shelfshift.plans.roster.repair import repair_roster
 from shelfshift.plans.writes import backlog, load, master, merges, stock, stock_statements, uploads
 from shelfshift.session import build_session
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import open_database
 from shelfshift.streaming import monitors, roster, totals
 
+REJECTED_STATUS = 3
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
@@ -70,6 +75,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         network.warehouse_closure_impact,
         staffing.open_shift_candidates,
         staffing.fill_open_shifts,
+        repair_roster,
         checks.check_not_null,
         checks.check_value_ranges,
         checks.check_text_values,
@@ -87,6 +93,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.new_deny_impact,
         audits.denied_request_bursts,
         audits.protected_changes,
+        snapshots.snapshot_diff,
         gate.authorize_writes,
         sql_api.sql_functions,
         master.insert_positions,
@@ -115,6 +122,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         backlog.replay_assignment_statements,
         load.load_database,
         journal.replay_all_writes,
+        strict.publish_upload,
+        strict.publish_or_fail,
+        lookups.publish_lookup_tables,
+        lookups.look_up,
+        extracts.publish_role_extracts,
+        extracts.role_extract,
+        archive.archive_roster,
         roster.admit_stream,
         roster.stream_rest_alerts,
         totals.stream_product_totals,
@@ -151,7 +165,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     for parameter in parameters:
         kind = (*get_args(hints[parameter.name]), hints[parameter.name])[0]
         option = "--" + parameter.name.replace("_", "-")
-        convert = date.fromisoformat if kind is date else kind
+        convert = kind.fromisoformat if kind in (date, datetime) else kind
         if kind is bool:
             command.add_argument(option, action="store_true")
         elif parameter.default is parameter.empty:
@@ -161,6 +175,13 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
             command.add_argument(option, type=convert, default=parameter.default, help=hint)
 
 
+def _deliver(rows: DataFrame, path: str | None) -> None:
+    if path:
+        rows.write.parquet(path)
+    else:
+        rows.show(50, truncate=60)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfshift", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -175,8 +196,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for folder in options.pop("after"):
             source = source.replacing(**Output(spark, folder).input_tables())
 
-    result = job(spark, source, **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(50, truncate=60)
+    try:
+        _deliver(job(spark, source, **options), save)
+    except strict.WriteRejected as rejection:
+        _deliver(rejection.violations, save)
+        parser.exit(REJECTED_STATUS, f"{rejection}\n")

@@ -6,6 +6,7 @@ import pytest
 
 from shelfshift import Output
 from shelfshift.plans.access.gate import FEEDS, authorize_writes
+from shelfshift.plans.publishing.strict import publish_or_fail
 from shelfshift.plans.replay.journal import replay_all_writes
 from shelfshift.plans.writes import backlog, master, stock, uploads
 from shelfshift.plans.writes.load import load_database
@@ -76,12 +77,22 @@ def test_admitting_a_stream(spark, data, tmp_path):
     roster, expected = by_hand.admit_uploads(data)
     assert_same_rows(admit_stream(spark, data.folder, tmp_path), expected)
     output = Output(spark, tmp_path)
-    assert_same_rows(output.read_all("shifts"), [(n, *row[:3]) for n, row in roster.shifts.items()])
-    assert_same_rows(output.read_all("shift_assignments").dropna().distinct(), list(roster.pairs))
+    assert_same_rows(output.read_all("shifts"), [(n, *row) for n, row in roster.shifts.items()])
+    pairs = output.read_all("shift_assignments").dropna(subset=["employee_id", "shift_id"])
+    assert_same_rows(pairs.distinct(), [(*pair, n) for pair, n in roster.pairs.items()])
     rejected = sum(size for _, _, outcome, size in expected if outcome != "accepted")
     assert output.read_all("quarantine").count() == rejected
 
 
+def test_publishing_upload_by_upload(spark, data, tmp_path):
+    roster, expected = by_hand.publish_uploads(data)
+    assert_same_rows(publish_or_fail(spark, data.folder, tmp_path), expected)
+    if expected:
+        tables = Output(spark, tmp_path).input_tables()
+        assert_same_rows(tables["shifts"], [(n, *row[:3]) for n, row in roster.shifts.items()])
+        assert_same_rows(tables["shift_assignments"], list(roster.pairs))
+
+
 @pytest.mark.parametrize(
     "table, job",
     [

@@ -10,10 +10,11 @@ from shelfshift.cli import JOBS
 from shelfshift.plans.access.sql_api import register_functions
 from tests.support import assert_scalable, plan_of, settings
 
+NEED_ARGUMENTS = {"employee_shifts", "snapshot_diff", "look_up", "role_extract"}
 REPORTS = [
     name
     for name, job in JOBS.items()
-    if "output_dir" not in inspect.signature(job).parameters and name != "employee_shifts"
+    if "output_dir" not in inspect.signature(job).parameters and name not in NEED_ARGUMENTS
 ]
 
 
