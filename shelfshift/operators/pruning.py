@@ -54,7 +54,8 @@ class BloomFilter:
     def mark(self, rows: DataFrame, key: Sequence[Column | str], name: str) -> DataFrame:
         """Add the boolean column ``name``: might the row's ``key`` be in the filter?"""
         typed = (as_column(part).cast(kind) for part, kind in zip(key, self.key_types, strict=True))
-        probes = rows.withColumn("_key_hash", F.xxhash64(*typed)).select("*", _word(self.word_count))
+        probes = rows.withColumn("_key_hash", F.xxhash64(*typed))
+        probes = probes.select("*", _word(self.word_count))
         met = lookup(probes, broadcast_if_small(self.words, self.size_in_bytes), "_word")
         found = is_true(F.col("_bits").bitwiseAND(_mask()) == _mask())
         return met.select(*rows.columns, found.alias(name))

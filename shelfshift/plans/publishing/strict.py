@@ -24,11 +24,11 @@ from shelfshift.model import (
     SHIFTS,
 )
 from shelfshift.operators.joins import filled, lookup, mark_found, stack
-from shelfshift.operators.pruning import among
+from shelfshift.operators.pruning import BloomFilter, among
 from shelfshift.plans.quality.rules import row_fault, with_parents
-from shelfshift.plans.roster.duty import ASSIGNMENT, OLD_ASSIGNMENT, roster_writes, spans
-from shelfshift.plans.roster.rules import around, overlap_violators, rest_violators
-from shelfshift.session import checkpoint, measured, scratch_table, side_by_side, together
+from shelfshift.plans.roster.duty import ASSIGNMENT, OLD_ASSIGNMENT, roster_writes, spans, with_span
+from shelfshift.plans.roster.rules import mark_near, overlap_violators, rest_violators
+from shelfshift.session import checkpoint, measured, scratch_table, side_by_side
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
@@ -69,52 +69,62 @@ def _with_repeated(rows: DataFrame, key: list[str]) -> DataFrame:
     return mark_found(rows, rows.groupBy(*key).count().filter("count > 1"), key, "repeated")
 
 
-def _invalid_shifts(written: DataFrame, db: Database) -> DataFrame:
+def _concerning(upload: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
+    """The assignments of the employees that an upload names, and the shifts that it could meet.
+
+    These are all that the checks need, so each run scans the roster once.
+    """
+    named = upload.select(F.explode(F.array("employee_id", "old_employee_id")).alias("employee_id"))
+    held = checkpoint(among(db.shift_assignments, named.dropna(), "employee_id").distinct())
+    written = with_span(roster_writes(upload, SHIFTS.name))
+    ids = BloomFilter.of(stack([upload, held]).select("shift_id"))
+    shifts = mark_near(spans(db.shifts, "storage_id"), written, "storage_id")
+    shifts = ids.mark(shifts, ["shift_id"], "named").filter("near OR named")
+    return held, checkpoint(shifts.drop("near", "named"))
+
+
+def _invalid_shifts(written: DataFrame, stored: DataFrame, db: Database) -> DataFrame:
     rows = _with_repeated(with_parents(written, SHIFTS, db), ["shift_id"])
-    rows = mark_found(rows, among(db.shifts, written, "shift_id"), "shift_id", "held")
     misdirected = F.expr("repeated OR held = (action = 'insert')")
-    return rows.filter(misdirected | F.isnotnull(row_fault(SHIFTS, EXTRACT_DATE))).select(
-        *written.columns
-    )
+    is_invalid = misdirected | F.isnotnull(row_fault(SHIFTS, EXTRACT_DATE))
+    return mark_found(rows, stored, "shift_id", "held").filter(is_invalid).select(*written.columns)
 
 
-def _overlapping_shifts(written: DataFrame, db: Database) -> DataFrame:
-    new = spans(written, "storage_id").withColumn("turn", F.lit(1))
-    others = around(spans(db.shifts, "storage_id"), new, "storage_id")
-    violators = overlap_violators(new, checkpoint(others.join(new, "shift_id", "anti")))
-    return written.join(violators, "shift_id", "semi").select(*written.columns)
-
+def _checked(upload: DataFrame, db: Database) -> tuple[DataFrame, int]:
+    """The assignments that an upload adds and their number, unless it has to be rejected.
 
-def _restless_pairs(
-    pairs: DataFrame, held: DataFrame, written: DataFrame, db: Database
-) -> DataFrame:
-    stored = among(db.shifts, stack([pairs, held]), "shift_id").join(written, "shift_id", "anti")
-    times = checkpoint(spans(stack([stored, written])))
-    new, old = (lookup(rows.select(*ASSIGNMENT), times, "shift_id") for rows in (pairs, held))
-    violators = rest_violators(new.distinct().withColumn("turn", F.lit(1)), old)
-    return lookup(pairs, violators, ASSIGNMENT, "semi")
+    An update adds its new pair only if the old one is held, and keeps that.
+    """
+    spark, written = upload.sparkSession, roster_writes(upload, SHIFTS.name)
+    held, stored = _concerning(upload, db)
+    # The other checks rely on valid shifts with ids of their own.
+    reject_batch(spark, [(CONSTRAINT_ERROR, lambda: _invalid_shifts(written, stored, db))])
 
+    new = spans(written, "storage_id").withColumn("turn", F.lit(1))
+    shifts = checkpoint(stack([stored.join(new, "shift_id", "anti"), new]))
+    times = shifts.selectExpr("shift_id", "begin", "end", "true AS scheduled")
+    pairs = roster_writes(upload, SHIFT_ASSIGNMENTS.name).withColumn("turn", F.lit(1))
+    pairs = mark_found(pairs, held, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "found")
+    pairs = lookup(pairs.filter("action = 'insert' OR found"), times, "shift_id")
+    pairs, count = measured(checkpoint, pairs, F.count("*"))
 
-def _invalid_pairs(
-    pairs: DataFrame, held: DataFrame, written: DataFrame, db: Database
-) -> DataFrame:
-    shifts = stack([among(db.shifts, pairs, "shift_id"), written.filter("action = 'insert'")])
-    rows = mark_found(_with_repeated(pairs, ASSIGNMENT), shifts, "shift_id", "scheduled")
-    rows = mark_found(rows, db.employees, "employee_id", "employed")
-    rows = mark_found(rows, held, ASSIGNMENT, "held")
-    return rows.filter("held OR repeated OR NOT (scheduled AND employed)").select(*pairs.columns)
+    def overlapping() -> DataFrame:
+        violators = overlap_violators(new, shifts.filter("turn IS NULL"))
+        return lookup(written, violators, "shift_id", "semi")
 
+    def restless() -> DataFrame:
+        violators = rest_violators(pairs, lookup(held, times, "shift_id")).distinct()
+        return lookup(pairs, violators, ASSIGNMENT, "semi").select(*upload.columns)
 
-def _new_pairs(upload: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
-    """The rows that add an assignment, and the assignments of all employees that the upload names.
+    def invalid_pairs() -> DataFrame:
+        rows = mark_found(_with_repeated(pairs, ASSIGNMENT), db.employees, "employee_id", "known")
+        rows = mark_found(rows, held, ASSIGNMENT, "held")
+        is_invalid = "held OR repeated OR NOT known OR scheduled IS NULL"
+        return rows.filter(is_invalid).select(*upload.columns)
 
-    An update adds its new pair only if the old one is held, and keeps that.
-    """
-    rows = roster_writes(upload, SHIFT_ASSIGNMENTS.name)
-    named = rows.select(F.explode(F.array("employee_id", "old_employee_id")).alias("employee_id"))
-    held = checkpoint(among(db.shift_assignments, named, "employee_id").distinct())
-    rows = mark_found(rows, held, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "found")
-    return checkpoint(rows.filter("action = 'insert' OR found").drop("found")), held
+    codes = OVERLAP_ERROR, REST_ERROR, CONSTRAINT_ERROR
+    reject_batch(spark, list(zip(codes, (overlapping, restless, invalid_pairs))))
+    return pairs.select(*ASSIGNMENT), count
 
 
 class _Roster:
@@ -139,38 +149,21 @@ class _Roster:
 
     def publish(self, batch_no: int) -> None:
         """Check one upload and add it, or raise :class:`WriteRejected` and change nothing."""
-        spark, db = self.output.spark, self.db
-        upload = checkpoint(self.uploads.filter(F.col("batch_no") == batch_no).distinct())
-        written = roster_writes(upload, SHIFTS.name)
-        # The other checks rely on valid shifts with ids of their own.
-        reject_batch(spark, [(CONSTRAINT_ERROR, lambda: _invalid_shifts(written, db))])
-
-        def check_pairs() -> DataFrame:
-            pairs, held = _new_pairs(upload, db)
-            checks = [
-                (REST_ERROR, lambda: _restless_pairs(pairs, held, written, db)),
-                (CONSTRAINT_ERROR, lambda: _invalid_pairs(pairs, held, written, db)),
-            ]
-            reject_batch(spark, checks)
-            return pairs
-
-        overlap = [(OVERLAP_ERROR, lambda: _overlapping_shifts(written, db))]
-        _, pairs = together(spark, lambda: reject_batch(spark, overlap), check_pairs)
-        self._add(batch_no, written, pairs)
-
-    def _add(self, batch_no: int, written: DataFrame, pairs: DataFrame) -> None:
         spark, output = self.output.spark, self.output
+        upload = self.uploads.filter(F.col("batch_no") == batch_no).distinct()
+        adds_shift = (F.col("table_name") == SHIFTS.name) & (F.col("action") == "insert")
+        upload, shift_count = measured(checkpoint, upload, F.count_if(adds_shift))
+        pairs, pair_count = _checked(upload, self.db)
+
+        sizes = [self.sizes[0] + shift_count, self.sizes[1] + pair_count]
         added = {
-            SHIFTS.name: written.filter("action = 'insert'").select(*SHIFTS.columns),
-            SHIFT_ASSIGNMENTS.name: pairs.select(*ASSIGNMENT),
+            SHIFTS.name: upload.filter(adds_shift).select(*SHIFTS.columns),
+            SHIFT_ASSIGNMENTS.name: pairs,
         }
-        growth = side_by_side(spark, lambda rows: rows.count(), added.values())
-        sizes = [size + more for size, more in zip(self.sizes, growth)]
         if not self.is_published:
             added = {name: self._start[name].unionByName(rows) for name, rows in added.items()}
-
         version = F.lit(output.latest.number + 1 if output.versions else 0).alias("version")
-        updates = written.filter("action = 'update'")
+        updates = roster_writes(upload, SHIFTS.name, "update")
         added["shifts_updates"] = updates.select(*SHIFTS.columns, version)
         added["uploads"] = spark.range(1).select(F.lit(batch_no).alias("batch_no"))
         counts = spark.sql("SELECT bigint(?) AS shift_count, bigint(?) AS assignment_count", sizes)
