@@ -109,21 +109,23 @@ def _questions(claims: DataFrame) -> DataFrame:
 def _relevant(claims: DataFrame) -> DataFrame:
     """The claims that could fail or make another fail, and a release for their holders' writes."""
     span = ["resource", F.col("low").alias("_low"), F.col("high").alias("_high")]
+    # Aggregating the names themselves would have Spark sort all claims.
+    holder = F.xxhash64("holder")
     spans = claims.groupBy(*span).agg(
         F.expr("min(turn) FILTER (WHERE takes AND NOT doomed) AS _first_taker"),
         F.expr("max(turn) FILTER (WHERE needs) AS _last_needer"),
         F.expr("min(turn) FILTER (WHERE takes) AS _first_bid"),
         F.expr("max(turn) FILTER (WHERE takes) AS _last_bid"),
         F.expr("min(turn) FILTER (WHERE needs AND sees_peers) AS _first_peer"),
-        F.expr("bool_or(sees_own) OR min(holder) < max(holder) AS _concerns_all"),
-        F.min("holder").alias("_holder"),
+        (F.bool_or("sees_own") | (F.min(holder) < F.max(holder))).alias("_concerns_all"),
+        F.min(holder).alias("_holder"),
     )
     is_rival = F.expr(
         """blocked OR low <= _high AND _low <= high
            AND (needs AND _first_taker < turn OR takes AND NOT doomed AND turn < _last_needer
                 OR needs AND sees_peers AND turn BETWEEN _first_bid AND _last_bid
                 OR takes AND turn BETWEEN _first_peer AND _last_needer)
-           AND (sees_own OR _concerns_all OR holder != _holder)"""
+           AND (sees_own OR _concerns_all OR xxhash64(holder) != _holder)"""
     )
     contested = lookup(claims, spans, "resource", "semi", is_rival)
     holders = contested.filter("takes").groupBy("holder").agg(F.min("turn").alias("_since"))
