@@ -83,12 +83,11 @@ def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair's monthly account: ``opening`` plus ``received`` less ``issued`` gives ``closing``.
 
     Rises of the level count as received and falls, deletes included, as issued. Every pair that is
-    stocked or has a usable change gets a row for every month that the feed spans. A redelivered
-    change follows itself and moves nothing, so repeats need not be removed.
+    stocked or has a usable change gets a row for every month that the feed spans.
     """
     db = open_database(spark, source)
     # Opening stock has no time, which sorts it before all changes.
-    levels = stack([pair_levels(db.stock_levels), usable_changes(db.stock_changes)])
+    levels = stack([pair_levels(db.stock_levels), usable_changes(db.stock_changes).distinct()])
     previous = highest(F.struct(*CHANGE_ORDER, "quantity"))
     history = scan(
         levels.fillna(0, ["quantity"]), PAIR, CHANGE_ORDER, before={"previous": previous}
