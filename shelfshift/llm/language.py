@@ -8,30 +8,36 @@ regressions to the span of a few landmark texts, so their size does not depend o
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfshift.llm.arrays import run_starts, sorted_distinct
+from shelfshift.llm.arrays import run_starts, sorted_distinct, unfold
+from shelfshift.llm.overlaps import SetIndex
 from shelfshift.llm.text import code_points, map_texts, slices, struct_array, with_fields
-from shelfshift.session import Workspace
+from shelfshift.session import Workspace, measured
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 # An n-gram is hashed to 22 bits; the upper bits of a 32-bit key number the texts of a batch.
 _NGRAM_BITS = 22
 _BATCH_ROWS = 128
 _BATCH_BYTES = 1 << 17
 _SEGMENT_CHARS = 1 << 18
-_BLOCK_NGRAMS = 1 << 14
+_USUAL_LANDMARK_BYTES = 1 << 14
+_WEIGHT_BYTES = 1 << 25
+_COLLECTED_BYTES = 1 << 27
 _TRAINING_TASKS = 8
 # The regressions aim at 0 and 1. This scale turns a full lead into a probability of about 0.9999.
+# Beyond four languages it grows, so that their sheer number does not dilute a clear lead.
 _SOFTMAX_SCALE = 10.0
 
 
@@ -63,74 +69,58 @@ def ngram_sets(texts: Sequence[str], longest: int) -> tuple[np.ndarray, np.ndarr
     return found >> _NGRAM_BITS, found & ((1 << _NGRAM_BITS) - 1)
 
 
-def _blocks(count: int) -> Iterator[slice]:
-    """Slices that cover ``count`` n-grams. There is always one at least."""
-    return (slice(at, at + _BLOCK_NGRAMS) for at in range(0, max(count, 1), _BLOCK_NGRAMS))
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
 
 
 @dataclass(frozen=True, eq=False)
-class _Presence:
-    """A matrix of n-grams by landmarks, kept as bits. Indexing unpacks the chosen rows only."""
-
-    bits: np.ndarray
-    landmarks: int
-
-    def __getitem__(self, rows: slice | np.ndarray) -> np.ndarray:
-        unpacked = np.unpackbits(self.bits[rows], axis=1, count=self.landmarks, bitorder="little")
-        return unpacked.astype(np.float32)
-
-    def blocks(self) -> Iterator[np.ndarray]:
-        return (self[rows] for rows in _blocks(len(self.bits)))
+class LanguageModel:
+    """Fitted regressions, as the ``coefficients`` of each landmark for each language.
 
+    For the ``ngrams`` that most landmarks have, their coefficients are added up beforehand into
+    ``weights``. That leaves one matrix product per batch of texts, with the same result as forming
+    every text's kernel with every landmark. With many languages there is no room to do so for all
+    n-grams, and the ``rare`` ones do go through the kernel.
+    """
 
-class Spectrum:
-    """The landmarks' n-grams, which are the only ones that add to a kernel value."""
+    languages: tuple[str, ...]
+    longest: int
+    ngrams: np.ndarray
+    weights: np.ndarray
+    rare: SetIndex
+    coefficients: np.ndarray
 
-    def __init__(self, ngrams: np.ndarray, longest: int):
-        self.ngrams, self.longest = ngrams, longest
-        self._places = None
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_places"}
 
-    def __reduce__(self):
-        return Spectrum, (self.ngrams, self.longest)
+    @cached_property
+    def _places(self) -> np.ndarray:
+        places = np.full(1 << _NGRAM_BITS, -1, np.int32)
+        places[self.ngrams] = np.arange(len(self.ngrams))
+        return places
 
-    def product(self, texts: Sequence[str], matrix: np.ndarray | _Presence) -> np.ndarray:
-        """The texts' unit-length presence vectors times ``matrix``, which has a row per n-gram."""
-        if self._places is None:
-            self._places = np.full(1 << _NGRAM_BITS, -1, np.int32)
-            self._places[self.ngrams] = np.arange(len(self.ngrams))
+    def outputs(self, texts: Sequence[str]) -> np.ndarray:
+        """The value of each language's regression for each text."""
         text, ngram = ngram_sets(texts, self.longest)
         places = self._places.take(ngram)
-        # The last column collects the n-grams that no landmark has.
+        # The last column collects the n-grams that have no weights.
         used = np.zeros(len(self.ngrams) + 1, bool)
         used[places] = used[-1] = True
         presence = np.zeros((len(texts), used.sum()), np.float32)
         presence[text, (np.cumsum(used) - 1)[places]] = 1
-        lengths = np.sqrt(np.bincount(text, minlength=len(texts)))
-        known, rows = presence[:, :-1], np.flatnonzero(used[:-1])
-        products = (known[:, block] @ matrix[rows[block]] for block in _blocks(len(rows)))
-        return sum(products) / lengths[:, None]
-
-
-@dataclass(frozen=True, eq=False)
-class LanguageModel:
-    """Fitted regressions. ``weights`` is the landmarks' presence matrix times their coefficients.
-
-    Multiplying those two first leaves one matrix product per batch of texts, with the same result
-    as forming every text's kernel with every landmark.
-    """
-
-    languages: tuple[str, ...]
-    spectrum: Spectrum
-    weights: np.ndarray
+        products = presence[:, :-1] @ self.weights[used[:-1]]
+        products = products + self.rare.overlaps(text, ngram, len(texts)) @ self.coefficients
+        return products / np.sqrt(np.bincount(text))[:, None]
 
     def predict(self, texts: list[str]) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = [n for n, text in enumerate(texts) if any(map(str.isalpha, text))]
         if self.languages and lettered:
-            outputs = self.spectrum.product([texts[n] for n in lettered], self.weights)
+            outputs = self.outputs([texts[n] for n in lettered])
             behind = outputs - outputs.max(axis=1, keepdims=True)
             names[lettered] = np.array(self.languages, object)[outputs.argmax(axis=1)]
-            scores[lettered] = 1 / np.exp(_SOFTMAX_SCALE * behind).sum(axis=1)
+            scale = _SOFTMAX_SCALE * max(1, math.log(len(self.languages), 4))
+            scores[lettered] = 1 / np.exp(scale * behind).sum(axis=1)
         return struct_array(lang_pred=pa.array(names, pa.string()), score=scores)
 
 
@@ -138,8 +128,10 @@ def fit_language_model(
     labelled: DataFrame,
     texts_per_language: int = 2000,
     landmarks: int = 384,
+    landmarks_per_language: int = 6,
     longest_ngram: int = 4,
     ridge: float = 0.01,
+    max_model_bytes: int = 1 << 29,
 ) -> LanguageModel:
     """Learn the ``lang`` of a ``text``. No other column is read.
 
@@ -147,70 +139,63 @@ def fit_language_model(
     chosen by their hashes, so neither order nor repeated rows matter. Rows without a language or
     without a letter teach nothing; if no others exist, the model answers ``und`` throughout.
 
-    Executors sum up the normal equations. Only those are collected, and one bit per landmark and
-    n-gram hash: at most half a megabyte per landmark, whatever the alphabet or the texts' length.
+    Every language gets an equal share of ``landmarks``, and never fewer than
+    ``landmarks_per_language``. Only their n-grams and the normal equations are collected. If either
+    measures more than ``max_model_bytes``, as with some 1,250 languages, that is an error.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+
+    def check_size(size: int) -> None:
+        if size > max_model_bytes:
+            raise ValueError("The languages or their landmarks need more than max_model_bytes")
+
+    usable = labelled.filter(F.col("lang").isNotNull() & has_letter("text"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("hash"))
-    sizes = dict(sizes.orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = dict(sizes.orderBy("lang").take(math.isqrt(max_model_bytes)))
     languages = tuple(sizes)
+    check_size(16 * len(languages) ** 2)
     if not languages:
-        return LanguageModel((), Spectrum(np.empty(0, np.uint32), longest_ngram), np.empty((0, 0)))
+        nothing = np.empty(0, np.int32)
+        return _folded((), longest_ngram, nothing, nothing, np.empty((0, 1)))
 
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, long>")[F.col("lang")]
     ranked = usable.withColumn("rank", (F.col("hash") / 2.0**64 + 0.5) * size)
     with Workspace(labelled.sparkSession) as work:
         sample = work.table(ranked.filter(F.col("rank") <= texts_per_language).distinct())
-        spectrum, presence = _landmarks(sample, max(landmarks, len(languages)), longest_ngram)
-        shared = sum((block.T @ block).astype(np.float64) for block in presence.blocks())
-        scale = 1 / np.sqrt(shared.diagonal())
-        gram, moments = _normal_equations(sample, languages, spectrum, presence, scale)
+        quota = max(landmarks // len(languages), landmarks_per_language)
+        extent = F.array(F.count("*"), F.sum(F.size("ngrams")))
+        chosen = _landmarks(sample, quota, longest_ngram)
+        chosen, (count, entries) = measured(work.table, chosen, extent)
+        check_size(8 * max(entries, count * (count + len(languages))))
+
+        lists = chosen.toArrow().sort_by("hash")["ngrams"]
+        lengths, ngram = np.asarray(pc.list_value_length(lists)), np.asarray(pc.list_flatten(lists))
+        landmark, scale = unfold(lengths)[0], 1 / np.sqrt(lengths)
+        index = SetIndex(landmark, ngram, count)
+        gram, moments = _normal_equations(sample, languages, index, scale, longest_ngram)
 
-    kernel = shared * np.outer(scale, scale)
-    coefficients = np.linalg.solve(gram + ridge * kernel + 1e-8 * np.eye(len(scale)), moments)
-    scaled = coefficients * scale[:, None]
-    weights = np.concatenate([(block @ scaled).astype(np.float32) for block in presence.blocks()])
-    return LanguageModel(languages, spectrum, weights)
+    kernel = index.overlaps(landmark, ngram, count) * np.outer(scale, scale)
+    coefficients = np.linalg.solve(gram + ridge * kernel + 1e-8 * np.eye(count), moments)
+    return _folded(languages, longest_ngram, landmark, ngram, coefficients * scale[:, None])
 
 
-def _landmarks(sample: DataFrame, count: int, longest: int) -> tuple[Spectrum, _Presence]:
-    """The n-grams of ``count`` texts, spread over the languages, and which text has which."""
+def _landmarks(sample: DataFrame, quota: int, longest: int) -> DataFrame:
+    """The ``hash`` and ``ngrams`` of ``quota`` texts per language. Very long ones come last."""
 
     def ngrams_of(texts: list[str]) -> pa.Array:
         text, ngram = ngram_sets(texts, longest)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ngram.astype(np.int32))
 
-    firsts = sample.select("rank", "hash").orderBy("rank", "hash").take(count)
-    hashes = sorted({row.hash for row in firsts})
-    number = F.array_position(F.from_json(F.lit(str(hashes)), "array<long>"), F.col("hash")) - 1
+    excess = F.greatest(F.octet_length("text"), F.lit(_USUAL_LANDMARK_BYTES))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(excess, "hash"))
     lists = map_texts("text", ngrams_of, "array<int>", _BATCH_BYTES, _BATCH_ROWS)
-    words = (
-        F.expr(f"bit_or(if(number DIV 64 = {word}, shiftleft(1L, int(number % 64)), 0L))")
-        for word in range(-(-len(hashes) // 64))
-    )
-    table = (
-        sample.withColumn("number", number)
-        .filter("number >= 0")
-        .select("number", lists.alias("ngrams"))
-        .select("number", F.explode("ngrams").alias("ngram"))
-        .groupBy("ngram")
-        .agg(*words)
-    )
-    ngrams, *columns = map(np.asarray, table.toArrow().sort_by("ngram").columns)
-    bits = np.stack(columns, axis=1, dtype="<i8").view(np.uint8)
-    return Spectrum(ngrams.astype(np.uint32), longest), _Presence(bits, len(hashes))
+    chosen = sample.withColumn("place", place).filter(F.col("place") <= quota)
+    return chosen.select("hash", lists.alias("ngrams"))
 
 
 def _normal_equations(
-    sample: DataFrame,
-    languages: tuple[str, ...],
-    spectrum: Spectrum,
-    presence: _Presence,
-    scale: np.ndarray,
+    sample: DataFrame, languages: tuple[str, ...], index: SetIndex, scale: np.ndarray, longest: int
 ) -> list[np.ndarray]:
     """K'K and K'Y, for the kernel K between sample and landmarks and the one-hot languages Y."""
     shape = len(scale), len(scale) + len(languages)
@@ -218,26 +203,46 @@ def _normal_equations(
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]), _BATCH_BYTES, _BATCH_ROWS):
+            for part in slices(pc.binary_length(batch["text"]), 4 * _BATCH_BYTES, 4 * _BATCH_ROWS):
                 rows = batch[part].to_pydict()
-                kernel = spectrum.product(rows["text"], presence) * scale
+                text, ngram = ngram_sets(rows["text"], longest)
+                shared = index.overlaps(text, ngram, len(rows["text"]))
+                kernel = shared * scale / np.sqrt(np.bincount(text))[:, None]
                 targets = np.equal.outer(
                     np.array(rows["lang"], object), np.array(languages, object)
                 )
                 total += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    shares = sample.select("lang", "text").coalesce(_TRAINING_TASKS)
+    tasks = min(_TRAINING_TASKS, 1 + _COLLECTED_BYTES // (8 * math.prod(shape)))
+    shares = sample.select("lang", "text").coalesce(tasks)
     totals = shares.mapInArrow(accumulate, "total binary").collect()
     return np.hsplit(sum(np.frombuffer(total).reshape(shape) for (total,) in totals), [len(scale)])
 
 
+def _folded(
+    languages: tuple[str, ...],
+    longest: int,
+    landmark: np.ndarray,
+    ngram: np.ndarray,
+    coefficients: np.ndarray,
+) -> LanguageModel:
+    """The model for the pairs of ``landmark`` and ``ngram``, with as many weights as fit."""
+    ngrams, place, spread = np.unique(ngram, return_inverse=True, return_counts=True)
+    common = np.zeros(len(ngrams), bool)
+    common[np.argsort(-spread, kind="stable")[: _WEIGHT_BYTES // 4 // coefficients.shape[1]]] = True
+    sums = (np.bincount(place, own[landmark])[common].astype(np.float32) for own in coefficients.T)
+    weights = np.stack(list(sums), axis=1)
+    rare = SetIndex(landmark[~common[place]], ngram[~common[place]], len(coefficients))
+    return LanguageModel(languages, longest, ngrams[common], weights, rare, coefficients)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judging by each whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` with score 0, and a tie goes to the language
-    that sorts first. Every row is answered, repeated ones alike, without a shuffle. Columns that
-    have one of the two names are replaced.
+    that sorts first. Every row is answered, repeated ones alike, without a shuffle, and an empty
+    table stays empty. Columns that have one of the two names are replaced.
     """
     result_type = "lang_pred string, score double"
     return with_fields(

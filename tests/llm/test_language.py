@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tracemalloc
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -40,11 +41,11 @@ def test_ngrams_are_counted_once_however_a_text_is_segmented(monkeypatch):
     assert np.bincount(ngram_sets(texts, 4)[0]).tolist() == [len(_ngrams(text)) for text in texts]
 
 
-@pytest.mark.parametrize("count, block_ngrams", [(15, 1 << 14), (70, 50)])
+@pytest.mark.parametrize("count, weight_bytes", [(15, 1 << 25), (70, 600)])
 def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(
-    spark, monkeypatch, count, block_ngrams
+    spark, monkeypatch, count, weight_bytes
 ):
-    monkeypatch.setattr(language, "_BLOCK_NGRAMS", block_ngrams)
+    monkeypatch.setattr(language, "_WEIGHT_BYTES", weight_bytes)
     rows, others = _labelled(count, 1), [text for _, text, _ in _labelled(5, 2)]
     fitted = fit_language_model(documents(spark, rows), ridge=0.1)
 
@@ -54,7 +55,7 @@ def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(
 
     targets = np.array([[lang == known for known in fitted.languages] for *_, lang in rows])
     dual = np.linalg.solve(kernel([text for _, text, _ in rows]) + 0.1 * np.eye(count), targets)
-    outputs = fitted.spectrum.product(others, fitted.weights)
+    outputs = fitted.outputs(others)
     assert outputs == pytest.approx(kernel(others) @ dual, abs=0.01)
 
 
@@ -87,11 +88,33 @@ def test_a_large_alphabet_is_learned_in_less_than_a_byte_per_ngram_and_landmark(
         peak = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert peak < 384 * len(fitted.spectrum.ngrams)
+    assert peak < 384 * len(fitted.ngrams)
     unseen = by_id(identify_language(documents(spark, rows[400:]), fitted))
     assert all(row["lang_pred"] == row["lang"] for row in unseen)
 
 
+def test_each_of_200_languages_is_recognised_however_few_its_texts(spark):
+    random = Random(6)
+
+    def row(number: int) -> tuple:
+        letters = [chr(0x4E00 + 12 * number + n) for n in range(12)]
+        words = ("".join(random.choices(letters, k=random.randint(2, 6))) for _ in range(30))
+        return number, " ".join(words), f"x{number:03d}"
+
+    labelled = documents(spark, [row(n) for n in range(200) for _ in range(3 if n % 9 else 60)])
+    unseen = documents(spark, map(row, range(200)))
+    judged = by_id(identify_language(unseen, fit_language_model(labelled)))
+    assert all(row["lang_pred"] == row["lang"] and row["score"] > 0.5 for row in judged)
+    for max_model_bytes in (10_000, 1_000_000):
+        with pytest.raises(ValueError, match="max_model_bytes"):
+            fit_language_model(labelled, max_model_bytes=max_model_bytes)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    tied = replace(model, weights=np.ones_like(model.weights) * [0, 1, 1])
+    assert tied.predict(["kalo"])[0]["lang_pred"].as_py() == "bb"
+
+
 def test_order_and_repeats_do_not_change_the_model(spark):
     rows = _labelled(60, 4)
     one = fit_language_model(documents(spark, rows), 10, landmarks=9)
