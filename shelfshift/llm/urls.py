@@ -81,10 +81,12 @@ def pattern_rules(rows: DataFrame) -> DataFrame:
     either end. Case from A to Z is ignored. Incomplete rows are ignored as in :func:`site_rules`.
     """
     regex = _escaped(F.col("pattern"))
-    regex = F.replace(regex, F.lit(r"\*"), F.lit(".*?"))
-    regex = F.replace(regex, F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|\A|\z)"))
-    tokens = _whole_tokens(F.col("pattern"))
-    return _rules(rows, PATTERN, F.col("pattern"), F.concat(F.lit("(?is)"), regex), tokens)
+    # Each stretch between stars takes its earliest place and is never tried again, which loses no
+    # match and keeps the time linear in the URL.
+    regex = F.replace(regex, F.lit(r"\*"), F.lit(")(?>.*?"))
+    regex = F.replace(regex, F.lit(r"\^"), F.lit(r"(?:\A|[^a-z0-9]|\z)"))
+    regex = F.concat(F.lit(r"(?is)\A(?>.*?"), regex, F.lit(")"))
+    return _rules(rows, PATTERN, F.col("pattern"), regex, _whole_tokens(F.col("pattern")))
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     Site rules beat patterns, then the longest rule wins, then a block, then the rule that sorts
     last. Without a fitting rule the verdict is ``default``. A URL that is null or lacks ``://`` has
     an empty host and path. Every row is answered, repeated ones alike; equal addresses are judged
-    once. Columns that have one of the five names are replaced.
+    once, at any length. An empty table stays empty, and columns that have one of the five names are
+    replaced.
     """
     url = F.col("row.url")
     rows = pages.select(F.struct("*").alias("row")).withColumn("address", _address(url))

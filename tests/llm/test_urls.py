@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from random import Random
 
 import pytest
@@ -17,6 +18,7 @@ SITES = [
     *SITE_RULES, ("block", "a.org", "/pri"), ("allow", "a.org", "/pri"), ("block", "b.org", "")
 ]
 PATTERNS = [("block", "^ads^"), ("allow", "^ads^*free"), ("block", "track"), ("block", "?x=(1)^")]
+PATTERNS += [("block", "^*/e*n*^"), ("allow", "**e*e^*.net*")]
 
 
 def _rules(spark):
@@ -39,7 +41,9 @@ def _by_every_rule(url: str | None) -> tuple:
     ]
     for action, pattern in PATTERNS:
         regex = re.escape(pattern).replace(r"\*", ".*").replace(r"\^", "[^a-z0-9]")
-        if re.search(regex, lower_ascii(f" {host}{path}{query} "), re.DOTALL):
+        address = lower_ascii(f" {host}{path}{query} ")
+        has_literals = all(literal in address for literal in re.split("[*^]", pattern))
+        if has_literals and re.search(regex, address, re.DOTALL):
             fitting.append((False, len(pattern), action, pattern))
     *_, verdict, rule = max(fitting, default=("allow", None))
     return url, host, path, rule, verdict
@@ -74,6 +78,15 @@ def test_verdicts_equal_trying_every_rule(spark, monkeypatch, broadcast_bytes):
     assert_same_rows(judged.drop("token", "rule_kind"), map(_by_every_rule, urls))
 
 
+def test_a_long_url_against_several_stars_takes_linear_time(spark):
+    rules = spark.createDataFrame([("block", "^cheap^*cheap*/*pills^")], ["action", "pattern"])
+    url = "concat('http://a.test/', repeat('cheap/', 200000), repeat('pills', int(id))) AS url"
+    start = time.monotonic()
+    judged = judge_urls(spark.range(2).selectExpr("id", url), pattern_rules(rules))
+    assert_same_rows(judged.select("id", "verdict"), [(0, "allow"), (1, "block")])
+    assert time.monotonic() - start < 30
+
+
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     tokens = spark.createDataFrame(
         zip(["com"] * 3 + ["example"] * 2 + ["en", "a", "org"] * 4), ["token"]
