@@ -7,16 +7,18 @@ The index has three tables:
 - ``counts`` has each key's number of documents and its ``owner``, the largest of their ids;
 - ``filters`` holds the common keys in cuckoo filters, one per shard.
 
-Adding or removing documents recounts only the keys that they touch, and inserts into or deletes
-from the filters those that became or ceased to be common. When texts are cleaned, the filters pass
-nearly all other lines on the spot, and only the rest are shuffled to meet the exact counts.
+The tables come in layers, of which the newest to have a row decides. Adding or removing documents
+writes a layer with only their references, the counts of their keys, and the filters in which a key
+became or ceased to be common. Layers of like size are merged. When texts are cleaned, their lines
+first meet the filter of their shard, and only the few that it lets through meet the exact counts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,16 @@ from pyspark.sql import functions as F
 
 from shelfshift.llm.cuckoo import CuckooFilter, FilterFullError
 from shelfshift.llm.text import map_texts, or_empty, struct_array
-from shelfshift.operators.joins import broadcast_if_small, lookup
-from shelfshift.session import Workspace, measured, scratch_table
+from shelfshift.operators.joins import broadcast_if_small, lookup, stack
+from shelfshift.session import Workspace, measured, scratch_table, task_count
 from shelfshift.sources.outputs import Output
 
-MAX_FILTER_BYTES = 128 << 20
-
 # The first half of a key picks its shard, and the second is what that shard's filter holds.
 _KEY = ["high", "low"]
-_TABLES = ("references", "counts", "filters")
-_SETTINGS = ("min_chars", "min_docs", "shard_keys", "shards")
+_TABLE_KEYS = {"references": [*_KEY, "doc_id"], "counts": _KEY, "filters": ["shards", "shard"]}
+_SETTINGS = ("min_chars", "min_docs", "shard_keys", "shards", "common")
 _MIN_SHARDS = 16
+_PROBES_PER_TASK = 1_000_000
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -88,21 +89,54 @@ def _updated_filter(key: tuple, keys: pa.Table, stored: pa.Table) -> pa.Table:
     return pa.table({"shard": [key[0].as_py()], "slots": [cuckoo.to_bytes()]})
 
 
+def _suspects(lines: pa.Table, stored: pa.Table) -> pa.Table:
+    """Those of a shard's lines that its filter may hold."""
+    if not (lines.num_rows and stored.num_rows):
+        return lines.slice(0, 0)
+    return lines.filter(CuckooFilter(stored["slots"][0].as_py()).contains(np.array(lines["low"])))
+
+
+class _Layer(NamedTuple):
+    """Rows of the three tables, and how many of them are references."""
+
+    tables: dict[str, DataFrame]
+    size: int
+
+
+def _newest(layers: Sequence[_Layer], name: str, among: DataFrame | None = None) -> DataFrame:
+    """A table's deciding rows, or only those that match one of the distinct rows ``among``."""
+    parts = [layer.tables[name].withColumn("age", F.lit(-n)) for n, layer in enumerate(layers)]
+    rows = stack(parts) if among is None else lookup(stack(parts), among, among.columns, "semi")
+    if len(layers) > 1:
+        newest = F.min_by(F.struct("*"), "age").alias("row")
+        rows = rows.groupBy(*_TABLE_KEYS[name]).agg(newest).select("row.*")
+    return rows.drop("age")
+
+
+def _merged(layers: tuple[_Layer, ...], keep: Keep) -> tuple[_Layer, ...]:
+    """Merge the oldest layer that the later ones outweigh with all of those."""
+    for place, layer in enumerate(layers[:-1]):
+        size = sum(later.size for later in layers[place:])
+        if 2 * layer.size <= size:
+            tables = {name: keep(_newest(layers[place:], name)) for name in _TABLE_KEYS}
+            return (*layers[:place], _Layer(tables, size))
+    return layers
+
+
 @dataclass(frozen=True)
 class LineIndex:
-    """The lines of a set of documents. A key is common once ``min_docs`` documents hold it.
+    """The lines of a set of documents. A key is ``common`` once ``min_docs`` documents hold it.
 
     An index never changes; :meth:`add` and :meth:`remove` return a new one. Rows that share an id
     are one document, so adding a row twice does no harm. Rows without an id are not indexed.
     """
 
-    references: DataFrame
-    counts: DataFrame
-    filters: DataFrame
+    layers: tuple[_Layer, ...]
     min_chars: int
     min_docs: int
     shard_keys: int
-    shards: int
+    shards: int = 0
+    common: int = 0
 
     @classmethod
     def build(
@@ -118,89 +152,107 @@ class LineIndex:
         The number of shards doubles whenever they hold more than ``shard_keys`` keys on average.
         ``keep`` stores the index's tables.
         """
-        references = keep(_references(docs, min_chars))
-        counts = _counted(references)
-        no_filters = docs.sparkSession.range(0).selectExpr("id AS shard", "X'' AS slots")
-        empty = cls(references, counts.limit(0), no_filters, min_chars, min_docs, shard_keys, 0)
-        return empty._with(references, counts, keep)
+        references = _references(docs, min_chars).withColumn("held", F.lit(True))
+        references, size = measured(keep, references, F.count("*"))
+        counts = _counted(references).withColumn("before", F.lit(0).cast("long"))
+        return cls((), min_chars, min_docs, shard_keys)._with(references, size, counts, keep)
+
+    def references(self, among: DataFrame | None = None) -> DataFrame:
+        return _newest(self.layers, "references", among).filter("held")
+
+    def counts(self, among: DataFrame | None = None) -> DataFrame:
+        return _newest(self.layers, "counts", among).filter("docs > 0")
+
+    def filters(self, among: DataFrame | None = None) -> DataFrame:
+        return _newest(self.layers, "filters", among).filter(F.col("shards") == self.shards)
 
     def add(self, docs: DataFrame) -> LineIndex:
         """The index with the lines of ``docs`` as well. To replace a document, remove it first."""
-        new = _references(docs, self.min_chars).join(self.references, [*_KEY, "doc_id"], "anti")
-        new = scratch_table(new)
-        counts = self.counts.union(_counted(new)).groupBy(*_KEY)
-        counts = counts.agg(F.sum("docs").alias("docs"), F.max("owner").alias("owner"))
-        return self._with(self.references.union(new), counts)
+        known = self.references(scratch_table(docs.select("doc_id").distinct()))
+        new = _references(docs, self.min_chars).join(known, _TABLE_KEYS["references"], "anti")
+        new, size = measured(scratch_table, new.withColumn("held", F.lit(True)), F.count("*"))
+        old = self.counts(new.select(*_KEY).distinct()).withColumn("before", F.col("docs"))
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("docs", "before"))
+        by_key = stack([old, _counted(new)]).groupBy(*_KEY)
+        return self._with(new, size, by_key.agg(*sums, F.max("owner").alias("owner")))
 
     def remove(self, docs: DataFrame) -> LineIndex:
         """The index as if no document with a ``doc_id`` in ``docs`` had ever been added."""
-        ids = docs.select("doc_id").distinct()
-        references = scratch_table(lookup(self.references, ids, "doc_id", "anti"))
-        touched = lookup(self.references, ids, "doc_id", "semi").select(*_KEY)
-        touched = scratch_table(touched.distinct())
-        recounted = _counted(lookup(references, touched, _KEY, "semi"))
-        return self._with(references, self.counts.join(touched, _KEY, "anti").union(recounted))
+        ids = scratch_table(docs.select("doc_id").distinct())
+        gone = self.references(ids).withColumn("held", F.lit(False))
+        gone, size = measured(scratch_table, gone, F.count("*"))
+        losses = gone.groupBy(*_KEY).count()
+        staying = _counted(lookup(self.references(losses.drop("count")), ids, "doc_id", "anti"))
+        counts = losses.join(staying, _KEY, "left").fillna(0, ["docs"])
+        return self._with(gone, size, counts.withColumn("before", F.expr("docs + count")))
 
     def _with(
-        self, references: DataFrame, counts: DataFrame, keep: Keep = scratch_table
+        self, references: DataFrame, size: int, counts: DataFrame, keep: Keep = scratch_table
     ) -> LineIndex:
-        is_common = F.col("docs") >= self.min_docs
-        counts, common = measured(keep, counts, F.count_if(is_common))
+        """Add a layer. ``counts`` are those of the touched keys, each with its count ``before``."""
+        before, now = (F.col(name) >= self.min_docs for name in ("before", "docs"))
+        counts, gained = measured(keep, counts, F.count_if(now) - F.count_if(before))
+        common = self.common + gained
         shards = max(self.shards, _MIN_SHARDS, 1 << (common // self.shard_keys).bit_length())
-        before, now = (
-            table.filter(is_common).select(*_KEY, F.lit(True).alias(name))
-            for table, name in ((self.counts, "before"), (counts, "now"))
-        )
-        keys = now.join(before, _KEY, "full").fillna(False)
-        keys = keys.withColumn("shard", F.pmod("high", shards))
-        stored = self.filters if shards == self.shards else self.filters.limit(0)
-        filters = (
-            keys.groupBy("shard")
-            .cogroup(stored.groupBy("shard"))
-            .applyInArrow(_updated_filter, "shard long, slots binary")
-        )
-        return replace(
-            self,
-            references=references,
-            counts=counts,
-            filters=keep(filters),
-            shards=shards,
-        )
+        tables = {"references": references, "counts": counts.select(*_KEY, "docs", "owner")}
+
+        shard = F.pmod("high", F.lit(shards)).alias("shard")
+        keys = counts.filter(before | now)
+        stored = references.sparkSession.range(0).selectExpr("id AS shard", "X'' AS slots")
+        if self.layers:
+            untouched = self.counts().filter(now).join(counts, _KEY, "anti")
+            keys = stack([keys, untouched.withColumn("before", F.col("docs"))])
+        keys = keys.select(shard, "low", before.alias("before"), now.alias("now"))
+        if shards == self.shards:
+            touched = keep(counts.filter(before != now).select(shard).distinct())
+            keys, stored = lookup(keys, touched, "shard", "semi"), self.filters(touched)
+        filters = keys.groupBy("shard").cogroup(stored.groupBy("shard"))
+        filters = filters.applyInArrow(_updated_filter, "shard long, slots binary")
+        tables["filters"] = keep(filters.withColumn("shards", F.lit(shards)))
+        layers = _merged((*self.layers, _Layer(tables, size)), keep)
+        return replace(self, layers=layers, shards=shards, common=common)
 
     def save(self, folder: str | os.PathLike) -> None:
-        """Publish the index as the next version in ``folder``."""
-        spark = self.counts.sparkSession
-        settings = spark.range(1).select(*(F.lit(getattr(self, n)).alias(n) for n in _SETTINGS))
-        tables = {name: getattr(self, name) for name in _TABLES}
-        Output(spark, folder).publish({**tables, "settings": settings})
+        """Publish the whole index, as a single layer, as the next version in ``folder``."""
+        tables = {name: getattr(self, name)() for name in _TABLE_KEYS}
+        settings = {name: getattr(self, name) for name in _SETTINGS}
+        settings["size"] = sum(layer.size for layer in self.layers)
+        spark = tables["counts"].sparkSession
+        row = spark.range(1).select(*(F.lit(value).alias(name) for name, value in settings.items()))
+        Output(spark, folder).publish({**tables, "settings": row})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str | os.PathLike) -> LineIndex:
         """The index that was saved in ``folder`` last."""
         output = Output(spark, folder)
-        return cls(*map(output.read, _TABLES), **output.read("settings").first().asDict())
+        settings = output.read("settings").first().asDict()
+        layer = _Layer({name: output.read(name) for name in _TABLE_KEYS}, settings.pop("size"))
+        return cls((layer,), **settings)
 
-    def clean(self, docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    def clean(self, docs: DataFrame) -> DataFrame:
         """Drop from each ``text`` the lines with a common key, unless the document is its owner.
 
         Adds ``n_lines``, counted before dropping, and ``n_dropped``, in place of any columns of
         those names. A null or empty text is one empty line and stays as it is; a text that loses
-        every line becomes empty. Every row is answered, repeated ones alike. A row without an id
-        owns nothing. The result does not read the index again.
+        every line becomes empty. Every row is answered, repeated ones alike, and an empty table
+        stays empty. A row without an id owns nothing. The result does not read the index again.
         """
         rows = docs.select(
             F.struct("*").alias("row"),
             F.struct(F.col("doc_id"), F.xxhash64("text").alias("hash")).alias("version"),
         )
-        probed = _keyed_lines("row.text", self.min_chars, self._may_be_common(max_filter_bytes))
-        suspects = rows.withColumn("lines", probed).select("version", F.inline("lines"))
-        drops = (
-            lookup(suspects, self.counts.filter(F.col("docs") >= self.min_docs), _KEY, "inner")
-            .filter("NOT version.doc_id <=> owner")
-            .groupBy("version")
-            .agg(F.collect_set("line").alias("dropped"))
-        )
-        drops, size = measured(scratch_table, drops, F.sum(96 + 4 * F.size("dropped")))
+        keyed = rows.withColumn("lines", _keyed_lines("row.text", self.min_chars))
+        with Workspace(docs.sparkSession) as work:
+            lines, count = work.counted(keyed.select("version", F.inline("lines")))
+            suspects = work.table(self._through_filters(lines, count, work))
+            counts = self.counts(suspects.select(*_KEY).distinct() if self.layers[1:] else None)
+            drops = (
+                lookup(suspects, counts.filter(F.col("docs") >= self.min_docs), _KEY, "inner")
+                .filter("NOT version.doc_id <=> owner")
+                .groupBy("version")
+                .agg(F.collect_set("line").alias("dropped"))
+            )
+            drops, size = measured(scratch_table, drops, F.sum(96 + 4 * F.size("dropped")))
 
         lines = F.split(or_empty("row.text"), "\n")
         joined = lookup(rows, broadcast_if_small(drops, size or 0), "version")
@@ -216,24 +268,23 @@ class LineIndex:
             row = row.withField(name, value)
         return joined.withColumn("lines", lines).select(row.alias("row")).select("row.*")
 
-    def _may_be_common(self, max_bytes: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A test for keys. Filters up to ``max_bytes`` are broadcast; other shards pass all."""
-        largest = self.filters.agg(F.max(F.length("slots"))).first()[0] or 1
-        shards, covered = self.shards, max_bytes // largest
-        sent = self.filters.filter(F.col("shard") < covered).collect()
-        filters = self.filters.sparkSession.sparkContext.broadcast(
-            {shard: bytes(slots) for shard, slots in sent}
-        )
-
-        def may_be_common(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-            shard_of = high % shards
-            passed = shard_of >= covered
-            for shard, slots in filters.value.items():
-                own = shard_of == shard
-                passed[own] = CuckooFilter(slots).contains(low[own])
-            return passed
+    def _through_filters(self, lines: DataFrame, count: int, work: Workspace) -> DataFrame:
+        """Those of ``count`` lines that may be common.
 
-        return may_be_common
+        A shard's lines are dealt to lanes, each with a copy of its filter. There are enough lanes
+        for what the shard really gets, even if one line makes up a large part of the corpus.
+        """
+        lines = lines.withColumn("shard", F.pmod("high", F.lit(self.shards)))
+        per_lane = min(_PROBES_PER_TASK, 1 + count // task_count(lines.sparkSession))
+        lanes = lines.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
+        lanes = broadcast_if_small(work.table(lanes), 16 * self.shards)
+        lane = F.pmod(F.xxhash64("version", "line"), "lanes").alias("lane")
+        dealt = lookup(lines, lanes, "shard").select(*lines.columns, lane)
+        copies = lookup(self.filters(), lanes, "shard", "inner").selectExpr(
+            "shard", "explode(sequence(0L, lanes - 1)) AS lane", "slots"
+        )
+        met = dealt.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+        return met.applyInArrow(_suspects, dealt.schema).drop("shard", "lane")
 
 
 def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfshift.llm.arrays import mix
 from shelfshift.llm.cuckoo import CuckooFilter, FilterFullError
 from shelfshift.llm.lines import LineIndex, drop_common_lines
-from tests.llm.support import ODD_TEXTS, documents, lower_ascii, numbered, prose
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, documents, lower_ascii, numbered, prose, without_broadcasts
+from tests.support import assert_same_rows, records
 
 
 def test_a_cuckoo_filter_finds_what_it_holds_and_forgets_what_is_removed():
@@ -58,18 +58,18 @@ def _corpus(seed: int, ids: range, line_count: int) -> list[tuple]:
     return [(n, "\n".join(line() for _ in range(random.randint(1, 12)))) for n in ids]
 
 
-def _assert_cleans(spark, index: LineIndex, rows: list[tuple], **options) -> None:
-    cleaned = index.clean(documents(spark, rows), **options)
+def _assert_cleans(spark, index: LineIndex, rows: list[tuple]) -> None:
+    cleaned = index.clean(documents(spark, rows))
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), _cleaned(rows))
 
 
-def test_cleaning_equals_plain_counting_however_many_filters_are_broadcast(spark):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_cleaning_equals_plain_counting(spark, shuffled):
     rows = _corpus(0, range(80), 150)
     rows += [*enumerate(ODD_TEXTS, 100), *rows[:3], (5, rows[6][1]), (None, rows[7][1])]
     rows.append((-1, "\n".join([rows[8][1]] * 10_000)))
-    index = LineIndex.build(documents(spark, rows))
-    for max_filter_bytes in (0, 200, 1 << 20):
-        _assert_cleans(spark, index, rows, max_filter_bytes=max_filter_bytes)
+    with without_broadcasts(spark, shuffled):
+        _assert_cleans(spark, LineIndex.build(documents(spark, rows)), rows)
 
 
 def test_documents_can_join_and_leave(spark, tmp_path):
@@ -81,9 +81,23 @@ def test_documents_can_join_and_leave(spark, tmp_path):
 
     undone = both.remove(documents(spark, late + [(999, None)]))
     _assert_cleans(spark, undone, early)
-    assert_same_rows(undone.counts, first.counts)
-    held = sum(np.count_nonzero(CuckooFilter(row.slots).slots) for row in undone.filters.collect())
-    assert held == first.counts.filter("docs >= 3").count()
+    assert_same_rows(undone.counts(), first.counts())
+    held = sum(np.count_nonzero(CuckooFilter(row.slots).slots) for row in records(undone.filters()))
+    assert held == undone.common == first.counts().filter("docs >= 3").count()
+
+
+def test_one_document_writes_only_its_own_part_of_the_index(spark):
+    rows = [(n, f"{prose(Random(n), 9)}\n{prose(Random(n // 3), 9, 'bb')}") for n in range(900)]
+    whole, one = LineIndex.build(documents(spark, rows)), documents(spark, rows[-1:])
+    without = whole.remove(one)
+    first, added = without.layers
+    assert first is whole.layers[0]
+    assert [table.count() for table in added.tables.values()] == [2, 2, 1]
+    _assert_cleans(spark, without, rows[:-1])
+
+    restored = without.add(one)
+    assert restored.layers[0] is first and len(restored.layers) == 2
+    _assert_cleans(spark, restored, rows)
 
 
 def test_shards_multiply_as_the_index_grows(spark):
