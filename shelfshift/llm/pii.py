@@ -7,37 +7,50 @@ what they miss, such as ``name [at] host [dot] org`` or a phone number without a
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfshift.llm.pii_examples import labelled_examples
+from shelfshift.llm.pii_examples import excerpts_of, labelled_examples
 from shelfshift.llm.pii_rules import KINDS, base_spans, is_valid
 from shelfshift.llm.spans import SPANS_TYPE, Span, span_lists
 from shelfshift.llm.tagger import SpanTagger, train_tagger
 from shelfshift.llm.text import map_texts
 
-_EXCERPT_CHARS = 120
-
 
 def fit_pii_tagger(
-    docs: DataFrame, max_excerpts: int = 1000, invented: int = 8000, seed: int = 0
+    docs: DataFrame,
+    max_texts: int = 8000,
+    max_excerpts: int = 1000,
+    excerpt_chars: int = 120,
+    invented: int = 8000,
+    seed: int = 0,
 ) -> SpanTagger:
-    """Train a tagger for a corpus without labels, from a sample of at most ``max_excerpts`` texts.
+    """Train a tagger for a corpus without labels.
 
-    A sampled text gives one excerpt of 120 characters, around its first digit or ``@`` if it has
-    any. ``pii_examples`` labels those and adds ``invented`` examples, so an empty corpus also gives
-    a working tagger. With hand-labelled spans, call ``tagger.train_tagger`` instead.
+    A sample of about ``max_texts`` whole texts is labelled by the base rules and cut into excerpts
+    of about ``excerpt_chars``. At most ``max_excerpts`` of them are learned from, half with spans
+    and half without, from anywhere in the texts. ``pii_examples`` adds ``invented`` examples, so an
+    empty corpus also gives a working tagger. With hand-labelled spans, call ``train_tagger``.
     """
-    luck = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5
-    start = F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - _EXCERPT_CHARS // 3, F.lit(1))
+
+    def cut(texts: list[str]) -> pa.Array:
+        kind = pa.list_(pa.struct([("excerpt", pa.string()), ("has_span", pa.bool_())]))
+        return pa.array([list(excerpts_of(text, excerpt_chars)) for text in texts], kind)
+
+    def luck(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column) / 2.0**64 + 0.5
+
+    lists = map_texts("text", cut, "array<struct<excerpt string, has_span boolean>>")
+    place = F.row_number().over(Window.partitionBy("has_span").orderBy(luck("excerpt")))
     sample = (
-        docs.filter(F.col("text").isNotNull() & (luck * docs.count() < 2 * max_excerpts))
-        .select(luck.alias("luck"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+        docs.filter(luck("text") * docs.count() < max_texts)
+        .select(lists.alias("excerpts"))
+        .select(F.inline("excerpts"))
         .distinct()
-        .orderBy("luck", "excerpt")
-        .take(max_excerpts)
+        .withColumn("place", place)
+        .filter(F.col("place") <= max_excerpts // 2)
     )
-    examples = labelled_examples([row.excerpt for row in sample], invented, seed)
+    examples = labelled_examples(sorted(row.excerpt for row in sample.collect()), invented, seed)
     return train_tagger(examples, KINDS, seed=seed)
 
 
@@ -46,14 +59,14 @@ def find_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     All spans of the base rules are there, marked as ``base``. One of the tagger's is added if it
     overlaps none of them, cuts no run of digits and passes its kind's check. A null or empty text
-    has no spans. Every row is answered, repeated ones alike, without a shuffle; a column called
-    ``spans`` is replaced.
+    has no spans. Every row is answered, repeated ones alike, without a shuffle, and an empty table
+    stays empty. A column called ``spans`` is replaced.
     """
 
     def scan(texts: list[str]) -> pa.Array:
         return span_lists(list(map(_with_base_spans, texts, tagger.tag(texts))))
 
-    return docs.withColumn("spans", map_texts("text", scan, SPANS_TYPE, max_bytes=1 << 21))
+    return docs.withColumn("spans", map_texts("text", scan, SPANS_TYPE, max_bytes=1 << 20))
 
 
 def _between_digits(text: str, place: int) -> bool:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from random import Random
 
 from shelfshift.llm.pii_rules import base_spans, luhn_sum
@@ -44,7 +44,9 @@ SHAPES = {
         "(DDD) DDD-DDDD",
         "DDD-DDD-DDDD",
         "DDD DDD DDDD",
-        "DD DD DD DD DD",
+        "DDD.DDD.DDDD",
+        "(0DD) DDDDDDDD",
+        "0D DD DD DD DD",
     ),
     None: (
         "DDDD-DD-DD",
@@ -55,6 +57,8 @@ SHAPES = {
         "DDDD",
         "DDDDDD",
         "$O,DDD.DD",
+        "O DDD DDD DDD",
+        "978-D-DD-DDDDDD-D",
         "DD:DD",
         "(DDDD)",
         "[O]",
@@ -80,8 +84,23 @@ def _is_fully_labelled(text: str, spans: list[Span]) -> bool:
     )
 
 
+def excerpts_of(text: str, length: int) -> Iterator[tuple[str, bool]]:
+    """Cut a whole text into excerpts, and say of each whether it holds a base span.
+
+    An excerpt grows, up to twice the ``length``, so as not to cut a span.
+    """
+    covered, start = bytearray(len(text) + 1), 0
+    for span in base_spans(text):
+        covered[span.start : span.end] = b"\1" * (span.end - span.start)
+    while start < len(text):
+        free = covered.find(0, min(start + length, len(text)), start + 2 * length)
+        end = free if free >= 0 else start + 2 * length
+        yield text[start:end], 1 in covered[start:end]
+        start = end
+
+
 def labelled_examples(
-    excerpts: Sequence[str], invented: int, seed: int = 0
+    excerpts: Sequence[str], invented: int, seed: int = 0, shapes: Mapping = SHAPES
 ) -> list[tuple[str, list[Span]]]:
     """The ``excerpts`` with their base spans, and ``invented`` examples built from their words."""
     random = Random(seed)
@@ -105,7 +124,7 @@ def labelled_examples(
     }
 
     def value_of(kind: str | None) -> str:
-        value = re.sub("[DOWTH]", lambda mark: fillers[mark[0]](), random.choice(SHAPES[kind]))
+        value = re.sub("[DOWTH]", lambda mark: fillers[mark[0]](), random.choice(shapes[kind]))
         if kind == "card":
             return value[:-1] + str(-luhn_sum(re.sub(r"\D", "", value) + "0") % 10)
         return value
@@ -117,7 +136,7 @@ def labelled_examples(
         )
         before += random.choice((" ", " ", ": ", "\n", ", ", " <")) if before else ""
         after = random.choice((" ", " ", ". ", ", ", "\n", "! ", "> ")) + after if after else ""
-        kinds = random.choices(list(SHAPES), k=2 if random.random() < _PAIRED_SHARE else 1)
+        kinds = random.choices(list(shapes), k=2 if random.random() < _PAIRED_SHARE else 1)
         values, spans, start = list(map(value_of, kinds)), [], len(before)
         for kind, value in zip(kinds, values):
             if kind:

@@ -20,6 +20,8 @@ KINDS = tuple(PATTERNS)
 
 # Each kind's pattern needs one of these characters.
 _NEEDED = {"email": "@", "ip": string.digits, "card": string.digits, "phone": "+"}
+# Book numbers, amounts in thousands, and lists of small numbers, which all look like phone numbers.
+_NO_PHONE = r"97[89](?:[ -]?[0-9]){10}|[1-9][0-9]{0,2}(?:[ .][0-9]{3})+|[1-9][0-9]?(?: [0-9]{1,2})+"
 _DISGUISE = r"(?i) ?[\[({](at|dot|[@.])[\])}] ?| ?(@) ?"
 
 
@@ -42,7 +44,8 @@ def is_valid(kind: str, found: str) -> bool:
     digits = regex.sub(r"[ ()+./-]", "", found)
     if kind == "card":
         return bool(regex.fullmatch(r"[0-9]{13,19}", digits)) and luhn_sum(digits) % 10 == 0
-    return bool(regex.fullmatch(r"[0-9]{9,15}", digits)) and digits != found
+    is_grouped = digits != found and not regex.fullmatch(_NO_PHONE, found)
+    return is_grouped and bool(regex.fullmatch(r"[0-9]{9,15}", digits))
 
 
 def base_spans(text: str) -> list[Span]:

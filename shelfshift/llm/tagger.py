@@ -1,7 +1,8 @@
 """A character-level bidirectional LSTM with a CRF on top, trained and run in NumPy.
 
 The network reads windows of fixed length. Arrays are laid out as (time, feature, window), so that
-one step of a whole batch of windows, in both directions, is a single matrix product.
+one step of a whole batch of windows, in both directions, is a single matrix product. The gates use
+the piecewise linear sigmoid and tanh, which some processors compute ten times faster.
 
 Tag 0 is "outside". Kind ``k`` has the tags ``2k + 1`` for a span's first character and ``2k + 2``
 for the rest.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,12 +21,14 @@ from shelfshift.llm.arrays import bounds_of, unfold
 from shelfshift.llm.spans import Span
 from shelfshift.llm.text import code_points
 
-WINDOW = 288
-MARGIN = 16
+WINDOW = 576
+OVERLAP = 96
 TRAINING_WINDOW = 64
 
 _OTHER, _PADDING = 128, 129
 _WINDOWS_PER_BATCH = 768
+_LEAD = 2
+_CERTAIN = 1e4
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -67,7 +71,7 @@ class SpanTagger:
         for step in range(steps):
             state[0, :width] = by_symbol.take(symbols[step], axis=0).T
             state[1, :width] = by_symbol.take(symbols[-1 - step], axis=0).T
-            np.tanh(np.matmul(self.recurrent, state, out=gates), out=gates)
+            np.matmul(self.recurrent, state, out=gates).clip(-1, 1, out=gates)
             sigmoids *= 0.5
             sigmoids += 0.5
             if tape is not None:
@@ -75,54 +79,78 @@ class SpanTagger:
             candidate *= enter
             cell *= keep
             cell += candidate
-            np.multiply(np.tanh(cell, out=candidate), show, out=hidden)
+            np.multiply(cell.clip(-1, 1, out=candidate), show, out=hidden)
             forward, backward = self.readout @ state[:, width:]
             scores[step] += forward
             scores[-1 - step] += backward
         return scores
 
-    def decode(self, emissions: np.ndarray) -> np.ndarray:
-        """The best tag sequence of each window, by the Viterbi algorithm."""
-        tags = np.zeros(emissions.shape[::2], np.int8)
-        # A tagged character changes two transitions at most. Where none gains from being tagged
-        # even then, "outside" throughout is the best sequence.
-        slack = 2 * (self.transitions.max() - self.transitions[0, 0])
-        doubtful = (emissions[:, 1:].max(axis=1) + slack > emissions[:, 0]).any(axis=0)
-        best = emissions.compress(doubtful, axis=2)
-        for step in range(1, len(best)):
-            best[step] += (best[step - 1][:, None] + self.transitions[:, :, None]).max(axis=0)
-        path = [best[-1].argmax(axis=0)]
-        for scores in best[-2::-1]:
-            path.append((scores + self.transitions[:, path[-1]]).argmax(axis=0))
-        tags[:, doubtful] = path[::-1]
+    def decode(self, scores: np.ndarray) -> np.ndarray:
+        """The best tags for ``scores`` by tag and place, with "outside" before and after them.
+
+        A run of tagged places must gain at least what it costs. Places that lie in no such run are
+        outside, which cuts the sequence into stretches that can be decoded independently.
+        """
+        moves = self.transitions - self.transitions[0, 0]
+        within = moves[1:, 1:].max(axis=0)
+        at_ends = (moves[0, 1:] - within).max() + moves[1:, 0].max()
+        gains = reduce(np.maximum, map(np.add, scores[1:], within)) - scores[0]
+        gained = np.zeros(len(gains) + 1)
+        np.cumsum(gains, dtype=float, out=gained[1:])
+        best = np.maximum.accumulate(gained[::-1])[-2::-1]
+        best -= np.minimum.accumulate(gained, out=gained)[:-1]
+        edges = np.flatnonzero(np.diff(best >= -at_ends, prepend=False, append=False))
+        return self._viterbi(scores, edges[0::2], edges[1::2] - edges[0::2])
+
+    def _viterbi(self, scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Decode all stretches side by side. With the longest first, those running are a prefix."""
+        order = np.argsort(-lengths)
+        starts, tags = starts[order], np.zeros(scores.shape[1], np.int8)
+        running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))).tolist()
+        best, choices = np.full((len(scores), len(starts)), -np.inf), []
+        best[0] = 0
+        for step, count in enumerate(running):
+            moves = best[:, None, :count] + self.transitions[:, :, None]
+            choices.append(moves.argmax(axis=0).astype(np.int8))
+            best[:, :count] = moves.max(axis=0) + scores[:, starts[:count] + step]
+        tag = (best + self.transitions[:, :1]).argmax(axis=0)
+        for step, count in reversed(list(enumerate(running))):
+            tags[starts[:count] + step] = tag[:count]
+            tag[:count] = choices[step][tag[:count], np.arange(count)]
         return tags
 
     def tag(self, texts: Sequence[str], window: int = WINDOW) -> list[list[Span]]:
         """The spans in each whole text.
 
-        Neighbouring windows share ``2 * MARGIN`` characters and are decoded separately. Their tags
-        are then reconciled over the whole text: each character is decided by the window that sees
-        more around it, and a span that one window begins and the next continues becomes one.
+        Neighbouring windows share ``OVERLAP`` characters. There the scores fade from one window to
+        the next, so that neither has a say near its edge. One best path is then found through the
+        whole text, with transitions scored across the seams like anywhere else.
         """
-        core = window - 2 * MARGIN
+        stride = window - OVERLAP
         lengths = np.array([len(text) for text in texts], np.int64)
-        counts = -(-lengths // core)
+        counts = -(-(_LEAD + lengths) // stride)
         owner, place = unfold(counts)
-        origins = bounds_of(counts * core + 2 * MARGIN)
+        origins = bounds_of(counts * stride + OVERLAP)
         padded = np.full(origins[-1] + window, _PADDING, np.uint8)
         pieces = np.split(_symbols("".join(texts)), bounds_of(lengths)[1:-1])
-        for origin, piece in zip(origins + MARGIN, pieces):
+        for origin, piece in zip(origins + _LEAD, pieces):
             padded[origin : origin + len(piece)] = piece
 
         every_window = np.lib.stride_tricks.sliding_window_view(padded, window)
-        tags = np.zeros((len(owner), core), np.int8)
+        fading = np.linspace(2.5, -1.5, OVERLAP, dtype=np.float32).clip(0, 1)[:, None, None]
+        scores = np.empty((len(self.transitions), len(owner), stride), np.float32)
+        tail = np.zeros((OVERLAP, len(scores), 1), np.float32)
         for batch in np.array_split(np.arange(len(owner)), 1 + len(owner) // _WINDOWS_PER_BATCH):
-            symbols = every_window[origins[owner[batch]] + place[batch] * core]
-            decoded = self.decode(self.emissions(np.ascontiguousarray(symbols.T, np.intp)))
-            tags[batch] = decoded[MARGIN:-MARGIN].T
+            symbols = every_window[origins[owner[batch]] + place[batch] * stride]
+            emitted = self.emissions(np.ascontiguousarray(symbols.T, np.intp))
+            before = np.concatenate([tail, emitted[stride:]], axis=2)
+            before, tail = before[:, :, :-1], before[:, :, -1:]
+            emitted[:OVERLAP] += (before - emitted[:OVERLAP]) * (fading * (place[batch] > 0))
+            emitted[:, 0][symbols.T == _PADDING] = _CERTAIN
+            scores[:, batch] = emitted[:stride].transpose(1, 2, 0)
 
-        starts, flat = bounds_of(counts * core), tags.reshape(-1)
-        return [self._spans(flat[start : start + length]) for start, length in zip(starts, lengths)]
+        tags, starts = self.decode(scores.reshape(len(scores), -1)), bounds_of(counts * stride)
+        return [self._spans(tags[at : at + size]) for at, size in zip(starts + _LEAD, lengths)]
 
     def _spans(self, tags: np.ndarray) -> list[Span]:
         if not tags.any():
@@ -140,7 +168,7 @@ def train_tagger(
     kinds: Sequence[str],
     hidden_size: int = 12,
     embedding_size: int = 7,
-    steps: int = 400,
+    steps: int = 700,
     batch_size: int = 48,
     learning_rate: float = 0.03,
     seed: int = 0,
@@ -205,7 +233,7 @@ def loss_and_gradients(
     width = len(tagger.embedding)
     states, gates, cells_before = map(np.stack, zip(*tape))
     enter, keep, show, candidate = np.split(gates, 4, axis=2)
-    squashed = np.tanh(keep * cells_before + enter * candidate)
+    squashed = (keep * cells_before + enter * candidate).clip(-1, 1)
     outputs = np.concatenate([show * squashed, states[:, :, -1:]], axis=2)
     to_scores = np.stack([to_scores, to_scores[::-1]], axis=1)
     to_hiddens = tagger.readout[:, :, :-1].swapaxes(1, 2) @ to_scores
@@ -213,14 +241,14 @@ def loss_and_gradients(
     # How each gate's input moves the new cell or, for the output gate, the new hidden state.
     slopes = np.stack(
         [
-            2 * enter * (1 - enter) * candidate,
-            2 * keep * (1 - keep) * cells_before,
-            2 * show * (1 - show) * squashed,
-            (1 - candidate**2) * enter,
+            _unclipped(2 * enter - 1) * candidate / 2,
+            _unclipped(2 * keep - 1) * cells_before / 2,
+            _unclipped(2 * show - 1) * squashed / 2,
+            _unclipped(candidate) * enter,
         ],
         axis=2,
     )
-    cell_slopes, transposed = show * (1 - squashed**2), tagger.recurrent.swapaxes(1, 2).copy()
+    cell_slopes, transposed = show * _unclipped(squashed), tagger.recurrent.swapaxes(1, 2).copy()
     to_gates, to_states = slopes.reshape(gates.shape), np.empty_like(states)
     to_cell = to_hidden = 0
     for step in reversed(range(len(states))):
@@ -240,6 +268,10 @@ def loss_and_gradients(
     return loss / count, [gradient / count for gradient in gradients]
 
 
+def _unclipped(values: np.ndarray) -> np.ndarray:
+    return np.abs(values) < 1
+
+
 def _crf(
     emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
