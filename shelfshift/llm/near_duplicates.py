@@ -155,7 +155,7 @@ class _Search:
             .filter(F.col("place") <= _HUBS_TRIED)
             .selectExpr("hub.id AS a", "id AS b")
         )
-        to_hubs = _with_values(to_hubs, self.sketches)
+        to_hubs = self._with_values(self.work.table(to_hubs), self.sketches)
         hub_links = self._confirmed(to_hubs.filter(_may_link("of_a", "of_b", self.linking)))
 
         labels = self.work.table(connected_components(hub_links, self.linking.edges_per_task))
@@ -175,9 +175,28 @@ class _Search:
         pairs, count = self.work.counted(pairs.select("a", "b").distinct())
         if not count:
             return pairs
-        linked = _with_values(pairs, self.texts).filter(_is_link("of_a", "of_b", self.linking))
+        linked = self._with_values(pairs, self.texts).filter(_is_link("of_a", "of_b", self.linking))
         return self.work.table(linked.select("a", "b"))
 
+    def _with_values(self, pairs: DataFrame, values: DataFrame) -> DataFrame:
+        """Add the ``value`` of both ends of each pair, as ``of_a`` and ``of_b``.
+
+        The pairs of a hub are dealt to lanes, and each lane gets a copy of its value.
+        """
+        lanes = F.ceil(F.count("*") / self.linking.tile_rows).alias("lanes")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        hubs, count = self.work.counted(ends.groupBy("id").agg(lanes).filter("lanes > 1"))
+        hubs = broadcast_if_small(hubs, count * _ID_BYTES)
+        copies = lookup(values, hubs, "id").selectExpr(
+            "id", "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane", "value"
+        )
+        for end in ("a", "b"):
+            lane = F.expr("pmod(xxhash64(a, b), coalesce(lanes, 1)) AS lane")
+            laned = lookup(pairs, hubs, {end: "id"}).select(*pairs.columns, lane)
+            pairs = lookup(laned, copies, {end: "id", "lane": "lane"}, "inner")
+            pairs = pairs.drop("lane").withColumnRenamed("value", f"of_{end}")
+        return pairs
+
     def _unsettled(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members of buckets with several labels, and how many of them are in crowded buckets.
 
@@ -277,13 +296,6 @@ def _reaches(intersection, union, threshold: Fraction):
     return intersection * threshold.denominator >= union * threshold.numerator
 
 
-def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the ``value`` of both ends of each pair, as ``of_a`` and ``of_b``."""
-    for end in ("a", "b"):
-        pairs = lookup(pairs, values.withColumnRenamed("value", f"of_{end}"), {end: "id"}, "inner")
-    return pairs
-
-
 def _sketch(text: str, linking: Linking) -> Column:
     def compute(texts: list[str]) -> pa.StructArray:
         hashes, bounds = shingle_sets(texts, linking.shingle_words)

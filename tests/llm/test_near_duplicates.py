@@ -13,7 +13,7 @@ from shelfshift.llm import near_duplicates
 from shelfshift.llm.arrays import bounds_of, mix
 from shelfshift.llm.near_duplicates import Linking, drop_near_duplicates, near_duplicate_groups
 from shelfshift.llm.setsketch import SetSketch
-from tests.llm.support import ODD_TEXTS, documents, numbered, prose, shingles_of
+from tests.llm.support import ODD_TEXTS, documents, numbered, prose, shingles_of, without_broadcasts
 from tests.support import assert_same_rows
 
 SKETCH = SetSketch()
@@ -82,11 +82,12 @@ def _corpus(seed: int) -> list[tuple]:
 @pytest.mark.parametrize(
     "linking",
     [Linking(), Linking(max_outsiders=0, tile_rows=4, edges_per_task=20)],
-    ids=["usual", "all buckets crowded"],
+    ids=["usual", "all buckets crowded, all joins shuffled"],
 )
 def test_groups_equal_those_of_comparing_all_pairs(spark, linking):
     rows = _corpus(linking.tile_rows)
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), linking), _groups(rows))
+    with without_broadcasts(spark, linking != Linking()):
+        assert_same_rows(near_duplicate_groups(documents(spark, rows), linking), _groups(rows))
 
 
 def test_large_families_and_shared_passages_cost_linear_work(spark, monkeypatch):
