@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.llm import mixing, urls, whitening
+from shelfshift.llm.fingerprints import OnePermutationMinHash
 from shelfshift.llm.jaccard_join import jaccard_groups
 from shelfshift.llm.language import fit_language_model, identify_language
 from shelfshift.llm.lines import drop_common_lines
@@ -23,6 +24,7 @@ from shelfshift.llm.pii import find_pii, fit_pii_tagger
 from shelfshift.llm.pii_rules import KINDS
 from shelfshift.llm.repetition import judge_repetition
 from shelfshift.llm.secret_scan import BASE_RULES, find_secrets
+from shelfshift.llm.successors import with_next
 from shelfshift.llm.text import or_empty
 from shelfshift.llm.tokens import tokenize_into_pieces, tokenizer_file
 from shelfshift.session import scratch_table
@@ -30,6 +32,8 @@ from shelfshift.sources.tables import table_pattern
 
 Folder = str | os.PathLike
 
+MINHASH = OnePermutationMinHash()
+
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
@@ -95,6 +99,26 @@ def language_report(spark: SparkSession, folder: Folder) -> DataFrame:
     return predicted.drop("text")
 
 
+def fingerprinted_neighbours(docs: DataFrame) -> DataFrame:
+    """Each document as ``row`` and its successor as ``next``, with id, text and fingerprint."""
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    return with_next(texts.withColumn("fingerprint", MINHASH.fingerprint("text")))
+
+
+def revision_report(neighbours: DataFrame) -> DataFrame:
+    """How like each of :func:`fingerprinted_neighbours` is to its ``edited`` text and the next."""
+    revised = neighbours.withColumn("edited_fingerprint", MINHASH.fingerprint("edited"))
+    return revised.select(
+        "row.doc_id",
+        F.length("row.text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "row.fingerprint",
+        "edited_fingerprint",
+        MINHASH.likeness("row.fingerprint", "edited_fingerprint").alias("near_edited"),
+        MINHASH.likeness("row.fingerprint", "next.fingerprint").alias("near_next"),
+    )
+
+
 def source_mix_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's size, its source's size and target, and the words the mix takes of it."""
     sized, mixture = fit_source_mix(read(spark, folder, "documents"))

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfshift.llm.fingerprints import OnePermutationMinHash
+from shelfshift.llm.queries import fingerprinted_neighbours, revision_report
 from tests.llm.support import ODD_TEXTS, documents, jaccard, numbered, prose, shingles_of
+from tests.support import assert_same_rows, records
 
 
 def _likeness(spark, minhash, pairs) -> list[float]:
@@ -57,3 +59,27 @@ def test_empty_tables_and_null_fingerprints(spark):
     assert numbered(spark, []).select(minhash.fingerprint("text")).collect() == []
     unknown = minhash.likeness(F.lit(None).cast("string"), F.lit("1" * 256))
     assert spark.range(1).select(unknown).first()[0] is None
+
+
+@pytest.mark.parametrize("count", [0, 1, 300])
+def test_successors_equal_those_of_a_sorted_list_with_ties_and_nulls(spark, count):
+    random = Random(count)
+    ids = [None, 7, 7, -(2**63), 2**63 - 1, *range(100)]
+    rows = [(random.choice(ids), random.choice([None, prose(random, 3)])) for _ in range(count)]
+    ordered = [(doc_id, text or "") for doc_id, text in rows]
+    ordered.sort(key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+    found = fingerprinted_neighbours(documents(spark, rows).withColumn("next", F.lit(0)))
+    assert_same_rows(
+        found.selectExpr("row.doc_id", "row.text", "next.doc_id AS id", "next.text AS other"),
+        [row + following for row, following in zip(ordered, ordered[1:] + ordered[:1])],
+    )
+
+
+def test_the_revision_report_estimates_both_similarities(spark):
+    words = prose(Random(7), 400).split()
+    texts = [" ".join(words[20 * n : 20 * n + 200]) for n in range(10)]
+    neighbours = fingerprinted_neighbours(numbered(spark, texts))
+    for row in records(revision_report(neighbours.selectExpr("*", "left(row.text, 900) edited"))):
+        text, following = texts[row.doc_id], texts[row.doc_id - 1]
+        for estimate, other in ((row.near_edited, text[:900]), (row.near_next, following)):
+            assert abs(estimate - jaccard(shingles_of(text), shingles_of(other))) < 0.12
