@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict, deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,13 +64,19 @@ def pack_lengths(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return sequences
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    shard_pieces: int = SHARD_PIECES,
+    keep: Callable[..., DataFrame] = scratch_table,
+) -> DataFrame:
     """Add to each row a ``sequence_id`` and its ``offset`` there, by the row's ``length``.
 
     No sequence exceeds ``capacity``, and its pieces follow each other from 0 without gaps. Repeated
     rows are packed separately, a null length counts as 0, and one outside 0 to ``capacity`` is an
     error. Among equal lengths the order of the input decides. Other columns are carried along but
-    do not pass through the packing tasks; those that have one of the two names are replaced.
+    do not pass through the packing tasks; those that have one of the two names are replaced. An
+    empty table stays empty. ``keep`` stores the pieces, which the result reads.
     """
     length = F.coalesce("length", F.lit(0)).cast("long").alias("length")
     rows = pieces.drop("sequence_id", "offset").select(
@@ -78,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     )
     misfits = F.count_if(~F.col("length").between(0, capacity))
     rows, (count, misfits) = measured(
-        lambda frame: scratch_table(frame, compression="zstd"), rows, F.array(F.count("*"), misfits)
+        lambda frame: keep(frame, compression="zstd"), rows, F.array(F.count("*"), misfits)
     )
     if misfits:
         raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")

@@ -54,7 +54,7 @@ def judge_repetition(docs: DataFrame, limits: Mapping[str, float] = LIMITS) -> D
       failed.
 
     A null or empty text measures 0 throughout and is not kept. Every row is answered, repeated
-    ones alike, and columns that have one of these names are replaced.
+    ones alike, and an empty table stays empty. Columns that have one of these names are replaced.
     """
     counts = ", ".join(f"{name} long" for name in _COUNTS)
     shares = ", ".join(f"{name} double" for name in LIMITS)

@@ -68,7 +68,7 @@ def find_secrets(
     """Add ``spans``: what the rules find in each whole ``text``, by start and then in rule order.
 
     Spans of different rules may overlap. A null or empty text has none. Every row is answered,
-    repeated ones alike, and a column that is already called ``spans`` is replaced.
+    repeated ones alike, and an empty table stays empty. A column called ``spans`` is replaced.
     """
     planned = [(rule, trigram_query(rule.pattern)) for rule in rules]
 

@@ -2,6 +2,9 @@
 
 The approach is that of Cox, "Regular Expression Matching with a Trigram Index" (2012). Texts and
 patterns are both read as UTF-8 with A-Z lower-cased, so one index serves rules of either case.
+
+Patterns are taken apart by the standard library's own parser, ``re._parser``. It is private, has
+had that name since Python 3.11, and is tested here with 3.13.
 """
 
 from __future__ import annotations

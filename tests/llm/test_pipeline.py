@@ -8,11 +8,12 @@ from random import Random
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfshift.session import scratch_table, shared_folder
-from tests.llm.support import SYLLABLES, documents, prose, words_of
+from tests.llm.support import SYLLABLES, documents, numbered, prose, words_of
 from tests.support import records
 
 
@@ -24,6 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     planted += [(n, f"{banner}\n{prose(random, 50)}", "aa", None) for n in (110, 111, 112)]
     planted += [(120, clean[0][1] + " kalo", "aa", "s1"), (121, *clean[1][1:]), clean[2]]
     planted += [(130, prose(random, 5000), "aa", "s2"), (None, prose(random, 40), None, "s3")]
+    planted += [(n, *clean[3][1:]) for n in (-1, -2)]
     extras = {name: F.lit(7) for name in ("score", "n_dropped", "kept", "size", "row")}
     docs = documents(spark, clean + planted).withColumns({"n_chars": F.length("text"), **extras})
 
@@ -35,8 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     known, shortened, distinct, mixed, packed = results
 
     stayers = [*range(90), 110, 111, 112, 130, None]
-    assert Counter(row.doc_id for row in known) == Counter([*stayers, 120, 121, 2])
-    assert len(shortened) == len(known) and all(row.n_chars == len(row.text) for row in shortened)
+    assert Counter(row.doc_id for row in known) == Counter([*stayers, 120, 121, 2, -1, -2])
+    assert Counter(row.doc_id for row in shortened) == Counter([*stayers, 120, 121, 2])
+    assert all(row.n_chars == len(row.text) for row in shortened)
     assert [row.doc_id for row in shortened if banner in row.text] == [112]
     assert Counter(row.doc_id for row in distinct) == Counter(stayers)
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed))
@@ -52,5 +55,12 @@ def test_an_empty_corpus_passes_through_and_leaves_no_table_of_texts_or_lines(sp
     shared = Path(urlparse(shared_folder(spark)).path)
     before = set(shared.rglob("part-*.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-    left = [set(pq.read_schema(part).names) for part in {*shared.rglob("part-*.parquet")} - before]
+    tables = {part.parent: part for part in set(shared.rglob("part-*.parquet")) - before}
+    left = [set(pq.read_schema(part).names) for part in tables.values()]
+    assert sum("ids" in columns for columns in left) == 1
     assert left and not any(columns & {"text", "high", "slots"} for columns in left)
+
+
+def test_a_corpus_without_labels_is_an_error(spark):
+    with pytest.raises(ValueError, match="lang"):
+        corpus_pipeline.keep_known_languages(spark, numbered(spark, ["kalo mina"]), "unused")
