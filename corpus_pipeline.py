@@ -7,15 +7,24 @@ the last return the columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.llm.language import UNDETERMINED, fit_language_model, identify_language
+from shelfshift.llm.language import (
+    UNDETERMINED,
+    LanguageModel,
+    fit_language_model,
+    has_letter,
+    identify_language,
+)
 from shelfshift.llm.lines import drop_common_lines
 from shelfshift.llm.mixing import word_count
 from shelfshift.llm.near_duplicates import drop_near_duplicates
 from shelfshift.llm.packing import pack_pieces
 from shelfshift.llm.queries import SEQUENCE_TOKENS, fit_source_mix, read, sequence_pieces
+from shelfshift.llm.text import WORD
 from shelfshift.session import Workspace, scratch_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -26,12 +35,19 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not clearly in a learned language.
 
-    The model learns from the documents that have a ``lang``. If none has, all are dropped.
+    Without a ``model``, one is learned from the documents that have a ``lang``. If there are texts
+    but nothing to learn from, that is an error. Repeated rows fare alike, a text of any length is
+    judged whole, an empty table stays empty, and other columns pass through under any name.
     """
-    judged = identify_language(_wrapped(docs), fit_language_model(docs))
+    model = model or fit_language_model(docs)
+    if not model.languages and not docs.filter(has_letter("text")).isEmpty():
+        raise ValueError("No text has a lang to learn from; label some, or pass a fitted model")
+    judged = identify_language(_wrapped(docs), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.filter(accepted).select("row.*")
 
@@ -39,33 +55,47 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a long line that three or more documents share in one only, and update ``n_chars``.
 
-    Every row stays, even if no line of it does.
+    A row goes if that takes its last word; one that had none stays. Rows with one id are one
+    document. Texts of any length are read whole, an empty table stays empty, and other columns pass
+    through under any name.
     """
     slim = _wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
-    return drop_common_lines(slim).select(row.alias("row")).select("row.*")
+    is_left = (F.col("n_dropped") == 0) | F.col("text").rlike(WORD)
+    return drop_common_lines(slim).filter(is_left).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Texts without words are never duplicates."""
+    """Keep one row of each group of near duplicates, the one with the least id.
+
+    Texts that are null or have no words are never duplicates. Texts of any length are compared
+    whole, an empty table stays empty, and other columns pass through under any name.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row zero, one or two times, so that every source meets its target in words.
 
-    Copies keep their ``doc_id``, and a text without words is taken once.
+    Copies keep their ``doc_id``, a text without words is taken once, and null is a source like any
+    other. No text is cut, an empty table stays empty, and other columns pass through.
     """
     _, mixture = fit_source_mix(docs)
     return mixture.apply(docs, word_count("text"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, copies included, with its token ids and its place."""
-    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Callable = scratch_table
+) -> DataFrame:
+    """One row per piece of each row, copies included, with its token ids and its place.
+
+    A null text is only its end mark, and a long one is cut into pieces. An empty table gives no
+    rows, and other columns are left out. ``keep`` stores the pieces until they are placed.
+    """
+    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS, keep=keep)
 
 
 STAGES = [
@@ -87,4 +117,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Workspace(spark) as work:
         for stage in earlier:
             docs = work.table(stage(spark, docs, sf_dir))
-        return scratch_table(last(spark, docs, sf_dir))
+        return scratch_table(last(spark, docs, sf_dir, keep=work.table))
