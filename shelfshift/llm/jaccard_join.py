@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfshift.llm.arrays import bounds_of, run_starts, spanning_links, unfold
+from shelfshift.llm.arrays import bounds_of, mix, run_starts, spanning_links, unfold
 from shelfshift.llm.combinations import signatures
 from shelfshift.llm.overlaps import SetIndex
 from shelfshift.llm.text import map_texts, or_empty, shingle_sets, slices, struct_array
@@ -38,10 +38,10 @@ from shelfshift.session import Workspace, measured, scratch_table, task_count
 
 _ID_BYTES = 16
 _HUBS_TRIED = 2
-_CENSUS_BYTES = 1 << 22
+_CENSUS_BYTES = 1 << 21
 _CENSUS_ROWS = 1 << 14
 # What a set weighs in a tile besides its shingles. It bounds the number of sets there.
-_SET_WEIGHT = 512
+_SET_WEIGHT = 1024
 
 
 @dataclass(frozen=True)
@@ -138,14 +138,23 @@ def _alone(values: np.ndarray) -> np.ndarray:
     return starts & np.roll(starts, -1)
 
 
+def _parcels(hashes: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``shard``, with lists of the entries of ``columns`` that hash to it."""
+    shard = ((hashes >> np.uint64(32)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    used, sizes = np.unique(shard[order], return_counts=True)
+    lists = {name: _lists(values[order], bounds_of(sizes)) for name, values in columns.items()}
+    return pa.record_batch({"shard": used.astype(np.int64), **lists})
+
+
 def _unique_counts(docs: DataFrame, join: JaccardJoin, total: int) -> DataFrame:
-    """Rows whose ``n`` add up to at most the number of shingles that only their ``doc_id`` has.
+    """For each ``doc_id``, a lower bound ``n`` on the shingles that no other row has.
 
-    This is the one step that moves every shingle, so they go packed: a batch of texts sends each
-    shard one row, with 32 bits per shingle. Two shingles that agree in those merely seem shared.
-    A batch sends no shingle more than twice, so a passage that many documents hold crowds no shard.
+    This is the one step that moves every shingle, so they go in parcels, at 32 bits each, and so do
+    the answers. Two shingles that agree in those bits merely seem shared. A batch of texts sends no
+    shingle more than twice, so a passage that many documents hold crowds no shard.
     """
-    shards = np.uint64(1 + total // join.task_shingles)
+    shards = 1 + total // join.task_shingles
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,26 +164,28 @@ def _unique_counts(docs: DataFrame, join: JaccardJoin, total: int) -> DataFrame:
                 order = np.argsort(hashes)
                 starts, sent = run_starts(hashes[order]), np.zeros(len(order), bool)
                 sent[order] = starts | np.roll(starts, 1)
-                hashes, owners = hashes[sent], owners[sent]
-                shard = ((hashes >> np.uint64(32)) % shards).astype(np.min_scalar_type(shards))
-                order = np.argsort(shard, kind="stable")
-                used, sizes = np.unique(shard[order], return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "shard": used.astype(np.int64),
-                        "marks": _lists(hashes[order].astype(np.int32), bounds_of(sizes)),
-                        "owners": _lists(owners[order], bounds_of(sizes)),
-                    }
-                )
-
-    def count(shard: pa.Table) -> pa.Table:
+                hashes = hashes[sent]
+                yield _parcels(hashes, shards, marks=hashes.astype(np.int32), owners=owners[sent])
+
+    def answer(shard: pa.Table) -> pa.Table:
         marks = _flat(shard["marks"])
         order = np.argsort(marks)
         owners = _flat(shard["owners"])[order[_alone(marks[order])]]
-        return pa.table(list(np.unique(owners, return_counts=True)), ["doc_id", "n"])
-
-    dealt = docs.mapInArrow(deal, "shard long, marks array<int>, owners array<long>")
-    return dealt.groupBy("shard").applyInArrow(count, "doc_id long, n long")
+        owners, counts = np.unique(owners, return_counts=True)
+        return pa.table(_parcels(mix(owners), shards, owners=owners, counts=counts))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        owners, place = np.unique(_flat(shard["owners"]), return_inverse=True)
+        counts = np.bincount(place, _flat(shard["counts"])).astype(np.int64)
+        return pa.table({"doc_id": owners, "n": counts})
+
+    return (
+        docs.mapInArrow(deal, "shard long, marks array<int>, owners array<long>")
+        .groupBy("shard")
+        .applyInArrow(answer, "shard long, owners array<long>, counts array<long>")
+        .groupBy("shard")
+        .applyInArrow(add_up, "doc_id long, n long")
+    )
 
 
 class _Search:
