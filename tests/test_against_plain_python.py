@@ -87,8 +87,10 @@ def test_admitting_a_stream(spark, data, tmp_path):
 def test_publishing_upload_by_upload(spark, data, tmp_path):
     roster, expected = by_hand.publish_uploads(data)
     assert_same_rows(publish_or_fail(spark, data.folder, tmp_path), expected)
-    if expected:
-        tables = Output(spark, tmp_path).input_tables()
+    output = Output(spark, tmp_path)
+    assert bool(output.versions) == any(run[1] == "published" for run in expected)
+    if output.versions:
+        tables = output.input_tables()
         assert_same_rows(tables["shifts"], [(n, *row[:3]) for n, row in roster.shifts.items()])
         assert_same_rows(tables["shift_assignments"], list(roster.pairs))
 

@@ -177,7 +177,8 @@ def test_increments_are_merged_among_themselves_and_leave_a_large_one_alone(spar
     for number in range(20):
         Output(spark, tmp_path).append({"numbers": spark.range(number, number + 1, 1, 1)})
         versions = Output(spark, tmp_path).versions
-        assert len(versions) <= 7 and versions[0] == first
+        # The large one, and at most four each of single and of merged increments.
+        assert len(versions) <= 9 and versions[0] == first
     assert_same_rows(Output(spark, tmp_path).read_all("numbers"), zip(range(-20_000, 20)))
 
 
