@@ -9,8 +9,9 @@
 4. Where a bucket still spans several groups, those outside its largest group are verified against
    all members that their sizes and prefix positions allow.
 
-Pairs are never listed. Sets travel to bounded tiles, once each, and a tile returns only as many
-links as it takes to connect what is linked in it. Nothing is sampled or capped.
+Sets travel to bounded tiles, once each. For :func:`jaccard_groups` a tile returns only as many links
+as it takes to connect what is linked in it. :func:`jaccard_pairs` leaves out step 3 and lists them
+all. Nothing is sampled or capped.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfshift.llm.arrays import bounds_of, mix, run_starts, spanning_links, unfold
@@ -42,6 +44,7 @@ _CENSUS_BYTES = 1 << 21
 _CENSUS_ROWS = 1 << 14
 # What a set weighs in a tile besides its shingles. It bounds the number of sets there.
 _SET_WEIGHT = 1024
+_PAIR = "a binary, b binary, n_shared long"
 
 
 @dataclass(frozen=True)
@@ -77,28 +80,18 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     document with several texts and get the same group. A row without an id is linked with nothing
     and has a null group. An empty table gives no rows; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     with Workspace(docs.sparkSession) as work:
-        described = _shingled(docs, join, "size long, digest binary")
-        described, total = measured(work.table, described, F.zeroifnull(F.sum("size")))
-        linkable = described.filter("doc_id IS NOT NULL AND size > 0")
-        firsts = work.table(linkable.groupBy("digest", "size").agg(F.min("doc_id").alias("first")))
-        links = lookup(linkable.drop("size"), firsts, "digest").selectExpr("first a", "doc_id b")
-
-        unique = _unique_counts(docs.dropna(subset="doc_id"), join, total)
-        shared = stack([linkable, unique.selectExpr("doc_id", "-n AS size")]).groupBy("doc_id")
-        sets = lookup(firsts, shared.agg(F.sum("size").alias("shared")), {"first": "doc_id"})
-        hopeful = sets.filter(join.reaches(F.col("shared"), F.col("size")))
-        hopeful, count = work.counted(hopeful.selectExpr("first AS doc_id").distinct())
-        if count:
-            texts = lookup(docs, broadcast_if_small(hopeful, count * _ID_BYTES), "doc_id", "semi")
-            links = links.union(_Search(texts.distinct(), join, work).links())
+        corpus = _Corpus(docs, join, work)
+        links = lookup(corpus.linkable.drop("size"), corpus.firsts, "digest")
+        links = links.selectExpr("first a", "doc_id b")
+        if search := corpus.search():
+            links = links.union(search.links())
 
         labels = work.table(connected_components(links, join.edges_per_task))
         extent = F.min("node").alias("least"), F.count("*").alias("n")
         groups = lookup(labels, labels.groupBy("component").agg(*extent), "component")
         return scratch_table(
-            lookup(described, groups, {"doc_id": "node"}).selectExpr(
+            lookup(corpus.described, groups, {"doc_id": "node"}).selectExpr(
                 "doc_id",
                 "size AS n_shingles",
                 "coalesce(least, doc_id) AS component_id",
@@ -107,6 +100,81 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
         )
 
 
+class JaccardPairs(NamedTuple):
+    """The links between classes of equal sets, and the documents that are in each class.
+
+    ``members`` has ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number of other
+    documents in the row's own class and in those linked with it. ``pairs`` has ``class_a`` and
+    ``class_b``, their least ids ``doc_a <= doc_b``, ``n_shared`` shingles and the ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> JaccardPairs:
+    """Every link between different sets, once. Copies are not expanded into pairs.
+
+    A family of near copies has quadratically many links; if only its extent matters, use
+    :func:`jaccard_groups`. A class's id is a digest of its set, and so the same in every run.
+
+    Every row is a member, repeated ones too. One without an id or without words has a null class
+    and no links. An id with several different sets counts as a document in each of their classes.
+    Whole texts are compared, an empty table gives no rows, and other columns are ignored.
+    """
+    spark = docs.sparkSession
+    with Workspace(spark) as work:
+        corpus = _Corpus(docs, join, work)
+        extent = F.min("doc_id").alias("doc"), F.count_distinct("doc_id").alias("n")
+        classes = work.table(corpus.linkable.groupBy("digest", "size").agg(*extent))
+        search = corpus.search()
+        pairs = search.pairs() if search else spark.createDataFrame([], _PAIR)
+        for end in "ab":
+            pairs = lookup(pairs, classes.toDF(end, f"size_{end}", f"doc_{end}", f"n_{end}"), end)
+        sides = "stack(2, a, b, doc_a, doc_b, n_b, b, a, doc_b, doc_a, n_a)"
+        both_ways = work.table(pairs).selectExpr(
+            f"{sides} AS (digest, other, doc_a, doc_b, n)",
+            "n_shared",
+            "n_shared / (size_a + size_b - n_shared) AS similarity",
+        )
+        reached = stack([classes, both_ways]).groupBy("digest").agg(F.sum("n").alias("n"))
+        members = lookup(corpus.described, reached, "digest", where=F.isnotnull("doc_id"))
+        members = members.selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "if(n > 0, hex(digest), NULL) AS class_id",
+            "coalesce(n - 1, 0) AS n_links",
+        )
+        pairs = both_ways.filter("doc_a < doc_b OR doc_a = doc_b AND digest < other").selectExpr(
+            "hex(digest) class_a", "hex(other) class_b", "doc_a", "doc_b", "n_shared", "similarity"
+        )
+        return JaccardPairs(scratch_table(members), scratch_table(pairs))
+
+
+class _Corpus:
+    """Each row's set as a size and a digest, and the ``first`` document that has each set."""
+
+    def __init__(self, docs: DataFrame, join: JaccardJoin, work: Workspace):
+        self.join, self.work = join, work
+        self.docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+        described = _shingled(self.docs, join, "size long, digest binary")
+        self.described, self.total = measured(work.table, described, F.zeroifnull(F.sum("size")))
+        self.linkable = self.described.filter("doc_id IS NOT NULL AND size > 0")
+        classes = self.linkable.groupBy("digest", "size")
+        self.firsts = work.table(classes.agg(F.min("doc_id").alias("first")))
+
+    def search(self) -> _Search | None:
+        """The search among the sets that share enough shingles to have a link, if any do."""
+        join, work = self.join, self.work
+        unique = _unique_counts(self.docs.dropna(subset="doc_id"), join, self.total)
+        shared = stack([self.linkable, unique.selectExpr("doc_id", "-n AS size")]).groupBy("doc_id")
+        sets = lookup(self.firsts, shared.agg(F.sum("size").alias("shared")), {"first": "doc_id"})
+        hopeful = sets.filter(join.reaches(F.col("shared"), F.col("size")))
+        hopeful, count = work.counted(hopeful.selectExpr("first AS doc_id").distinct())
+        texts = lookup(self.docs, broadcast_if_small(hopeful, count * _ID_BYTES), "doc_id", "semi")
+        return _Search(texts.distinct(), join, work) if count else None
+
+
 def _shingled(docs: DataFrame, join: JaccardJoin, fields: str) -> DataFrame:
     """``doc_id`` and the given ``fields`` of each text's set: size, digest or shingles."""
     names = [field.split()[0] for field in fields.split(",")]
@@ -193,7 +261,7 @@ class _Search:
 
     def __init__(self, texts: DataFrame, join: JaccardJoin, work: Workspace):
         self.join, self.work, self.tasks = join, work, task_count(texts.sparkSession)
-        sets = _shingled(texts, join, "size long, shingles array<long>")
+        sets = _shingled(texts, join, "size long, digest binary, shingles array<long>")
         self.sets = work.table(sets.withColumn("id", F.monotonically_increasing_id()))
         self.index = work.table(self._signatures())
 
@@ -210,13 +278,35 @@ class _Search:
         members, count = self.work.counted(self._unsettled(grouped.select("id", "label")))
         if not count:
             return to_hubs
-        outsiders = members.filter("is_outsider")
-        hosts = self.work.table(self._blocks(outsiders, hubs))
-        wanted = lookup(outsiders, hosts, "id").groupBy("signature", "block").agg(*_extremes())
-        visits = join_in_tiles(members, self.work.table(wanted), ["signature"]).filter(_may_meet())
-        visits = visits.select("block", "id").distinct()
+        hosts, visits = self._meetings(members.filter("is_outsider"), members, hubs)
         return to_hubs.union(self._verified(grouped, hosts, visits))
 
+    def pairs(self) -> DataFrame:
+        """The digests ``a < b`` of every two linked sets, and how many shingles they share."""
+        join = self.join
+
+        def verify(tile: pa.Table) -> pa.Table:
+            a, b, common = _linked(tile, join)
+            return pa.table([a, b, common], ["a", "b", "n_shared"]).filter(a < b)
+
+        alone = self.sets.withColumn("label", F.col("id"))
+        members = self.work.table(self._unsettled(alone.select("id", "label")))
+        tiles = self._tiles(alone, *self._meetings(members, members, self._hubs()))
+        pairs = tiles.applyInArrow(verify, "a long, b long, n_shared long")
+        for end in "ab":
+            pairs = lookup(pairs, self.sets.selectExpr(f"id {end}", f"digest of_{end}"), end)
+        pairs = pairs.selectExpr("least(of_a, of_b) a", "greatest(of_a, of_b) b", "n_shared")
+        return pairs.filter("a != b").distinct()
+
+    def _meetings(
+        self, seekers: DataFrame, members: DataFrame, hubs: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``seekers`` as hosts of blocks, and the visits of the members that they may meet."""
+        hosts = self.work.table(self._blocks(seekers, hubs))
+        wanted = lookup(seekers, hosts, "id").groupBy("signature", "block").agg(*_extremes())
+        visits = join_in_tiles(members, self.work.table(wanted), ["signature"]).filter(_may_meet())
+        return hosts, visits.select("block", "id").distinct()
+
     def _signatures(self) -> DataFrame:
         """Each set's signatures, with the size of the ``largest_partner`` that each can bring."""
         threshold, class_limits = self.join.threshold, self.join.class_limits
@@ -291,9 +381,9 @@ class _Search:
             *self.index.columns, "label != main AS is_outsider"
         )
 
-    def _blocks(self, outsiders: DataFrame, hubs: DataFrame) -> DataFrame:
-        """Each outsider's ``block``. Those with the same hub mostly need the same partners."""
-        sets = outsiders.select("id", "size").distinct()
+    def _blocks(self, seekers: DataFrame, hubs: DataFrame) -> DataFrame:
+        """Each seeker's ``block``. Those with the same hub mostly need the same partners."""
+        sets = seekers.select("id", "size").distinct()
         sets = lookup(sets, hubs.filter("place = 1").select("id", "hub"), "id")
         sets = sets.withColumn("hub", F.coalesce("hub", "id"))
         laned = lookup(sets, self._lanes(sets, "hub"), "hub")
@@ -310,17 +400,13 @@ class _Search:
         join = self.join
 
         def verify(tile: pa.Table) -> pa.Table:
-            sides = [tile.filter(pc.field("is_host") == is_host) for is_host in (False, True)]
-            sizes = [np.asarray(side["size"]) for side in sides]
-            visitors, residents = (
-                (unfold(size)[0], _flat(side["shingles"]), len(size))
-                for side, size in zip(sides, sizes)
-            )
-            common = SetIndex(*residents).overlaps(*visitors)
-            linked = np.nonzero(join.reaches(common, np.add.outer(*sizes) - common))
-            ends = (np.asarray(side["label"])[end] for side, end in zip(sides, linked))
-            return pa.table(list(spanning_links(*ends)), ["a", "b"])
+            return pa.table(list(spanning_links(*_linked(tile, join)[:2])), ["a", "b"])
+
+        tiles = self._tiles(sets, hosts, visits)
+        return self.work.table(tiles.applyInArrow(verify, "a long, b long"))
 
+    def _tiles(self, sets: DataFrame, hosts: DataFrame, visits: DataFrame) -> GroupedData:
+        """The sets in groups of bounded size: all hosts of a block, and some of its visitors."""
         visits = self.work.table(lookup(visits, self.sets.select("id", "size"), "id"))
         lanes = self._lanes(visits, "block")
         seats = [
@@ -332,8 +418,19 @@ class _Search:
             ),
         ]
         seated = lookup(stack(seats), sets.select("id", "label", "size", "shingles"), "id")
-        tiles = seated.repartition(self.tasks, "block", "lane").groupBy("block", "lane")
-        return self.work.table(tiles.applyInArrow(verify, "a long, b long"))
+        return seated.repartition(self.tasks, "block", "lane").groupBy("block", "lane")
+
+
+def _linked(tile: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labels of each visitor and host of a tile that are linked, and their common shingles."""
+    sides = [tile.filter(pc.field("is_host") == is_host) for is_host in (False, True)]
+    sizes = [np.asarray(side["size"]) for side in sides]
+    visitors, residents = (
+        (unfold(size)[0], _flat(side["shingles"]), len(size)) for side, size in zip(sides, sizes)
+    )
+    common = SetIndex(*residents).overlaps(*visitors)
+    linked = np.nonzero(join.reaches(common, np.add.outer(*sizes) - common))
+    return *(np.asarray(side["label"])[end] for side, end in zip(sides, linked)), common[linked]
 
 
 def _extremes(size: str = "size", largest_partner: str = "largest_partner") -> list[Column]:

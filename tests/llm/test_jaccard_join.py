@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfshift.llm import jaccard_join
 from shelfshift.llm.arrays import spanning_links
 from shelfshift.llm.combinations import signatures
-from shelfshift.llm.jaccard_join import JaccardJoin, jaccard_groups
+from shelfshift.llm.jaccard_join import JaccardJoin, jaccard_groups, jaccard_pairs
 from shelfshift.llm.overlaps import SetIndex
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, shingles_of, without_broadcasts
 from tests.support import assert_same_rows
@@ -120,6 +120,36 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, join):
         assert_same_rows(jaccard_groups(documents(spark, rows), join), _groups(rows, join))
 
 
+@pytest.mark.parametrize(
+    "join",
+    [JaccardJoin(), JaccardJoin(Fraction(1, 2), class_limits=(2, 8), task_shingles=20_000)],
+    ids=["usual", "small tasks"],
+)
+def test_pairs_and_link_counts_equal_those_of_comparing_all_pairs(spark, join):
+    rows, holders = _corpus(Random(5)), defaultdict(set)
+    rows += [(-7, text) for _, text in rows[:20]]
+    sets = [(doc_id, frozenset(shingles_of(text, join.shingle_words))) for doc_id, text in rows]
+    for doc_id, own in sets:
+        if own and doc_id is not None:
+            holders[own].add(doc_id)
+    expected, links = [], Counter({own: len(ids) - 1 for own, ids in holders.items()})
+    for one, other in combinations(holders, 2):
+        if (shared := len(one & other)) >= join.threshold * len(one | other):
+            ends = sorted([min(holders[one]), min(holders[other])])
+            expected.append((*ends, shared, shared / len(one | other)))
+            links.update({one: len(holders[other]), other: len(holders[one])})
+
+    members, pairs = jaccard_pairs(documents(spark, rows).withColumn("n", F.lit(0)), join)
+    assert len(expected) > 500
+    assert_same_rows(pairs.drop("class_a", "class_b"), expected)
+    assert_same_rows(
+        members.drop("class_id"), [(n, len(own), links[own] * (n is not None)) for n, own in sets]
+    )
+    firsts = members.dropna(subset="class_id").groupBy("class_id").agg(F.min("doc_id"))
+    assert_same_rows(firsts.drop("class_id"), [(min(ids),) for ids in holders.values()])
+    assert pairs.selectExpr("stack(2, class_a, doc_a, class_b, doc_b)").subtract(firsts).isEmpty()
+
+
 def test_large_families_and_shared_passages_cost_linear_work(spark, monkeypatch):
     random, seats, verified = Random(0), Counter(), jaccard_join._Search._verified
     original, passage = prose(random, 200), prose(random, 100)
@@ -146,3 +176,4 @@ def test_long_texts_are_compared_whole_beside_clashing_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_groups(numbered(spark, [])).collect() == []
+    assert [table.collect() for table in jaccard_pairs(numbered(spark, []))] == [[], []]
