@@ -9,9 +9,9 @@
 4. Where a bucket still spans several groups, those outside its largest group are verified against
    all members that their sizes and prefix positions allow.
 
-Sets travel to bounded tiles, once each. For :func:`jaccard_groups` a tile returns only as many links
-as it takes to connect what is linked in it. :func:`jaccard_pairs` leaves out step 3 and lists them
-all. Nothing is sampled or capped.
+Sets travel to bounded tiles, once each. For :func:`jaccard_groups` a tile returns only as many
+links as it takes to connect what is linked in it. :func:`jaccard_pairs` leaves out step 3 and lists
+them all. Nothing is sampled or capped.
 """
 
 from __future__ import annotations
