@@ -2,7 +2,7 @@
 
 Both tools may let further rows through, and never hold back one that matches. A Bloom filter tests
 each row as it is scanned. Key ranges reach the Parquet reader, which then does not even read the
-other pages of a table sorted by that key.
+other pages of a table sorted by that key. A :class:`KeySet` uses the two together.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.functions.clock import as_column
-from shelfshift.operators.joins import broadcast_if_small, is_true, lookup
+from shelfshift.operators.joins import broadcast_if_small, filled, is_true, lookup
 from shelfshift.session import checkpoint, measured
 
 MOST_RANGES = 64
@@ -73,9 +73,35 @@ def _mask() -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
 
 
-def among(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``others``, and about one in a hundred of the rest."""
-    return BloomFilter.of(others.select(*key)).filter(rows, key)
+@dataclass(frozen=True, eq=False)
+class KeySet:
+    """The whole numbers in a ``column`` of some rows, for fetching theirs from other tables.
+
+    The scan skips the pages outside the keys' ranges. What it does read is tested against a list
+    of the keys if they are a few thousand at most, and against a Bloom filter otherwise.
+    """
+
+    column: str
+    condition: Column
+    bloom: BloomFilter | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> KeySet:
+        """The keys of ``rows``, which may repeat. Null is not a key."""
+        keys = rows.select(column).dropna()
+        listed = sorted(key for (key,) in keys.distinct().take(_MOST_COLLECTED + 1))
+        if len(listed) > _MOST_COLLECTED:
+            keys = checkpoint(keys)
+            return cls(column, covering(keys, column) & filled(column), BloomFilter.of(keys))
+        if not listed:
+            return cls(column, F.lit(False))
+        is_listed = F.expr(f"`{column}` IN ({', '.join(f'{key}L' for key in listed)})")
+        return cls(column, _within(column, [(key, key) for key in listed]) & is_listed)
+
+    def filter(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` with one of the keys, and at most about one in a hundred of the rest."""
+        rows = rows.filter(self.condition)
+        return self.bloom.filter(rows, [self.column]) if self.bloom else rows
 
 
 def covering(
@@ -94,7 +120,11 @@ def covering(
         stretches = pools.agg(F.min("low"), F.max("high")).take(_MOST_COLLECTED + 1)
         if len(stretches) <= _MOST_COLLECTED:
             break
-    ranges = _closing_gaps(sorted((first, last) for _, first, last in stretches))
+    return _within(column, sorted((first, last) for _, first, last in stretches))
+
+
+def _within(column: str, stretches: list[tuple[int, int]]) -> Column:
+    ranges = _closing_gaps(stretches)
     tests = (f"`{column}` >= {first}L AND `{column}` <= {last}L" for first, last in ranges)
     return F.expr(" OR ".join([f"`{column}` IS NULL", *tests]))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfshift.functions.clock import minute_no
 from shelfshift.model import EXTRACT_DATE, MIN_REST_MINUTES, SHIFTS
 from shelfshift.operators.joins import filled, is_true, lookup, mark_found
+from shelfshift.operators.pruning import KeySet
 from shelfshift.plans.roster.duty import ASSIGNMENT, bookings, staff_assignments
 from shelfshift.session import checkpoint, scratch_table
 from shelfshift.sources.layouts import sorted_by
@@ -40,12 +41,15 @@ def archive_roster(
 
     Publishes together the remaining ``shifts`` and ``shift_assignments``, and what is added to
     ``archived_shifts`` and ``archived_assignments``. The source may be the full roster again or
-    the remaining one. Either way nothing is archived twice, and nothing comes back.
+    the remaining one. Either way nothing is archived twice, and nothing comes back. Of the archive,
+    only the rows with the source's shift ids are fetched.
     """
     db, output = open_database(spark, source), Output(spark, output_dir, _LAYOUTS)
     limit = minute_no(F.lit(cutoff.isoformat()).cast("timestamp_ntz")) - MIN_REST_MINUTES
     is_old = filled("begin_ts", "end_ts") & (minute_no(F.greatest("begin_ts", "end_ts")) <= limit)
-    earlier = output.read_all("archived_shifts") if output.versions else db.shifts.limit(0)
+    earlier = db.shifts.limit(0)
+    if output.versions:
+        earlier = KeySet.of(db.shifts, "shift_id").filter(output.read_all("archived_shifts"))
     shifts = mark_found(db.shifts, _last_shifts(db), "shift_id", "is_last")
     shifts = mark_found(shifts, earlier, "shift_id", "was_archived")
     status = (
@@ -59,7 +63,8 @@ def archive_roster(
     assignments = scratch_table(mark_found(db.shift_assignments, gone, "shift_id", "goes"))
     leaving = assignments.filter("goes").select(*ASSIGNMENT)
     if output.versions:
-        leaving = leaving.exceptAll(output.read_all("archived_assignments"))
+        met_again = KeySet.of(gone.filter("was_archived"), "shift_id")
+        leaving = leaving.exceptAll(met_again.filter(output.read_all("archived_assignments")))
     output.append(
         added={
             "archived_shifts": gone.filter("NOT was_archived").select(*SHIFTS.columns),

@@ -4,8 +4,9 @@ The jobs of :mod:`shelfshift.plans.writes.uploads` set bad uploads aside and suc
 a scheduler that has to learn of a rejection from the run itself.
 
 The first accepted run copies the stored roster. Each later one adds only its own rows, as an
-increment of ``shifts``, ``shifts_updates`` and ``shift_assignments``, and Bloom filters keep the
-rest of the roster out of its shuffles. ``Output.input_tables`` and ``--after`` give whole tables.
+increment of ``shifts``, ``shifts_updates`` and ``shift_assignments``. A ``calendar`` lists every
+time that a shift has had. All are sorted, so a run reads only the pages with its own shifts,
+employees and days. ``Output.input_tables`` and ``--after`` give whole tables.
 """
 
 from __future__ import annotations
@@ -24,11 +25,19 @@ from shelfshift.model import (
     SHIFTS,
 )
 from shelfshift.operators.joins import filled, lookup, mark_found, stack
-from shelfshift.operators.pruning import BloomFilter, among
+from shelfshift.operators.pruning import KeySet, covering
 from shelfshift.plans.quality.rules import row_fault, with_parents
-from shelfshift.plans.roster.duty import ASSIGNMENT, OLD_ASSIGNMENT, roster_writes, spans, with_span
-from shelfshift.plans.roster.rules import mark_near, overlap_violators, rest_violators
-from shelfshift.session import checkpoint, measured, scratch_table, side_by_side
+from shelfshift.plans.roster.duty import ASSIGNMENT, OLD_ASSIGNMENT, roster_writes, spans
+from shelfshift.plans.roster.rules import (
+    REST_REACH,
+    around,
+    day_of_regular,
+    days_within,
+    overlap_violators,
+    rest_violators,
+)
+from shelfshift.session import checkpoint, measured, scratch_table, side_by_side, together
+from shelfshift.sources.layouts import sorted_by
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
@@ -39,6 +48,12 @@ Check = tuple[str, Callable[[], DataFrame]]
 
 _RUN = """batch_no int, outcome string, violation_count bigint,
           shift_count bigint, assignment_count bigint"""
+_LAYOUTS = {
+    SHIFTS.name: sorted_by("shift_id"),
+    "shifts_updates": sorted_by("shift_id"),
+    "calendar": sorted_by("day"),
+    SHIFT_ASSIGNMENTS.name: sorted_by("employee_id"),
+}
 _REASONS = {
     CONSTRAINT_ERROR: "a key, a reference or a value is not valid",
     OVERLAP_ERROR: "a shift begins or ends within another of its warehouse",
@@ -69,62 +84,77 @@ def _with_repeated(rows: DataFrame, key: list[str]) -> DataFrame:
     return mark_found(rows, rows.groupBy(*key).count().filter("count > 1"), key, "repeated")
 
 
-def _concerning(upload: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
-    """The assignments of the employees that an upload names, and the shifts that it could meet.
+def _calendar(shifts: DataFrame) -> DataFrame:
+    return spans(shifts, "storage_id").withColumn("day", day_of_regular())
 
-    These are all that the checks need, so each run scans the roster once.
-    """
-    named = upload.select(F.explode(F.array("employee_id", "old_employee_id")).alias("employee_id"))
-    held = checkpoint(among(db.shift_assignments, named.dropna(), "employee_id").distinct())
-    written = with_span(roster_writes(upload, SHIFTS.name))
-    ids = BloomFilter.of(stack([upload, held]).select("shift_id"))
-    shifts = mark_near(spans(db.shifts, "storage_id"), written, "storage_id")
-    shifts = ids.mark(shifts, ["shift_id"], "named").filter("near OR named")
-    return held, checkpoint(shifts.drop("near", "named"))
 
+def _entries_near(intervals: DataFrame, db: Database, reach: int = 0) -> DataFrame:
+    return db["calendar"].filter(covering(intervals, "day", *days_within(reach)))
+
+
+def _current(entries: DataFrame, db: Database) -> DataFrame:
+    """The shifts of some calendar entries as they are now. They may have been moved since."""
+    return KeySet.of(entries, "shift_id").filter(db.shifts)
+
+
+def _check_shifts(written: DataFrame, db: Database) -> None:
+    """Reject an upload whose ``written`` shifts are not valid or break the overlap rule."""
+
+    def invalid() -> DataFrame:
+        places, ids = (KeySet.of(written, key) for key in ("storage_id", "shift_id"))
+        rows = with_parents(written, SHIFTS, db.replacing(warehouses=places.filter(db.warehouses)))
+        rows = _with_repeated(rows, ["shift_id"])
+        rows = mark_found(rows, ids.filter(db.shifts), "shift_id", "held")
+        misdirected = F.expr("repeated OR held = (action = 'insert')")
+        is_invalid = misdirected | F.isnotnull(row_fault(SHIFTS, EXTRACT_DATE))
+        return rows.filter(is_invalid).select(*written.columns)
 
-def _invalid_shifts(written: DataFrame, stored: DataFrame, db: Database) -> DataFrame:
-    rows = _with_repeated(with_parents(written, SHIFTS, db), ["shift_id"])
-    misdirected = F.expr("repeated OR held = (action = 'insert')")
-    is_invalid = misdirected | F.isnotnull(row_fault(SHIFTS, EXTRACT_DATE))
-    return mark_found(rows, stored, "shift_id", "held").filter(is_invalid).select(*written.columns)
+    def overlapping() -> DataFrame:
+        new = spans(written, "storage_id").withColumn("turn", F.lit(1))
+        near = _current(around(_entries_near(new, db), new, "storage_id"), db)
+        others = checkpoint(spans(near, "storage_id").join(new, "shift_id", "anti"))
+        return lookup(written, overlap_violators(new, others), "shift_id", "semi")
+
+    reject_batch(written.sparkSession, [(CONSTRAINT_ERROR, invalid), (OVERLAP_ERROR, overlapping)])
+
+
+def _times(stored: DataFrame, written: DataFrame) -> DataFrame:
+    """One row per shift with the bounds that it has after an upload, even if that repeats it."""
+    both = stack([spans(stored), spans(written).withColumn("is_written", F.lit(True))])
+    latest = both.groupBy("shift_id").agg(F.max(F.struct("is_written", "begin", "end")).alias("at"))
+    return latest.selectExpr("shift_id", "at.begin", "at.end", "true AS scheduled")
 
 
-def _checked(upload: DataFrame, db: Database) -> tuple[DataFrame, int]:
-    """The assignments that an upload adds and their number, unless it has to be rejected.
+def _checked_pairs(upload: DataFrame, db: Database) -> tuple[DataFrame, int]:
+    """The assignments that an upload adds and their number, unless they have it rejected.
 
     An update adds its new pair only if the old one is held, and keeps that.
     """
     spark, written = upload.sparkSession, roster_writes(upload, SHIFTS.name)
-    held, stored = _concerning(upload, db)
-    # The other checks rely on valid shifts with ids of their own.
-    reject_batch(spark, [(CONSTRAINT_ERROR, lambda: _invalid_shifts(written, stored, db))])
-
-    new = spans(written, "storage_id").withColumn("turn", F.lit(1))
-    shifts = checkpoint(stack([stored.join(new, "shift_id", "anti"), new]))
-    times = shifts.selectExpr("shift_id", "begin", "end", "true AS scheduled")
-    pairs = roster_writes(upload, SHIFT_ASSIGNMENTS.name).withColumn("turn", F.lit(1))
-    pairs = mark_found(pairs, held, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "found")
+    changes = roster_writes(upload, SHIFT_ASSIGNMENTS.name).withColumn("turn", F.lit(1))
+    named = changes.withColumn("employee_id", F.explode(F.array("employee_id", "old_employee_id")))
+    people, ids = side_by_side(spark, lambda key: KeySet.of(named, key), ASSIGNMENT)
+    parts = people.filter(db.shift_assignments).distinct(), _times(ids.filter(db.shifts), written)
+    held, times = side_by_side(spark, checkpoint, parts)
+    pairs = mark_found(changes, held, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "found")
     pairs = lookup(pairs.filter("action = 'insert' OR found"), times, "shift_id")
     pairs, count = measured(checkpoint, pairs, F.count("*"))
 
-    def overlapping() -> DataFrame:
-        violators = overlap_violators(new, shifts.filter("turn IS NULL"))
-        return lookup(written, violators, "shift_id", "semi")
-
     def restless() -> DataFrame:
-        violators = rest_violators(pairs, lookup(held, times, "shift_id")).distinct()
+        entries = lookup(held, _entries_near(pairs, db, REST_REACH), "shift_id", "semi")
+        booked = lookup(held, _times(_current(entries, db), written), "shift_id", "inner")
+        violators = rest_violators(pairs, checkpoint(booked)).distinct()
         return lookup(pairs, violators, ASSIGNMENT, "semi").select(*upload.columns)
 
-    def invalid_pairs() -> DataFrame:
-        rows = mark_found(_with_repeated(pairs, ASSIGNMENT), db.employees, "employee_id", "known")
+    def invalid() -> DataFrame:
+        rows = _with_repeated(pairs, ASSIGNMENT)
+        rows = mark_found(rows, people.filter(db.employees), "employee_id", "known")
         rows = mark_found(rows, held, ASSIGNMENT, "held")
         is_invalid = "held OR repeated OR NOT known OR scheduled IS NULL"
         return rows.filter(is_invalid).select(*upload.columns)
 
-    codes = OVERLAP_ERROR, REST_ERROR, CONSTRAINT_ERROR
-    reject_batch(spark, list(zip(codes, (overlapping, restless, invalid_pairs))))
-    return pairs.select(*ASSIGNMENT), count
+    reject_batch(spark, [(REST_ERROR, restless), (CONSTRAINT_ERROR, invalid)])
+    return pairs, count
 
 
 class _Roster:
@@ -138,27 +168,40 @@ class _Roster:
         )
         self._start = {
             SHIFTS.name: stored.shifts,
+            "calendar": _calendar(stored.shifts),
             SHIFT_ASSIGNMENTS.name: stored.shift_assignments.filter(filled(*ASSIGNMENT)).distinct(),
         }
         if resume:
-            self.db = stored.replacing(**output.input_tables())
-            self.sizes = list(output.read("sizes").first())
+            self.db, self.sizes = self._published(), list(output.read("sizes").first())
         else:
-            self.db = stored
-            self.sizes = side_by_side(output.spark, lambda t: t.count(), self._start.values())
+            self.db = stored.replacing(calendar=self._start["calendar"])
+            counted = (self._start[table.name].count for table in (SHIFTS, SHIFT_ASSIGNMENTS))
+            self.sizes = together(output.spark, *counted)
+
+    def _published(self) -> Database:
+        calendar = self.output.read_all("calendar")
+        return self.stored.replacing(**self.output.input_tables(), calendar=calendar)
 
     def publish(self, batch_no: int) -> None:
         """Check one upload and add it, or raise :class:`WriteRejected` and change nothing."""
         spark, output = self.output.spark, self.output
         upload = self.uploads.filter(F.col("batch_no") == batch_no).distinct()
-        adds_shift = (F.col("table_name") == SHIFTS.name) & (F.col("action") == "insert")
-        upload, shift_count = measured(checkpoint, upload, F.count_if(adds_shift))
-        pairs, pair_count = _checked(upload, self.db)
+        is_shift = F.col("table_name") == SHIFTS.name
+        adds_shift = is_shift & (F.col("action") == "insert")
+        kinds = F.array(*map(F.count_if, (adds_shift, is_shift, ~is_shift)))
+        upload, (shift_count, shift_rows, pair_rows) = measured(checkpoint, upload, kinds)
+        # If both halves fail, it is the error of the shifts that is raised.
+        _, (pairs, pair_count) = together(
+            spark,
+            lambda: _check_shifts(upload.filter(is_shift), self.db) if shift_rows else None,
+            lambda: _checked_pairs(upload, self.db) if pair_rows else (upload.limit(0), 0),
+        )
 
         sizes = [self.sizes[0] + shift_count, self.sizes[1] + pair_count]
         added = {
             SHIFTS.name: upload.filter(adds_shift).select(*SHIFTS.columns),
-            SHIFT_ASSIGNMENTS.name: pairs,
+            "calendar": _calendar(upload.filter(is_shift)),
+            SHIFT_ASSIGNMENTS.name: pairs.select(*ASSIGNMENT),
         }
         if not self.is_published:
             added = {name: self._start[name].unionByName(rows) for name, rows in added.items()}
@@ -169,7 +212,7 @@ class _Roster:
         counts = spark.sql("SELECT bigint(?) AS shift_count, bigint(?) AS assignment_count", sizes)
         outdated = () if self.is_published else output.versions
         output.append(added, {"sizes": counts}, replacing=outdated)
-        self.db, self.sizes = self.stored.replacing(**output.input_tables()), sizes
+        self.db, self.sizes = self._published(), sizes
         self.is_published = True
 
 
@@ -184,7 +227,7 @@ def publish_upload(
 
     Repeating a run that succeeded changes nothing. Returns the sizes of the two tables.
     """
-    output, is_asked = Output(spark, output_dir), F.col("batch_no") == batch_no
+    output, is_asked = Output(spark, output_dir, _LAYOUTS), F.col("batch_no") == batch_no
     roster = _Roster(open_database(spark, source), output, resume=bool(output.versions))
     if not output.versions or output.read_all("uploads").filter(is_asked).isEmpty():
         if roster.uploads.filter(is_asked).isEmpty():
@@ -202,8 +245,8 @@ def publish_or_fail(
     rows and the sizes of the tables afterwards. The first run starts from the stored roster,
     whatever the output folder holds.
     """
-    roster = _Roster(open_database(spark, source), Output(spark, output_dir), resume=False)
-    runs = []
+    output, runs = Output(spark, output_dir, _LAYOUTS), []
+    roster = _Roster(open_database(spark, source), output, resume=False)
     for (batch_no,) in sorted(roster.uploads.select("batch_no").distinct().collect()):
         try:
             roster.publish(batch_no)

@@ -23,6 +23,8 @@ FOLDER_COLUMNS = ("lookup_month", "lookup_bucket")
 ROWS_PER_BUCKET = 20_000_000
 MOST_BUCKETS = 4096
 PAGE_ROWS = 2048
+# Whoever reads any page of a column reads its whole dictionary too.
+DICTIONARY_BYTES = 64 * 1024
 
 
 def write_table(rows: DataFrame, path: str, layout: Layout | None = None) -> None:
@@ -32,6 +34,7 @@ def write_table(rows: DataFrame, path: str, layout: Layout | None = None) -> Non
         rows = layout(rows)
         folders = [column for column in FOLDER_COLUMNS if column in rows.columns]
         writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(folders)
+        writer = writer.option("parquet.dictionary.page.size", DICTIONARY_BYTES)
     writer.parquet(path)
 
 

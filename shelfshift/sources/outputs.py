@@ -183,9 +183,10 @@ class Output:
 
 def _updated(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace rows by the update with their id, the first column, and the highest ``version``."""
-    key = table.columns[0]
-    newest = updates.groupBy(key).agg(F.max_by(F.struct(*table.columns), "version").alias("row"))
-    return table.join(newest, key, "anti").union(newest.select("row.*"))
+    key, *values = table.columns
+    # With the id outside the struct, a filter on it reaches the scan of the updates too.
+    newest = updates.groupBy(key).agg(F.max_by(F.struct(*values), "version").alias("row"))
+    return table.join(newest, key, "anti").union(newest.select(key, "row.*"))
 
 
 def open_published(spark: SparkSession, source: Source) -> Database:

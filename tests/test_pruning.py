@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.functions.clock import DAY
 from shelfshift.operators import joins, pruning
-from shelfshift.operators.pruning import among, covering
+from shelfshift.operators.pruning import BloomFilter, KeySet, covering
 from shelfshift.plans.roster.rules import around
 from tests.support import plan_of, settings
 
@@ -21,7 +21,7 @@ def test_a_bloom_filter_passes_its_keys_and_few_others(spark, monkeypatch, is_sm
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10**6 * is_small)
     keys = spark.range(0, 200_000, 40).selectExpr("int(id) AS id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        passed = among(spark.range(200_000), keys.union(keys), "id")
+        passed = BloomFilter.of(keys.union(keys)).filter(spark.range(200_000), ["id"])
         assert ("Broadcast" in plan_of(passed)) == is_small
         own, others = passed.selectExpr("count_if(id % 40 = 0)", "count_if(id % 40 > 0)").first()
     assert own == 5000 and others < 0.025 * 200_000
@@ -38,6 +38,16 @@ def test_ranges_cover_their_keys_and_leave_out_the_wide_gaps(spark, monkeypatch,
     assert keys.exceptAll(passed).isEmpty() and passed.filter("k BETWEEN 0 AND 30000").isEmpty()
 
 
+@pytest.mark.parametrize("count", [0, 300, 9000])
+def test_a_key_set_fetches_its_rows_and_few_others(spark, count):
+    table = spark.range(100_000).selectExpr("id", "xxhash64(id) AS k")
+    table = table.union(spark.sql(f"VALUES (0L, NULL), (1L, {-(2**63)}L), (2L, {2**63 - 1}L)"))
+    keys = table.filter(F.col("id") < count)
+    fetched = KeySet.of(keys.union(keys), "k").filter(table)
+    assert keys.dropna().exceptAll(fetched).isEmpty() and fetched.filter("k IS NULL").isEmpty()
+    assert fetched.exceptAll(keys).count() <= (2500 if count > 5000 else 0)
+
+
 @pytest.mark.parametrize("reach", [0, 479])
 def test_every_stored_interval_that_a_write_could_meet_is_near(spark, reach):
     rng = random.Random(reach)

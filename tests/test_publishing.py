@@ -14,11 +14,11 @@ from shelfshift.plans.inventory.reports import product_total
 from shelfshift.plans.publishing.archive import archive_roster
 from shelfshift.plans.publishing.extracts import publish_role_extracts, role_extract
 from shelfshift.plans.publishing.lookups import look_up, publish_lookup_tables
-from shelfshift.plans.publishing.strict import WriteRejected, publish_upload
+from shelfshift.plans.publishing.strict import WriteRejected, publish_or_fail, publish_upload
 from shelfshift.plans.roster.reports import latest_shift_end
 from shelfshift.sources import layouts
 from shelfshift.sources.layouts import LOOKUP_LAYOUTS
-from tests.support import assert_same_rows, at, change, pair, plan_metrics, shift
+from tests.support import assert_same_rows, at, change, file_traffic, pair, plan_metrics, shift
 from tests.test_reruns import stopped
 from tests.test_worked_examples import _network
 
@@ -124,6 +124,70 @@ def test_a_rejected_upload_fails_the_command_and_saves_its_rows(spark, uploads,
     assert not Path(output).exists()
 
 
+def test_a_moved_shift_counts_only_where_it_is_now(spark, make_data):
+    rows = [
+        ("shifts", "update", shift(1, "20 08:00", "20 16:00")),
+        ("shifts", "update", shift(1, "25 08:00", "25 16:00")),
+        ("shifts", "insert", shift(2, "20 08:00", "20 16:00")),
+        ("shifts", "insert", shift(3, "25 16:00", "26 00:00")),
+        ("shifts", "insert", shift(4, "15 08:00", "15 16:00")),
+        ("shift_assignments", "insert", pair(1, 7)),
+        ("shift_assignments", "insert", pair(1, 8)),
+    ]
+    elsewhere = [shift(7, "01 17:00", "02 01:00", 2), shift(8, "25 17:00", "26 01:00", 2)]
+    data = make_data(
+        warehouses=[dict(storage_id=1)],
+        employees=[dict(employee_id=1)],
+        shifts=[shift(1, "01 08:00", "01 16:00"), shift(9, "03 08:00", "17 08:00"), *elsewhere],
+        shift_assignments=[pair(1, 1)],
+        roster_changes=[change(*kind, batch_no=n, **row) for n, (*kind, row) in enumerate(rows)],
+    )
+    outcomes = publish_or_fail(spark, data.folder).select("batch_no", "outcome")
+    expected = ["published"] * 3 + ["51001", "51001", "published", "51002"]
+    assert_same_rows(outcomes, enumerate(expected))
+
+
+def _long_history(spark, size: int) -> dict:
+    """A shift a day in each of 500 warehouses up to March 1st, each with a crew of one."""
+    begin = "TIMESTAMP_NTZ '2024-03-01 08:00' - make_interval(0, 0, 0, int(id DIV 500))"
+    rows = spark.range(size, numPartitions=1).selectExpr(
+        "xxhash64(id) AS shift_id",
+        f"{begin} AS begin_ts",
+        f"{begin} + INTERVAL 8 HOURS AS end_ts",
+        "id % 500 AS storage_id",
+        "id % 250000 AS employee_id",
+    )
+    return {
+        "shifts": rows.drop("employee_id"),
+        "shift_assignments": rows.select("employee_id", "shift_id"),
+    }
+
+
+def _bytes_in(folder) -> int:
+    return sum(file.stat().st_size for file in Path(folder).rglob("part-*.parquet"))
+
+
+def test_a_small_strict_run_reads_little_of_a_long_history(spark, make_data, tmp_path):
+    feed = [
+        change("shifts", "insert", batch_no=1, **shift(1, "09 08:00", "09 16:00")),
+        change("shifts", "insert", batch_no=2, **shift(2, "01 23:59", "02 08:00")),
+        change("shift_assignments", "insert", batch_no=2, **pair(1, 2)),
+    ]
+    known = dict(warehouses=[dict(storage_id=1)], employees=[dict(employee_id=1)])
+    db = open_database(spark, make_data(**known, roster_changes=feed).folder)
+
+    def bytes_read(size: int) -> int:
+        folder = tmp_path / str(size)
+        publish_upload(spark, db.replacing(**_long_history(spark, size)), 1, folder)
+        before, _ = file_traffic(spark)
+        with pytest.raises(WriteRejected, match="51002"):
+            publish_upload(spark, db, 2, folder)
+        return file_traffic(spark)[0] - before
+
+    short, long = bytes_read(250_000), bytes_read(2_000_000)
+    assert long < 2 * short and long < _bytes_in(tmp_path / "2000000") / 10
+
+
 def _rule(kind: str, role_name: str, **scope) -> dict:
     return dict(entry_kind=kind, role_name=role_name, action="select", **scope)
 
@@ -176,6 +240,16 @@ def test_the_archive_and_the_live_roster_add_up_and_keep_the_last_shifts(spark,
     assert 0 < first < second < archived_after(_after(spark, messy, tmp_path), "30")
 
 
+def test_archiving_the_live_roster_reads_little_of_the_archive(spark, make_data, tmp_path):
+    live = make_data(shifts=[shift(1, "09 08:00", "09 16:00")], shift_assignments=[pair(1, 1)])
+    db = open_database(spark, live.folder)
+    archive_roster(spark, db.replacing(**_long_history(spark, 200_000)), tmp_path, at("05 00:00"))
+
+    before, _ = file_traffic(spark)
+    assert_same_rows(archive_roster(spark, db, tmp_path, at("20 00:00")), [(1, "archived", 1)])
+    assert file_traffic(spark)[0] - before < _bytes_in(tmp_path) / 10
+
+
 def test_a_shift_is_old_eight_hours_after_both_its_bounds(spark, make_data):
     shifts = [shift(1, "09 08:00", "09 22:00"), shift(2, "09 08:00", "09 22:01")]
     shifts += [shift(3, "09 23:00", "08 08:00"), shift(4, "01 08:00", "01 16:00")]
