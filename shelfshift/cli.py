@@ -94,6 +94,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.denied_request_bursts,
         audits.protected_changes,
         snapshots.snapshot_diff,
+        snapshots.trace_changes,
         gate.authorize_writes,
         sql_api.sql_functions,
         master.insert_positions,

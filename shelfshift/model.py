@@ -23,8 +23,9 @@ WEIGHT_RANGE = (Decimal("0.01"), Decimal("99999.99"))
 DIMENSION_RANGE = (Decimal("0.01"), Decimal("999.99"))
 TIME_RANGE = ("1900-01-01 00:00:00", "2079-06-06 23:59:00")
 
-# Outcomes of a write to the roster.
+# Outcomes of a write.
 ACCEPTED = "accepted"
+DENIED = "denied"
 CONSTRAINT_ERROR = "constraint"
 OVERLAP_ERROR = "51001"
 REST_ERROR = "51002"

@@ -3,6 +3,9 @@
 Both snapshots are first reduced to one digest per range of neighbouring keys. The digests are sums,
 so they combine before the shuffle and do not depend on the order or the files of the rows. Only the
 ranges whose digests differ are read again and compared row by row.
+
+Under a key of several columns a range can be huge, as all the stock of a hub is. Such ranges get a
+second level of digests, so that one edit there does not have all their rows compared.
 """
 
 from __future__ import annotations
@@ -15,9 +18,12 @@ from pyspark.sql.types import ArrayType, IntegralType, MapType, StructField, Str
 
 from shelfshift.operators.joins import fits_broadcast, is_true, stack
 from shelfshift.operators.pruning import BloomFilter, covering
-from shelfshift.session import checkpoint
+from shelfshift.session import checkpoint, measured
 
 RANGE_BITS = 6
+# Fewer cells to a range would not repay their scan, and more would not combine within a task.
+_FEWEST_CELLS = 16
+_MOST_CELLS = 1 << 14
 
 
 def diff_snapshots(
@@ -47,7 +53,7 @@ def diff_snapshots(
     values = [name for name in both.columns if name not in (*key, "_sign")]
     # Spark's hashes skip nulls, which would hide a value that moves to the next column.
     content = (part for name in (*key, *values) for part in (F.isnull(name), F.col(name)))
-    rows = in_differing_ranges(both.withColumn("_hash", F.xxhash64(*content)), key[0], range_bits)
+    rows = in_differing_ranges(both.withColumn("_hash", F.xxhash64(*content)), key, range_bits)
 
     old, new = (F.when(F.col("_sign") == sign, F.struct("_hash", *values)) for sign in (-1, 1))
     several = (F.min(side["_hash"]) < F.max(side["_hash"]) for side in (old, new))
@@ -60,24 +66,44 @@ def diff_snapshots(
     return _by_column(keyed.filter("_differs"), key, values, protected)
 
 
-def in_differing_ranges(rows: DataFrame, column: str, range_bits: int) -> DataFrame:
-    """The rows, with their ``_sign`` and ``_hash``, of the ranges that do not cancel out.
+def in_differing_ranges(rows: DataFrame, key: Sequence[str], range_bits: int) -> DataFrame:
+    """The rows, with their ``_sign`` and ``_hash``, of the ranges and cells that do not cancel out.
 
-    A range is ``2 ** range_bits`` consecutive whole numbers, or one value of another type. If the
-    differing ones are too many to tell every task of, sorting them out would take the very shuffle
-    that it is meant to save, and all rows are compared.
+    A range is ``2 ** range_bits`` consecutive whole numbers in the first column of the key, or one
+    value of another type. If the differing ranges hold many more keys than that, they are hashed
+    into cells of about that many, by the whole key.
     """
+    column = key[0]
     is_number = isinstance(rows.schema[column].dataType, IntegralType)
     number = F.col(column).cast("bigint")
     own_range = F.shiftright(number, range_bits) if is_number else F.xxhash64(column)
-    digests = rows.groupBy(own_range.alias("range")).agg(_digests_differ().alias("differs"))
-    differing = checkpoint(digests.filter("differs").select("range"))
-
+    ranges, mean_rows = measured(checkpoint, _differing(rows, own_range), F.avg("rows"))
     if is_number:
-        first = F.shiftleft("range", range_bits)
-        rows = rows.filter(covering(differing, column, first, first + (2**range_bits - 1)))
-    wanted = BloomFilter.of(differing)
-    return wanted.filter(rows, [own_range]) if fits_broadcast(wanted.size_in_bytes) else rows
+        first = F.shiftleft("part", range_bits)
+        rows = rows.filter(covering(ranges, column, first, first + (2**range_bits - 1)))
+    rows = _among(rows, ranges, own_range)
+
+    cell_count = min(int(mean_rows or 0) // (2 * 2**range_bits), _MOST_CELLS)
+    if cell_count < _FEWEST_CELLS:
+        return rows
+    own_cell = F.xxhash64(own_range, F.pmod(F.xxhash64(*key), cell_count))
+    return _among(rows, _differing(rows, own_cell), own_cell)
+
+
+def _differing(rows: DataFrame, own_part: Column) -> DataFrame:
+    """Each ``part`` whose digests differ, with the number of its ``rows`` in both snapshots."""
+    facts = _digests_differ().alias("differs"), F.count("*").alias("rows")
+    return rows.groupBy(own_part.alias("part")).agg(*facts).filter("differs").drop("differs")
+
+
+def _among(rows: DataFrame, parts: DataFrame, own_part: Column) -> DataFrame:
+    """The rows of the ``parts``, and of a few others.
+
+    If the parts are too many to tell every task of, sorting them out would take the very shuffle
+    that it is meant to save, and all rows stay.
+    """
+    wanted = BloomFilter.of(parts.select("part"))
+    return wanted.filter(rows, [own_part]) if fits_broadcast(wanted.size_in_bytes) else rows
 
 
 def _comparable(field: StructField) -> Column:

@@ -1,11 +1,17 @@
-"""Auditing a table by comparing two of its snapshots, where no feed says what was written."""
+"""Auditing a table by comparing two of its snapshots: what changed, and who asked for it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from shelfshift.model import EMPLOYEES, STORED_TABLES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfshift.model import DENIED, EMPLOYEES, EXTRACT_DATE, MASTER_TABLES, STORED_TABLES, Table
+from shelfshift.operators.joins import lookup
 from shelfshift.operators.snapshots import diff_snapshots
+from shelfshift.plans.access.gate import with_permitted
+from shelfshift.plans.writes.changes import typed_changes
 from shelfshift.sources.outputs import open_published
 from shelfshift.sources.tables import Source, open_database
 
@@ -33,3 +39,77 @@ def snapshot_diff(
         key.split(",") if key else keys.get(table, ()),
         protected.split(",") if protected else PROTECTED_COLUMNS.get(table, ()),
     )
+
+
+def trace_changes(
+    spark: SparkSession,
+    source: Source,
+    newer: Source,
+    table: str = EMPLOYEES.name,
+    today: date = EXTRACT_DATE,
+) -> DataFrame:
+    """Trace what differs between two snapshots of a master table to the typed-in change behind it.
+
+    Returns one row per changed value, and one with a null ``column_name`` per added or removed row.
+    A changed value is explained by an update of that row to exactly that value, a removed row by a
+    delete, and an added row by an insert of all its values. The ``status`` is ``permitted`` if some
+    such change came from a login that may make it, and ``denied`` if none did; ``change_id`` and
+    ``principal`` name the last of those. What no change explains bypassed the feed, and is
+    ``unexplained``. A change explains a difference whether or not its statement was valid, and one
+    insert explains any number of equal rows.
+    """
+    master = next((known for known in MASTER_TABLES if known.name == table), None)
+    if not master:
+        raise ValueError(f"table must be one of {', '.join(t.name for t in MASTER_TABLES)}")
+    db = open_database(spark, source)
+    findings = _findings(snapshot_diff(spark, db, newer, table), master)
+    changes = typed_changes(with_permitted(db).master_changes, master, today)
+    best = F.max(F.struct("permitted", "statement_id", "change_id", "principal")).alias("cause")
+    causes = _intentions(changes, master).groupBy(_effect(master)).agg(best)
+    status = (
+        F.when(F.isnull("cause"), "unexplained")
+        .when(F.col("cause.permitted"), "permitted")
+        .otherwise(DENIED)
+    )
+    return lookup(findings.select("*", _effect(master)), causes, "effect").select(
+        *findings.drop("cells").columns,
+        status.alias("status"),
+        "cause.change_id",
+        "cause.principal",
+    )
+
+
+def _effect(table: Table) -> Column:
+    """A text that a difference and a change have in common exactly if the change explains it."""
+    row_id = F.when(F.col("kind") != "added", F.col(table.id)).alias("id")
+    cells = F.when(F.col("kind") != "removed", F.col("cells")).alias("cells")
+    return F.to_json(F.struct("kind", row_id, cells)).alias("effect")
+
+
+def _findings(diff: DataFrame, table: Table) -> DataFrame:
+    """One row per changed value and per added or removed row, with the new values as ``cells``."""
+
+    def if_changed(name: str) -> Column:
+        return F.when(F.col("kind") == "changed", F.col(name))
+
+    cell = F.struct(F.col("column_name").alias("name"), F.col("new_value").alias("value"))
+    rows = diff.withColumns({"cell": cell, "column_name": if_changed("column_name")})
+    return rows.groupBy(table.id, "column_name", "kind").agg(
+        *(F.max(if_changed(name)).alias(name) for name in ("old_value", "new_value")),
+        F.bool_or("is_protected").alias("is_protected"),
+        F.sort_array(F.collect_list("cell")).alias("cells"),
+    )
+
+
+def _intentions(changes: DataFrame, table: Table) -> DataFrame:
+    """The findings that each change could cause. An update has one for each column that it sets."""
+    cells = (
+        F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value"))
+        for name in sorted(table.columns[1:])
+    )
+    written = F.filter(F.array(*cells), lambda cell: F.array_contains("set_columns", cell["name"]))
+    kind = """CASE action WHEN 'insert' THEN 'added' WHEN 'update' THEN 'changed'
+                          WHEN 'delete' THEN 'removed' END"""
+    rows = changes.withColumns({"kind": F.expr(kind), "cells": written}).dropna(subset="kind")
+    apart = "if(kind = 'changed', transform(cells, cell -> array(cell)), array(cells))"
+    return rows.withColumn("cells", F.explode(F.expr(apart)))

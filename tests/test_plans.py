@@ -10,7 +10,7 @@ from shelfshift.cli import JOBS
 from shelfshift.plans.access.sql_api import register_functions
 from tests.support import assert_scalable, plan_of, settings
 
-NEED_ARGUMENTS = {"employee_shifts", "snapshot_diff", "look_up", "role_extract"}
+NEED_ARGUMENTS = {"employee_shifts", "snapshot_diff", "trace_changes", "look_up", "role_extract"}
 REPORTS = [
     name
     for name, job in JOBS.items()

@@ -1,4 +1,4 @@
-"""The snapshot diff against a plain full join."""
+"""The snapshot diff against a plain full join, and tracing it. Names and logins are made up."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelfshift import Output, open_database
 from shelfshift.operators import joins
 from shelfshift.operators.snapshots import diff_snapshots
-from shelfshift.plans.access.snapshots import snapshot_diff
-from shelfshift.plans.writes.master import update_employees
+from shelfshift.plans.access.snapshots import snapshot_diff, trace_changes
+from shelfshift.plans.writes import master
 from shelfshift.sources.layouts import sorted_by
-from tests.support import assert_same_rows, assert_scalable, plan_metrics
+from tests.support import assert_same_rows, assert_scalable, change, literals, plan_metrics, records
+from tests.test_worked_examples import _network
 
 
 def _by_full_join(before, after, key: str, protected: list[str]):
@@ -34,7 +35,7 @@ def _by_full_join(before, after, key: str, protected: list[str]):
 
 
 def test_updated_employees_differ_as_a_full_join_says(spark, data, tmp_path):
-    after = update_employees(spark, data.folder, tmp_path).drop("update_count")
+    after = master.update_employees(spark, data.folder, tmp_path).drop("update_count")
     before = open_database(spark, data.folder).employees
     diff = snapshot_diff(spark, data.folder, tmp_path)
     assert_scalable(diff)
@@ -88,3 +89,84 @@ def test_only_the_differing_ranges_are_read_again_and_compared(spark, tmp_path):
     rows, scanned = plan_metrics(spark, lambda: diff.select("*"), ("Scan parquet",))
     _, shuffled = plan_metrics(spark, lambda: diff.select("*"), ("Aggregate",))
     assert len(rows) == 4 and sum(scanned) < 40_000 and max(shuffled) < 1000
+
+
+@pytest.mark.parametrize("hub", ["7", "NULL"])
+def test_a_few_edits_in_a_hub_have_little_of_it_compared(spark, hub):
+    rows = spark.range(600_000).selectExpr(
+        f"if(id % 3 = 0, {hub}, 100 + id % 5000) AS storage_id", "id AS product_id", "5 AS quantity"
+    )
+    before, after = rows.filter("product_id != 3"), rows.filter("product_id != 6")
+    after = after.withColumn("quantity", F.expr("if(product_id IN (9, 10), 0, quantity)"))
+    diff = diff_snapshots(before, after, ["storage_id", "product_id"])
+    found, compared = plan_metrics(spark, lambda: diff.select("product_id", "kind"), ("Aggregate",))
+    assert_same_rows(found, [(3, "added"), (6, "removed"), (9, "changed"), (10, "changed")])
+    assert max(compared) < 200_000 / 20
+
+
+def test_differences_are_traced_to_permitted_and_denied_changes_or_to_none(spark, make_data):
+    def typed(change_id: int, principal, action: str, employee_id=None, **texts) -> dict:
+        given = dict(change_id=change_id, principal=principal, employee_id=employee_id)
+        position = dict(position_id=1) if action == "insert" else {}
+        return change("employees", action, literals=literals(**texts), **given, **position)
+
+    hire = dict(first_name="Sam", birth_date="1990.01.01")
+    feed = [
+        typed(1, "manager", "update", 1, last_name="Ray"),
+        typed(2, "customer", "update", 1, last_name="Ray", first_name="Kim"),
+        typed(3, "manager", "update", 2, birth_date=" 1991.02.03"),
+        typed(4, "manager", "update", 3, last_name="ray"),
+        typed(5, "manager", "update", 4, first_name=None),
+        typed(6, None, "delete", 5),
+        typed(7, "manager", "insert", last_name="New", **hire),
+        typed(8, "manager", "erase", 6),
+    ]
+    network = _network()
+    people = {row["employee_id"]: dict(row) for row in network["employees"]}
+    people[1].update(last_name="Ray", first_name="Kim")
+    people[2].update(birth_date=date(1991, 2, 3))
+    people[3].update(last_name="Ray", first_name=None)
+    people[4].update(first_name=None)
+    people[20] = people.pop(5) | dict(employee_id=20, last_name="New", hire_date=date(2024, 2, 1))
+    people[21] = people.pop(6) | dict(employee_id=21, last_name="New")
+    older = make_data(**network, master_changes=feed + feed)
+    traced = trace_changes(spark, older.folder, make_data(employees=people.values()).folder)
+    assert_scalable(traced)
+    assert_same_rows(
+        traced,
+        [
+            (1, "last_name", "changed", "No 1", "Ray", False, "permitted", 1, "manager"),
+            (1, "first_name", "changed", "Sam", "Kim", False, "denied", 2, "customer"),
+            (2, "birth_date", "changed", "1990-01-01", "1991-02-03", True, "denied", 3, "manager"),
+            (3, "last_name", "changed", "No 3", "Ray", False, "unexplained", None, None),
+            (3, "first_name", "changed", "Sam", None, False, "unexplained", None, None),
+            (4, "first_name", "changed", "Sam", None, False, "permitted", 5, "manager"),
+            (5, None, "removed", None, None, False, "denied", 6, None),
+            (6, None, "removed", None, None, False, "unexplained", None, None),
+            (20, None, "added", None, None, False, "permitted", 7, "manager"),
+            (21, None, "added", None, None, False, "unexplained", None, None),
+        ],
+    )
+    with pytest.raises(ValueError, match="employees"):
+        trace_changes(spark, older.folder, older.folder, "stock_levels")
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (master.update_employees, "employees"),
+        (master.insert_positions, "job_positions"),
+        (master.update_products, "products"),
+        (master.insert_shifts, "shifts"),
+    ],
+)
+def test_the_feed_explains_all_that_a_write_job_did(spark, sample, tmp_path, job, table):
+    job(spark, sample.folder, tmp_path)
+    traced = records(trace_changes(spark, sample.folder, tmp_path, table))
+    logins = {row.change_id: row.principal for row in sample["master_changes"]}
+    assert traced and {row.status for row in traced} <= {"permitted", "denied"}
+    assert all(row.principal == logins[row.change_id] for row in traced)
+
+
+def test_empty_snapshots_leave_nothing_to_trace(spark, empty):
+    assert trace_changes(spark, empty.folder, empty.folder).isEmpty()
