@@ -7,6 +7,9 @@ Tables stay plain Parquet in Hive-style folders, which any engine can read:
     shifts.parquet/lookup_month=202401/                  sorted by shift_id
 
 A lookup opens one folder. There the statistics of files and pages lead it to the key's rows.
+
+Those folders take a shuffle. Jobs that rewrite a stored table only sort each of its files, so a
+lookup there opens all files but reads about one page per row group.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfshift.model import STORED_TABLES
+
 Layout = Callable[[DataFrame], DataFrame]
 
 FOLDER_COLUMNS = ("lookup_month", "lookup_bucket")
@@ -97,3 +102,7 @@ LOOKUP_LAYOUTS = {
     "shift_assignments": ById("employee_id", then="shift_id"),
     "shifts": ByMonth("begin_ts", then="shift_id"),
 }
+KEY_ORDERS = {
+    **{table.name: sorted_by(*table.key) for table in STORED_TABLES},
+    "stock_levels": sorted_by("product_id", "storage_id"),
+}

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from shelfshift.model import SCHEMAS
 from shelfshift.session import new_shared_path, side_by_side
-from shelfshift.sources.layouts import FOLDER_COLUMNS, Layout, write_table
+from shelfshift.sources.layouts import FOLDER_COLUMNS, KEY_ORDERS, Layout, write_table
 from shelfshift.sources.tables import Database, Source, open_database, table_path, table_pattern
 
 MERGE_RATIO = 3
@@ -44,10 +44,25 @@ class Version:
     folder: str
 
 
+@dataclass(frozen=True)
+class GatedFolder:
+    """An output folder whose ``gate`` sees each version's tables before any is written.
+
+    The gate returns the tables to write, or raises to keep the folder as it is.
+    """
+
+    path: str | os.PathLike
+    gate: Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
+
+    def __fspath__(self) -> str:
+        return os.fspath(self.path)
+
+
 class Output:
     """A job's output folder. Without a ``folder``, a new one in the shared folder is used.
 
-    ``layouts`` say how the rows of some tables are arranged whenever they are written.
+    ``layouts`` say how the rows of some tables are arranged whenever they are written. A stored
+    table that has none is sorted by the key that it is looked up by.
     """
 
     def __init__(
@@ -56,7 +71,8 @@ class Output:
         folder: str | os.PathLike | None = None,
         layouts: Mapping[str, Layout] | None = None,
     ):
-        self.spark, self.layouts = spark, dict(layouts or {})
+        self.spark, self.layouts = spark, {**KEY_ORDERS, **(layouts or {})}
+        self._gate = folder.gate if isinstance(folder, GatedFolder) else None
         self.folder = os.fspath(folder or new_shared_path(spark, "output")).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -99,6 +115,8 @@ class Output:
 
         ``replacing`` are the latest few versions, which readers no longer see afterwards.
         """
+        if self._gate:
+            tables = self._gate(tables)
         if number is None:
             number = self.latest.number + 1 if self.versions else 0
         kept = [version for version in self.versions if version not in replacing]

@@ -16,6 +16,8 @@ from shelfshift.plans.publishing.extracts import publish_role_extracts, role_ext
 from shelfshift.plans.publishing.lookups import look_up, publish_lookup_tables
 from shelfshift.plans.publishing.strict import WriteRejected, publish_or_fail, publish_upload
 from shelfshift.plans.roster.reports import latest_shift_end
+from shelfshift.plans.writes.stock import merge_stock
+from shelfshift.plans.writes.uploads import delete_assignments
 from shelfshift.sources import layouts
 from shelfshift.sources.layouts import LOOKUP_LAYOUTS
 from tests.support import assert_same_rows, at, change, file_traffic, pair, plan_metrics, shift
@@ -71,6 +73,27 @@ def test_a_lookup_in_large_tables_skips_most_files_and_rows(spark, tmp_path, mon
             assert products == sorted(products) and len(products) < size / 4
 
 
+@pytest.mark.parametrize(
+    "job, name, columns",
+    [
+        (merge_stock, "stock_levels", ["id storage_id", "key product_id", "1 quantity"]),
+        (delete_assignments, "shift_assignments", ["key employee_id", "id shift_id"]),
+    ],
+)
+def test_a_lookup_skips_most_rows_of_what_a_write_job_published(
+    spark, empty, tmp_path, job, name, columns
+):
+    size = 600_000
+    rows = spark.range(size, numPartitions=4).selectExpr("id", "pmod(xxhash64(id), 5000) AS key")
+    db = open_database(spark, empty.folder).replacing(**{name: rows.selectExpr(*columns)})
+    job(spark, db, tmp_path)
+    found, scanned = plan_metrics(
+        spark, lambda: look_up(spark, tmp_path, name, 2500), ("Scan parquet",)
+    )
+    assert_same_rows(found, db.look_up(name, 2500))
+    assert found and sum(scanned) < size / 20
+
+
 def test_lookup_tables_are_replaced_whole_or_not_at_all(spark, messy, empty, tmp_path):
     publish_lookup_tables(spark, messy.folder, tmp_path)
     with stopped("before"):
