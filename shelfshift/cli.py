@@ -2,6 +2,7 @@
 
 A job's options are the parameters of its function, and its help is the function's docstring. If a
 job rejects its write, the offending rows take the place of the result and the exit status is 3.
+With ``--strict``, the jobs that otherwise set bad writes aside do that too.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from shelfshift.plans.access import audits, gate, policy, snapshots, sql_api
 from shelfshift.plans.inventory import history, traffic
 from shelfshift.plans.inventory import reports as stock_reports
 from shelfshift.plans.learning import anomalies, forecasts, segments
-from shelfshift.plans.publishing import archive, extracts, lookups, strict
+from shelfshift.plans.publishing import archive, extracts, gated, lookups, strict
 from shelfshift.plans.quality import checks
 from shelfshift.plans.replay import journal
 from shelfshift.plans.roster import conflicts, estimates, network, payroll, staffing, timesheets
@@ -162,6 +164,10 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
             metavar="OUTPUT_DIR",
             help="use the tables that an earlier job published there in place of the folder's",
         )
+    if job in gated.ROW_ERRORS:
+        command.add_argument(
+            "--strict", action="store_true", help="fail and publish nothing if a write is rejected"
+        )
     hints = get_type_hints(job)
     for parameter in parameters:
         kind = (*get_args(hints[parameter.name]), hints[parameter.name])[0]
@@ -190,6 +196,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, source, save = JOBS[options.pop("job")], options.pop("folder"), options.pop("save")
+    if options.pop("strict", False):
+        job = partial(gated.run_strictly, job)
 
     spark = build_session()
     if "after" in options:

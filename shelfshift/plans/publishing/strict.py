@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.model import (
     CONSTRAINT_ERROR,
+    DENIED,
     EXTRACT_DATE,
     OVERLAP_ERROR,
     REST_ERROR,
@@ -55,6 +56,7 @@ _LAYOUTS = {
     SHIFT_ASSIGNMENTS.name: sorted_by("employee_id"),
 }
 _REASONS = {
+    DENIED: "a login may not make its change",
     CONSTRAINT_ERROR: "a key, a reference or a value is not valid",
     OVERLAP_ERROR: "a shift begins or ends within another of its warehouse",
     REST_ERROR: "an employee would get under eight hours of rest",

@@ -253,7 +253,7 @@ def delete_rows(spark: SparkSession, source: Source, output_dir: str | None = No
     Returns each delete with the number of ``blockers`` that refer to its target, and a ``status``:
     ``missing``, ``blocked``, ``rolled_back`` because its statement has a blocked row, or
     ``deleted``. All are judged against the stored tables, and nothing cascades. Publishes the five
-    master tables.
+    master tables, and the refused statements whole as ``quarantine``.
     """
     db = open_database(spark, source)
     target = ["table_name", "row_id"]
@@ -285,9 +285,10 @@ def delete_rows(spark: SparkSession, source: Source, output_dir: str | None = No
         .when(F.col("statement_blocked"), "rolled_back")
         .otherwise("deleted")
     )
-    report = mark_found(judged, blocked, "statement_id", "statement_blocked").select(
-        "change_id", *target, status.alias("status"), F.zeroifnull("blockers").alias("blockers")
-    )
+    marked = mark_found(judged, blocked, "statement_id", "statement_blocked")
+    verdict = [*target, status.alias("status"), F.zeroifnull("blockers").alias("blockers")]
+    report = marked.select("change_id", *verdict)
+    refused = marked.filter("statement_blocked").select("change_id", "statement_id", *verdict)
 
     def remaining(table: Table) -> DataFrame:
         gone = report.filter((table_name == table.name) & (F.col("status") == "deleted"))
@@ -295,7 +296,8 @@ def delete_rows(spark: SparkSession, source: Source, output_dir: str | None = No
             gone.select("row_id").distinct().toDF(table.id), table.id, "anti"
         )
 
-    Output(spark, output_dir).publish({table.name: remaining(table) for table in MASTER_TABLES})
+    tables = {table.name: remaining(table) for table in MASTER_TABLES}
+    Output(spark, output_dir).publish({**tables, "quarantine": refused})
     return report
 
 
