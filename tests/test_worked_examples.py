@@ -307,7 +307,11 @@ def test_deletes_spare_what_is_in_use(spark, make_data, tmp_path):
     )
     output = Output(spark, tmp_path)
     sizes = {name: output.read(name).count() for name in output.table_names()}
-    assert sizes == dict(products=4, warehouses=3, job_positions=4, employees=13, shifts=9)
+    assert sizes == dict(
+        products=4, warehouses=3, job_positions=4, employees=13, shifts=9, quarantine=2
+    )
+    refused = Output(spark, tmp_path).read("quarantine")
+    assert_same_rows(refused.select("status"), [("blocked",), ("rolled_back",)])
 
 
 def test_a_replay_carries_each_statement_into_the_next(spark, make_data, tmp_path):
