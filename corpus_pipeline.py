@@ -20,6 +20,7 @@ from shelfshift.llm.language import (
     identify_language,
 )
 from shelfshift.llm.lines import drop_common_lines
+from shelfshift.llm.memory import small_arrow_batches
 from shelfshift.llm.mixing import word_count
 from shelfshift.llm.near_duplicates import drop_near_duplicates
 from shelfshift.llm.packing import pack_pieces
@@ -65,7 +66,9 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
     is_left = (F.col("n_dropped") == 0) | F.col("text").rlike(WORD)
-    return drop_common_lines(slim).filter(is_left).select(row.alias("row")).select("row.*")
+    with small_arrow_batches(spark):
+        cleaned = drop_common_lines(slim)
+    return cleaned.filter(is_left).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -95,7 +98,8 @@ def pack_sequences(
     A null text is only its end mark, and a long one is cut into pieces. An empty table gives no
     rows, and other columns are left out. ``keep`` stores the pieces until they are placed.
     """
-    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS, keep=keep)
+    with small_arrow_batches(spark):
+        return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS, keep=keep)
 
 
 STAGES = [
@@ -114,7 +118,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
-    with Workspace(spark) as work:
+    with Workspace(spark) as work, small_arrow_batches(spark):
         for stage in earlier:
             docs = work.table(stage(spark, docs, sf_dir))
         return scratch_table(last(spark, docs, sf_dir, keep=work.table))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshift.llm.arrays import run_starts, sorted_distinct, unfold
+from shelfshift.llm.memory import release_spare_memory
 from shelfshift.llm.overlaps import SetIndex
 from shelfshift.llm.text import code_points, map_texts, slices, struct_array, with_fields
 from shelfshift.session import Workspace, measured
@@ -212,6 +213,7 @@ def _normal_equations(
                     np.array(rows["lang"], object), np.array(languages, object)
                 )
                 total += kernel.T @ np.hstack([kernel, targets])
+        release_spare_memory()
         yield pa.record_batch({"total": [total.tobytes()]})
 
     tasks = min(_TRAINING_TASKS, 1 + _COLLECTED_BYTES // (8 * math.prod(shape)))

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfshift.llm.memory import release_spare_memory, small_arrow_batches
 from shelfshift.llm.setsketch import REGISTER, SetSketch
 from shelfshift.llm.text import (
     BATCH_BYTES,
@@ -76,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, linking: Linking = Linking()) -> Data
     one document with several texts and get the same group. A row without an id is linked with
     nothing, has a null group and is kept. An empty table gives no rows; other columns are ignored.
     """
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, small_arrow_batches(docs.sparkSession):
         sketches = docs.select("doc_id", _sketch("text", linking).alias("sketch"))
         sketches = work.table(sketches.select("doc_id", "sketch.*"))
         linkable = sketches.filter("doc_id IS NOT NULL AND size > 0")
@@ -344,6 +345,7 @@ def _is_link(one: str, other: str, linking: Linking) -> Column:
                 common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 union = len(sets[a]) + len(sets[b]) - common
                 verdicts.append(common > 0 and _reaches(common, union, linking.threshold))
+        release_spare_memory()
         return pa.array(verdicts, pa.bool_())
 
     return F.arrow_udf(confirm, "boolean")(or_empty(one), or_empty(other))
@@ -365,6 +367,7 @@ def _tile_comparer(linking: Linking):
                 likely = comparison.may_reach(threshold)
                 low, high = np.sort([ids[a[likely]], ids[b[likely]]], axis=0).astype(np.int64)
                 yield pa.record_batch({"a": low, "b": high})
+        release_spare_memory()
 
     return compare
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.llm.arrays import RollingHash, bounds_of, mix, run_starts, unfold
+from shelfshift.llm.memory import release_spare_memory
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
@@ -51,7 +52,9 @@ def map_texts(
 
     def in_batches(texts: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(texts), max_bytes, max_rows)
-        return pa.concat_arrays([compute(texts[part].to_pylist()) for part in parts])
+        values = pa.concat_arrays([compute(texts[part].to_pylist()) for part in parts])
+        release_spare_memory()
+        return values
 
     # Without the mark, a filter on the result would have Spark compute it a second time.
     return F.arrow_udf(in_batches, result_type).asNondeterministic()(or_empty(text))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from shelfshift.llm.arrays import bounds_of, unfold
+from shelfshift.llm.memory import release_spare_memory
 from shelfshift.llm.text import or_empty, slices
 
 TOKEN = np.dtype("<u4")
@@ -140,10 +141,14 @@ def tokenize_into_pieces(
                 ids = np.insert(ids.astype(TOKEN, copy=False), bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(bounds) + 1, piece_tokens)
 
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        release_spare_memory()
+
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
-        cut, f"doc_id {id_type}, piece int, start long, length long, ids binary"
+        cut_and_release, f"doc_id {id_type}, piece int, start long, length long, ids binary"
     )
 
 
