@@ -3,8 +3,8 @@
 A window partitioned by key alone hands all rows of a key to a single task. These operators first
 look at a bounded sample, as a range partitioner does, and cut the hot keys into slices of about
 equal size. The slices are worked on in parallel and then connected through one or two summary rows
-each. Ordinary keys stay whole and cost one shuffle. The sample only places the cuts; results are
-exact wherever they fall. Results for a null key mean nothing.
+each. Ordinary keys stay whole and cost one shuffle. The sample only places the cuts and sets the
+number of tasks; results are exact either way. Results for a null key mean nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfshift.operators.sizing import spread
 from shelfshift.operators.skew import mark_hot
 from shelfshift.session import checkpoint, measured, task_count
 
@@ -47,40 +48,51 @@ def total(value: Column | str) -> Running:
 def _cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys, each with the sorted positions at which it is cut.
 
-    The sample has a fixed size, which allows about one cut per task for all keys together.
+    The sample has a fixed size, which allows about one cut per task for all keys together. Every
+    row also estimates the ``_row_count`` of the table; if no key is hot, one without cuts does.
     """
     per_slice = min(_SAMPLED_PER_SLICE, MIN_SLICE_ROWS)
     sample_size = per_slice * max(256, task_count(placed.sparkSession))
-    lot = F.col("_position.lot")
+    lot, stride = F.col("_position.lot"), MIN_SLICE_ROWS // per_slice
+    row = F.min_by(F.struct(F.struct(*keys).alias("key"), "_position"), lot)
+    row_count = (F.zeroifnull(F.sum("drawn")) * stride).alias("_row_count")
     sample = (
-        placed.filter(F.xxhash64(lot) % (MIN_SLICE_ROWS // per_slice) == 0)
+        placed.filter(F.xxhash64(lot) % stride == 0)
         .groupBy(F.pmod(lot, F.lit(sample_size)))
-        .agg(F.min_by(F.struct(F.struct(*keys).alias("key"), "_position"), lot).alias("row"))
-        .agg(F.sort_array(F.collect_list("row")).alias("sample"))
+        .agg(row.alias("row"), F.count("*").alias("drawn"))
+        .agg(F.sort_array(F.collect_list("row")).alias("sample"), row_count)
     )
     ends_slice = f"i % {per_slice} = 0 AND row.key = get(sample, i - {per_slice}).key"
     return (
-        sample.selectExpr(f"inline(filter(sample, (row, i) -> {ends_slice}))")
-        .groupBy("key")
+        sample.selectExpr("_row_count", f"inline_outer(filter(sample, (row, i) -> {ends_slice}))")
+        .groupBy("key", "_row_count")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .select("key.*", "_cuts")
+        .select("key.*", "_cuts", "_row_count")
     )
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """``rows`` with their ``_slice`` and whether their key is ``_cut``; None if no key is."""
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame | None, int]:
+    """``rows`` with their ``_slice`` and whether their key is ``_cut``, and their rough number.
+
+    In place of the rows comes None if no key is cut.
+    """
     # The lot lets a cut fall between rows that tie in the order.
     placed = rows.withColumn("_position", F.struct(*order, F.xxhash64(*rows.columns).alias("lot")))
-    cuts, most_cuts = measured(checkpoint, _cuts(placed, keys), F.max(F.size("_cuts")))
+    extent = F.array(F.max(F.size("_cuts")), F.max("_row_count"))
+    cuts, (most_cuts, row_count) = measured(checkpoint, _cuts(placed, keys), extent)
     if not most_cuts:
-        return None
-    sliced = mark_hot(placed, F.broadcast(cuts), keys).withColumn("_slice", F.lit(0))
+        return None, row_count
+    cuts = F.broadcast(cuts.drop("_row_count"))
+    sliced = mark_hot(placed, cuts, keys).withColumn("_slice", F.lit(0))
     # A binary search for the number of cuts up to the row, unrolled so that Spark compiles it.
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"_slice + {2**bit}"
         step = F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _slice)")
         sliced = sliced.withColumn("_slice", step)
-    return sliced.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_cut"))
+    is_cut = F.col("_cuts").isNotNull().alias("_cut")
+    return sliced.select(*rows.columns, "_slice", is_cut), row_count
 
 
 def _rows_before(partition: Sequence[str], order: Iterable[Column]) -> WindowSpec:
@@ -105,10 +117,10 @@ def scan(
             for name, running, way in wanted
         }
 
-    sliced = _sliced(rows, keys, order)
+    sliced, row_count = _sliced(rows, keys, order)
     if sliced is None:
         alone = {name: running.combine(F.col(name), F.lit(None)) for name, running, _ in wanted}
-        return rows.withColumns(within(*keys)).withColumns(alone)
+        return spread(rows, row_count, *keys).withColumns(within(*keys)).withColumns(alone)
 
     slice_keys = [*keys, "_slice"]
     summary, other_slices, combined = [], [], []
@@ -119,6 +131,7 @@ def scan(
         combined.append(running.combine(F.col(name), F.col(carried)).alias(name))
     summaries = sliced.filter("_cut").groupBy(*slice_keys).agg(*summary)
     carries = summaries.select(*slice_keys, *other_slices)
+    sliced = spread(sliced, row_count, *slice_keys)
     joined = sliced.withColumns(within(*slice_keys)).join(carries, slice_keys, "left")
     return joined.select(*rows.columns, *combined)
 
@@ -131,13 +144,16 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Colu
     ``order`` must have no ties.
     """
     payload = [column for column in rows.columns if column not in (*keys, *order)]
-    sliced = _sliced(rows, keys, order)
+    sliced, row_count = _sliced(rows, keys, order)
+    if sliced is None:
+        slices = spread(rows, row_count, *keys).withColumn("_slice", F.lit(0))
+    else:
+        slices = spread(sliced, row_count, *keys, "_slice")
     whole_slice = Window.partitionBy(*keys, "_slice")
     in_slice = whole_slice.orderBy(*order)
     place = F.col("_place")
     pieces = (
-        (rows.withColumn("_slice", F.lit(0)) if sliced is None else sliced)
-        .withColumns(
+        slices.withColumns(
             {
                 "value": value,
                 "_place": F.row_number().over(in_slice),

@@ -9,8 +9,10 @@ from shelfshift.functions.clock import minute_no, period_no, time_of
 from shelfshift.model import MIN_SHIFT_MINUTES
 from shelfshift.operators.joins import filled, mark_found, stack
 from shelfshift.operators.ordered import highest, scan
+from shelfshift.operators.sizing import spread
 from shelfshift.plans.inventory.levels import PAIR
 from shelfshift.plans.roster.duty import valid_spans
+from shelfshift.session import scratch_table
 from shelfshift.sources.tables import Source, open_database
 
 _SKETCH_MERGERS = 256
@@ -60,14 +62,15 @@ def stock_changes_by_shift(spark: SparkSession, source: Source) -> DataFrame:
     minute = minute_no("changed_at")
     tick = 2 * minute + (F.col("changed_at") > time_of(minute)).cast("int")
     changes = db.stock_changes.filter(filled("storage_id"))
-    changes = changes.select("change_id", *PAIR, tick.alias("tick")).distinct()
+    changes = changes.select("change_id", *PAIR, tick.alias("tick"))
+    row_count = db.stock_changes.count()
+    changes = scratch_table(spread(changes, row_count, *changes.columns).distinct())
     counts = (
-        _with_shift_on_duty(changes, db.shifts)
+        spread(_with_shift_on_duty(changes, db.shifts), row_count, *PAIR, "shift_id")
+        .groupBy(*PAIR, "shift_id")
+        .count()
         .groupBy("storage_id", "shift_id")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_distinct("product_id").alias("product_count"),
-        )
+        .agg(F.sum("count").alias("change_count"), F.count("product_id").alias("product_count"))
     )
     staffed = db.shift_assignments.filter(filled("employee_id")).select("shift_id").distinct()
     return mark_found(counts, staffed, "shift_id", "staffed")

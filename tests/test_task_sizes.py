@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfshift.operators import sizing
+from shelfshift.operators import ordered, sizing
+from shelfshift.plans.inventory.traffic import stock_changes_by_shift
 from shelfshift.plans.quality.checks import check_primary_key
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at, change, pair, shift
 
 ROWS_PER_TASK = 200
 
@@ -27,3 +28,26 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, make_data):
     repeated = check_primary_key(spark, make_data(stock_levels=levels).folder)
     assert_same_rows(repeated, [("stock_levels", n, 1, 2, 2 - n % 2) for n in range(2000)])
     assert _most_rows_of_a_task(repeated) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_ordered_operators_work_in_tasks_of_bounded_size(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 32)
+    rows = spark.range(4000).selectExpr(f"if(id < {hot_rows}, -1, id DIV 2) AS key", "id")
+    counted = ordered.scan(rows, ["key"], ["id"], before={"earlier": ordered.total(F.lit(1))})
+    expected = [(n, n if n < hot_rows else n % 2) for n in range(4000)]
+    assert_same_rows(counted.select("id", "earlier"), expected)
+    for result in (counted, ordered.runs(rows, ["key"], ["id"], F.col("id"))):
+        assert _most_rows_of_a_task(result) <= 3 * ROWS_PER_TASK
+
+
+def test_a_shifts_changes_add_up_across_tasks(spark, make_data):
+    during = dict(storage_id=1, changed_at=at("01 09:00"))
+    changes = [change("", "update", product_id=n % 300 or None, **during) for n in range(900)]
+    data = make_data(
+        shifts=[shift(7, "01 08:00", "01 16:00")],
+        shift_assignments=[pair(1, 7)],
+        stock_changes=[*changes, *changes[:50], change("", "delete", storage_id=1)],
+    )
+    expected = [(1, 7, 900, 299, True), (1, None, 1, 0, False)]
+    assert_same_rows(stock_changes_by_shift(spark, data.folder), expected)
