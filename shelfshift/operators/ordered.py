@@ -106,8 +106,12 @@ def scan(
     order: Sequence[str],
     before: Mapping[str, Running] | None = None,
     after: Mapping[str, Running] | None = None,
+    slice_column: str | None = None,
 ) -> DataFrame:
-    """Add columns that aggregate the key's rows strictly ``before`` or ``after`` each row."""
+    """Add columns that aggregate the key's rows strictly ``before`` or ``after`` each row.
+
+    A ``slice_column`` numbers each key's slices. Grouping by it and the keys takes no shuffle.
+    """
     wanted = [(name, running, F.asc) for name, running in (before or {}).items()]
     wanted += [(name, running, F.desc) for name, running in (after or {}).items()]
 
@@ -120,6 +124,7 @@ def scan(
     sliced, row_count = _sliced(rows, keys, order)
     if sliced is None:
         alone = {name: running.combine(F.col(name), F.lit(None)) for name, running, _ in wanted}
+        alone |= {slice_column: F.lit(0)} if slice_column else {}
         return spread(rows, row_count, *keys).withColumns(within(*keys)).withColumns(alone)
 
     slice_keys = [*keys, "_slice"]
@@ -133,6 +138,8 @@ def scan(
     carries = summaries.select(*slice_keys, *other_slices)
     sliced = spread(sliced, row_count, *slice_keys)
     joined = sliced.withColumns(within(*slice_keys)).join(carries, slice_keys, "left")
+    if slice_column:
+        combined.append(F.col("_slice").alias(slice_column))
     return joined.select(*rows.columns, *combined)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfshift.functions.clock import month_start, months_from
 from shelfshift.operators.joins import filled, lookup, stack
 from shelfshift.operators.ordered import highest, runs, scan
+from shelfshift.operators.sizing import spread
 from shelfshift.plans.inventory.levels import (
     CHANGE_ORDER,
     PAIR,
@@ -86,28 +87,34 @@ def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
     stocked or has a usable change gets a row for every month that the feed spans.
     """
     db = open_database(spark, source)
-    # Opening stock has no time, which sorts it before all changes.
-    levels = stack([pair_levels(db.stock_levels), usable_changes(db.stock_changes).distinct()])
-    previous = highest(F.struct(*CHANGE_ORDER, "quantity"))
+    # Opening stock has no time, which sorts it before all changes. A redelivery is a step of 0.
+    levels = stack([pair_levels(db.stock_levels), usable_changes(db.stock_changes)])
+    previous = {"previous": highest(F.struct(*CHANGE_ORDER, "quantity"))}
     history = scan(
-        levels.fillna(0, ["quantity"]), PAIR, CHANGE_ORDER, before={"previous": previous}
+        levels.fillna(0, ["quantity"]), PAIR, CHANGE_ORDER, before=previous, slice_column="slice"
     )
-    step = F.col("quantity") - F.zeroifnull("previous.quantity")
-    months = db.stock_changes.agg(months_from(F.min("changed_at"), F.max("changed_at"))).scalar()
-    # A pair's first row also opens an empty account for each month.
-    entries = F.array(F.struct(month_start("changed_at").alias("month_start"), step.alias("step")))
-    blanks = F.transform(
-        "months", lambda month: F.struct(month.alias("month_start"), F.lit(0).alias("step"))
+    sums = (
+        history.withColumn("step", F.col("quantity") - F.zeroifnull("previous.quantity"))
+        .groupBy(*PAIR, "slice", month_start("changed_at").alias("month_start"))
+        .agg(
+            F.expr("sum(greatest(step, 0)) AS received"),
+            F.expr("sum(greatest(-step, 0)) AS issued"),
+            F.expr("bool_or(previous IS NULL) AS is_first"),
+        )
     )
+    span = months_from(F.min("changed_at"), F.max("changed_at"))
+    change_count, month_count = db.stock_changes.agg(F.count("*"), F.array_size(span)).first()
+    row_count = change_count + db.stock_levels.count() * (1 + (month_count or 0))
+    # A pair's first row also opens an empty account for each month.
+    entries = F.array(F.struct("month_start", "received", "issued"))
+    blanks = F.expr("transform(months, m -> struct(m month_start, 0L received, 0L issued))")
     so_far = Window.partitionBy(*PAIR).orderBy("month_start")
     return (
-        history.withColumn("months", F.when(F.isnull("previous"), months))
+        spread(sums, row_count, *PAIR)
+        .withColumn("months", F.when(F.col("is_first"), db.stock_changes.agg(span).scalar()))
         .select(*PAIR, F.inline(F.coalesce(F.concat(entries, blanks), entries)))
         .groupBy(*PAIR, "month_start")
-        .agg(
-            F.expr("sum(greatest(step, 0)) AS received"),
-            F.expr("sum(greatest(-step, 0)) AS issued"),
-        )
+        .agg(F.sum("received").alias("received"), F.sum("issued").alias("issued"))
         .withColumn("closing", F.sum(F.col("received") - F.col("issued")).over(so_far))
         .filter(filled("month_start"))
         .withColumn("opening", F.expr("closing - received + issued"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfshift.operators import ordered, sizing
+from shelfshift.plans.inventory.history import stock_ledger
 from shelfshift.plans.inventory.traffic import stock_changes_by_shift
 from shelfshift.plans.quality.checks import check_primary_key
 from tests.support import assert_same_rows, at, change, pair, shift
@@ -51,3 +52,16 @@ def test_a_shifts_changes_add_up_across_tasks(spark, make_data):
     )
     expected = [(1, 7, 900, 299, True), (1, None, 1, 0, False)]
     assert_same_rows(stock_changes_by_shift(spark, data.folder), expected)
+
+
+def test_the_books_are_closed_in_tasks_of_bounded_size(spark, make_data, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 32)
+    busy = dict(storage_id=0, product_id=1, changed_at=at("01 09:00"))
+    changes = [change("", "update", quantity=n % 2, **busy) for n in range(400)]
+    levels = [dict(storage_id=n, product_id=1, quantity=n) for n in range(2000)]
+    ledger = stock_ledger(spark, make_data(stock_levels=levels, stock_changes=changes * 2).folder)
+    assert_same_rows(
+        ledger.drop("product_id", "month_start"),
+        [(0, 0, 200, 199, 1), *((n, n, 0, 0, n) for n in range(1, 2000))],
+    )
+    assert _most_rows_of_a_task(ledger) <= ROWS_PER_TASK
