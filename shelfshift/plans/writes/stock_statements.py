@@ -16,9 +16,17 @@ from shelfshift.operators.holdings import HOLDING, STORED, failed_holdings
 from shelfshift.operators.joins import filled, lookup, stack
 from shelfshift.operators.numbering import number_rows
 from shelfshift.operators.ordered import highest, scan
+from shelfshift.operators.repeats import without_repeats
 from shelfshift.plans.inventory.levels import PAIR, as_stock_rows, pair_levels
-from shelfshift.plans.quality.rules import first_of, row_fault, with_parents
-from shelfshift.session import checkpoint, scratch_table, together
+from shelfshift.plans.quality.rules import (
+    breaks_any,
+    first_of,
+    null_rules,
+    row_fault,
+    value_rules,
+    with_parents,
+)
+from shelfshift.session import scratch_table, together
 from shelfshift.sources.outputs import Output
 from shelfshift.sources.tables import Database, Source, open_database
 
@@ -29,7 +37,13 @@ def _in_turn(changes: DataFrame) -> DataFrame:
     statements = changes.groupBy("statement_id").agg(
         F.min("changed_at").alias("changed_at"), F.count("*").alias("row_count")
     )
-    return number_rows(statements, ["changed_at", "statement_id"], "turn")
+    return number_rows(scratch_table(statements), ["changed_at", "statement_id"], "turn")
+
+
+def _deciding(changes: DataFrame) -> DataFrame:
+    """The rows that bear on a verdict. A valid update neither fails nor adds or removes a pair."""
+    rules = {**null_rules(STOCK_LEVELS), **value_rules(STOCK_LEVELS, EXTRACT_DATE)}
+    return changes.filter((F.col("action") != "update") | breaks_any(rules))
 
 
 def _with_faults(changes: DataFrame, db: Database) -> DataFrame:
@@ -60,8 +74,9 @@ def _rejections(rows: DataFrame, opening: DataFrame) -> DataFrame:
     """The ``outcome`` of each ``turn`` that fails."""
     certain = rows.filter(filled("fault")).select("turn", "fault")
     needs = rows.filter(filled("if_held")).selectExpr("turn", *PAIR, "if_held AS fault")
+    asked_about = opening.join(needs.select(*PAIR).distinct(), PAIR, "semi")
     leaves = (
-        stack([opening, rows.filter("action != 'update'")])
+        stack([asked_about, rows.filter("action != 'update'")])
         .groupBy("turn", *PAIR)
         .agg(F.expr("max_by(action = 'insert', change_id) AS present"))
     )
@@ -101,27 +116,35 @@ def replay_stock_statements(
     Publishes the final ``stock_levels``, and the rejected statements whole as ``quarantine``.
     """
     db = open_database(spark, source)
-    changes = checkpoint(
-        db.stock_changes.filter("action IN ('insert', 'update', 'delete')").distinct()
+    changes = db.stock_changes.filter("action IN ('insert', 'update', 'delete')")
+    changes = scratch_table(without_repeats(changes, "change_id"))
+    statements, deciding, opening = together(
+        spark,
+        lambda: scratch_table(_in_turn(changes)),
+        lambda: _with_faults(_deciding(changes), db),
+        lambda: scratch_table(pair_levels(db.stock_levels)),
     )
-    statements, rows = together(spark, lambda: _in_turn(changes), lambda: _with_faults(changes, db))
-    rows = checkpoint(lookup(rows, statements.select("statement_id", "turn"), "statement_id"))
-    opening = pair_levels(db.stock_levels).withColumns(
+    turns = statements.select("statement_id", "turn")
+    deciding = scratch_table(lookup(deciding, turns, "statement_id"))
+    opening = opening.withColumns(
         {"turn": F.lit(STORED), "change_id": F.lit(0), "action": F.lit("insert")}
     )
-    rejections = scratch_table(_rejections(rows, opening))
-    applied = checkpoint(_applied(stack([opening, lookup(rows, rejections, "turn", "anti")])))
+    rejections = scratch_table(_rejections(deciding, opening))
+    verdicts = scratch_table(statements.drop("changed_at").join(rejections, "turn", "left"))
+    accepted = lookup(changes, verdicts, "statement_id").filter("outcome IS NULL")
+    accepted = scratch_table(accepted.select(*opening.columns))
+    applied = scratch_table(_applied(stack([opening, accepted])))
 
     last_level = F.max(F.struct("turn", "change_id", "level"))["level"].alias("quantity")
     levels = applied.groupBy(*PAIR).agg(last_level).filter(filled("quantity"))
-    rejected = statements.join(rejections, "turn").select("statement_id", "outcome")
+    rejected = verdicts.filter(filled("outcome")).select("statement_id", "outcome")
     quarantine = lookup(changes, rejected, "statement_id", "inner")
     Output(spark, output_dir).publish(
         {"stock_levels": as_stock_rows(levels), "quarantine": quarantine}
     )
 
     accounts = applied.groupBy("turn").agg(F.count("*").alias("rows"), F.sum("step").alias("units"))
-    return statements.join(rejections, "turn", "left").join(accounts, "turn", "left").select(
+    return verdicts.join(accounts, "turn", "left").select(
         "statement_id",
         F.coalesce("outcome", F.lit(ACCEPTED)).alias("outcome"),
         "row_count",
