@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def small_tasks(monkeypatch):
 
 
 def _most_rows_of_a_task(rows) -> int:
-    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    return max(size["counts"] for size in tasks.value_counts().to_pylist())
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in placed).values())
 
 
 def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, make_data):
