@@ -73,14 +73,12 @@ def run_strictly(
     """
     if job not in ROW_ERRORS:
         raise ValueError(f"{job.__name__} cannot run strictly")
-    gate = partial(_without_rejections, spark, ROW_ERRORS[job])
+    gate = partial(_without_rejections, ROW_ERRORS[job])
     folder = GatedFolder(output_dir or new_shared_path(spark, "output"), gate)
     return job(spark, source, output_dir=folder, **options)
 
 
-def _without_rejections(
-    spark: SparkSession, row_error: str, tables: dict[str, DataFrame]
-) -> dict[str, DataFrame]:
+def _without_rejections(row_error: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ``tables`` if all their quarantines are empty. Those are then not computed again."""
     quarantines = {name: rows for name, rows in tables.items() if name.endswith("quarantine")}
     rejected = stack(rows.withColumn("quarantine", F.lit(n)) for n, rows in quarantines.items())
@@ -89,6 +87,6 @@ def _without_rejections(
     if not count:
         return tables | {name: rows.limit(0) for name, rows in quarantines.items()}
     checks = [(code, partial(rejected.filter, F.col("error") == code)) for code in _PRECEDENCE]
-    reject_batch(spark, checks)
+    reject_batch(checks)
     # A rejected write fails the run even if none of its rows is singled out.
     raise WriteRejected(CONSTRAINT_ERROR, rejected, count)

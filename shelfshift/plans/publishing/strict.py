@@ -37,9 +37,9 @@ from shelfshift.plans.roster.rules import (
     overlap_violators,
     rest_violators,
 )
-from shelfshift.session import checkpoint, measured, scratch_table, side_by_side, together
+from shelfshift.session import checkpoint, measured, scratch_table, together
 from shelfshift.sources.layouts import sorted_by
-from shelfshift.sources.outputs import Output
+from shelfshift.sources.outputs import Output, with_updates
 from shelfshift.sources.tables import Database, Source, open_database
 
 PUBLISHED = "published"
@@ -71,13 +71,13 @@ class WriteRejected(Exception):
         self.code, self.violations, self.count = code, violations, count
 
 
-def reject_batch(spark: SparkSession, checks: Sequence[Check]) -> None:
+def reject_batch(checks: Sequence[Check]) -> None:
     """Raise :class:`WriteRejected` with the code of the first check that finds offending rows.
 
-    The checks run side by side.
+    The checks after that one cannot change the error, so they are not run.
     """
-    found = side_by_side(spark, lambda c: measured(scratch_table, c[1](), F.count("*")), checks)
-    for (code, _), (violations, count) in zip(checks, found):
+    for code, offenders in checks:
+        violations, count = measured(scratch_table, offenders(), F.count("*"))
         if count:
             raise WriteRejected(code, violations, count)
 
@@ -95,8 +95,14 @@ def _entries_near(intervals: DataFrame, db: Database, reach: int = 0) -> DataFra
 
 
 def _current(entries: DataFrame, db: Database) -> DataFrame:
-    """The shifts of some calendar entries as they are now. They may have been moved since."""
-    return KeySet.of(entries, "shift_id").filter(db.shifts)
+    """The shifts of some calendar entries as they are now.
+
+    An entry has all of its shift's values, so only the updates are looked up. The entries are read
+    several times.
+    """
+    updates = KeySet.of(entries, "shift_id").filter(db["shifts_updates"])
+    entries = entries.filter(filled("shift_id")).drop("day")
+    return with_updates(entries, spans(updates, "storage_id", "version"))
 
 
 def _check_shifts(written: DataFrame, db: Database) -> None:
@@ -113,11 +119,11 @@ def _check_shifts(written: DataFrame, db: Database) -> None:
 
     def overlapping() -> DataFrame:
         new = spans(written, "storage_id").withColumn("turn", F.lit(1))
-        near = _current(around(_entries_near(new, db), new, "storage_id"), db)
-        others = checkpoint(spans(near, "storage_id").join(new, "shift_id", "anti"))
+        entries = checkpoint(around(_entries_near(new, db), new, "storage_id"))
+        others = checkpoint(_current(entries, db).join(new, "shift_id", "anti"))
         return lookup(written, overlap_violators(new, others), "shift_id", "semi")
 
-    reject_batch(written.sparkSession, [(CONSTRAINT_ERROR, invalid), (OVERLAP_ERROR, overlapping)])
+    reject_batch([(CONSTRAINT_ERROR, invalid), (OVERLAP_ERROR, overlapping)])
 
 
 def _times(stored: DataFrame, written: DataFrame) -> DataFrame:
@@ -127,24 +133,38 @@ def _times(stored: DataFrame, written: DataFrame) -> DataFrame:
     return latest.selectExpr("shift_id", "at.begin", "at.end", "true AS scheduled")
 
 
-def _checked_pairs(upload: DataFrame, db: Database) -> tuple[DataFrame, int]:
+def _timed_changes(upload: DataFrame, db: Database) -> DataFrame:
+    """An upload's changes to assignments, with the bounds that their shifts have after it."""
+    changes = roster_writes(upload, SHIFT_ASSIGNMENTS.name).withColumn("turn", F.lit(1))
+    stored = KeySet.of(changes, "shift_id").filter(db.shifts)
+    return lookup(changes, _times(stored, roster_writes(upload, SHIFTS.name)), "shift_id")
+
+
+def _held_near(timed: DataFrame, written: DataFrame, people: KeySet, db: Database) -> DataFrame:
+    """The held pairs of ``people`` that some ``timed`` changes name or could come too near to.
+
+    Those of the ``written`` shifts count too, since the calendar does not have their times yet.
+    """
+    named = timed.select(F.explode(F.array("shift_id", "old_shift_id")).alias("shift_id"))
+    shifts = stack([named.distinct(), written, _entries_near(timed, db, REST_REACH)])
+    return lookup(people.filter(db.shift_assignments), shifts, "shift_id", "semi").distinct()
+
+
+def _checked_pairs(upload: DataFrame, timed: DataFrame, db: Database) -> tuple[DataFrame, int]:
     """The assignments that an upload adds and their number, unless they have it rejected.
 
     An update adds its new pair only if the old one is held, and keeps that.
     """
-    spark, written = upload.sparkSession, roster_writes(upload, SHIFTS.name)
-    changes = roster_writes(upload, SHIFT_ASSIGNMENTS.name).withColumn("turn", F.lit(1))
-    named = changes.withColumn("employee_id", F.explode(F.array("employee_id", "old_employee_id")))
-    people, ids = side_by_side(spark, lambda key: KeySet.of(named, key), ASSIGNMENT)
-    parts = people.filter(db.shift_assignments).distinct(), _times(ids.filter(db.shifts), written)
-    held, times = side_by_side(spark, checkpoint, parts)
-    pairs = mark_found(changes, held, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "found")
-    pairs = lookup(pairs.filter("action = 'insert' OR found"), times, "shift_id")
-    pairs, count = measured(checkpoint, pairs, F.count("*"))
+    written = roster_writes(upload, SHIFTS.name)
+    named = timed.withColumn("employee_id", F.explode(F.array("employee_id", "old_employee_id")))
+    people = KeySet.of(named, "employee_id")
+    held = checkpoint(_held_near(timed, written, people, db))
+    pairs = mark_found(timed, held, dict(zip(OLD_ASSIGNMENT, ASSIGNMENT)), "found")
+    pairs, count = measured(checkpoint, pairs.filter("action = 'insert' OR found"), F.count("*"))
 
     def restless() -> DataFrame:
-        entries = lookup(held, _entries_near(pairs, db, REST_REACH), "shift_id", "semi")
-        booked = lookup(held, _times(_current(entries, db), written), "shift_id", "inner")
+        times = _times(KeySet.of(held, "shift_id").filter(db.shifts), written)
+        booked = lookup(held, times, "shift_id", "inner")
         violators = rest_violators(pairs, checkpoint(booked)).distinct()
         return lookup(pairs, violators, ASSIGNMENT, "semi").select(*upload.columns)
 
@@ -155,7 +175,7 @@ def _checked_pairs(upload: DataFrame, db: Database) -> tuple[DataFrame, int]:
         is_invalid = "held OR repeated OR NOT known OR scheduled IS NULL"
         return rows.filter(is_invalid).select(*upload.columns)
 
-    reject_batch(spark, [(REST_ERROR, restless), (CONSTRAINT_ERROR, invalid)])
+    reject_batch([(REST_ERROR, restless), (CONSTRAINT_ERROR, invalid)])
     return pairs, count
 
 
@@ -176,13 +196,14 @@ class _Roster:
         if resume:
             self.db, self.sizes = self._published(), list(output.read("sizes").first())
         else:
-            self.db = stored.replacing(calendar=self._start["calendar"])
+            no_updates = stored.shifts.limit(0).withColumn("version", F.lit(0))
+            self.db = stored.replacing(calendar=self._start["calendar"], shifts_updates=no_updates)
             counted = (self._start[table.name].count for table in (SHIFTS, SHIFT_ASSIGNMENTS))
             self.sizes = together(output.spark, *counted)
 
     def _published(self) -> Database:
-        calendar = self.output.read_all("calendar")
-        return self.stored.replacing(**self.output.input_tables(), calendar=calendar)
+        history = {name: self.output.read_all(name) for name in ("calendar", "shifts_updates")}
+        return self.stored.replacing(**self.output.input_tables(), **history)
 
     def publish(self, batch_no: int) -> None:
         """Check one upload and add it, or raise :class:`WriteRejected` and change nothing."""
@@ -192,17 +213,20 @@ class _Roster:
         adds_shift = is_shift & (F.col("action") == "insert")
         kinds = F.array(*map(F.count_if, (adds_shift, is_shift, ~is_shift)))
         upload, (shift_count, shift_rows, pair_rows) = measured(checkpoint, upload, kinds)
-        # If both halves fail, it is the error of the shifts that is raised.
-        _, (pairs, pair_count) = together(
-            spark,
-            lambda: _check_shifts(upload.filter(is_shift), self.db) if shift_rows else None,
-            lambda: _checked_pairs(upload, self.db) if pair_rows else (upload.limit(0), 0),
-        )
+        db, written = self.db, upload.filter(is_shift)
+        timed = checkpoint(_timed_changes(upload, db)) if pair_rows else None
+        if shift_rows and pair_rows:
+            # Both halves ask the calendar, mostly about the same days.
+            entries = _entries_near(stack([spans(written), timed]), db, REST_REACH)
+            db = db.replacing(calendar=checkpoint(entries))
+        if shift_rows:
+            _check_shifts(written, db)
+        pairs, pair_count = _checked_pairs(upload, timed, db) if pair_rows else (upload.limit(0), 0)
 
         sizes = [self.sizes[0] + shift_count, self.sizes[1] + pair_count]
         added = {
             SHIFTS.name: upload.filter(adds_shift).select(*SHIFTS.columns),
-            "calendar": _calendar(upload.filter(is_shift)),
+            "calendar": _calendar(written),
             SHIFT_ASSIGNMENTS.name: pairs.select(*ASSIGNMENT),
         }
         if not self.is_published:

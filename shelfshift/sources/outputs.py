@@ -193,18 +193,18 @@ class Output:
             paths = (table_pattern(version.folder, name) for version in versions)
             tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
             if f"{name}_updates" in names:
-                tables[name] = _updated(tables[name], self.read(f"{name}_updates", versions))
+                tables[name] = with_updates(tables[name], self.read(f"{name}_updates", versions))
         if not tables:
             raise FileNotFoundError(f"{self.folder} holds no table that another job can read")
         return tables
 
 
-def _updated(table: DataFrame, updates: DataFrame) -> DataFrame:
+def with_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace rows by the update with their id, the first column, and the highest ``version``."""
     key, *values = table.columns
     # With the id outside the struct, a filter on it reaches the scan of the updates too.
     newest = updates.groupBy(key).agg(F.max_by(F.struct(*values), "version").alias("row"))
-    return table.join(newest, key, "anti").union(newest.select(key, "row.*"))
+    return table.join(updates, key, "anti").union(newest.select(key, "row.*"))
 
 
 def open_published(spark: SparkSession, source: Source) -> Database:

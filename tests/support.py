@@ -137,6 +137,18 @@ def file_traffic(spark) -> tuple[int, int]:
     return sum(c.getBytesRead() for c in counters), sum(c.getBytesWritten() for c in counters)
 
 
+def counting_reads(frame):
+    """The same rows, and an accumulator that counts them each time they are read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
 def assert_scalable(frame) -> None:
     """The plan must join on keys only, and run no Python row by row."""
     plan = plan_of(frame)
