@@ -16,6 +16,7 @@ from shelfshift.operators.holdings import HOLDING, STORED, failed_holdings
 from shelfshift.operators.joins import filled, lookup, stack
 from shelfshift.operators.numbering import number_rows
 from shelfshift.operators.ordered import highest, scan
+from shelfshift.operators.pruning import BloomFilter
 from shelfshift.operators.repeats import without_repeats
 from shelfshift.plans.inventory.levels import PAIR, as_stock_rows, pair_levels
 from shelfshift.plans.quality.rules import (
@@ -56,8 +57,9 @@ def _with_faults(changes: DataFrame, db: Database) -> DataFrame:
     decisive = F.expr(
         "if(action != 'update', struct(change_id, action = 'insert' AS present), NULL)"
     )
+    # The scan reads its rows twice, and these are few of the feed's.
     rows = scan(
-        marked.selectExpr(*columns, f"{own} AS own"),
+        scratch_table(marked.selectExpr(*columns, f"{own} AS own")),
         ["statement_id", *PAIR],
         ["change_id"],
         before={"earlier": highest(decisive)},
@@ -71,9 +73,10 @@ def _with_faults(changes: DataFrame, db: Database) -> DataFrame:
 
 
 def _rejections(rows: DataFrame, opening: DataFrame) -> DataFrame:
-    """The ``outcome`` of each ``turn`` that fails."""
-    certain = rows.filter(filled("fault")).select("turn", "fault")
-    needs = rows.filter(filled("if_held")).selectExpr("turn", *PAIR, "if_held AS fault")
+    """The ``turn``, ``statement_id`` and ``outcome`` of each statement that fails."""
+    statement = ["turn", "statement_id"]
+    certain = rows.filter(filled("fault")).select(*statement, "fault")
+    needs = rows.filter(filled("if_held")).selectExpr(*statement, *PAIR, "if_held AS fault")
     asked_about = opening.join(needs.select(*PAIR).distinct(), PAIR, "semi")
     leaves = (
         stack([asked_about, rows.filter("action != 'update'")])
@@ -83,13 +86,14 @@ def _rejections(rows: DataFrame, opening: DataFrame) -> DataFrame:
     bids = stack([needs, leaves]).filter(filled(*PAIR))
     claims = whole_claims(bids, resource(*PAIR), needs=filled("fault"), takes=F.col("present"))
     claims = claims.withColumns({"holder": F.col("resource"), "sees_own": F.lit(True)})
-    beaten = failed_holdings(claims.select(*HOLDING, "fault"), certain)
-    faults = certain.union(beaten.select("turn", "fault"))
-    return faults.groupBy("turn").agg(first_of("fault", _FAULTS).alias("outcome"))
+    beaten = failed_holdings(claims.select(*HOLDING, "statement_id", "fault"), certain)
+    faults = certain.union(beaten.select(*statement, "fault"))
+    return faults.groupBy(*statement).agg(first_of("fault", _FAULTS).alias("outcome"))
 
 
-def _applied(rows: DataFrame) -> DataFrame:
+def _applied(accepted: DataFrame, opening: DataFrame) -> DataFrame:
     """The accepted rows that are not skipped, with the ``level`` each leaves and its ``step``."""
+    rows = stack([opening, accepted])
     order = ["turn", "change_id"]
     level = F.expr("if(action != 'delete', bigint(quantity), NULL) AS level")
     decisive = F.when(F.col("action") != "update", F.struct(*order, "action"))
@@ -101,7 +105,8 @@ def _applied(rows: DataFrame) -> DataFrame:
     )
     step = "coalesce(level, 0) - if(action = 'insert', 0, previous.level) AS step"
     effective = history.filter("action = 'insert' OR decisive.action = 'insert'")
-    return effective.selectExpr(*PAIR, *order, "level", step)
+    is_opening = F.col("turn").eqNullSafe(STORED)
+    return effective.filter(~is_opening).selectExpr(*PAIR, *order, "level", step)
 
 
 def replay_stock_statements(
@@ -130,15 +135,16 @@ def replay_stock_statements(
         {"turn": F.lit(STORED), "change_id": F.lit(0), "action": F.lit("insert")}
     )
     rejections = scratch_table(_rejections(deciding, opening))
-    verdicts = scratch_table(statements.drop("changed_at").join(rejections, "turn", "left"))
+    verdicts = statements.drop("changed_at").join(rejections.drop("statement_id"), "turn", "left")
     accepted = lookup(changes, verdicts, "statement_id").filter("outcome IS NULL")
     accepted = scratch_table(accepted.select(*opening.columns))
-    applied = scratch_table(_applied(stack([opening, accepted])))
+    applied = scratch_table(_applied(accepted, opening))
 
     last_level = F.max(F.struct("turn", "change_id", "level"))["level"].alias("quantity")
-    levels = applied.groupBy(*PAIR).agg(last_level).filter(filled("quantity"))
-    rejected = verdicts.filter(filled("outcome")).select("statement_id", "outcome")
-    quarantine = lookup(changes, rejected, "statement_id", "inner")
+    levels = stack([opening.withColumnRenamed("quantity", "level"), applied])
+    levels = levels.groupBy(*PAIR).agg(last_level).filter(filled("quantity"))
+    suspects = BloomFilter.of(rejections.select("statement_id")).filter(changes, ["statement_id"])
+    quarantine = lookup(suspects, rejections.drop("turn"), "statement_id", "inner")
     Output(spark, output_dir).publish(
         {"stock_levels": as_stock_rows(levels), "quarantine": quarantine}
     )

@@ -1,11 +1,13 @@
-"""Stock rows that no verdict depends on stay out of the settlement."""
+"""Stock rows that no verdict depends on stay out of the settlement, and none is read in vain."""
 
 from __future__ import annotations
 
 from unittest.mock import Mock
 
+from shelfshift import Output
 from shelfshift.plans.writes import stock_statements
-from tests.support import assert_same_rows, change
+from shelfshift.session import scratch_table
+from tests.support import assert_same_rows, change, counting_reads
 
 
 def test_only_pairs_that_a_verdict_depends_on_are_claimed(spark, make_data, monkeypatch):
@@ -24,3 +26,42 @@ def test_only_pairs_that_a_verdict_depends_on_are_claimed(spark, make_data, monk
     expected.append((second_insert["statement_id"], "duplicate", 1, 0, 0))
     assert_same_rows(stock_statements.replay_stock_statements(spark, data.folder), expected)
     assert settle.call_args.args[0].count() == 3
+
+
+def test_the_feed_is_read_once_per_purpose_and_the_opening_stock_not_copied(
+    spark, make_data, monkeypatch
+):
+    tables = []
+
+    def store(rows):
+        stored = scratch_table(rows)
+        counted, reads = counting_reads(stored)
+        tables.append((stored.count(), reads))
+        return counted
+
+    monkeypatch.setattr(stock_statements, "scratch_table", store)
+    levels = [dict(storage_id=1, product_id=n, quantity=5) for n in range(20)]
+    feed = [*(change("", "update", **row) for row in levels), change("", "insert", **levels[0])]
+    data = make_data(stock_levels=levels, stock_changes=feed)
+    stock_statements.replay_stock_statements(spark, data.folder).collect()
+    # For the statements, the deciding rows, the accepted rows and the quarantine.
+    assert tables[0][1].value <= 4 * len(feed)
+    assert max(size for size, _ in tables) == len(feed)
+
+
+def test_null_ids_and_repeated_rows(spark, make_data, tmp_path):
+    held = dict(storage_id=1, product_id=1)
+    feed = [
+        change("", "update", statement_id=1, storage_id=1, quantity=9),
+        change("", "insert", statement_id=2, storage_id=1, quantity=9),
+        change("", "delete", statement_id=2, **held),
+        change("", "update", statement_id=3, **held, quantity=1),
+    ]
+    levels = [held | dict(quantity=2)] * 2 + [dict(storage_id=1, product_id=2), dict(quantity=3)]
+    data = make_data(stock_levels=levels, stock_changes=feed * 2)
+    accounts = stock_statements.replay_stock_statements(spark, data.folder, tmp_path)
+    expected = [(1, "accepted", 1, 0, 0), (2, "null", 2, 0, 0), (3, "accepted", 1, 1, -3)]
+    assert_same_rows(accounts, expected)
+    output = Output(spark, tmp_path)
+    assert_same_rows(output.read("stock_levels"), [(1, 1, 1), (1, 2, 0)])
+    assert_same_rows(output.read("quarantine").select("statement_id", "outcome"), [(2, "null")] * 2)
