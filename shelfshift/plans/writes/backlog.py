@@ -7,7 +7,7 @@ stored tables and itself. What remains is competition between writes, which
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.model import ACCEPTED, CONSTRAINT_ERROR, OVERLAP_ERROR, REST_ERROR, SHIFTS
@@ -29,7 +29,7 @@ from shelfshift.plans.roster.rules import (
     rest_claims,
     rest_violators,
 )
-from shelfshift.session import checkpoint
+from shelfshift.session import checkpoint, scratch_table
 from shelfshift.sources.tables import Database, Source, open_database
 
 
@@ -40,17 +40,25 @@ def turn_outcomes(
 
     ``offenders`` are the turns that fail whatever the others do, and ``claims`` what the turns
     compete for. Both are keyed by error code, in order of precedence. A failed turn takes nothing,
-    but its claims are still tried, since they may give it an error that comes first.
+    so only those of its needs are tried that could give it an error that comes first.
     """
 
     def labelled(frames: dict[str, DataFrame], *columns: str) -> DataFrame:
         return stack(f.select(*columns, F.lit(error).alias("error")) for error, f in frames.items())
 
-    failed = checkpoint(labelled(offenders, "turn").distinct())
+    def rank(error: str) -> Column:
+        return F.array_position(F.lit(list(offenders)), F.col(error))
+
+    first_error = first_of("error", list(offenders))
+    # Spark knows the size of a table, and does not shuffle the claims to meet a small one.
+    failed = labelled(offenders, "turn").groupBy("turn").agg(first_error.alias("error"))
+    failed = scratch_table(failed)
     bids = labelled(claims, "turn", *SPAN, "needs", "takes")
-    bids = mark_found(bids, failed.select("turn").distinct(), "turn", "failed")
-    beaten = failed_claims(bids.withColumn("takes", F.expr("takes AND NOT failed")))
-    outcome = F.coalesce(first_of("error", list(offenders)), F.lit(ACCEPTED))
+    bids = lookup(bids, failed.withColumnRenamed("error", "failed_as"), "turn")
+    is_open = F.isnull("failed_as")
+    bids = bids.filter(is_open | (F.col("needs") & (rank("error") < rank("failed_as"))))
+    beaten = failed_claims(bids.withColumn("takes", F.col("takes") & is_open).drop("failed_as"))
+    outcome = F.coalesce(first_error, F.lit(ACCEPTED))
     return (
         stack([rows.select("turn"), failed, beaten.select("turn", "error")])
         .groupBy("turn")

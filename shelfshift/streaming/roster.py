@@ -17,7 +17,7 @@ from shelfshift.operators.pruning import covering
 from shelfshift.plans.roster.duty import ASSIGNMENT, roster_writes, spans, with_span
 from shelfshift.plans.roster.rules import REST_REACH, day_of_regular, days_within
 from shelfshift.plans.writes.backlog import assignment_insert_outcomes, shift_insert_outcomes
-from shelfshift.session import checkpoint, measured, side_by_side
+from shelfshift.session import checkpoint, measured, scratch_table, side_by_side
 from shelfshift.sources.layouts import sorted_by
 from shelfshift.sources.outputs import Output, Version
 from shelfshift.sources.tables import Database, open_database
@@ -54,10 +54,11 @@ def _judged(rows: DataFrame, db: Database) -> DataFrame:
     """Distinct inserts with the ``outcome`` of their write."""
     is_shift = F.col("table_name") == SHIFTS.name
     turns = rows.withColumn("turn", 2 * F.col("batch_no").cast("bigint") + (~is_shift).cast("int"))
-    shift_outcomes = checkpoint(shift_insert_outcomes(turns.filter(is_shift), db))
+    # There is one outcome per write. As tables they show their size, so the rows need no shuffle.
+    shift_outcomes = scratch_table(shift_insert_outcomes(turns.filter(is_shift), db))
     new_shifts = lookup(turns, shift_outcomes.filter(F.col("outcome") == ACCEPTED), "turn", "semi")
     assignment_outcomes = assignment_insert_outcomes(turns.filter(~is_shift), db, new_shifts)
-    outcomes = stack([shift_outcomes, assignment_outcomes])
+    outcomes = stack([shift_outcomes, scratch_table(assignment_outcomes)])
     return checkpoint(lookup(turns, outcomes, "turn").select(*rows.columns, "outcome"))
 
 

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 
 from shelfshift import Output
+from shelfshift.plans.writes import backlog
 from shelfshift.streaming import monitors, roster
 from shelfshift.streaming.runner import follow
-from tests.support import MINUTE, assert_same_rows, at, change, file_traffic, pair
+from tests.support import MINUTE, assert_same_rows, at, change, file_traffic, pair, plan_of, settings
 from tests.test_reruns import Inbox
 
 
@@ -87,6 +88,46 @@ def test_a_small_roster_batch_touches_little_of_a_long_history(
     assert read - staff < history / 3 and written < history / 10
 
 
+def test_rows_are_not_shuffled_for_verdicts_that_are_known(spark, make_data, monkeypatch):
+    rows = [
+        (1, "shifts", _shift(1, 1)),
+        (2, "shifts", _shift(2, 1)),
+        (2, "shifts", _shift(3, 1) | dict(shift_id=None)),
+        # These overlap each other, but that one repeats an accepted id comes first.
+        (3, "shifts", _shift(4, 1)),
+        (3, "shifts", _shift(4, 1) | dict(shift_id=1001)),
+        (4, "shift_assignments", pair(1, 1001)),
+        # The null employee is invalid, but too little rest comes first.
+        (5, "shift_assignments", pair(None, 1001)),
+        (5, "shift_assignments", pair(1, 7)),
+    ]
+    data = make_data(
+        warehouses=[dict(storage_id=1)],
+        employees=[dict(employee_id=1)],
+        shifts=[dict(shift_id=7, begin_ts=at("02 17:00"), end_ts=at("03 01:00"))],
+        roster_changes=[change(table, "insert", batch_no=n, **row) for n, table, row in rows] * 2,
+    )
+    plans, claims, settle, keep = [], [], backlog.failed_claims, roster.checkpoint
+
+    def settled(bids):
+        claims.extend(bids.collect())
+        return settle(bids)
+
+    def kept(frame):
+        plans.append(plan_of(frame))
+        return keep(frame)
+
+    monkeypatch.setattr(backlog, "failed_claims", settled)
+    monkeypatch.setattr(roster, "checkpoint", kept)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        outcomes = roster.admit_stream(spark, data.folder).select("batch_no", "outcome")
+    expected = ["accepted", "constraint", "constraint", "accepted", "51002"]
+    assert_same_rows(outcomes, enumerate(expected, 1))
+    assert {claim.turn // 2 for claim in claims} == {1, 3, 4, 5}
+    assert {claim.turn // 2 for claim in claims if claim.takes} == {1, 4}
+    assert "Exchange hashpartitioning" not in plans[-1]
+
+
 def test_a_late_row_reopens_only_its_own_upload_and_later_ones(
     spark, make_data, tmp_path, monkeypatch
 ):
